@@ -1,0 +1,124 @@
+"""Orders and items stored so that filters, joins and lookups read little: Parquet's answer to indexes.
+
+* Both tables are bucketed by ``order_id``, so they join without a shuffle and an order lies in one bucket.
+* Orders are partitioned by purchase ``month``, so a date filter opens only those folders.
+* Files are sorted by customer or product and carry Bloom filters, so a lookup skips most row groups.
+* An order large enough to swamp its bucket goes to the partition ``oversized=true``, which is written
+  and read by many tasks.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.functions.numbers import total
+from orderloom.functions.times import month_of
+from orderloom.reporting.facts import order_totals
+from orderloom.schema import PURCHASED, Tables
+from orderloom.session import run_together
+from orderloom.sources.store import Store
+from orderloom.sources.warehouse import quoted
+
+# A bucket holds this many lines or more if there are cores to spare, and up to this many if not.
+FEWEST_LINES_PER_BUCKET = 100_000
+MOST_LINES_PER_BUCKET = 50_000_000
+MOST_BUCKETS = 100_000
+
+
+class _Layout(NamedTuple):
+    partition: str
+    lookups: tuple[str, ...]
+
+
+_LAYOUTS = {
+    "orders": _Layout("month", ("customer_id",)),
+    "order_items": _Layout("oversized", ("product_id", "seller_id")),
+}
+
+
+def _bucket_count(spark: SparkSession, lines: int) -> int:
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(lines / FEWEST_LINES_PER_BUCKET))
+    return min(max(busy, math.ceil(lines / MOST_LINES_PER_BUCKET), 2), MOST_BUCKETS)
+
+
+def _catalog_name(path: str) -> str:
+    """Buckets are known only through the catalog, so every stored copy gets an entry of its own."""
+    release, table = path.split("/")[-2:]
+    return re.sub(r"\W", "_", f"{table}_{release}")
+
+
+def _save(layout: _Layout, buckets: int, writer: DataFrameWriter, path: str) -> None:
+    filters = {f"parquet.bloom.filter.enabled#{column}": True for column in layout.lookups}
+    writer = writer.partitionBy(layout.partition).bucketBy(buckets, "order_id").sortBy(*layout.lookups)
+    writer = writer.options(path=path, **filters).option("parquet.bloom.filter.adaptive.enabled", True)
+    writer.saveAsTable(_catalog_name(path), "parquet")
+
+
+def write_layout(tables: Tables, target: str, buckets: int | None = None) -> None:
+    """Replace the laid-out orders and items in ``target``. By default the lines decide the buckets."""
+    spark, items = tables.orders.sparkSession, tables.order_items
+    lines = items.count()
+    buckets = buckets or _bucket_count(spark, lines)
+
+    # Each of these orders fills more than half a bucket, so there are fewer than two per bucket.
+    oversized = order_totals(items).where(F.col("lines") > lines / buckets / 2)
+    flags = F.broadcast(oversized.select("order_id", F.lit(True).alias("oversized")))
+    flagged = items.join(flags, "order_id", "left").select(*items.columns, "oversized").fillna(False, "oversized")
+    writing_task = F.when(F.col("oversized"), F.col("id").cast("string")).otherwise(F.col("order_id"))
+    arranged = {
+        "orders": tables.orders.withColumn("month", month_of(PURCHASED)).repartition(buckets, "order_id"),
+        "order_items": flagged.repartition(buckets, writing_task),
+    }
+    with Store(spark, target).release() as release:
+        release.notes["buckets"] = buckets
+        writes = [
+            partial(release.replace, table, df, partial(_save, _LAYOUTS[table], buckets))
+            for table, df in arranged.items()
+        ]
+        run_together(spark, *writes)
+
+
+def open_layout(store: Store) -> Tables:
+    """The laid-out orders and items, entered in the catalog first if this session's lacks them."""
+    spark = store.spark
+
+    def open_table(table: str) -> DataFrame:
+        (path,) = store.parts(table)
+        name = _catalog_name(path)
+        if not spark.catalog.tableExists(name):
+            spark.sql(
+                f"CREATE TABLE {quoted(name)} ({store.read(table).schema.toDDL()}) USING parquet"
+                f" PARTITIONED BY ({_LAYOUTS[table].partition})"
+                f" CLUSTERED BY (order_id) INTO {store.notes['buckets']} BUCKETS LOCATION {{path}}",
+                path=path,
+            )
+            spark.catalog.recoverPartitions(name)
+        return spark.table(name)
+
+    return Tables(open_table)
+
+
+def monthly_volumes(store: Store) -> DataFrame:
+    """Orders, lines and line value per purchase month, joining the laid-out tables bucket by bucket."""
+    tables = open_layout(store)
+    regular = order_totals(tables.order_items.where(~F.col("oversized")))
+    # Read as plain files, an oversized order is shared among tasks instead of bound to its bucket.
+    oversized = order_totals(store.read("order_items").where("oversized")).withColumnsRenamed(
+        {"order_value": "oversized_value", "lines": "oversized_lines"}
+    )
+    return (
+        tables.orders.join(regular, "order_id", "left")
+        .join(F.broadcast(oversized), "order_id", "left")
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("orders"),
+            total(F.coalesce("lines", "oversized_lines")).alias("item_rows"),
+            total(F.coalesce("order_value", "oversized_value")).alias("item_value"),
+        )
+    )
