@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.feeds.orders import CHANGE_ORDER, before_any_change
 from orderloom.functions.times import month_of
 from orderloom.operators.joins import attach
 from orderloom.reporting.facts import identified, is_delivered, order_totals
@@ -40,14 +41,12 @@ _BUYERS = KeyedTable("buyer_months", ["month", PERSON], _orders_per_buyer)
 _BOOKED_LINES = KeyedTable("booked_lines", ["id"], lambda ids: ids.distinct())
 
 
-def _headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each order or change, a struct that sorts newest last and has a month only if it is a sale."""
-    if "change_id" not in orders.columns:
-        orders = orders.withColumns({"changed_at": F.lit(None).cast(TIME), "change_id": F.lit(None).cast(WHOLE)})
+def _headers(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """For each change, a struct that sorts newest last and has a month only if the order is a sale."""
     accounts = customers.select("customer_id", PERSON, F.lit(True).alias("known"))
     month = F.when(is_delivered() & F.col("known"), month_of(PURCHASED))
-    header = F.struct("changed_at", "change_id", month.alias("month"), PERSON)
-    return attach(orders, accounts, "customer_id", "left").select("order_id", header.alias("header"))
+    header = F.struct(*CHANGE_ORDER, month.alias("month"), PERSON)
+    return attach(changes, accounts, "customer_id", "left").select("order_id", header.alias("header"))
 
 
 def _values(lines: DataFrame) -> DataFrame:
@@ -97,8 +96,8 @@ def _restate(release: Release, updates: DataFrame) -> None:
     )
 
 
-def _book(release: Release, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
-    updates = _headers(orders, customers).unionByName(_values(lines), allowMissingColumns=True)
+def _book(release: Release, changes: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
+    updates = _headers(changes, customers).unionByName(_values(lines), allowMissingColumns=True)
     run_together(
         release.spark,
         partial(_restate, release, updates),
@@ -110,13 +109,14 @@ def seed_figures(store: Store, tables: Tables) -> None:
     """Build the figures from the warehouse, unless the store has them already."""
     if _FIGURES not in store.tables:
         with store.release() as release:
-            _book(release, tables.orders, tables.order_items, tables.customers)
+            _book(release, before_any_change(tables.orders), tables.order_items, tables.customers)
 
 
 def add_lines(release: Release, lines: DataFrame, orders: DataFrame, customers: DataFrame) -> None:
     """Add lines that are known to be new, for orders that do not change."""
     values = checkpoint(_values(lines))
-    headers = _headers(orders.where(is_delivered()).join(values, "order_id", "left_semi"), customers)
+    sales = orders.where(is_delivered()).join(values, "order_id", "left_semi")
+    headers = _headers(before_any_change(sales), customers)
     _restate(release, headers.unionByName(values, allowMissingColumns=True))
 
 

@@ -29,11 +29,17 @@ def newest_changes(changes: DataFrame) -> DataFrame:
 CURRENT_ORDERS = KeyedTable("orders", ["order_id"], newest_changes)
 
 
+def before_any_change(orders: DataFrame) -> DataFrame:
+    """Loaded orders in the shape of changes, without a change time, so that any change supersedes them."""
+    unversioned = {"change_id": F.lit(None).cast(WHOLE), "changed_at": F.lit(None).cast(TIME)}
+    return orders.withColumns(unversioned).select(*_VERSIONED_COLUMNS)
+
+
 def seed_orders(store: Store, orders: DataFrame) -> None:
-    """Start the stored table from a full load, whose rows every change will supersede."""
-    unversioned = orders.withColumns({"change_id": F.lit(None).cast(WHOLE), "changed_at": F.lit(None).cast(TIME)})
-    with store.release() as release:
-        release.replace(CURRENT_ORDERS.name, unversioned.select(*_VERSIONED_COLUMNS))
+    """Start the stored table from a full load, unless the store has it already."""
+    if CURRENT_ORDERS.name not in store.tables:
+        with store.release() as release:
+            release.replace(CURRENT_ORDERS.name, before_any_change(orders))
 
 
 def upsert_changes(release: Release, changes: DataFrame) -> None:

@@ -1,4 +1,8 @@
-"""The feed jobs, run on a snapshot folder with their tables in a new scratch folder."""
+"""The feed jobs, run on a snapshot folder.
+
+Given the ``target`` of an earlier run, a job carries on from the tables stored there. Without one it
+starts afresh in a scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,9 @@ from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.store import Store
 
 
-def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+def merge_order_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The warehouse's orders after the change feed has been merged into a stored copy of them."""
-    store = Store(spark, scratch_folder(spark, "orders"))
+    store = Store(spark, target or scratch_folder(spark, "orders"))
     orders.seed_orders(store, snapshot.warehouse(spark, folder).orders)
     orders.merge_changes(store, snapshot.table(spark, folder, "order_feed"))
     return orders.current_orders(store).drop("changed_at")
@@ -24,9 +28,9 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return orders.status_history(snapshot.table(spark, folder, "order_feed"))
 
 
-def incremental_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_monthly_trend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The warehouse's monthly figures after both feeds have been applied in two increments."""
-    store = Store(spark, scratch_folder(spark, "monthly"))
+    store = Store(spark, target or scratch_folder(spark, "monthly"))
     tables = snapshot.warehouse(spark, folder)
     feeds = snapshot.table(spark, folder, "order_feed"), snapshot.table(spark, folder, "order_item_feed")
     monthly.seed_figures(store, tables)

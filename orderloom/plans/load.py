@@ -53,7 +53,7 @@ def load_warehouse(raw: Tables, target: str, database: str | None = None) -> Dat
             refusal = LoadRefused(violations, report.withColumn("loaded_rows", F.lit(None).cast("long")))
             log.error("load refused and the previous tables kept; %s", refusal)
             raise refusal
-    register_views(spark, target, database)
+    register_views(store, database)
     for row in per_table:
         log.info("%s: loaded %d rows", row.table_name, row.clean_rows)
     return report.join(_counts(Tables(store.read), "loaded_rows"), "table_name")

@@ -85,6 +85,6 @@ def warehouse_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def database_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact, read with SQL after replacing the five tables of the configured database."""
-    target = database.configured_database(spark)
+    target = database.trial_database(spark)
     database.publish(snapshot.warehouse(spark, folder), target, indexed=False)
     return with_doubles(orders_fact(database.read_tables(spark, target)).drop("month"))

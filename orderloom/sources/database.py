@@ -43,16 +43,20 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database named by ``spark.orderloom.database.url``.
+    """The database that the session's ``spark.orderloom.database.url`` names."""
+    url = spark.conf.get(URL_SETTING, None)
+    if not url:
+        raise RuntimeError(f"set {URL_SETTING} to the JDBC URL of a database that every executor can reach")
+    return Database(url)
+
 
-    A local session without one gets Derby, in this process's memory. No other process can see that,
-    so a cluster must name a real database.
+def trial_database(spark: SparkSession) -> Database:
+    """The configured database or, for a local session without one, Derby in this process's memory.
+
+    Embedded Derby opens no port and no other process can see it, so a cluster must name a real database.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
-        return Database(url)
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    if spark.conf.get(URL_SETTING, None) or not runs_in_one_process(spark):
+        return configured_database(spark)
     # Errors reach the caller as exceptions; Derby would also log them into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database("jdbc:derby:memory:orderloom;create=true", connections=2)
@@ -149,7 +153,8 @@ def read_sql(spark: SparkSession, database: Database, sql: str, sharded: bool =
     One task reads the result, which suits aggregates. For a large result, select a table's ``shard``
     column too and pass ``sharded=True``: each connection then reads a range of shards.
     """
-    reader = spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
+    # Later filters stay in Spark: many databases ignore case or trailing spaces when they compare text.
+    reader = spark.read.options(preferTimestampNTZ=True, pushDownPredicate=False, fetchsize=10_000)
     if sharded:
         reader = reader.options(
             partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS, numPartitions=database.connections
@@ -160,5 +165,5 @@ def read_sql(spark: SparkSession, database: Database, sql: str, sharded: bool =
 
 
 def read_tables(spark: SparkSession, database: Database) -> Tables:
-    """The published tables. Spark pushes its filters and its choice of columns into their SQL."""
+    """The published tables, read shard by shard and with only the columns that a job uses."""
     return Tables(lambda table: read_sql(spark, database, f"SELECT * FROM {table}", sharded=True))

@@ -12,6 +12,7 @@ from orderloom.schema import EXPORT_SCHEMAS, ITEM_FEED_SCHEMA, ORDER_FEED_SCHEMA
 from orderloom.sources import files
 from orderloom.sources.arrivals import arriving_files
 from orderloom.sources.csv_exports import without_markers
+from orderloom.sources.store import Store
 
 SCHEMAS = {
     **{f"{table}_raw": schema for table, schema in EXPORT_SCHEMAS.items()},
@@ -37,5 +38,6 @@ def export(spark: SparkSession, folder: str) -> Tables:
 
 
 def warehouse(spark: SparkSession, folder: str) -> Tables:
-    """The five typed tables."""
-    return Tables(lambda name: table(spark, folder, f"wh_{name}"))
+    """The five typed tables of a snapshot, or of the latest load if ``folder`` is a load's target."""
+    store = Store(spark, folder)
+    return Tables(store.read if store.version else lambda name: table(spark, folder, f"wh_{name}"))

@@ -19,20 +19,30 @@ def open_warehouse(spark: SparkSession, target: str) -> Tables:
     return Tables(Store(spark, target).read)
 
 
-def register_views(spark: SparkSession, target: str, database: str | None = None) -> None:
-    """Make the latest load's tables available to SQL by name.
+def _register_in_session(tables: Tables) -> None:
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def run_sql(tables: Tables, statement: str) -> DataFrame:
+    """Run Spark SQL that refers to the five tables by name."""
+    _register_in_session(tables)
+    return tables.orders.sparkSession.sql(statement)
+
+
+def register_views(store: Store, database: str | None = None) -> None:
+    """Make a loaded warehouse's tables available to SQL by name.
 
     They become views of this session, or lasting views in ``database`` if one is named.
     """
-    store = Store(spark, target)
     if database is None:
-        for table in TABLE_NAMES:
-            store.read(table).createOrReplaceTempView(table)
+        _register_in_session(Tables(store.read))
         return
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for table in TABLE_NAMES:
         (path,) = store.parts(table)
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{table} AS SELECT * FROM parquet.{quoted(path)}")
+        view = f"{quoted(database)}.{table}"
+        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(path)}")
 
 
 def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:

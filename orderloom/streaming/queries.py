@@ -1,4 +1,8 @@
-"""The streaming jobs, run over the files of a snapshot folder until none are left."""
+"""The streaming jobs, run over the files of a snapshot folder until none are left.
+
+Given the ``target`` of an earlier run, a job carries on with the files that have arrived since.
+Without one it starts afresh in a scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -16,51 +20,53 @@ from orderloom.sources.store import Store
 from orderloom.streaming import orders, sales
 
 
-def _consume(job: Callable[..., StreamingQuery], *inputs: DataFrame) -> Store:
+def _consume(job: Callable[..., StreamingQuery], inputs: list[DataFrame], target: str | None) -> Store:
     spark = inputs[0].sparkSession
-    target = scratch_folder(spark, "stream")
+    target = target or scratch_folder(spark, "stream")
     job(*inputs, target).awaitTermination()
     return Store(spark, target)
 
 
-def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The orders that continuous cleaning accepts; the same rows as the batch job's."""
     raw = without_markers(snapshot.stream(spark, folder, "orders_raw"))
-    return orders.cleaned_orders(_consume(orders.start_cleaning, raw, snapshot.export(spark, folder).customers))
+    customers = snapshot.export(spark, folder).customers
+    return orders.cleaned_orders(_consume(orders.start_cleaning, [raw, customers], target))
 
 
-def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every order in the change stream, as its newest change left it."""
-    return current_orders(_consume(orders.start_upsert, snapshot.stream(spark, folder, "order_feed")))
+    changes = snapshot.stream(spark, folder, "order_feed")
+    return current_orders(_consume(orders.start_upsert, [changes], target))
 
 
-def stream_daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_status_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Order changes per day and status, and how many came too late for a daily refresh."""
     changes = snapshot.stream(spark, folder, "order_feed")
-    return orders.status_counts(_consume(orders.start_status_counts, changes))
+    return orders.status_counts(_consume(orders.start_status_counts, [changes], target))
 
 
-def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stream_overdue_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The open orders that are past their promised date when the change stream ends."""
     changes = snapshot.stream(spark, folder, "order_feed")
-    return orders.overdue_orders(_consume(orders.start_overdue_watch, changes))
+    return orders.overdue_orders(_consume(orders.start_overdue_watch, [changes], target))
 
 
-def stream_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_trend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The monthly figures that build up as the order lines stream in."""
-    lines, tables = snapshot.stream(spark, folder, "wh_order_items"), snapshot.warehouse(spark, folder)
-    store = _consume(sales.start_monthly_trend, lines, tables.orders, tables.customers)
-    return with_doubles(sales.monthly_trend(store))
+    tables = snapshot.warehouse(spark, folder)
+    inputs = [snapshot.stream(spark, folder, "wh_order_items"), tables.orders, tables.customers]
+    return with_doubles(sales.monthly_trend(_consume(sales.start_monthly_trend, inputs, target)))
 
 
-def stream_customer_churn(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_churn(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each person's activity and 90-day churn flags, built up as the orders stream in."""
-    arriving, tables = snapshot.stream(spark, folder, "wh_orders"), snapshot.warehouse(spark, folder)
-    store = _consume(sales.start_customer_activity, arriving, tables.order_items, tables.customers)
-    return sales.customer_churn(store)
+    tables = snapshot.warehouse(spark, folder)
+    inputs = [snapshot.stream(spark, folder, "wh_orders"), tables.order_items, tables.customers]
+    return sales.customer_churn(_consume(sales.start_customer_activity, inputs, target))
 
 
-def stream_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_delivered_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The streamed lines whose order the change stream reports as delivered."""
-    changes, lines = (snapshot.stream(spark, folder, feed) for feed in ("order_feed", "order_item_feed"))
-    return with_doubles(sales.delivered_lines(_consume(sales.start_delivered_lines, changes, lines)))
+    feeds = [snapshot.stream(spark, folder, feed) for feed in ("order_feed", "order_item_feed")]
+    return with_doubles(sales.delivered_lines(_consume(sales.start_delivered_lines, feeds, target)))
