@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from orderloom import build_session
-from tests.support import sample_folder
+from tests.odd_data import odd_export, odd_warehouse
+from tests.support import sample_folder, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,18 @@ def small_sample() -> str:
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("odd"), odd_export(sound_keys=True) | odd_warehouse())
+
+
+@pytest.fixture(scope="session")
+def broken_keys(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("broken"), odd_export(sound_keys=False, seed=5))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
