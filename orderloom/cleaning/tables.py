@@ -18,7 +18,7 @@ from orderloom.functions.times import parse_timestamp
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.joins import keep_referenced
 from orderloom.operators.quantiles import fill_with_median
-from orderloom.schema import CATEGORY, FILE_ORDER, ORDER_TIMES, Tables
+from orderloom.schema import CATEGORY, EXPORT_COLUMNS, FILE_ORDER, ORDER_TIMES, Tables
 from orderloom.sources.scratch import checkpoint
 
 # The catalog's standard category names.
@@ -104,24 +104,44 @@ def clean_orders(raw: DataFrame, customers: DataFrame, statuses: Sequence[str] =
     return accept_orders(distinct_rows(raw), customers, statuses)
 
 
-def with_valid_price(items: DataFrame) -> DataFrame:
-    """Parse the prices, and keep the items whose price is above zero."""
-    return items.withColumn("price", currency(F.col("price"))).where(F.col("price") > 0)
+def distinct_items(raw: DataFrame) -> DataFrame:
+    """The items with their numbers and prices read, each repeated row once with its number of ``copies``.
+
+    Rows are compared by the text of their price. The amount comes out of the aggregation, where a later
+    filter cannot be pushed beneath it and so parse every text a second time.
+    """
+    items = with_numbers(raw)
+    return (
+        items.withColumn("amount", currency(F.col("price")))
+        .groupBy(items.columns)
+        .agg(F.max("amount").alias("amount"), F.count("*").alias("copies"))
+        .withColumn("price", F.col("amount"))
+        .drop("amount")
+    )
+
+
+def filled_items(raw: DataFrame) -> DataFrame:
+    """``distinct_items``, with the median in place of missing and unreadable freight.
+
+    The median includes rows that are rejected afterwards: their freight is still a real charge.
+    """
+    return fill_with_median(checkpoint(distinct_items(raw).drop("copies")), "freight_value")
+
+
+def has_valid_price() -> Column:
+    """Whether an item's parsed price is above zero; null if it was missing or unreadable."""
+    return F.col("price") > 0
 
 
 def accept_items(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Keep the items that have a valid price, a known product and one of the cleaned orders."""
-    of_known_products = keep_referenced(with_valid_price(items), products, "product_id")
-    return keep_referenced(of_known_products, orders, "order_id")
+    """Keep the parsed items that have a valid price, a known product and one of the cleaned orders."""
+    priced = items.where(has_valid_price()).select(EXPORT_COLUMNS["order_items"])
+    return keep_referenced(keep_referenced(priced, products, "product_id"), orders, "order_id")
 
 
 def clean_order_items(raw: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Drop repeated rows, fill missing freight with the median, then apply ``accept_items``.
-
-    The median includes the rows that are dropped afterwards: their freight is still a real charge.
-    """
-    items = fill_with_median(checkpoint(distinct_rows(raw)), "freight_value")
-    return accept_items(items, products, orders)
+    """Drop repeated rows, parse prices and fill missing freight, then apply ``accept_items``."""
+    return accept_items(filled_items(raw), products, orders)
 
 
 def clean_tables(raw: Tables, fill_medians: bool = True) -> Tables:
@@ -143,6 +163,6 @@ def clean_tables(raw: Tables, fill_medians: bool = True) -> Tables:
         parents = raw.products, accept_orders(raw.orders, raw.customers)
         if fill_medians:
             return clean_order_items(raw[table], *parents)
-        return accept_items(distinct_rows(raw[table]), *parents)
+        return accept_items(distinct_items(raw[table]), *parents)
 
     return Tables(clean)

@@ -2,26 +2,26 @@
 
 An order moves when its slowest part does. So past orders teach how long each seller takes to reach the
 carrier and how long each route takes from there, and a new order is described by its slowest seller
-and route. There are too many sellers for a coefficient each, so these effects form a stored table that
-is joined, and a small linear model combines them.
+and route. There are too many sellers for a coefficient each, so these effects form stored tables that
+are joined, and a small linear model combines them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import days_before, days_between
 from orderloom.models.holdout import HOLDOUT_DAYS, with_latest
 from orderloom.models.linear import LinearModel, fit_least_squares, fit_logistic
-from orderloom.operators.frames import overall, rows_of
+from orderloom.operators.frames import overall
 from orderloom.operators.joins import attach
 from orderloom.reporting import facts
 from orderloom.schema import ARRIVED, HANDED_OVER, NUMBER, PROMISED, PURCHASED, Tables
 from orderloom.sources.scratch import checkpoint
-from orderloom.sources.store import Release, Store
+from orderloom.sources.store import Contents, Release, Store
 
 PEAK_MONTHS = (11, 12)
 
@@ -29,10 +29,13 @@ PEAK_MONTHS = (11, 12)
 _PRIOR_ORDERS = 2.0
 # Shorter or negative durations come from faulty clocks, and are read as this.
 _SHORTEST_DAYS = 0.25
+# Heavier or negative weights are entry errors, and are ignored.
+_HEAVIEST_GRAMS = 1e9
 
-_FACTORS = ("seller", "origin", "destination", "route")
-_FEATURES = (*_FACTORS, "sellers", "weight", "crosses_states", "peak_season")
-_EFFECTS = "effects"
+_ROUTE = ["seller_state", "customer_state"]
+# Each learned effect, with the leg of the journey that it explains.
+_EFFECTS = {"seller": "dispatch", "origin": "transit", "destination": "transit", "route": "transit"}
+_FEATURES = (*_EFFECTS, "sellers", "weight", "crosses_states", "peak_season")
 
 
 def _log_days(start: str, end: str) -> Column:
@@ -41,42 +44,37 @@ def _log_days(start: str, end: str) -> Column:
 
 
 def _parcels(tables: Tables, orders: DataFrame) -> DataFrame:
-    """One row per order and seller, with its route and grams. An order without lines has one too."""
+    """One row per order and seller, with its route and its weight in grams."""
     grams = F.col("product_weight_g")
-    destinations = attach(orders.select("order_id", "customer_id"), tables.customers, "customer_id", "left")
-    lines = attach(tables.order_items, orders.select("order_id"), "order_id", "left_semi")
+    destinations = attach(orders, tables.customers, "customer_id", "left").select("order_id", "customer_state")
     parcels = (
-        attach(lines, tables.products, "product_id", "left")
-        .groupBy("order_id", "seller_id")
-        .agg(F.sum(F.when(grams.between(0, 1e9), grams)).alias("grams"))
-    )
-    empty = orders.select("order_id").join(parcels.select("order_id").distinct(), "order_id", "left_anti")
-    parcels = attach(parcels.unionByName(empty, allowMissingColumns=True), tables.sellers, "seller_id", "left")
-    return attach(parcels, destinations, "order_id").select(
-        "order_id", "seller_id", "seller_state", "customer_state", "grams"
+        attach(attach(tables.order_items, destinations, "order_id"), tables.products, "product_id", "left")
+        .groupBy("order_id", "customer_state", "seller_id")
+        .agg(F.sum(F.when(grams.between(0, _HEAVIEST_GRAMS), grams)).alias("grams"))
     )
+    return attach(parcels, tables.sellers.select("seller_id", "seller_state"), "seller_id", "left")
 
 
-def _by_factor(parcels: DataFrame) -> DataFrame:
-    origin, destination = (F.coalesce(state, F.lit("")) for state in ("seller_state", "customer_state"))
-    levels = [F.col("seller_id"), origin, destination, F.concat_ws(">", origin, destination)]
-    return parcels.select("*", rows_of(["factor", "level"], zip(_FACTORS, levels)))
+def _features(model: Contents, orders: DataFrame, parcels: DataFrame, leave_own_out: bool = False) -> DataFrame:
+    """Describe each order by its slowest seller, origin and route, its destination, size and season."""
 
+    def effect(name: str) -> Column:
+        delay, evidence = F.col(f"{name}_delay"), F.col(f"{name}_evidence")
+        if leave_own_out:
+            delay, evidence = delay - F.col(f"{_EFFECTS[name]}_delay"), evidence - F.col(f"{_EFFECTS[name]}_evidence")
+        return F.coalesce(delay / (evidence + _PRIOR_ORDERS), F.lit(0.0))
 
-def _features(orders: DataFrame, levels: DataFrame, effect: Column) -> DataFrame:
-    """Describe each order by the slowest level of each factor, its size and its season."""
-    factor = F.col("factor")
-    per_parcel = factor == _FACTORS[0]
-    described = levels.groupBy("order_id").agg(
-        *(F.max(F.when(factor == name, F.coalesce(effect, F.lit(0.0)))).alias(name) for name in _FACTORS),
-        F.ln(F.count_if(per_parcel)).alias("sellers"),
-        F.log1p(F.sum(F.when(per_parcel, F.col("grams"))) / 1000).alias("weight"),
+    parcels = attach(attach(parcels, model.read("sellers"), "seller_id", "left"), model.read("routes"), _ROUTE, "left")
+    described = parcels.groupBy("order_id").agg(
+        *(F.max(effect(name)).alias(name) for name in _EFFECTS),
+        F.ln(F.count("*")).alias("sellers"),
+        F.log1p(F.sum("grams") / 1000).alias("weight"),
         F.some(F.col("seller_state") != F.col("customer_state")).cast(NUMBER).alias("crosses_states"),
     )
     return (
-        orders.join(described, "order_id")
+        orders.join(described, "order_id", "left")
         .withColumn("peak_season", F.month(PURCHASED).isin(*PEAK_MONTHS).cast(NUMBER))
-        .fillna({"weight": 0.0, "crosses_states": 1.0})
+        .fillna(dict.fromkeys(_FEATURES, 0.0) | {"crosses_states": 1.0})
     )
 
 
@@ -87,25 +85,27 @@ def _learn_effects(release: Release, tables: Tables, history: DataFrame) -> Data
     rarely seen sellers, whose effect would be little more than the answer.
     """
     legs = {"dispatch": _log_days(PURCHASED, HANDED_OVER), "transit": _log_days(HANDED_OVER, ARRIVED)}
+    usual = overall(history, F.struct(*(F.avg(days).alias(leg) for leg, days in legs.items())))
+    outcomes = []
+    for leg, days in legs.items():
+        # An order with several sellers says little about any one of them.
+        evidence = F.when(days.isNotNull(), F.pow("count", -2.0)).otherwise(0.0)
+        delay = F.coalesce(evidence * (days - usual[leg]), F.lit(0.0))
+        outcomes += [evidence.alias(f"{leg}_evidence"), delay.alias(f"{leg}_delay")]
     parcels = checkpoint(_parcels(tables, history))
-    outcomes = history.join(parcels.groupBy("order_id").count(), "order_id").select(
-        "order_id", "count", *((days - overall(history, F.avg(days))).alias(leg) for leg, days in legs.items())
-    )
-    delay = F.when(F.col("factor") == "seller", F.col("dispatch")).otherwise(F.col("transit"))
-    # An order with several sellers says little about any one of them.
-    evidence = F.when(delay.isNotNull() & F.col("level").isNotNull(), F.pow("count", -2.0)).otherwise(0.0)
-    levels = _by_factor(attach(parcels, outcomes, "order_id")).withColumns(
-        {"own_evidence": evidence, "own_delay": F.coalesce(evidence * delay, F.lit(0.0))}
-    )
-    sums = [F.sum("own_evidence").alias("evidence"), F.sum("own_delay").alias("delay")]
-    effects = release.replace(_EFFECTS, levels.groupBy("factor", "level").agg(*sums))
-    others = (F.col("delay") - F.col("own_delay")) / (F.col("evidence") - F.col("own_evidence") + _PRIOR_ORDERS)
-    return _features(history, attach(levels, effects, ["factor", "level"]), others)
+    observed = history.join(parcels.groupBy("order_id").count(), "order_id").select("order_id", *outcomes)
+    parcels = checkpoint(attach(parcels, observed, "order_id"))
 
+    def sums(source: str, name: str, over: WindowSpec | None = None) -> list[Column]:
+        totals = {part: F.sum(f"{source}_{part}") for part in ("evidence", "delay")}
+        return [(value.over(over) if over else value).alias(f"{name}_{part}") for part, value in totals.items()]
 
-def _checkout_features(store: Store, tables: Tables, orders: DataFrame) -> DataFrame:
-    levels = attach(_by_factor(_parcels(tables, orders)), store.read(_EFFECTS), ["factor", "level"], "left")
-    return _features(orders, levels, F.col("delay") / (F.col("evidence") + _PRIOR_ORDERS))
+    release.replace("sellers", parcels.groupBy("seller_id").agg(*sums("dispatch", "seller")))
+    routes = parcels.groupBy(_ROUTE).agg(*sums("transit", "route"))
+    origin, destination = map(Window.partitionBy, _ROUTE)
+    routes = routes.select("*", *sums("route", "origin", origin), *sums("route", "destination", destination))
+    release.replace("routes", routes)
+    return _features(release, history, parcels, leave_own_out=True)
 
 
 def _with_allowance(features: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def train_lateness(store: Store, tables: Tables, history: DataFrame) -> None:
 
 def predict_lateness(store: Store, tables: Tables, orders: DataFrame) -> DataFrame:
     """Add ``late_probability`` to orders that have a purchase time and an estimate."""
-    features = _with_allowance(_checkout_features(store, tables, orders))
+    features = _with_allowance(_features(store, orders, _parcels(tables, orders)))
     probability = LinearModel(*store.notes["lateness"]).probability()
     return features.select(*orders.columns, probability.alias("late_probability"))
 
@@ -144,7 +144,7 @@ def predict_promises(store: Store, tables: Tables, orders: DataFrame) -> DataFra
     """Add ``predicted_days`` and ``promise_days`` to orders that have a purchase time."""
     log_days = LinearModel(*store.notes["log_days"]).score()
     typical, safe = (F.exp(log_days + margin) for margin in store.notes["margins"])
-    return _checkout_features(store, tables, orders).select(
+    return _features(store, orders, _parcels(tables, orders)).select(
         *orders.columns, typical.alias("predicted_days"), safe.alias("promise_days")
     )
 

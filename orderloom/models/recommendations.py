@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import total
 from orderloom.functions.times import days_before
 from orderloom.models.holdout import HOLDOUT_DAYS, with_latest
 from orderloom.operators.frames import overall, rows_of, union_all
@@ -18,7 +19,7 @@ from orderloom.operators.joins import attach
 from orderloom.operators.ordered import SlicedWindow
 from orderloom.reporting import facts
 from orderloom.schema import PERSON, PURCHASED, Tables
-from orderloom.sources.scratch import checkpoint
+from orderloom.sources.scratch import checkpoint, staged
 
 # How many steps apart in a history two products may be and still count as bought close together.
 CONTEXT = 4
@@ -40,24 +41,31 @@ def _catalog(history: DataFrame) -> DataFrame:
     return window.scan(products, totals={"rank": F.lit(1)}).select("product_id", "rank", popularity.alias("popularity"))
 
 
-def _rules(owned: DataFrame) -> DataFrame:
+def _strand() -> Column:
+    """Which part of a person's products a row belongs to. Nearly everyone has just one part."""
+    return F.pmod(F.xxhash64("rank"), F.ceil(F.col("products") / _HISTORY_PER_TASK))
+
+
+def _rules(owned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each product, the list of those it suggests, with the confidence and their popularity."""
     rank, other = F.col("rank"), F.col("other")
-    strand = F.pmod(F.xxhash64(rank), F.ceil(F.col("products") / _HISTORY_PER_TASK))
-    in_sequence = Window.partitionBy(PERSON, strand).orderBy("first_bought", F.xxhash64(PERSON, rank))
+    in_sequence = Window.partitionBy(PERSON, _strand()).orderBy("first_bought", F.xxhash64(PERSON, rank))
     meetings = checkpoint(
         owned.select(rank, F.collect_list(rank).over(in_sequence.rowsBetween(-CONTEXT, -1)).alias("before"))
         .select(rank, F.explode("before").alias("other"))
-        .select(rows_of(["rank", "suggested"], [(rank, other), (other, rank)]))
-        .groupBy(rank, "suggested")
+        .select(rows_of(["bought", "rank"], [(rank, other), (other, rank)]))
+        .groupBy("bought", rank)
         .count()
     )
-    observations = meetings.groupBy(rank).agg((F.sum("count") + _PRIOR_OBSERVATIONS).alias("observations"))
+    observations = meetings.groupBy("bought").agg((F.sum("count") + _PRIOR_OBSERVATIONS).alias("observations"))
+    # Summed as decimals, equal scores stay equal in whatever order their parts arrive.
+    confidence = (F.col("count") / F.col("observations")).cast("decimal(8,7)")
+    strong = attach(meetings, observations, "bought").where(F.col("count") >= MIN_CONFIDENCE * F.col("observations"))
     return (
-        attach(meetings, observations, "rank")
-        .select(rank, "suggested", (F.col("count") / F.col("observations")).alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        attach(strong, catalog, "rank")
+        .select(F.col("bought").alias("rank"), F.struct(rank, confidence.alias("confidence"), "popularity").alias("rule"))
         .groupBy(rank)
-        .agg(F.collect_list(F.struct(F.col("suggested").alias("rank"), "confidence")).alias("rules"))
+        .agg(F.collect_list("rule").alias("rules"))
     )
 
 
@@ -67,43 +75,42 @@ def _popular_gaps(owned: DataFrame, people: DataFrame, count: int) -> DataFrame:
     Each of those lies within ``count`` places of the top, or of an owned product that is itself near
     the top. Looking behind owned products avoids walking the ranking for one person in one task.
     """
-    near_top = owned.where(F.col("rank") < F.col("products") + count).select(PERSON, "rank")
-    starts = people.select(PERSON, F.lit(0).alias("rank")).unionByName(near_top)
+    near_top = owned.where(F.col("rank") < F.col("products") + count).drop("first_bought")
+    starts = people.withColumn("rank", F.lit(0)).unionByName(near_top)
     return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
 
 
+def _best(scored: DataFrame, keys: list[str], count: int) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("score"), "rank"))
+    return scored.withColumn("position", position).where(F.col("position") <= count)
+
+
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best new products for each person, from one row per person and product.
 
-    ``history`` has the person, ``product_id`` and ``first_bought``, and is read three times.
+    ``history`` has the person, ``product_id`` and ``first_bought``, and is read several times.
     """
-    catalog = checkpoint(_catalog(history))
+    catalog = staged(_catalog(history))
     people = history.groupBy(PERSON).agg(F.count("*").alias("products"))
     owned = attach(attach(history, catalog, "product_id"), people, PERSON)
-    owned = checkpoint(owned.select(PERSON, "rank", "first_bought", "products"))
-
-    # An owned product is marked by a null confidence, which rules it out in the same aggregation.
-    votes = union_all(
-        [
-            attach(owned, _rules(owned), "rank").select(PERSON, F.inline("rules")),
-            _popular_gaps(owned, people, count).withColumn("confidence", F.lit(0.0)),
-            owned.select(PERSON, "rank", F.lit(None).alias("confidence")),
-        ]
-    )
-    # Summed as decimals, equal scores stay equal in whatever order the votes arrive.
-    confidence = F.col("confidence").cast("decimal(8,7)")
-    candidates = (
-        votes.groupBy(PERSON, "rank")
-        .agg(F.sum(confidence).alias("affinity"), F.every(confidence.isNotNull()).alias("is_new"))
+    owned = checkpoint(owned.select(PERSON, "products", "rank", "first_bought"))
+
+    suggested = attach(owned, _rules(owned, catalog), "rank").select(PERSON, "products", F.inline("rules"))
+    popular = attach(_popular_gaps(owned, people, count), catalog.drop("product_id"), "rank")
+    # An owned product comes without a popularity, which rules it out in the same aggregation.
+    votes = union_all([suggested, popular, owned.drop("first_bought")])
+    scored = (
+        votes.select(PERSON, _strand().alias("strand"), "rank", "confidence", "popularity")
+        .repartition(PERSON, "strand")
+        .groupBy(PERSON, "strand", "rank")
+        .agg(
+            (total("confidence") + POPULARITY_WEIGHT * F.max("popularity")).alias("score"),
+            F.every(F.col("popularity").isNotNull()).alias("is_new"),
+        )
         .where("is_new")
     )
-    position = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "rank"))
-    return (
-        attach(candidates, catalog, "rank")
-        .withColumn("score", F.col("affinity") + POPULARITY_WEIGHT * F.col("popularity"))
-        .select(PERSON, position.alias("position"), "product_id", "score")
-        .where(F.col("position") <= count)
-    )
+    best = _best(_best(scored, [PERSON, "strand"], count), [PERSON], count)
+    return attach(best, catalog, "rank").select(PERSON, "position", "product_id", "score")
 
 
 def backtest_recommendations(tables: Tables, count: int = 10) -> DataFrame:

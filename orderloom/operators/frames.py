@@ -12,8 +12,8 @@ from pyspark.sql.types import DecimalType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the frames, matched by column name and null in the columns that a frame lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -39,15 +39,14 @@ def load_warehouse(raw: Tables, target: str, database: str | None = None) -> Dat
     spark = raw.orders.sparkSession
     store = Store(spark, target)
     with store.release() as release:
-        clean = _write_clean_tables(raw, release)
-        report = checkpoint(
-            _counts(raw, "raw_rows")
-            .join(_counts(clean, "clean_rows"), "table_name")
-            .join(key_violations(clean), "table_name")
+        clean, read = run_together(
+            spark, partial(_write_clean_tables, raw, release), partial(checkpoint, _counts(raw, "raw_rows"))
         )
+        report = read.join(_counts(clean, "clean_rows"), "table_name").join(key_violations(clean), "table_name")
+        report = checkpoint(report)
         per_table = report.collect()
-        for table, read, kept, _ in per_table:
-            log.info("%s: read %d rows, dropped %d", table, read, read - kept)
+        for row in per_table:
+            log.info("%s: read %d rows, dropped %d", row.table_name, row.raw_rows, row.raw_rows - row.clean_rows)
         violations = {row.table_name: row.key_violations for row in per_table if row.key_violations}
         if violations:
             refusal = LoadRefused(violations, report.withColumn("loaded_rows", F.lit(None).cast("long")))
@@ -64,12 +63,22 @@ def _counts(tables: Tables, name: str) -> DataFrame:
 
 
 def _write_clean_tables(raw: Tables, release: Release) -> Tables:
-    """Clean straight into the unpublished release, so the checks read just the key columns of its files."""
-    clean = cleaning.clean_tables(raw)
+    """Clean straight into the unpublished release.
 
-    def write(table: str) -> None:
-        rows = number_rows(checkpoint(clean[table])) if table == "order_items" else clean[table]
-        release.replace(table, rows)
+    Children then find their parents, and the checks their keys, in single Parquet columns instead of
+    parsing the CSV files again.
+    """
 
-    run_together(release.spark, *(partial(write, table) for table in clean))
+    def write_customers_and_orders() -> DataFrame:
+        customers = release.replace("customers", cleaning.clean_customers(raw.customers))
+        return release.replace("orders", cleaning.clean_orders(raw.orders, customers))
+
+    items, orders, products, _ = run_together(
+        release.spark,
+        lambda: cleaning.filled_items(raw.order_items),
+        write_customers_and_orders,
+        lambda: release.replace("products", cleaning.clean_products(raw.products)),
+        lambda: release.replace("sellers", cleaning.clean_sellers(raw.sellers)),
+    )
+    release.replace("order_items", number_rows(checkpoint(cleaning.accept_items(items, products, orders))))
     return Tables(release.read)

@@ -4,61 +4,81 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import rows_of, union_all
 from orderloom.schema import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey, Tables
 
 
-def check_primary_keys(tables: Tables, keys: Mapping[str, str] = PRIMARY_KEYS) -> DataFrame:
-    """Per table: rows with a null key, keys that repeat, and their rows beyond the first."""
-    key, rows = F.col("key"), F.col("count")
-    repeated = key.isNotNull() & (rows > 1)
+def _key_totals(tables: Tables, primary: Mapping[str, str], foreign: Sequence[ForeignKey]) -> DataFrame:
+    """For each table that owns a key, what is wrong with its values and with those that refer to it.
+
+    Every value is counted in its own table and in its child tables by one aggregation, so each table
+    is read once and nothing is joined. A foreign key's figures are in a struct named by its position.
+    """
+
+    def mentions(table: str) -> DataFrame:
+        own = [(table, primary[table], -1)] if table in primary else []
+        uses = own + [(key.parent, key.column, index) for index, key in enumerate(foreign) if key.child == table]
+        rows = [(owner, F.col(column).cast("string"), index) for owner, column, index in uses]
+        return tables[table].select(rows_of(["owner", "value", "foreign_key"], rows))
 
-    def check(df: DataFrame, column: str) -> DataFrame:
-        return df.groupBy(F.col(column).alias("key")).count().agg(
-            total(F.when(key.isNull(), rows)).alias("null_keys"),
+    present, own_rows = F.col("value").isNotNull(), F.col("own_rows")
+    repeated, missing = present & (own_rows > 1), present & (own_rows == 0)
+
+    def child_totals(index: int) -> Column:
+        children = F.col("child_rows")[index]
+        return F.struct(
+            F.sum(F.when(present, children)).alias("checked_rows"),
+            F.sum(F.when(missing, children)).alias("orphan_rows"),
+            F.count_if(missing & (children > 0)).alias("missing_keys"),
+        ).alias(f"foreign_{index}")
+
+    own_count, *child_counts = (F.count_if(F.col("foreign_key") == index) for index in range(-1, len(foreign)))
+    return (
+        union_all(map(mentions, dict.fromkeys([*primary, *(key.child for key in foreign)])))
+        .groupBy("owner", "value")
+        .agg(own_count.alias("own_rows"), F.array(*child_counts).alias("child_rows"))
+        .groupBy("owner")
+        .agg(
+            F.sum(F.when(~present, own_rows)).alias("null_keys"),
             F.count_if(repeated).alias("repeated_keys"),
-            total(F.when(repeated, rows - 1)).alias("surplus_rows"),
+            F.sum(F.when(repeated, own_rows - 1)).alias("surplus_rows"),
+            *map(child_totals, range(len(foreign))),
         )
+    )
 
-    checks = stack("table_name", {table: check(tables[table], column) for table, column in keys.items()})
-    return checks.withColumn("passed", F.col("null_keys") + F.col("repeated_keys") == 0)
 
+def _figure(owner: str, name: str) -> Column:
+    """One of the ``_key_totals``, which is 0 for a table without rows."""
+    return total(F.when(F.col("owner") == owner, F.col(name)))
 
-def check_foreign_keys(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """Per foreign key: the rows that name a parent, those whose parent is missing, and their keys.
 
-    Children and parents are counted together by key, which needs one shuffle and no join.
-    """
+def check_primary_keys(tables: Tables, keys: Mapping[str, str] = PRIMARY_KEYS) -> DataFrame:
+    """Per table: rows with a null key, keys that repeat, and their rows beyond the first."""
+    figures = ["null_keys", "repeated_keys", "surplus_rows"]
+    rows = [(table, *(_figure(table, name) for name in figures)) for table in keys]
+    checks = _key_totals(tables, keys, ()).select(rows_of(["table_name", *figures], rows))
+    return checks.withColumn("passed", F.col("null_keys") + F.col("repeated_keys") == 0)
 
-    def check(key: ForeignKey) -> DataFrame:
-        sides = {"child": tables[key.child].select(key.column), "parent": tables[key.parent].select(key.column)}
-        is_child, missing = F.col("side") == "child", F.col("missing")
-        return (
-            stack("side", sides)
-            .where(F.col(key.column).isNotNull())
-            .groupBy(key.column)
-            .agg(F.count_if(is_child).alias("children"), F.every(is_child).alias("missing"))
-            .agg(
-                total("children").alias("checked_rows"),
-                total(F.when(missing, F.col("children"))).alias("orphan_rows"),
-                F.count_if(missing).alias("missing_keys"),
-            )
-        )
 
-    checks = stack("foreign_key", {f"{key.child}.{key.column}": check(key) for key in keys})
-    return checks.withColumn("passed", F.col("orphan_rows") == 0)
+def check_foreign_keys(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """Per foreign key: the rows that name a parent, those whose parent is missing, and their keys."""
+    figures = ["checked_rows", "orphan_rows", "missing_keys"]
+    rows = [
+        (f"{key.child}.{key.column}", *(_figure(key.parent, f"foreign_{index}.{name}") for name in figures))
+        for index, key in enumerate(keys)
+    ]
+    totals = _key_totals(tables, {key.parent: key.column for key in keys}, keys)
+    return totals.select(rows_of(["foreign_key", *figures], rows)).withColumn("passed", F.col("orphan_rows") == 0)
 
 
 def key_violations(tables: Tables) -> DataFrame:
     """Per warehouse table, the rows that break its primary key plus those that break a foreign key."""
-    primary = check_primary_keys(tables).select(
-        "table_name", (F.col("null_keys") + F.col("surplus_rows")).alias("broken")
-    )
-    foreign = check_foreign_keys(tables).select(
-        F.substring_index("foreign_key", ".", 1).alias("table_name"), F.col("orphan_rows").alias("broken")
-    )
-    return primary.unionByName(foreign).groupBy("table_name").agg(F.sum("broken").alias("key_violations"))
+    broken = {table: _figure(table, "null_keys") + _figure(table, "surplus_rows") for table in PRIMARY_KEYS}
+    for index, key in enumerate(FOREIGN_KEYS):
+        broken[key.child] += _figure(key.parent, f"foreign_{index}.orphan_rows")
+    totals = _key_totals(tables, PRIMARY_KEYS, FOREIGN_KEYS)
+    return totals.select(rows_of(["table_name", "key_violations"], broken.items()))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.tables import (
     accept_orders,
+    distinct_items,
     distinct_rows,
+    has_valid_price,
     has_valid_status,
     with_numbers,
-    with_valid_price,
 )
-from orderloom.functions.numbers import currency, total
+from orderloom.functions.numbers import total
 from orderloom.operators.dedup import count_copies
 from orderloom.operators.frames import rows_of, stack
 from orderloom.operators.joins import attach, flag_orphans, orphans
@@ -37,7 +38,7 @@ def _flag_missing_parents(items: DataFrame, raw: Tables) -> DataFrame:
 
 def orphan_items(raw: Tables) -> DataFrame:
     """The validly priced items that are dropped for want of their product, their order or both."""
-    items = with_valid_price(distinct_rows(raw.order_items)).drop("freight_value")
+    items = distinct_items(raw.order_items).where(has_valid_price()).drop("freight_value", "copies")
     return _flag_missing_parents(items, raw).where(F.col("missing_product") | F.col("missing_order"))
 
 
@@ -61,9 +62,8 @@ def rejected_rows(raw: Tables) -> DataFrame:
 
     orders = flag_orphans(counted("orders"), raw.customers, "customer_id", "missing_customer")
     order_reasons = F.when(has_valid_status(), when_flagged("customer")).otherwise(F.lit(["status"]))
-    items = _flag_missing_parents(counted("order_items"), raw)
-    is_priced = currency(F.col("price")) > 0
-    item_reasons = F.when(is_priced, when_flagged("product", "order")).otherwise(F.lit(["price"]))
+    items = _flag_missing_parents(distinct_items(raw.order_items), raw)
+    item_reasons = F.when(has_valid_price(), when_flagged("product", "order")).otherwise(F.lit(["price"]))
     judged = {
         "customers": (counted("customers"), F.array()),
         "sellers": (counted("sellers"), F.array()),
