@@ -11,8 +11,9 @@ WITH texts AS (
 SELECT
     raw_text,
     upper(bare) AS as_code,
-    coalesce(array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(bare, '\pL+|\PL+')], ''), '')
-        AS as_title,
+    coalesce(
+        array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(bare, '\pL+|\PL+')], ''), ''
+    ) AS as_title,
     regexp_replace(regexp_replace(lower(bare), '[\t-\r\x{85}\pZ]+', '_', 'g'), '[^a-z_]', '', 'g') AS as_slug,
     CASE WHEN regexp_full_match(bare, '[+-]?\d+(\.0)?') THEN TRY_CAST(bare AS BIGINT) END AS as_whole,
     CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(TRY_CAST(bare AS DOUBLE))

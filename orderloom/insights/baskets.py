@@ -18,7 +18,7 @@ from orderloom.sources.scratch import checkpoint
 
 
 def _members(tables: Tables) -> DataFrame:
-    return delivered_lines(tables).select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct()
+    return delivered_lines(tables).select("order_id", "product_id").distinct().toDF("basket", "item")
 
 
 def products_bought_together(tables: Tables, min_orders: int = 3) -> DataFrame:
@@ -45,7 +45,8 @@ def frequent_bundles(tables: Tables, min_orders: int = 5) -> DataFrame:
     """Every set of two or more products that ``min_orders`` baskets contain."""
     return (
         cooccurrence.frequent_itemsets(_members(tables), min_orders)
-        .select(F.array_join("item", ",").alias("bundle"), F.size("item").alias("size"), F.col("baskets").alias("orders"))
+        .select(F.array_join("item", ","), F.size("item"), "baskets")
+        .toDF("bundle", "size", "orders")
         .where(F.col("size") > 1)
     )
 
@@ -73,7 +74,7 @@ def product_families(tables: Tables, min_orders: int = 3, one_in: int = 10) -> D
     )
 
 
-def cross_sell_rank(tables: Tables, damping: float = 0.85) -> DataFrame:
+def cross_sell_rank(tables: Tables, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The PageRank of each product that is ever bought with another; scores average 1.
 
     Products are linked with the weight of their shared baskets, but those links are never listed. With
@@ -86,14 +87,12 @@ def cross_sell_rank(tables: Tables, damping: float = 0.85) -> DataFrame:
             F.sum(F.col("size") - 1).alias("link_weight"), F.count("*").alias("baskets")
         )
     )
-    per_weight = solve_coupled(
-        products.withColumns(
-            {"diagonal": F.col("link_weight") + damping * F.col("baskets"), "target": F.lit(1 - damping)}
-        ),
-        sized.select(F.col("basket").alias("group"), F.col("item").alias("node"), F.lit(math.sqrt(damping)).alias("weight")),
-    )
+    link_weight = F.col("link_weight")
+    equations = {"diagonal": link_weight + damping * F.col("baskets"), "target": F.lit(1 - damping)}
+    links = sized.select("basket", "item", F.lit(math.sqrt(damping))).toDF("group", "node", "weight")
+    per_weight = solve_coupled(products.withColumns(equations), links, tolerance)
     return (
         products.join(per_weight, "node")
         .join(cooccurrence.neighbour_counts(sized).withColumnRenamed("item", "node"), "node")
-        .select(F.col("node").alias("product_id"), "neighbours", (F.col("solution") * F.col("link_weight")).alias("score"))
+        .select(F.col("node").alias("product_id"), "neighbours", (F.col("solution") * link_weight).alias("score"))
     )

@@ -67,6 +67,7 @@ def churn_history(fact: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """
     month, cutoff = F.col("month"), F.col("cutoff")
     buyers = checkpoint(buyer_months(fact).drop("orders", "revenue"))
+    # One row per calendar month, which bounds the broadcast and the last window.
     cutoffs = buyers.groupBy(month.alias("as_of")).agg(days_before(F.max("last_purchase"), days).alias("cutoff"))
 
     own_months = Window.partitionBy(PERSON).orderBy(month)
@@ -134,6 +135,30 @@ def repurchase_intervals(fact: DataFrame) -> DataFrame:
     )
 
 
+def second_order_curve(fact: DataFrame) -> DataFrame:
+    """The share of people who have ordered again within each number of days of their first order.
+
+    The plain repeat rate counts last week's newcomers as lost. This is the Kaplan-Meier estimate, in which
+    a person counts only for the days they have been watched. It shows what a churn threshold should be.
+    """
+    nth = F.row_number().over(Window.partitionBy(PERSON).orderBy("day"))
+    days = checkpoint(identified(dated(fact)).select(PERSON, day_of(PURCHASED).alias("day")))
+    people = (
+        days.withColumn("nth", nth)
+        .where(F.col("nth") <= 2)
+        .groupBy(PERSON)
+        .agg(F.min("day").alias("first"), F.max(F.when(F.col("nth") == 2, F.col("day"))).alias("second"))
+        .withColumn("days", F.datediff(F.coalesce("second", overall(days, F.max("day"))), "first"))
+    )
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("days"))
+    return (
+        people.groupBy("days")
+        .agg(F.count("*").alias("leaving"), F.count("second").alias("returned"))
+        .withColumn("waiting", F.sum("leaving").over(Window.orderBy(F.desc("days"))))
+        .select("days", "waiting", "returned", (1 - still_away).alias("returned_share"))
+    )
+
+
 def rfm_scores(fact: DataFrame, levels: int = 5) -> DataFrame:
     """Score each person from 1 to ``levels`` on recency, frequency and spend; equal values score alike.
 

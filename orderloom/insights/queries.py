@@ -31,6 +31,11 @@ def new_and_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(revenue.new_and_returning_revenue(_fact(spark, folder)))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, split among new, returning, growing, shrinking and lapsed people."""
+    return with_doubles(revenue.revenue_bridge(_fact(spark, folder)))
+
+
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's ten best products and their share of its revenue."""
     return with_doubles(revenue.top_products_per_category(warehouse(spark, folder)))
@@ -61,6 +66,11 @@ def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(customers.repurchase_intervals(_fact(spark, folder)))
 
 
+def second_order_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people have come back by each day after their first order, allowing for recent newcomers."""
+    return customers.second_order_curve(_fact(spark, folder))
+
+
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's scores from 1 to 5 for recency, frequency and spend."""
     return with_doubles(customers.rfm_scores(_fact(spark, folder)))

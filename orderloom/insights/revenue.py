@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import growth_percent, percent, rounded_ratio
+from orderloom.insights.customers import buyer_months
 from orderloom.operators.frames import overall, rows_of
 from orderloom.operators.joins import attach
 from orderloom.operators.ordered import SlicedWindow
@@ -109,6 +110,47 @@ def new_and_returning_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(fact: DataFrame) -> DataFrame:
+    """Why revenue changed from each calendar month to the next, by how people's spending moved.
+
+    A person is ``new``, ``reactivated`` after a gap, ``expanded``, ``steady`` or ``contracted`` against
+    the month before, or has ``lapsed`` since it. Orders without a person are ``unidentified``. A month's
+    movements add up to its change in revenue.
+    """
+    month, revenue, known = F.col("month"), F.col("revenue"), F.col(PERSON).isNotNull()
+    own_months = Window.partitionBy(PERSON).orderBy(month)
+    continues = F.col("last_month") == F.add_months(month, -1)
+    change = F.when(continues, revenue - F.col("last_revenue")).otherwise(revenue)
+    movement = (
+        F.when(~known, "unidentified")
+        .when(F.col("last_month").isNull(), "new")
+        .when(~continues, "reactivated")
+        .when(change > 0, "expanded")
+        .when(change < 0, "contracted")
+        .otherwise("steady")
+    )
+    absent_in = F.nullif(F.add_months(month, 1), F.col("next_month"))
+    absence = F.when(known, "lapsed").otherwise("unidentified")
+    moves = rows_of(["month", "movement", "change"], [(month, movement, change), (absent_in, absence, -revenue)])
+    return (
+        buyer_months(fact)
+        .withColumns(
+            {
+                "last_month": F.lag(month).over(own_months),
+                "last_revenue": F.lag(revenue).over(own_months),
+                "next_month": F.lead(month).over(own_months),
+            }
+        )
+        .select(PERSON, moves)
+        .groupBy(month, "movement")
+        .agg(F.count(PERSON).alias("customers"), F.sum("change").alias("revenue_change"))
+        # Everyone in the latest month seems to lapse in the one after, which has not happened yet.
+        .withColumn("future", F.max(month).over(Window.partitionBy()))
+        .where(month < F.col("future"))
+        .drop("future")
+    )
+
+
 def top_products_per_category(tables: Tables, top: int = 10) -> DataFrame:
     """Each category's best products by revenue, with their share of the category.
 

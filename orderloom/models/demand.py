@@ -50,14 +50,11 @@ def forecast_categories(daily: DataFrame, as_of: Column, horizon: int = HORIZON_
     recent, lasting = _memory(as_of, LEVEL_HALF_LIFE_DAYS), _memory(as_of, SHARE_HALF_LIFE_DAYS)
 
     same_weekday, all_days = Window.partitionBy(F.weekday("day")), Window.partitionBy()
-    market = (
-        _market_days(history, value, as_of)
-        .withColumn("usual", F.try_divide(F.sum(amount * lasting).over(same_weekday), F.sum(lasting).over(same_weekday)))
-        .withColumn(
-            "level", F.try_divide(F.sum(amount * recent).over(all_days), F.sum(F.col("usual") * recent).over(all_days))
-        )
-        .withColumn("expected", F.try_divide(F.col("usual") * F.col("level"), F.sum(amount * lasting).over(all_days)))
-    )
+    usual = F.try_divide(F.sum(amount * lasting).over(same_weekday), F.sum(lasting).over(same_weekday))
+    level = F.try_divide(F.sum(amount * recent).over(all_days), F.sum(F.col("usual") * recent).over(all_days))
+    # What a day is expected to bring for each unit of a category's remembered volume.
+    expected = F.try_divide(F.col("usual") * level, F.sum(amount * lasting).over(all_days))
+    market = _market_days(history, value, as_of).withColumn("usual", usual).withColumn("expected", expected)
     by_weekday = [F.avg(F.when(F.weekday("day") == weekday, F.col("expected"))) for weekday in range(7)]
     pattern = overall(market, F.array(*(F.coalesce(own, F.avg("expected"), F.lit(0.0)) for own in by_weekday)))
     return (
@@ -80,11 +77,13 @@ def reorder_points(
     history = daily.where(F.col("day") <= as_of)
     recent, lasting = _memory(as_of, LEVEL_HALF_LIFE_DAYS), _memory(as_of, SHARE_HALF_LIFE_DAYS)
     moments = ("orders", "units", "squared_units")
-    products = checkpoint(history.groupBy("product_id").agg(*(F.sum(F.col(name) * lasting).alias(name) for name in moments)))
+    remembered = [F.sum(F.col(name) * lasting).alias(name) for name in moments]
+    products = checkpoint(history.groupBy("product_id").agg(*remembered))
 
     evidence = F.col("orders") + _PRIOR_ORDERS
     market = only_row(products.agg(F.sum(evidence).alias("evidence"), *(F.sum(name).alias(name) for name in moments)))
-    orders_per_day = overall(_market_days(history, F.col("orders"), as_of), F.sum(F.col("amount") * recent) / F.sum(recent))
+    market_days = _market_days(history, F.col("orders"), as_of)
+    orders_per_day = overall(market_days, F.sum(F.col("amount") * recent) / F.sum(recent))
     expected_orders = horizon * orders_per_day * evidence / market["evidence"]
 
     def per_order(moment: str) -> Column:

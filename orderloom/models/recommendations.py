@@ -61,12 +61,9 @@ def _rules(owned: DataFrame, catalog: DataFrame) -> DataFrame:
     # Summed as decimals, equal scores stay equal in whatever order their parts arrive.
     confidence = (F.col("count") / F.col("observations")).cast("decimal(8,7)")
     strong = attach(meetings, observations, "bought").where(F.col("count") >= MIN_CONFIDENCE * F.col("observations"))
-    return (
-        attach(strong, catalog, "rank")
-        .select(F.col("bought").alias("rank"), F.struct(rank, confidence.alias("confidence"), "popularity").alias("rule"))
-        .groupBy(rank)
-        .agg(F.collect_list("rule").alias("rules"))
-    )
+    # No list is longer than 1 / MIN_CONFIDENCE.
+    rules = F.collect_list(F.struct(rank, confidence.alias("confidence"), "popularity"))
+    return attach(strong, catalog, "rank").groupBy("bought").agg(rules).toDF("rank", "rules")
 
 
 def _popular_gaps(owned: DataFrame, people: DataFrame, count: int) -> DataFrame:
@@ -115,7 +112,8 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
 
 def backtest_recommendations(tables: Tables, count: int = 10) -> DataFrame:
     """What each person would have been recommended when the holdout began."""
-    orders = attach(facts.delivered_orders(facts.dated(tables.orders)), facts.identified(tables.customers), "customer_id")
+    sales = facts.delivered_orders(facts.dated(tables.orders))
+    orders = attach(sales, facts.identified(tables.customers), "customer_id")
     bought, latest = with_latest(
         attach(tables.order_items, orders, "order_id")
         .groupBy(PERSON, "product_id")

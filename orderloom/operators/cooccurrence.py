@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import attach
 from orderloom.sources.scratch import checkpoint, measured_checkpoint, staged
 
 TILE_SIZE = 64
 
+# How many of an item's large baskets are searched once for all the items that have the same ones.
+_SHARED_SEARCHES = 4
+
 
 def with_basket_size(members: DataFrame) -> DataFrame:
     """Add ``size``, the number of items in each row's basket."""
@@ -29,6 +31,12 @@ def support(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("baskets"))
 
 
+def _largest_baskets(sized: DataFrame, count: int) -> DataFrame:
+    """Each item's ``count`` largest baskets. As a top-k, this is cut down in every task before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket")))
+    return sized.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
 def _tile_count(tile_size: int) -> Column:
     return F.ceil(F.col("size") / tile_size)
 
@@ -45,8 +53,8 @@ def _pairs_within(tiles: DataFrame) -> DataFrame:
 
 
 def _pairs_across(tiles: DataFrame) -> DataFrame:
-    earlier_tiles = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
-    visits = tiles.where(F.col("tile") > 0).select("basket", F.col("items").alias("guests"), earlier_tiles.alias("tile"))
+    earlier_tiles = F.explode(F.sequence(F.lit(0), F.col("tile") - 1)).alias("tile")
+    visits = tiles.where(F.col("tile") > 0).select("basket", F.col("items").alias("guests"), earlier_tiles)
     return (
         attach(visits, tiles, ["basket", "tile"])
         .select("basket", "items", F.explode("guests").alias("guest"))
@@ -68,8 +76,7 @@ def _shared_baskets(members: DataFrame, min_baskets: int, tile_size: int) -> Dat
         return pairs
 
     large = sized.where(F.col("size") > tile_size)
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    set_aside = checkpoint(large.withColumn("rank", rank).where(F.col("rank") < min_baskets).select("basket", "item"))
+    set_aside = checkpoint(_largest_baskets(large, min_baskets - 1).select("basket", "item"))
     tiles = _tiles(large.join(set_aside, ["basket", "item"], "left_anti"), tile_size)
     pairs = union_all([pairs, _pairs_within(tiles), _pairs_across(tiles)])
 
@@ -128,24 +135,32 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, tile_size: int = TIL
 def neighbour_counts(sized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each item of ``with_basket_size``, the number of other items it shares any basket with.
 
-    The company in its largest basket is known from that basket's size. Only its other baskets are
-    searched, for items that the largest lacks. ``sized`` is read several times.
+    The company in an item's largest basket is known from that basket's size. Its other baskets are
+    searched for items that the largest lacks, and the large ones among them only once for all items that
+    have the same ``homes``. ``sized`` is read several times.
     """
     homes = checkpoint(
-        keep_last(sized, ["item"], ["size", "basket"]).select(
-            "item", F.col("basket").alias("home"), (F.col("size") - 1).alias("neighbours")
-        )
-    )
-    visits = (
-        attach(sized, homes, "item")
-        .where(F.col("basket") != F.col("home"))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), _tile_count(tile_size) - 1)))
-    )
-    met = (
-        attach(visits, _tiles(sized, tile_size), ["basket", "tile"])
-        .select("item", "home", F.explode("items").alias("other"))
-        .distinct()
+        _largest_baskets(sized, _SHARED_SEARCHES)
+        .where((F.col("rank") == 1) | (F.col("size") > tile_size))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "basket")), asc=False).alias("homes"))
     )
-    at_home = sized.select(F.col("basket").alias("home"), F.col("item").alias("other"))
-    elsewhere = attach(met, at_home, ["home", "other"], "left_anti").select("item", F.lit(1).alias("neighbours"))
-    return homes.drop("home").unionByName(elsewhere).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    largest, tiles = F.col("homes")[0], _tiles(sized, tile_size)
+    residents = sized.select("basket", "item").toDF("largest", "other")
+
+    def search(visits: DataFrame, *searcher: str) -> DataFrame:
+        every_tile = F.explode(F.sequence(F.lit(0), _tile_count(tile_size) - 1))
+        met = attach(visits.withColumn("tile", every_tile), tiles, ["basket", "tile"])
+        met = met.select(*searcher, F.explode("items").alias("other")).distinct()
+        return attach(met.withColumn("largest", largest["basket"]), residents, ["largest", "other"], "left_anti")
+
+    further_homes = homes.select("homes").distinct().select("homes", F.inline(F.slice("homes", 2, _SHARED_SEARCHES)))
+    shared = checkpoint(search(further_homes, "homes"))
+    other_baskets = attach(sized, homes, "item").where(~F.array_contains("homes.basket", F.col("basket")))
+    own = attach(search(other_baskets, "item", "homes"), shared, ["homes", "other"], "left_anti")
+    counts = [
+        homes.select("item", (largest["size"] - 1).alias("count")),
+        attach(homes, shared.groupBy("homes").count(), "homes").select("item", "count"),
+        own.select("item", F.lit(1).alias("count")),
+    ]
+    return union_all(counts).groupBy("item").agg(F.sum("count").alias("neighbours"))

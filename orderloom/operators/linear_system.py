@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import union_all
 from orderloom.operators.joins import attach
 from orderloom.sources.scratch import measured_checkpoint
 
 # The most rows of one key and one number that are broadcast; larger vectors are joined by shuffle.
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 500_000
 
+# How far an unknown would have to move to satisfy its own equation.
+_CORRECTION = "(residual / pivot)"
 
-def solve_coupled(
-    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps: int = 500
-) -> DataFrame:
+
+def solve_coupled(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps: int = 500) -> DataFrame:
     """Solve ``(D - L'L) x = target`` by conjugate gradients and return ``(node, solution)``.
 
     ``nodes`` has the columns ``node``, ``diagonal`` (D) and ``target``. ``links`` has ``group``,
@@ -22,65 +24,63 @@ def solve_coupled(
     with it sums each group and hands the sum back to the members, so a step costs time in proportion
     to the links, however large a group is.
 
-    Iteration ends when no equation is off by more than ``tolerance`` times the largest target. Both
-    inner products of a step are taken in the pass that checkpoints it, as Chronopoulos and Gear (1989)
+    Iteration ends when the largest correction has shrunk by the factor ``tolerance``. Both inner
+    products of a step are taken in the pass that checkpoints it, as Chronopoulos and Gear (1989)
     arrange the method.
     """
-    residual, scaled, image = F.col("residual"), F.col("residual") / F.col("diagonal"), F.col("image")
     measures = {
-        "worst": F.max(F.abs(residual)),
-        "size": F.sum(residual * scaled),
-        "curvature": F.sum(image * scaled),
+        "worst": F.expr(f"max(abs({_CORRECTION}))"),
+        "size": F.expr(f"sum(residual * {_CORRECTION})"),
+        "curvature": F.expr(f"sum(image * {_CORRECTION})"),
     }
     links, linked = measured_checkpoint(links, rows=F.count("*"))
-    state, start = measured_checkpoint(
-        nodes.select(
-            "node",
-            "diagonal",
-            F.col("target").alias("residual"),
-            *(F.lit(0.0).alias(name) for name in ("solution", "direction", "direction_image")),
-        ),
-        rows=F.count("*"),
-        worst=measures["worst"],
-    )
-
-    def with_image(state: DataFrame) -> DataFrame:
-        """Add the product of the matrix with the scaled residual."""
-        values = _broadcast_if_small(state.select("node", scaled.alias("value")), start["rows"])
-        pull = F.sum(F.col("weight") * F.col("value"))
-        sums = attach(links, values, "node").groupBy("group").agg(pull.alias("value"))
-        pulls = attach(links, _broadcast_if_small(sums, linked["rows"]), "group").select(
-            "node", (-F.col("weight") * F.col("value")).alias("image")
-        )
-        # A node's own row rides along in the same aggregation, which saves joining it back.
-        terms = state.withColumn("image", residual).unionByName(pulls, allowMissingColumns=True)
-        return terms.groupBy("node").agg(*(F.sum(name).alias(name) for name in terms.columns if name != "node"))
-
+    state, start = measured_checkpoint(_starting_state(nodes, links), rows=F.count("*"), worst=measures["worst"])
     if not start["worst"]:
         return state.select("node", "solution")
+
     previous_size, length = float("inf"), 1.0
     for _ in range(max_steps):
-        state, now = measured_checkpoint(with_image(state), **measures)
+        state, now = measured_checkpoint(_with_image(state, start["rows"], links, linked["rows"]), **measures)
         if now["worst"] <= tolerance * start["worst"]:
             return state.select("node", "solution")
         memory = now["size"] / previous_size
         length = now["size"] / (now["curvature"] - memory * now["size"] / length)
         previous_size = now["size"]
-        state = _advance(state, scaled, F.lit(memory), F.lit(length))
+        state = _advance(state, memory, length)
     raise ArithmeticError(f"the system did not converge in {max_steps} steps")
 
 
-def _advance(state: DataFrame, scaled: Column, memory: Column, length: Column) -> DataFrame:
-    direction = scaled + memory * F.col("direction")
+def _sum_by_node(*frames: DataFrame) -> DataFrame:
+    """Add up columns of the same name. A node's own row rides along, which saves joining it back."""
+    terms = union_all(frames)
+    return terms.groupBy("node").agg(*(F.sum(name).alias(name) for name in terms.columns if name != "node"))
+
+
+def _starting_state(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """All unknowns at zero, with ``pivot``, the diagonal of the whole matrix."""
+    own = nodes.selectExpr("node", "diagonal", "diagonal AS pivot", "target AS residual")
+    zeros = dict.fromkeys(("solution", "direction", "direction_image"), F.lit(0.0))
+    return _sum_by_node(own, links.selectExpr("node", "-weight * weight AS pivot")).withColumns(zeros)
+
+
+def _with_image(state: DataFrame, node_count: int, links: DataFrame, link_count: int) -> DataFrame:
+    """Add ``image``, the product of the matrix with the corrections."""
+    values = _broadcast_if_small(state.selectExpr("node", f"{_CORRECTION} AS value"), node_count)
+    sums = attach(links, values, "node").groupBy("group").agg(F.expr("sum(weight * value) AS value"))
+    pulls = attach(links, _broadcast_if_small(sums, link_count), "group").selectExpr("node", "-weight * value AS image")
+    return _sum_by_node(state.selectExpr("*", f"diagonal * {_CORRECTION} AS image"), pulls)
+
+
+def _advance(state: DataFrame, memory: float, length: float) -> DataFrame:
+    direction = F.expr(_CORRECTION) + memory * F.col("direction")
     direction_image = F.col("image") + memory * F.col("direction_image")
-    return state.select(
-        "node",
-        "diagonal",
-        (F.col("residual") - length * direction_image).alias("residual"),
-        (F.col("solution") + length * direction).alias("solution"),
-        direction.alias("direction"),
-        direction_image.alias("direction_image"),
-    )
+    moved = {
+        "residual": F.col("residual") - length * direction_image,
+        "solution": F.col("solution") + length * direction,
+        "direction": direction,
+        "direction_image": direction_image,
+    }
+    return state.withColumns(moved).drop("image")
 
 
 def _broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:

@@ -1,13 +1,13 @@
 """Exact medians and quantiles of groups of any size.
 
 Spark's ``median`` and ``percentile`` gather all distinct values of a group in one task's memory.
-Here the values are first counted in narrow bands. The running count over a group's bands shows which
-band holds a wanted rank, and only the distinct values inside that band are sorted.
+Here the values are first counted in bands. The running count over a group's bands shows which band
+holds a wanted rank. That band is split again until it has few distinct values, and only those are sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,23 +15,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import attach
-from orderloom.schema import NUMBER
+from orderloom.schema import NUMBER, WHOLE
+from orderloom.sources.scratch import measured_checkpoint
 
 VALUE_COUNT = "value_count"
 
-# Bands are even steps of ln|x|. The values in one differ by less than 0.007%, and a column that
-# spans ten orders of magnitude has fewer than 400,000 of them, however many rows it has.
-_BANDS_PER_LOG_UNIT = 2**14
+# Bands are even steps of ln|x|, this many per unit in each pass. Ten orders of magnitude make about
+# 3,000 of the first kind, each later pass splits a band in 4,096, and the last nears a double's precision.
+_RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
 _LOG_OF_SMALLEST_DOUBLE = -746
+_MOST_VALUES_TO_SORT = 10_000
 
 
-def _band(value: Column) -> Column:
+def _band(value: Column, resolution: int) -> Column:
     """A number that never falls as ``value`` rises."""
     number = value.cast(NUMBER)
-    step = F.floor((F.ln(F.abs(number)) - _LOG_OF_SMALLEST_DOUBLE) * _BANDS_PER_LOG_UNIT)
+    step = F.floor((F.ln(F.abs(number)) - _LOG_OF_SMALLEST_DOUBLE) * resolution)
     return F.when(number > 0, step).when(number < 0, -step).otherwise(0)
 
 
+def _holds(rank: Column) -> Column:
+    """Whether a band or value, with ``_rows`` rows and ``_below`` before it, includes the rank."""
+    return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_rows"))
+
+
+def _rows_below(by: Sequence[str], order: str) -> Column:
+    """The rows of a group before each part of a band, given those ``_below`` the whole band."""
+    so_far = F.sum("_rows").over(Window.partitionBy(*by, "_band").orderBy(order))
+    return F.col("_below") + so_far - F.col("_rows")
+
+
+def _narrow(values: DataFrame, ranks: Iterable[Column], by: Sequence[str], resolution: int) -> DataFrame:
+    """Split each band into finer ones, and keep the values in those that hold a wanted rank."""
+    banded = values.withColumn("_finer", _band(F.col("_value"), resolution))
+    group_size = F.coalesce(VALUE_COUNT, F.sum("_rows").over(Window.partitionBy(*by, "_band")))
+    wanted = (
+        banded.groupBy(*by, "_band", "_finer", "_below", VALUE_COUNT)
+        .agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_width"))
+        .withColumns({VALUE_COUNT: group_size, "_below": _rows_below(by, "_finer")})
+        .where(reduce(or_, map(_holds, ranks)))
+        .drop("_band", "_rows")
+    )
+    kept = attach(banded.select(*by, "_value", "_rows", "_finer"), wanted, [*by, "_finer"])
+    return kept.withColumnRenamed("_finer", "_band")
+
+
 def order_statistics(
     df: DataFrame, column: str, ranks: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -41,33 +69,22 @@ def order_statistics(
     ``value_count``. Null and NaN are skipped, and a group without other values has no row. Without
     ``by`` there is always one row.
     """
-    value, rows, below = F.col(column), F.col("_rows"), F.col("_below")
-    holds = {name: (below <= rank) & (rank < below + rows) for name, rank in ranks.items()}
-
-    counts = (
-        df.where(value.isNotNull() & ~F.isnan(value))
-        .groupBy(*by, column)
+    values = (
+        df.where(F.col(column).isNotNull() & ~F.isnan(column))
+        .groupBy(*by, F.col(column).alias("_value"))
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", _band(value))
-    )
-    group = Window.partitionBy(*by)
-    wanted_bands = (
-        counts.groupBy(*by, "_band")
-        .agg(F.sum(rows).alias("_rows"))
-        .withColumns(
-            {VALUE_COUNT: F.sum(rows).over(group), "_below": F.sum(rows).over(group.orderBy("_band")) - rows}
-        )
-        .where(reduce(or_, holds.values()))
-        .drop("_rows")
+        .withColumns({"_band": F.lit(0), "_below": F.lit(0), VALUE_COUNT: F.lit(None).cast(WHOLE)})
     )
-    in_band = Window.partitionBy(*by, "_band").orderBy(column)
+    for resolution in _RESOLUTIONS:
+        values, bands = measured_checkpoint(_narrow(values, ranks.values(), by, resolution), widest=F.max("_width"))
+        if (bands["widest"] or 0) <= _MOST_VALUES_TO_SORT:
+            break
     return (
-        attach(counts, wanted_bands, [*by, "_band"])
-        .withColumn("_below", below + F.sum(rows).over(in_band) - rows)
+        values.withColumn("_below", _rows_below(by, "_value"))
         .groupBy(*by)
         .agg(
             F.coalesce(F.max(VALUE_COUNT), F.lit(0)).alias(VALUE_COUNT),
-            *(F.max(F.when(found, value)).alias(name) for name, found in holds.items()),
+            *(F.max(F.when(_holds(rank), F.col("_value"))).alias(name) for name, rank in ranks.items()),
         )
     )
 

@@ -88,6 +88,11 @@ def double_counted_lines(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(revenue.double_counted_lines(snapshot.warehouse(spark, folder)))
 
 
+def unusual_order_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose order count is far from that of the same weekday in the weeks before."""
+    return revenue.unusual_order_days(snapshot.warehouse(spark, folder).orders)
+
+
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Lines priced above five times, or below a fifth of, their product's median: likely errors."""
     return with_doubles(revenue.price_outliers(snapshot.warehouse(spark, folder).order_items))

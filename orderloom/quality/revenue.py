@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total
+from orderloom.functions.times import day_of
 from orderloom.operators.frames import rows_of
 from orderloom.operators.joins import attach
 from orderloom.operators.quantiles import VALUE_COUNT, order_statistics
+from orderloom.operators.spans import Span, daily_counts
 from orderloom.reporting.facts import delivered_orders
 from orderloom.schema import PERSON, PURCHASED, Tables
 
@@ -56,6 +58,25 @@ def double_counted_lines(tables: Tables) -> DataFrame:
     )
 
 
+def unusual_order_days(orders: DataFrame, weeks: int = 7, limit: float = 4.0, share: float = 0.25) -> DataFrame:
+    """Days with far more or fewer orders than usual, as a lost or doubled export or a sale leaves them.
+
+    Usual is the middle count of the same weekday in the ``weeks`` before. The ``deviation`` is measured
+    in the standard deviations of random arrivals, whose square root varies by about a half at any rate.
+    A day is listed if that exceeds ``limit`` and it is also off by more than ``share`` of the usual.
+    """
+    day = day_of(PURCHASED)
+    days = daily_counts(orders, {"orders": Span(day, F.date_add(day, 1))}, calendar_from=day)
+    earlier = Window.partitionBy(F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
+    middle = F.get(F.array_sort(F.collect_list("orders").over(earlier)), weeks // 2)
+    return (
+        days.withColumn("usual_orders", F.when(F.count("*").over(earlier) == weeks, middle))
+        .withColumn("deviation", 2 * (F.sqrt("orders") - F.sqrt("usual_orders")))
+        .where(F.abs("deviation") > limit)
+        .where(F.abs(F.col("orders") - F.col("usual_orders")) > share * F.col("usual_orders"))
+    )
+
+
 def price_outliers(items: DataFrame, factor: int = 5) -> DataFrame:
     """Lines priced more than ``factor`` times above or below their product's exact median price."""
     middle = (F.col(VALUE_COUNT) - 1) / 2

@@ -26,13 +26,20 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _listing(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, join(folder, pattern))
+    return system.globStatus(location) or []
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if the folder is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    found = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().getName() for status in found)
+    return [status.getPath().getName() for status in _listing(spark, folder, pattern)]
+
+
+def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path of the last of the ``matching`` names, if there is any."""
+    found = _listing(spark, folder, pattern)
+    return join(folder, found[-1].getPath().getName()) if len(found) else None
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -85,9 +85,9 @@ class Store(Contents):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, files.absolute(spark, root), {}, {})
         self.version = 0
-        published = files.matching(spark, files.join(self.root, _RELEASES), "*.json")
+        published = files.last_matching(spark, files.join(self.root, _RELEASES), "*.json")
         if published:
-            listing = json.loads(files.read_text(spark, files.join(self.root, _RELEASES, published[-1])))
+            listing = json.loads(files.read_text(spark, published))
             self.version, self.tables, self.notes = listing["version"], listing["tables"], listing["notes"]
 
     @contextmanager

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.session import runs_in_one_process
 from orderloom.sources import files
 from orderloom.sources.scratch import staged, temporary_folder
 from orderloom.sources.store import Release, Store
@@ -21,6 +22,7 @@ ApplyBatch = Callable[[Release, DataFrame], object]
 
 _LAST_BATCH = "last_batch"
 _PROGRESS_FOLDER = "_stream"
+_FEWEST_PARTITIONS_ON_A_CLUSTER = 200
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,9 +85,12 @@ def start(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings for as long as a starting query needs to copy them."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    # State keeps its first partition count for life, and a cluster may not have all its executors yet.
+    fewest = 1 if runs_in_one_process(spark) else _FEWEST_PARTITIONS_ON_A_CLUSTER
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, fewest)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

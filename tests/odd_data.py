@@ -20,7 +20,9 @@ CATEGORIES = [
     "toys", "TOYS ", "Beauty & Health", "home\xa0appliances", "auto-parts", "Eletrônicos", "Office 2", " ", "123",
     "bokos", "boys", "unknown", "null", None, "x" * 400,
 ]
-NUMBERS = ["15", "15.0", "15.00", " 7.25 ", "1e3", "-0", "0", ".5", "5.", "+2", "15,5", "12d", "inf", "1e999", "NaN", None]
+NUMBERS = [
+    "15", "15.0", "15.00", " 7.25 ", "1e3", "-0", "0", ".5", "5.", "+2", "15,5", "12d", "inf", "1e999", "NaN", None,
+]
 WHOLE_NUMBERS = ["1", "01", "1.0", "2", " 2 ", "-3", "+4.0", "1.00", "1.5", "12-3", "9" * 25, "None", None]
 PRICES = [
     "10", "10.0", "10,00", "R$ 1.234,56", "R$\xa039,7", "1,234.56", "R$ 1.234", "0.005", "0.004", "2.675", "1e2",
@@ -106,18 +108,22 @@ def odd_warehouse(seed: int = 2) -> dict[str, list]:
     def line(number: int, orders: int) -> tuple:
         freight = pick([0.0, 1.5, 20.0, dice.random(), None])
         seller = sometimes(dice.key("s", 8))
-        return number, dice.key("o", orders), sometimes(dice.randrange(3)), dice.key("p", 30), seller, dice.price(), freight
+        order, item = dice.key("o", orders), sometimes(dice.randrange(3))
+        return number, order, item, dice.key("p", 30), seller, dice.price(), freight
 
     def arrival() -> tuple[datetime, datetime]:
         happened = START + timedelta(days=300 + 10 * dice.randrange(12))
         return happened, happened + timedelta(hours=pick([0, 24, 24, 25, 2000]), microseconds=dice.randrange(2))
 
+    def change(number: int) -> tuple:
+        header = dice.key("o", 340), sometimes(dice.key("c", 90)), sometimes(pick(STATUSES[10:]))
+        return number, *header, *dice.order_times(), *arrival()
+
     categories = ["toys", "toys", "home_appliances", "unknown", "", "a,\"b\"\n", "é"]
-    orders = [(f"o{n}", dice.key("c", 90), pick(STATUSES) if n else "delivered", *dice.order_times()) for n in range(300)]
-    changes = [
-        (n, dice.key("o", 340), sometimes(dice.key("c", 90)), sometimes(pick(STATUSES[10:])), *dice.order_times(), *arrival())
-        for n in range(400)
+    orders = [
+        (f"o{n}", dice.key("c", 90), pick(STATUSES) if n else "delivered", *dice.order_times()) for n in range(300)
     ]
+    changes = [change(n) for n in range(400)]
     new_lines = [(*row[:3], sometimes(row[3]), row[4], sometimes(row[5]), row[6], *arrival())
                  for row in (line(n, 340) for n in range(650, 900))]
     return {

@@ -112,8 +112,9 @@ def test_buyer_sketches_hold_their_bounds_far_beyond_their_capacity(spark, tmp_p
     """Two months of 600,000 people each, of whom 200,000 are in both."""
     later = (F.col("id") >= 600_000).cast("int")
     month = F.add_months(F.lit("2025-01-01"), later)
+    person = (F.col("id") - 200_000 * later).cast("string")
     fact = spark.range(1_200_000).withColumns(
-        {PERSON: (F.col("id") - 200_000 * later).cast("string"), "month": month, PURCHASED: month, "customer_state": F.lit("SP")}
+        {PERSON: person, "month": month, PURCHASED: month, "customer_state": F.lit("SP")}
     )
     ((_, _, *sizes, both),) = rows(estimates.buyer_overlap(fact))
     assert sizes == pytest.approx([600_000] * 2, rel=0.05) and both == pytest.approx(200_000, abs=20_000)
@@ -127,7 +128,7 @@ def test_line_sketches_hold_their_bounds_far_beyond_their_capacity(spark):
     """A million lines with distinct prices, and sellers just above and below the thresholds."""
     place = F.col("id") * 7919 % 1_000_000
     seller = F.when(place < 2001, "above").when(place < 3000, "below").otherwise(place.cast("string"))
-    items = spark.range(1_000_000).select(seller.alias("seller_id"), F.lit("p").alias("product_id"), place.alias("price"))
+    items = spark.range(1_000_000).select(seller, F.lit("p"), place).toDF("seller_id", "product_id", "price")
     heavy = dict(rows(estimates.heavy_hitters(items).select("member_id", "estimated_lines")))
     assert heavy == pytest.approx({"above": 2001, "p": 1_000_000}, abs=1000)
     products = frame(spark, [("p", "toys")], "product_id string, product_category_name string")

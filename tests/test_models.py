@@ -29,14 +29,17 @@ def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:
 def deliveries(folder: str, condition: str = "true") -> pd.DataFrame:
     sql = f"""
         SELECT order_id, is_late, actual_days, {PURCHASED} > max({PURCHASED}) OVER () - INTERVAL 90 DAY
-        FROM ({sql_spec("delivery_facts")}) JOIN wh_orders USING (order_id) WHERE actual_days IS NOT NULL AND {condition}
+        FROM ({sql_spec("delivery_facts")}) JOIN wh_orders USING (order_id)
+        WHERE actual_days IS NOT NULL AND {condition}
     """
-    return pd.DataFrame(sql_rows(folder, sql), columns=["order_id", "is_late", "days", "held_out"]).set_index("order_id")
+    columns = ["order_id", "is_late", "days", "held_out"]
+    return pd.DataFrame(sql_rows(folder, sql), columns=columns).set_index("order_id")
 
 
 def scored_lateness(spark, folder: str) -> pd.DataFrame:
     scored = queries.late_delivery_model(spark, folder).toPandas().set_index("order_id", verify_integrity=True)
-    assert scored["is_late"].to_dict() == deliveries(folder, "is_late IS NOT NULL").query("held_out")["is_late"].to_dict()
+    held_out = deliveries(folder, "is_late IS NOT NULL").query("held_out")
+    assert scored["is_late"].to_dict() == held_out["is_late"].to_dict()
     assert scored["late_probability"].between(0, 1).all()
     return scored
 
@@ -131,7 +134,8 @@ def stock_levels(spark, folder: str) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize(
-    "checked_run", [scored_lateness, scored_promises, scored_churn, segmented, recommendation_hits, forecast, stock_levels]
+    "checked_run",
+    [scored_lateness, scored_promises, scored_churn, segmented, recommendation_hits, forecast, stock_levels],
 )
 def test_models_cover_all_rows_of_awkward_data(spark, odd, checked_run):
     checked_run(spark, odd)

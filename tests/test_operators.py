@@ -31,7 +31,8 @@ def many_tasks(spark):
 
 
 def test_keep_first_and_last_take_whole_rows(spark):
-    df = frame(spark, [("a", 2, "late"), ("a", 1, None), (None, 5, "x"), (None, None, "y")], "k string, n int, v string")
+    data = [("a", 2, "late"), ("a", 1, None), (None, 5, "x"), (None, None, "y")]
+    df = frame(spark, data, "k string, n int, v string")
     assert_same_rows(rows(keep_first(df, ["k"], ["n"])), [("a", 1, None), (None, None, "y")])
     assert_same_rows(rows(keep_last(df, ["k"], ["n"])), [("a", 2, "late"), (None, 5, "x")])
 
@@ -50,6 +51,7 @@ def test_quantiles_are_exact(spark, many_tasks):
     groups = {
         "spread": [dice.lognormvariate(0, 20) * dice.choice([-1, 1]) for _ in range(1001)],
         "tight": [1 + dice.random() * 1e-9 for _ in range(500)],
+        "crowded": [1 + dice.random() * 3e-10 for _ in range(25_000)] + [0.5, 1.001, 1.0000001] * 900,
         "ties": [float(dice.randrange(-2, 3)) for _ in range(400)],
         "extremes": [-1e300, -5e-324, 0.0, 5e-324, 1e300],
         None: [7.0],
@@ -77,9 +79,8 @@ def test_sliced_window_carries_groups_across_slices(spark, many_tasks, partition
     assert max(size for _, size in rows(sliced.groupBy(F.spark_partition_id()).count())) < 60
 
     # Filtering after slicing leaves some slices empty, and the totals must carry over those too.
-    scanned = window.scan(
-        sliced.where(~F.col("n").between(200, 400)), totals={"total": F.col("amount")}, previous={"before": F.col("tag")}
-    )
+    thinned = sliced.where(~F.col("n").between(200, 400))
+    scanned = window.scan(thinned, totals={"total": F.col("amount")}, previous={"before": F.col("tag")})
     groups = defaultdict(list)
     for key, n, amount, tag in data:
         if not 200 <= n <= 400:
@@ -124,7 +125,9 @@ def test_daily_counts_match_listing_every_day(spark):
     df = frame(spark, data, "k string, start date, end date")
     counts = daily_counts(df, {"open": Span(F.col("start"), F.col("end"))}, F.col("start"), by=["k"])
     last = max(start for _, start, _ in data)
-    expected = Counter((day, k) for k, start, end in data for day in days if start <= day <= last and day < (end or date.max))
+    expected = Counter(
+        (day, key) for key, start, end in data for day in days if start <= day <= last and day < (end or date.max)
+    )
     assert_same_rows(rows(counts.where("open > 0")), [(*key, n) for key, n in expected.items()])
 
 
@@ -187,6 +190,8 @@ def test_giant_baskets_are_never_paired_up(spark):
     members = giants.union(frame(spark, [(2, 10), (2, 11), (2, 12)], giants.schema))
     pairs = cooccurrence.frequent_pairs(members, 3).select("a", "b", "both")
     assert_same_rows(rows(pairs), [(10, 11, 3), (10, 12, 3), (11, 12, 3)])
+    neighbours = cooccurrence.neighbour_counts(cooccurrence.with_basket_size(members))
+    assert rows(neighbours.groupBy("neighbours").count()) == [(99_999, 100_000)]
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
