@@ -24,7 +24,7 @@ from orderloom.sources.scratch import checkpoint, staged
 # How many steps apart in a history two products may be and still count as bought close together.
 CONTEXT = 4
 # Weaker rules are mostly chance. A product's confidences add up to less than 1, so few pass this.
-MIN_CONFIDENCE = 0.01
+MIN_CONFIDENCE = 0.02
 POPULARITY_WEIGHT = 0.5
 
 # Added to each product's observations, so that rules from a rarely sold product count for less.

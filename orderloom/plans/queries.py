@@ -1,7 +1,7 @@
 """The end-to-end jobs, run on a snapshot folder.
 
-Each writes into a new scratch folder and returns what it reads back from there, so it can be tried
-on real data without touching a live warehouse or dashboard.
+Each writes its files into a new scratch folder and returns what it reads back from there, so it can be
+tried on real data without touching a live warehouse or dashboard.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from orderloom.schema import Tables
 from orderloom.sources import database, layout, snapshot
 from orderloom.sources.csv_exports import read_export, write_export
 from orderloom.sources.report_files import CSV_SCHEMAS, read_bundle, read_report
-from orderloom.sources.scratch import scratch_folder
+from orderloom.sources.scratch import checkpoint, scratch_folder
 from orderloom.sources.store import Store
 
 
@@ -84,7 +84,10 @@ def warehouse_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def database_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """The order fact, read with SQL after replacing the five tables of the configured database."""
-    target = database.trial_database(spark)
-    database.publish(snapshot.warehouse(spark, folder), target, indexed=False)
-    return with_doubles(orders_fact(database.read_tables(spark, target)).drop("month"))
+    """The order fact, read back with SQL from a relational copy of the warehouse.
+
+    If the session names a database, its five tables are replaced. Otherwise a temporary one is used.
+    """
+    with database.trial_database(spark) as target:
+        database.publish(snapshot.warehouse(spark, folder), target, indexed=False)
+        return with_doubles(checkpoint(orders_fact(database.read_tables(spark, target)).drop("month")))

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.schema import PRIMARY_KEYS, PURCHASED, TABLE_NAMES, Tables
 from orderloom.session import run_together, runs_in_one_process
+from orderloom.sources import files
+from orderloom.sources.scratch import temporary_folder
 
 URL_SETTING = "spark.orderloom.database.url"
 
@@ -50,24 +54,49 @@ def configured_database(spark: SparkSession) -> Database:
     return Database(url)
 
 
-def trial_database(spark: SparkSession) -> Database:
-    """The configured database or, for a local session without one, Derby in this process's memory.
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """The configured database or, for a local session without one, an embedded Derby for one ``with`` block.
 
     Embedded Derby opens no port and no other process can see it, so a cluster must name a real database.
     """
     if spark.conf.get(URL_SETTING, None) or not runs_in_one_process(spark):
-        return configured_database(spark)
+        yield configured_database(spark)
+        return
     # Errors reach the caller as exceptions; Derby would also log them into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database("jdbc:derby:memory:orderloom;create=true", connections=2)
+    zones = spark._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    with temporary_folder(spark, "derby") as folder:
+        location = urlparse(files.absolute(spark, files.join(folder, "database")))
+        url = f"jdbc:derby:{'directory' if location.scheme == 'file' else 'memory'}:{location.path}"
+        zones.setDefault(zones.getTimeZone("UTC"))
+        try:
+            yield Database(f"{url};create=true", connections=2)
+        finally:
+            zones.setDefault(usual_zone)
+            # Derby reports even a clean shutdown as an exception.
+            with suppress(Py4JJavaError):
+                _connect(spark, Database(f"{url};shutdown=true"))
 
 
-@contextmanager
-def _transaction(spark: SparkSession, database: Database) -> Iterator:
+def _require_utc(spark: SparkSession) -> None:
+    """JDBC passes times through the JVM's zone, which would silently move some of them."""
+    zone = spark._jvm.java.util.TimeZone.getDefault()
+    if zone.getRawOffset() or zone.observesDaylightTime():
+        raise RuntimeError(f"the JVM's time zone is {zone.getID()}; start all of them with -Duser.timezone=UTC")
+
+
+def _connect(spark: SparkSession, database: Database):
     properties = spark._jvm.java.util.Properties()
     for name, value in database.properties.items():
         properties.setProperty(name, value)
-    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)) as connection:
+    return spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+
+
+@contextmanager
+def _transaction(spark: SparkSession, database: Database) -> Iterator:
+    with closing(_connect(spark, database)) as connection:
         connection.setAutoCommit(False)
         try:
             yield connection
@@ -99,6 +128,7 @@ def publish(tables: Tables, database: Database, indexed: bool = True) -> None:
     A failure before that leaves the old tables as they were.
     """
     spark = tables.orders.sparkSession
+    _require_utc(spark)
     staging = {table: f"{table}_{uuid.uuid4().hex[:8]}" for table in TABLE_NAMES}
     with _transaction(spark, database) as connection:
         upper_case = connection.getMetaData().storesUpperCaseIdentifiers()
@@ -153,6 +183,7 @@ def read_sql(spark: SparkSession, database: Database, sql: str, sharded: bool =
     One task reads the result, which suits aggregates. For a large result, select a table's ``shard``
     column too and pass ``sharded=True``: each connection then reads a range of shards.
     """
+    _require_utc(spark)
     # Later filters stay in Spark: many databases ignore case or trailing spaces when they compare text.
     reader = spark.read.options(preferTimestampNTZ=True, pushDownPredicate=False, fetchsize=10_000)
     if sharded:

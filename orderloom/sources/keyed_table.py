@@ -22,7 +22,6 @@ class KeyedTable:
     name: str
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
     rewrite_share: float = 0.25
 
     def read(self, store: Contents) -> DataFrame:
@@ -40,10 +39,10 @@ class KeyedTable:
     def upsert(self, release: Release, rows: DataFrame) -> None:
         """Add updates, at a cost that follows their size.
 
-        Once there are ``max_parts``, the updates are compacted into one part. The base is rewritten
-        only when they have grown to ``rewrite_share`` of its rows.
+        Once they lie in many parts, the updates are compacted into one. The base is rewritten only
+        when they have grown to ``rewrite_share`` of its rows.
         """
-        if len(release.parts(self.name)) < self.max_parts:
+        if not release.is_fragmented(self.name):
             release.append(self.name, self.combine(rows))
             return
         base = release.read(self.name, slice(1))

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from orderloom.sources import files
 
+# How many small parts a table that grows batch by batch may gather before they are merged.
+MAX_PARTS = 32
+
 _RELEASES = "_releases"
 _DATA = "data"
 
@@ -37,12 +40,15 @@ class Contents:
         """The folders that make up a table, oldest first."""
         return [files.join(self.root, part) for part in self.tables.get(table, {}).get("parts", [])]
 
-    def read(self, table: str, parts: slice = slice(None)) -> DataFrame:
-        """The rows of a table, or of some of its parts."""
+    def schema(self, table: str) -> StructType:
+        """The columns of a table, without opening any of its files."""
         if table not in self.tables:
             raise FileNotFoundError(f"{self.root} holds no table {table}")
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.parts(table)[parts])
+        return StructType.fromJson(self.tables[table]["schema"])
+
+    def read(self, table: str, parts: slice = slice(None)) -> DataFrame:
+        """The rows of a table, or of some of its parts."""
+        return self.spark.read.schema(self.schema(table)).parquet(*self.parts(table)[parts])
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """The rows of a table, or none if it has not been written yet."""
@@ -63,16 +69,30 @@ class Release(Contents):
     ) -> DataFrame:
         """Make ``df`` the table's content, and return it as read back. ``save`` can choose a layout."""
         part = files.join(self._folder, table)
-        save(df.write, files.join(self.root, part))
-        self.tables[table] = {"schema": df.schema.jsonValue(), "parts": [part]}
-        return self.read(table)
-
-    def append(self, table: str, df: DataFrame, keep: int | None = None) -> DataFrame:
-        """Add ``df`` as a new part after all parts, or after the first ``keep``, and return it read back."""
+        path = files.join(self.root, part)
+        save(df.write, path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self.tables[table] = {"schema": stored.schema.jsonValue(), "parts": [part]}
+        return stored
+
+    def append(self, table: str, df: DataFrame, keep: int | None = None) -> None:
+        """Add ``df`` as a new part after all the table's parts, or after only the first ``keep``."""
         earlier = self.tables.get(table, {}).get("parts", [])[:keep]
-        added = self.replace(table, df.to(self.read(table).schema) if earlier else df)
+        self.replace(table, df.to(self.schema(table)) if earlier else df)
         self.tables[table]["parts"][:0] = earlier
-        return added
+
+    def append_batch(self, table: str, df: DataFrame) -> None:
+        """Append to a table that only grows. Each run of small parts is merged once, to limit their number."""
+        merged = self.notes.get(f"{table}_merged_parts", 0)
+        if self.is_fragmented(table, merged):
+            self.append(table, self.read(table, slice(merged, None)).unionByName(df), keep=merged)
+            self.notes[f"{table}_merged_parts"] = merged + 1
+        else:
+            self.append(table, df)
+
+    def is_fragmented(self, table: str, settled_parts: int = 0) -> bool:
+        """Whether enough parts have gathered, beyond the settled ones, to be worth merging."""
+        return len(self.parts(table)) - settled_parts >= MAX_PARTS
 
 
 class Store(Contents):

@@ -26,7 +26,7 @@ def start_cleaning(raw: DataFrame, customers: DataFrame, target: str, every: str
     """Clean raw orders as they arrive. A row that is sent again, however much later, is dropped."""
 
     def append(release: Release, rows: DataFrame) -> None:
-        release.append("orders", accept_orders(rows, customers))
+        release.append_batch("orders", accept_orders(rows, customers))
 
     return start(first_arrivals(raw.where(has_valid_status())), target, append, stateful=True, every=every)
 

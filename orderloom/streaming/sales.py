@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.feeds import monthly
 from orderloom.functions.numbers import rounded_ratio
-from orderloom.operators.joins import flag_orphans, keep_referenced
+from orderloom.operators.joins import keep_referenced, orphans
 from orderloom.reporting import facts, kpis
 from orderloom.schema import PERSON, Tables
 from orderloom.session import run_together
@@ -69,7 +69,6 @@ def customer_churn(store: Store, days: int = kpis.CHURN_DAYS) -> DataFrame:
     return kpis.churn_flags(_ACTIVITY.read(store), days)
 
 
-_DELIVERED_ORDERS = KeyedTable("delivered_orders", ["order_id"], lambda orders: orders.distinct())
 _LINE_COLUMNS = ("id", "order_id", "product_id", "seller_id", "price", "created_at")
 
 
@@ -84,20 +83,31 @@ def start_delivered_lines(
     """
     deliveries = changes.where(facts.is_delivered()).select("order_id")
     events = lines.select(*_LINE_COLUMNS).unionByName(deliveries, allowMissingColumns=True)
+    return start(first_arrivals(events), target, _match_lines, stateful=True, every=every)
 
-    def match(release: Release, new: DataFrame) -> None:
-        new_lines, new_deliveries = new.where("id IS NOT NULL"), new.where("id IS NULL").select("order_id")
-        delivered_earlier = _DELIVERED_ORDERS.lookup(release, new_lines.select("order_id").distinct())
-        pending = release.read_or_empty("waiting_lines", new.schema).unionByName(new_lines)
-        judged = checkpoint(flag_orphans(pending, new_deliveries.union(delivered_earlier), "order_id", "waits"))
-        run_together(
-            release.spark,
-            partial(release.append, "delivered_lines", judged.where("NOT waits").drop("waits")),
-            partial(release.replace, "waiting_lines", judged.where("waits").drop("waits")),
-            partial(_DELIVERED_ORDERS.upsert, release, new_deliveries),
-        )
-
-    return start(first_arrivals(events), target, match, stateful=True, every=every)
+
+def _match_lines(release: Release, events: DataFrame) -> None:
+    """Match new lines with all deliveries, and waiting lines with new deliveries.
+
+    An order is newly delivered only once, so a matched line does no harm among the waiting ones, and
+    can stay there until that table is due to be compacted anyway.
+    """
+    new_lines, new_deliveries = events.where("id IS NOT NULL"), events.where("id IS NULL").select("order_id")
+    delivered = release.read_or_empty("delivered_orders", new_deliveries.schema).union(new_deliveries)
+    waiting = release.read_or_empty("waiting_lines", events.schema)
+
+    ready = checkpoint(keep_referenced(delivered, new_lines, "order_id"))
+    matched = keep_referenced(new_lines, ready, "order_id").union(keep_referenced(waiting, new_deliveries, "order_id"))
+    if release.is_fragmented("waiting_lines"):
+        keep_waiting = partial(release.replace, df=orphans(waiting.union(new_lines), delivered, "order_id"))
+    else:
+        keep_waiting = partial(release.append, df=orphans(new_lines, ready, "order_id"))
+    run_together(
+        release.spark,
+        partial(keep_waiting, "waiting_lines"),
+        partial(release.append_batch, "delivered_lines", matched),
+        partial(release.append_batch, "delivered_orders", new_deliveries),
+    )
 
 
 def delivered_lines(store: Store) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -86,6 +87,8 @@ def test_a_stream_survives_shuffled_batches_and_crashes(spark, odd, tmp_path, mo
             patched.setattr(files, "create_text", fail)
             job(spark, str(folder), target)
 
+    # The third batch then compacts the tables.
+    monkeypatch.setattr("orderloom.sources.store.MAX_PARTS", 2)
     deliver(0)
     crash(after_publishing=True)
     deliver(1)
@@ -104,6 +107,28 @@ def test_a_backlog_of_csv_files_is_cleaned_in_bounded_batches(spark, odd, tmp_pa
     assert_matches_sql(cleaned_orders(Store(spark, target)), odd, sql_spec("clean_orders"))
 
 
+def test_a_line_is_emitted_once_whichever_side_comes_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_PARTS", 2)
+    time, serial = datetime(2025, 1, 1), count()
+
+    def emitted_after(delivered: list[str], lines: dict[int, str]) -> list[int]:
+        arrivals = {
+            "order_feed": [(next(serial), order, None, "delivered", *[None] * 5, time, time) for order in delivered],
+            "order_item_feed": [(line, order, *[None] * 5, time, time) for line, order in lines.items()],
+        }
+        for feed, new in arrivals.items():
+            (tmp_path / f"{feed}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(new, snapshot.SCHEMAS[feed]), tmp_path / f"{feed}.parquet/{next(serial)}")
+        emitted = queries.stream_delivered_lines(spark, str(tmp_path), str(tmp_path / "target"))
+        return sorted(row.id for row in emitted.collect())
+
+    assert emitted_after(["early"], {1: "soon", 2: "last"}) == []
+    assert emitted_after(["soon"], {3: "early"}) == [1, 3]
+    assert emitted_after(["soon"], {1: "soon", 4: "last"}) == [1, 3]
+    assert sorted(row.id for row in Store(spark, str(tmp_path / "target")).read("waiting_lines").collect()) == [2, 4]
+    assert emitted_after(["last"], {}) == [1, 2, 3, 4]
+
+
 def test_an_order_becomes_overdue_without_a_message_of_its_own(spark, tmp_path):
     arrivals, target = tmp_path / "arrivals", str(tmp_path / "target")
     arrivals.mkdir()

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.tables import distinct_products
+from orderloom.plans.queries import database_round_trip
 from orderloom.schema import EXPORT_COLUMNS, TABLE_NAMES, Tables
 from orderloom.sources import database, layout, scratch, snapshot
 from orderloom.sources.csv_exports import MissingColumns, read_export, write_export
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.store import Store
-from tests.support import assert_same_rows, executed_plan, frame, rows, settings
+from tests.support import assert_same_rows, executed_plan, frame, rows, settings, write_snapshot
 
 
 def export_with(folder: Path, **texts: str) -> str:
@@ -87,8 +88,9 @@ def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
     assert Store(spark, str(tmp_path)).notes == {"writer": "first"}
 
 
-def test_a_keyed_table_rewrites_its_base_only_when_updates_have_grown(spark, tmp_path):
-    table = KeyedTable("sums", ["id"], lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), max_parts=2)
+def test_a_keyed_table_rewrites_its_base_only_when_updates_have_grown(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_PARTS", 2)
+    table = KeyedTable("sums", ["id"], lambda df: df.groupBy("id").agg(F.sum("n").alias("n")))
     store = Store(spark, str(tmp_path))
 
     def add(keys: int) -> list[str]:
@@ -103,6 +105,17 @@ def test_a_keyed_table_rewrites_its_base_only_when_updates_have_grown(spark, tmp
     assert dict(rows(table.read(store))) == {key: 5 if key < 3 else 2 for key in range(100)} | {100: 1}
 
 
+def test_appended_batches_are_merged_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_PARTS", 2)
+    store, layouts = Store(spark, str(tmp_path)), []
+    for batch in range(7):
+        with store.release() as release:
+            release.append_batch("log", spark.range(batch, batch + 1))
+        layouts.append(store.parts("log"))
+    assert [len(parts) for parts in layouts] == [1, 2, 1, 2, 3, 2, 3] and layouts[2][0] == layouts[-1][0]
+    assert sorted(rows(store.read("log"))) == [(batch,) for batch in range(7)]
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.test.shared.folder")
     scratch.shared_folder(spark)
@@ -141,8 +154,14 @@ def test_the_layout_spreads_an_oversized_order_over_several_files(laid_out):
     assert rows(oversized.groupBy("order_id").count()) == [("o0", 4)]
 
 
-def test_database_round_trip_keeps_every_value_and_replaces_the_tables(spark, odd, small_sample):
-    target, original = database.trial_database(spark), snapshot.warehouse(spark, odd)
+@pytest.fixture
+def target(spark):
+    with database.trial_database(spark) as embedded:
+        yield embedded
+
+
+def test_database_round_trip_keeps_every_value_and_replaces_the_tables(spark, odd, small_sample, target):
+    original = snapshot.warehouse(spark, odd)
     database.publish(snapshot.warehouse(spark, small_sample), target)
     database.publish(original, target)
     for table, restored in database.read_tables(spark, target).items():
@@ -152,8 +171,8 @@ def test_database_round_trip_keeps_every_value_and_replaces_the_tables(spark, od
     assert rows(database.read_sql(spark, target, extremes)) == [(Decimal("1234567.89"), datetime(2024, 1, 31))]
 
 
-def test_a_failed_publication_keeps_the_previous_tables(spark, small_sample):
-    target, tables = database.trial_database(spark), snapshot.warehouse(spark, small_sample)
+def test_a_failed_publication_keeps_the_previous_tables(spark, small_sample, target):
+    tables = snapshot.warehouse(spark, small_sample)
     database.publish(tables, target)
     twins = frame(spark, [("s", None, None)] * 2, tables.sellers.schema)
     with pytest.raises(Exception, match="duplicate key"):
@@ -163,7 +182,7 @@ def test_a_failed_publication_keeps_the_previous_tables(spark, small_sample):
     assert_same_rows(rows(listed), [(table,) for table in TABLE_NAMES])
 
 
-def test_rows_doubled_by_a_repeated_task_are_written_again(spark, small_sample, monkeypatch):
+def test_rows_doubled_by_a_repeated_task_are_written_again(spark, small_sample, target, monkeypatch):
     write, doubled = DataFrameWriter.jdbc, set()
 
     def write_twice_at_first(writer, url, table, mode, properties):
@@ -173,6 +192,26 @@ def test_rows_doubled_by_a_repeated_task_are_written_again(spark, small_sample,
             write(writer, url, table, "append", properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    target, tables = database.trial_database(spark), snapshot.warehouse(spark, small_sample)
+    tables = snapshot.warehouse(spark, small_sample)
     database.publish(tables, target)
     assert len(doubled) == 5 and database.read_tables(spark, target).orders.count() == tables.orders.count()
+
+
+def test_times_never_shift_with_the_zone_of_the_jvm(spark, tmp_path):
+    """The hours around both changes of the clock either survive or, for an outside database, are refused."""
+    times = [datetime(2025, month, day, hour, 30) for month, day in ((3, 9), (11, 2)) for hour in range(9)]
+    tables = {
+        "wh_customers": [("c", None, None, None, None)],
+        "wh_orders": [(str(time), "c", "delivered", *[time] * 5) for time in times],
+        "wh_order_items": [(n, str(time), 1, "p", None, Decimal(1), None) for n, time in enumerate(times)],
+    }
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        restored = database_round_trip(spark, write_snapshot(tmp_path, tables))
+        assert sorted(row.order_purchase_timestamp for row in restored.collect()) == times
+        with pytest.raises(RuntimeError, match="America/New_York"):
+            database.read_sql(spark, database.Database("jdbc:derby:memory:elsewhere"), "VALUES 1")
+    finally:
+        zones.setDefault(usual)
