@@ -30,7 +30,8 @@ def customer_segments(fact: DataFrame, segments: int = 5, seed: int = 1) -> Data
     point = [(value - mean) / (deviation or 1.0) for value, mean, deviation in zip(logs, means, deviations)]
 
     points = people.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, solver="row").fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[-1])
     distances = F.array(*(sum((x - at) * (x - at) for x, at in zip(point, centre)) for centre in centres))
     return people.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -125,7 +125,8 @@ def publish(tables: Tables, database: Database, indexed: bool = True) -> None:
     """Replace the five tables in the database, with indexes on their keys unless told otherwise.
 
     The rows go to staging tables first, which then take the place of the old ones in one transaction.
-    A failure before that leaves the old tables as they were.
+    A failure before that leaves the old tables as they were. NaN and infinite numbers, which standard
+    SQL lacks, become null.
     """
     spark = tables.orders.sparkSession
     _require_utc(spark)
@@ -156,7 +157,9 @@ def _copy_exactly_once(df: DataFrame, table: str, database: Database, name: str,
     key_texts = _KEY_TEXTS[table]
     rows, *widths = df.agg(F.count("*"), *(F.max(F.octet_length(column)) for column in key_texts)).first()
     types = ", ".join(f"{column} VARCHAR({width or 1})" for column, width in zip(key_texts, widths))
-    sharded = df.withColumn(SHARD, F.pmod(F.hash(PRIMARY_KEYS[table]), F.lit(SHARDS)))
+    doubles = [column for column, kind in df.dtypes if kind == "double"]
+    finite = df.withColumns({column: F.when(F.abs(column) < float("inf"), F.col(column)) for column in doubles})
+    sharded = finite.withColumn(SHARD, F.pmod(F.hash(PRIMARY_KEYS[table]), F.lit(SHARDS)))
     if upper_case:
         # Spark quotes column names, so they must be in the case that unquoted SQL will ask for.
         sharded = sharded.toDF(*map(str.upper, sharded.columns))

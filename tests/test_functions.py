@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderloom.functions import display, numbers, text, times
 from tests.support import frame, rows
 
+FIELDS = ("0", "2", "02", "12", "13", "29", "31")
+
 
 def assert_maps(spark, expression, cases: dict, kind: str = "string") -> None:
     inputs = frame(spark, [(value,) for value in cases], f"value {kind}")
@@ -108,6 +111,40 @@ def test_timestamps_take_the_first_reading_that_is_a_real_time(spark):
     )
 
 
+def texts_of(*slots: list[str]):
+    return st.sets(st.tuples(*map(st.sampled_from, slots)).map("".join), min_size=150, max_size=150)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    texts_of(
+        ["", "\xa0"],
+        [f"{year}-{a}-{b}" for year in ("2024", "2023", "0000") for a in FIELDS for b in FIELDS]
+        + [f"{a}/{b}/{year}" for year in ("2024", "1900", "24") for a in FIELDS for b in FIELDS],
+        ["", " 5:6", " 23:59", " 24:00", "T05:06", " 5:06:7", " 05:06:07.25", " 5:60", " 5"],
+        ["", "\n"],
+    )
+)
+def test_timestamps_agree_with_strptime(spark, texts):
+    clocks = ["%H:%M", "%H:%M:%S", "%H:%M:%S.%f"]
+    formats = ["%Y-%m-%d", *(f"%Y-%m-%d{gap}{clock}" for gap in " T" for clock in clocks), "%d/%m/%Y %H:%M"]
+    formats += [f"{day} {clock}".strip() for day in ("%m/%d/%Y", "%d/%m/%Y") for clock in ("", *clocks[:2])]
+
+    def expected(raw: str) -> datetime | None:
+        for pattern in formats:
+            with suppress(ValueError):
+                return datetime.strptime(raw.strip(), pattern)
+        return None
+
+    assert_maps(spark, times.parse_timestamp, {raw: expected(raw) for raw in texts})
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.sets(st.text("aBçÔéÑßЖя '-3_.\t\xa0🙂", max_size=9), min_size=150, max_size=150))
+def test_title_case_agrees_with_python(spark, texts):
+    assert_maps(spark, text.title_case, {raw: raw.strip().title() for raw in texts})
+
+
 def test_days_are_86400_seconds_even_when_the_clocks_change(spark):
     span = frame(spark, [(datetime(2025, 3, 8, 12), datetime(2025, 3, 10))], "a timestamp_ntz, b timestamp_ntz")
     assert rows(span.select(times.days_between("a", "b"), times.days_before("b", 2))) == [(1.5, datetime(2025, 3, 8))]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.models import churn, delivery, demand, queries
 from orderloom.models.linear import fit_logistic
 from orderloom.models.recommendations import recommend
+from orderloom.models.segments import customer_segments
 from orderloom.reporting.facts import dated, orders_fact
 from orderloom.schema import APPROVED, ARRIVED, HANDED_OVER, PERSON, PURCHASED, TIME, Tables
 from orderloom.sources.snapshot import warehouse
@@ -195,6 +196,13 @@ def test_a_buyer_of_nearly_everything_is_offered_exactly_the_rest(spark):
     assert {row.product_id for row in offers.where(F.col(PERSON) == "reseller").collect()} == unowned
 
 
+def test_two_kinds_of_people_make_two_segments(spark):
+    bought = datetime(2025, 1, 1)
+    orders = [("a", bought, 5), ("b", bought, 5), ("c", bought, 900)]
+    fact = frame(spark, orders, f"{PERSON} string, {PURCHASED} timestamp_ntz, order_value long")
+    assert dict(rows(customer_segments(fact).select(PERSON, "segment"))) == {"a": 0, "b": 0, "c": 1}
+
+
 def test_one_sided_training_data_gives_a_usable_probability(spark):
     examples = frame(spark, [(1.0,)] * 8, "x double")
     model = fit_logistic(examples, F.lit(True), ["x"])

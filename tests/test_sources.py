@@ -171,6 +171,13 @@ def test_database_round_trip_keeps_every_value_and_replaces_the_tables(spark, od
     assert rows(database.read_sql(spark, target, extremes)) == [(Decimal("1234567.89"), datetime(2024, 1, 31))]
 
 
+def test_numbers_that_sql_lacks_are_published_as_null(spark, tmp_path, target):
+    products = [(weight, "toys", float(weight)) for weight in ("nan", "-inf", "1.5")]
+    database.publish(snapshot.warehouse(spark, write_snapshot(tmp_path, {"wh_products": products})), target)
+    restored = database.read_tables(spark, target).products.select("product_id", "product_weight_g")
+    assert dict(rows(restored)) == {"nan": None, "-inf": None, "1.5": 1.5}
+
+
 def test_a_failed_publication_keeps_the_previous_tables(spark, small_sample, target):
     tables = snapshot.warehouse(spark, small_sample)
     database.publish(tables, target)
