@@ -28,6 +28,12 @@ FAILED = 1
 REFUSED = 3
 SHOWN_ROWS = 50
 
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _ARGUMENTS = {
     "export": {"help": "folder with the five <table>_raw.csv exports"},
     "warehouse": {"help": "folder of the warehouse"},
@@ -41,6 +47,7 @@ _ARGUMENTS = {
     "--single-line": {"action": "store_true", "help": "no field holds a line break, so files can be split"},
     "--save": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
     "--target": {"help": "where a feed or stream job keeps its tables from one run to the next"},
+    "--conf": {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
 
 
@@ -121,7 +128,7 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments.split():
+        for argument in [*arguments.split(), "--conf"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
     if args.command == "query":
@@ -144,7 +151,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
-        result = args.run(SparkSession.getActiveSession() or build_session(f"orderloom {args.command}"), args)
+        spark = SparkSession.getActiveSession() or build_session(f"orderloom {args.command}", settings=dict(args.conf))
+        result = args.run(spark, args)
         if args.save:
             result.write.parquet(args.save)
         elif result is not None:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A join side whose partitions are all measured below this size is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs repeat the same stages, so their compiled code is worth sharing and keeping.

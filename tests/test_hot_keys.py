@@ -30,11 +30,12 @@ SCALED_DOWN = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.files.minPartitionNum": "16",
     "spark.shuffle.compress": "false",
+    "spark.shuffle.minNumPartitionsToHighlyCompress": "10",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    # The operators must not depend on the library's own session settings.
+    # The joins must be splittable by their own shape.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
