@@ -11,11 +11,12 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.feeds.orders import CHANGE_ORDER, before_any_change
 from orderloom.functions.times import month_of
+from orderloom.operators.frames import sum_by
 from orderloom.operators.joins import attach
 from orderloom.reporting.facts import identified, is_delivered, order_totals
 from orderloom.schema import PERSON, PURCHASED, TIME, WHOLE, Tables
@@ -32,12 +33,8 @@ def _order_standing(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(F.max("header").alias("header"), F.sum("order_value").alias("order_value"))
 
 
-def _orders_per_buyer(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("month", PERSON).agg(F.sum("orders").alias("orders"))
-
-
 _ORDERS = KeyedTable("order_standing", ["order_id"], _order_standing)
-_BUYERS = KeyedTable("buyer_months", ["month", PERSON], _orders_per_buyer)
+_BUYERS = KeyedTable("buyer_months", ["month", PERSON], partial(sum_by, keys=["month", PERSON]))
 _BOOKED_LINES = KeyedTable("booked_lines", ["id"], lambda ids: ids.distinct())
 
 
@@ -59,18 +56,21 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     return sales.select("header.month", f"header.{PERSON}", revenue.alias("revenue"), F.lit(sign).alias("orders"))
 
 
+def _moves(release: Release, updates: DataFrame) -> DataFrame:
+    """How the updates change each person's revenue and orders in each month."""
+    if _ORDERS.name in release.tables:
+        before = checkpoint(_ORDERS.lookup(release, updates))
+        after = _order_standing(before.unionByName(updates))
+        moves = _contributions(after, +1).unionByName(_contributions(before, -1))
+    else:
+        moves = _contributions(updates, +1)
+    return sum_by(moves, ["month", PERSON])
+
+
 def _restate(release: Release, updates: DataFrame) -> None:
     """Apply rows of ``(order_id, header, order_value)``: a newer header, added value, or both."""
     updates = checkpoint(_order_standing(updates))
-    before = checkpoint(_ORDERS.lookup(release, updates))
-    after = _order_standing(before.unionByName(updates))
-    moves = checkpoint(
-        _contributions(after, +1)
-        .unionByName(_contributions(before, -1))
-        .groupBy("month", PERSON)
-        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
-    )
-
+    moves = checkpoint(_moves(release, updates))
     buyer_moves = identified(moves).where(F.col("orders") != 0).drop("revenue")
     earlier = _BUYERS.lookup(release, buyer_moves).withColumnRenamed("orders", "had")
     had = F.coalesce("had", F.lit(0))
@@ -81,18 +81,12 @@ def _restate(release: Release, updates: DataFrame) -> None:
         "orders",
         F.when(F.col(PERSON).isNotNull(), joined_or_left).otherwise(0).alias("active_customers"),
     )
-    figures = (
-        release.read_or_empty(_FIGURES, changes.schema)
-        .unionByName(changes)
-        .groupBy("month")
-        .agg(*(F.sum(name).alias(name) for name in ("revenue", "orders", "active_customers")))
-        .where(F.col("orders") > 0)
-    )
+    figures = sum_by(release.read_or_empty(_FIGURES, changes.schema).unionByName(changes), ["month"])
     run_together(
         release.spark,
         partial(_ORDERS.upsert, release, updates),
         partial(_BUYERS.upsert, release, buyer_moves),
-        partial(release.replace, _FIGURES, figures),
+        partial(release.replace, _FIGURES, figures.where(F.col("orders") > 0)),
     )
 
 
@@ -127,10 +121,11 @@ def apply_increment(
 
     An increment that has been applied is skipped, so after a stop the whole schedule can be run again.
     """
-    since = store.notes.get(_APPLIED_UNTIL)
-    if since and datetime.fromisoformat(since) >= until:
+    since = store.notes.get(_APPLIED_UNTIL, datetime.min.isoformat())
+    if datetime.fromisoformat(since) >= until:
         return
-    received = _received_by(until.isoformat()) & (~_received_by(since) if since else True)
+    # More rows may have come in the last increment's final instant, and applying one again does no harm.
+    received = F.col("received_at").between(F.lit(since).cast(TIME), F.lit(until.isoformat()).cast(TIME))
     offered = item_feed.where(received & (F.col("price") > 0)).select("id", "order_id", "price").distinct()
     with store.release() as release:
         booked = _BOOKED_LINES.lookup(release, offered.select("id"))
@@ -138,10 +133,6 @@ def apply_increment(
         release.notes[_APPLIED_UNTIL] = until.isoformat()
 
 
-def _received_by(time: str) -> Column:
-    return F.col("received_at") <= F.lit(time).cast(TIME)
-
-
 def increment_ends(order_feed: DataFrame, item_feed: DataFrame, increments: int) -> list[datetime]:
     """Times that cut the span in which the feeds were received into equal increments."""
     received = order_feed.select("received_at").union(item_feed.select("received_at"))

@@ -44,7 +44,7 @@ def seed_orders(store: Store, orders: DataFrame) -> None:
 
 def upsert_changes(release: Release, changes: DataFrame) -> None:
     """Write a batch of changes into a release that is being prepared."""
-    CURRENT_ORDERS.upsert(release, changes.select(*_VERSIONED_COLUMNS))
+    CURRENT_ORDERS.upsert(release, newest_changes(changes.select(*_VERSIONED_COLUMNS)))
 
 
 def merge_changes(store: Store, changes: DataFrame) -> None:

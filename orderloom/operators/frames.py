@@ -21,6 +21,11 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
 
 
+def sum_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with every other column summed under its own name."""
+    return df.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in df.columns if name not in keys))
+
+
 def rows_of(columns: Sequence[str], rows: Iterable[Sequence[Any]]) -> Column:
     """A generator that gives each input row these output rows. Cells are columns or constants."""
     records = [F.struct(*(F.lit(cell).alias(name) for name, cell in zip(columns, row))) for row in rows]

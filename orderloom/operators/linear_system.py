@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import sum_by, union_all
 from orderloom.operators.joins import attach
 from orderloom.sources.scratch import measured_checkpoint
 
@@ -52,8 +52,7 @@ def solve_coupled(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, m
 
 def _sum_by_node(*frames: DataFrame) -> DataFrame:
     """Add up columns of the same name. A node's own row rides along, which saves joining it back."""
-    terms = union_all(frames)
-    return terms.groupBy("node").agg(*(F.sum(name).alias(name) for name in terms.columns if name != "node"))
+    return sum_by(union_all(frames), ["node"])
 
 
 def _starting_state(nodes: DataFrame, links: DataFrame) -> DataFrame:

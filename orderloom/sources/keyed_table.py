@@ -37,13 +37,13 @@ class KeyedTable:
         return self.combine(attach(stored, rows.select(*self.keys), self.keys, "left_semi"))
 
     def upsert(self, release: Release, rows: DataFrame) -> None:
-        """Add updates, at a cost that follows their size.
+        """Add updates, at most one per key, at a cost that follows their size.
 
         Once they lie in many parts, the updates are compacted into one. The base is rewritten only
         when they have grown to ``rewrite_share`` of its rows.
         """
         if not release.is_fragmented(self.name):
-            release.append(self.name, self.combine(rows))
+            release.append(self.name, rows)
             return
         base = release.read(self.name, slice(1))
         updates = release.read(self.name, slice(1, None)).unionByName(rows)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.cleaning.tables import accept_orders, has_valid_status
 from orderloom.feeds.orders import CHANGE_ORDER, newest_changes, upsert_changes
 from orderloom.functions.times import day_of, days_between, seconds_between
+from orderloom.operators.frames import sum_by
 from orderloom.reporting.facts import is_open
 from orderloom.schema import PROMISED, TIME
 from orderloom.session import run_together
@@ -60,12 +61,7 @@ def start_status_counts(
             F.col("late").cast("long").alias("late_changes"),
         )
         counts = release.read_or_empty("status_counts", ones.schema).unionByName(ones)
-        release.replace(
-            "status_counts",
-            counts.groupBy("day", "order_status").agg(
-                F.sum("changes").alias("changes"), F.sum("late_changes").alias("late_changes")
-            ),
-        )
+        release.replace("status_counts", sum_by(counts, ["day", "order_status"]))
 
     return start(first_arrivals(events), target, add, stateful=True, every=every)
 
