@@ -20,7 +20,7 @@ MISSING_MARKERS = (
 )
 
 
-def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+def null_if_missing(text: Column, markers: Sequence[str | Column] = MISSING_MARKERS) -> Column:
     """Null where the text is exactly one of the markers; padding and case matter."""
     return F.when(~text.isin(*markers), text)
 

@@ -36,7 +36,8 @@ def export_path(folder: str, table: str) -> str:
 def without_markers(df: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Put null in place of the missing-value markers in every text column."""
     texts = [field.name for field in df.schema if field.dataType == TEXT]
-    return df.withColumns({name: null_if_missing(F.col(name), markers) for name in texts})
+    literals = [F.lit(marker) for marker in markers]
+    return df.withColumns({name: null_if_missing(F.col(name), literals) for name in texts})
 
 
 def read_export(

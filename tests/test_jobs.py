@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import json
 import logging
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from orderloom import cli
+from orderloom.catalog import named_queries
 from orderloom.cleaning.queries import number_order_items
 from orderloom.plans import load
 from orderloom.quality.queries import sample_raw_values
@@ -119,6 +121,11 @@ def test_an_unknown_query_is_a_usage_error(capsys):
         run("query", "no_such_query", "anywhere")
 
 
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(named_queries())
+
+
 def test_the_quarantine_holds_the_dropped_rows(spark, broken_keys, exports, tmp_path):
     assert run("audit", exports / "broken", tmp_path) == 0
     dropped, lost_orders = Counter(), []
