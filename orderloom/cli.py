@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import named_queries
 from orderloom.plans.analysis import analyse_export
+from orderloom.plans.layout import write_layout
 from orderloom.plans.load import LoadRefused, load_warehouse
 from orderloom.plans.refresh import load_and_refresh, refresh_kpis
 from orderloom.quality.rejects import quarantine_rejects
@@ -18,7 +19,6 @@ from orderloom.schema import Tables
 from orderloom.session import build_session
 from orderloom.sources import database, snapshot
 from orderloom.sources.csv_exports import read_export
-from orderloom.sources.layout import write_layout
 from orderloom.sources.store import Store
 from orderloom.sources.warehouse import run_sql
 

@@ -1 +1 @@
-"""End-to-end batch jobs: the warehouse load, the KPI refresh and the runs that chain them."""
+"""End-to-end batch jobs: the warehouse load and layout, the KPI refresh and the runs that chain them."""

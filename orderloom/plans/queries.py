@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.frames import with_doubles
+from orderloom.operators.frames import no_rows, with_doubles
+from orderloom.plans import layout
 from orderloom.plans.analysis import ANSWERS_SCHEMA, analyse_export
 from orderloom.plans.load import LoadRefused, load_warehouse
 from orderloom.plans.refresh import load_and_refresh, refresh_kpis
 from orderloom.quality.profile import column_profile
 from orderloom.reporting.facts import orders_fact
+from orderloom.reporting.report_files import CSV_SCHEMAS, read_bundle, read_report
 from orderloom.schema import Tables
-from orderloom.sources import database, layout, snapshot
+from orderloom.sources import database, snapshot
 from orderloom.sources.csv_exports import read_export, write_export
-from orderloom.sources.report_files import CSV_SCHEMAS, read_bundle, read_report
 from orderloom.sources.scratch import checkpoint, scratch_folder
 from orderloom.sources.store import Store
 
@@ -63,7 +64,7 @@ def export_to_answers(spark: SparkSession, folder: str) -> DataFrame:
     try:
         return analyse_export(_csv_export(spark, folder), scratch_folder(spark, "warehouse"))
     except LoadRefused:
-        return spark.createDataFrame([], ANSWERS_SCHEMA)
+        return no_rows(spark, ANSWERS_SCHEMA)
 
 
 def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,7 @@ def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     try:
         load_and_refresh(_csv_export(spark, folder), scratch_folder(spark, "warehouse"), output)
     except LoadRefused:
-        return with_doubles(spark.createDataFrame([], CSV_SCHEMAS["monthly_trend"]))
+        return with_doubles(no_rows(spark, CSV_SCHEMAS["monthly_trend"]))
     return with_doubles(read_report(spark, output, "monthly_trend"))
 
 

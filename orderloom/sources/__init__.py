@@ -1 +1 @@
-"""Readers and writers: CSV exports, Parquet tables, relational databases and report files."""
+"""Readers and writers: CSV exports, Parquet tables, file streams and relational databases."""

@@ -15,9 +15,9 @@ from copy import deepcopy
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.frames import no_rows
 from orderloom.sources import files
 
 # How many small parts a table that grows batch by batch may gather before they are merged.
@@ -52,9 +52,7 @@ class Contents:
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """The rows of a table, or none if it has not been written yet."""
-        if table in self.tables:
-            return self.read(table)
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.read(table) if table in self.tables else no_rows(self.spark, schema)
 
 
 class Release(Contents):

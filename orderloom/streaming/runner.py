@@ -60,6 +60,8 @@ def start(
     """
     spark = stream.sparkSession
     store = Store(spark, target)
+    if _LAST_BATCH in store.notes and not files.matching(spark, store.root, _PROGRESS_FOLDER):
+        raise RuntimeError(f"{target} has lost its {_PROGRESS_FOLDER} folder, so the stream cannot resume there")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number > store.notes.get(_LAST_BATCH, -1):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -98,6 +99,13 @@ def test_a_stream_survives_shuffled_batches_and_crashes(spark, odd, tmp_path, mo
     assert Store(spark, target).version == 3
 
 
+def test_a_stream_refuses_to_start_over_on_tables_it_has_already_filled(spark, odd, tmp_path):
+    queries.stream_order_upsert(spark, odd, str(tmp_path / "target"))
+    shutil.copytree(tmp_path / "target", tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(RuntimeError, match="cannot resume"):
+        queries.stream_order_upsert(spark, odd, str(tmp_path / "copy"))
+
+
 def test_a_backlog_of_csv_files_is_cleaned_in_bounded_batches(spark, odd, tmp_path):
     arrivals, target = str(tmp_path / "arrivals"), str(tmp_path / "target")
     snapshot.table(spark, odd, "orders_raw").repartition(3).write.csv(arrivals, **CSV_DIALECT)

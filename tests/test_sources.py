@@ -11,9 +11,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.tables import distinct_products
+from orderloom.plans import layout
 from orderloom.plans.queries import database_round_trip
 from orderloom.schema import EXPORT_COLUMNS, TABLE_NAMES, Tables
-from orderloom.sources import database, layout, scratch, snapshot
+from orderloom.sources import database, scratch, snapshot
 from orderloom.sources.csv_exports import MissingColumns, read_export, write_export
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.store import Store
