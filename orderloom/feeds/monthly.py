@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderloom.feeds.orders import CHANGE_ORDER, before_any_change
 from orderloom.functions.times import month_of
 from orderloom.operators.frames import sum_by
-from orderloom.operators.joins import attach
+from orderloom.operators.joins import attach, rows_for_batch
 from orderloom.reporting.facts import identified, is_delivered, order_totals
 from orderloom.schema import PERSON, PURCHASED, TIME, WHOLE, Tables
 from orderloom.session import run_together
@@ -109,8 +109,8 @@ def seed_figures(store: Store, tables: Tables) -> None:
 def add_lines(release: Release, lines: DataFrame, orders: DataFrame, customers: DataFrame) -> None:
     """Add lines that are known to be new, for orders that do not change."""
     values = checkpoint(_values(lines))
-    sales = orders.where(is_delivered()).join(values, "order_id", "left_semi")
-    headers = _headers(before_any_change(sales), customers)
+    sales = checkpoint(rows_for_batch(orders.where(is_delivered()), values, "order_id"))
+    headers = _headers(before_any_change(sales), rows_for_batch(customers, sales, "customer_id"))
     _restate(release, headers.unionByName(values, allowMissingColumns=True))
 
 
@@ -126,10 +126,12 @@ def apply_increment(
         return
     # More rows may have come in the last increment's final instant, and applying one again does no harm.
     received = F.col("received_at").between(F.lit(since).cast(TIME), F.lit(until.isoformat()).cast(TIME))
-    offered = item_feed.where(received & (F.col("price") > 0)).select("id", "order_id", "price").distinct()
+    changes = order_feed.where(received)
+    offered = item_feed.where(received & (F.col("price") > 0)).select("id", "order_id", "price")
     with store.release() as release:
         booked = _BOOKED_LINES.lookup(release, offered.select("id"))
-        _book(release, order_feed.where(received), checkpoint(offered.join(booked, "id", "left_anti")), customers)
+        new_lines = checkpoint(offered.distinct().join(booked, "id", "left_anti"))
+        _book(release, changes, new_lines, rows_for_batch(customers, changes, "customer_id"))
         release.notes[_APPLIED_UNTIL] = until.isoformat()
 
 

@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a few ids and numbers that are broadcast on the strength of a count.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcast if there are provably few; otherwise they are joined by shuffle."""
+    return F.broadcast(df) if most_rows <= BROADCAST_ROWS else df
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. Null matches null.
@@ -23,6 +31,15 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: s
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def rows_for_batch(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large table whose keys occur in ``batch``, which must be cheap to count.
+
+    Adaptive execution would notice a small batch only after it had begun to shuffle the table.
+    Counting first means that the table is merely scanned.
+    """
+    return attach(table, broadcast_if_small(batch.select(*keys).distinct(), batch.count()), keys, "left_semi")
+
+
 def _known_keys(parent: DataFrame, key: str) -> DataFrame:
     return parent.select(key).where(F.col(key).isNotNull()).distinct()
 

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import sum_by, union_all
-from orderloom.operators.joins import attach
+from orderloom.operators.joins import attach, broadcast_if_small
 from orderloom.sources.scratch import measured_checkpoint
 
-# The most rows of one key and one number that are broadcast; larger vectors are joined by shuffle.
-BROADCAST_ROWS = 500_000
-
 # How far an unknown would have to move to satisfy its own equation.
 _CORRECTION = "(residual / pivot)"
 
@@ -64,9 +61,9 @@ def _starting_state(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _with_image(state: DataFrame, node_count: int, links: DataFrame, link_count: int) -> DataFrame:
     """Add ``image``, the product of the matrix with the corrections."""
-    values = _broadcast_if_small(state.selectExpr("node", f"{_CORRECTION} AS value"), node_count)
+    values = broadcast_if_small(state.selectExpr("node", f"{_CORRECTION} AS value"), node_count)
     sums = attach(links, values, "node").groupBy("group").agg(F.expr("sum(weight * value) AS value"))
-    pulls = attach(links, _broadcast_if_small(sums, link_count), "group").selectExpr("node", "-weight * value AS image")
+    pulls = attach(links, broadcast_if_small(sums, link_count), "group").selectExpr("node", "-weight * value AS image")
     return _sum_by_node(state.selectExpr("*", f"diagonal * {_CORRECTION} AS image"), pulls)
 
 
@@ -80,7 +77,3 @@ def _advance(state: DataFrame, memory: float, length: float) -> DataFrame:
         "direction_image": direction_image,
     }
     return state.withColumns(moved).drop("image")
-
-
-def _broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
-    return F.broadcast(df) if most_rows <= BROADCAST_ROWS else df

@@ -56,6 +56,9 @@ def _narrow(values: DataFrame, ranks: Iterable[Column], by: Sequence[str], resol
         .where(reduce(or_, map(_holds, ranks)))
         .drop("_band", "_rows")
     )
+    if not by:
+        # A single group has no more wanted bands than there are ranks.
+        wanted = F.broadcast(wanted)
     kept = attach(banded.select(*by, "_value", "_rows", "_finer"), wanted, [*by, "_finer"])
     return kept.withColumnRenamed("_finer", "_band")
 

@@ -11,6 +11,9 @@ from orderloom.functions.numbers import total
 from orderloom.operators.frames import rows_of, union_all
 from orderloom.schema import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey, Tables
 
+# Marks a value read from its own table, where the others carry the position of their foreign key.
+_OWN = -1
+
 
 def _key_totals(tables: Tables, primary: Mapping[str, str], foreign: Sequence[ForeignKey]) -> DataFrame:
     """For each table that owns a key, what is wrong with its values and with those that refer to it.
@@ -20,7 +23,7 @@ def _key_totals(tables: Tables, primary: Mapping[str, str], foreign: Sequence[Fo
     """
 
     def mentions(table: str) -> DataFrame:
-        own = [(table, primary[table], -1)] if table in primary else []
+        own = [(table, primary[table], _OWN)] if table in primary else []
         uses = own + [(key.parent, key.column, index) for index, key in enumerate(foreign) if key.child == table]
         rows = [(owner, F.col(column).cast("string"), index) for owner, column, index in uses]
         return tables[table].select(rows_of(["owner", "value", "foreign_key"], rows))
@@ -36,7 +39,8 @@ def _key_totals(tables: Tables, primary: Mapping[str, str], foreign: Sequence[Fo
             F.count_if(missing & (children > 0)).alias("missing_keys"),
         ).alias(f"foreign_{index}")
 
-    own_count, *child_counts = (F.count_if(F.col("foreign_key") == index) for index in range(-1, len(foreign)))
+    own_count = F.count_if(F.col("foreign_key") == _OWN)
+    child_counts = [F.count_if(F.col("foreign_key") == index) for index in range(len(foreign))]
     return (
         union_all(map(mentions, dict.fromkeys([*primary, *(key.child for key in foreign)])))
         .groupBy("owner", "value")

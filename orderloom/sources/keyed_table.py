@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from orderloom.operators.joins import attach
+from orderloom.operators.joins import attach, rows_for_batch
 from orderloom.sources.store import Contents, Release
 
 
@@ -32,9 +32,10 @@ class KeyedTable:
         return self._apply(base, store.read(self.name, slice(1, None)))
 
     def lookup(self, store: Contents, rows: DataFrame) -> DataFrame:
-        """The current rows for the keys of ``rows``, which has this table's columns and no key twice."""
-        stored = store.read_or_empty(self.name, rows.schema)
-        return self.combine(attach(stored, rows.select(*self.keys), self.keys, "left_semi"))
+        """The current rows for the keys of ``rows``, which has this table's columns and is cheap to count."""
+        if self.name not in store.tables:
+            return rows.limit(0)
+        return self.combine(rows_for_batch(store.read(self.name), rows, *self.keys))
 
     def upsert(self, release: Release, rows: DataFrame) -> None:
         """Add updates, at most one per key, at a cost that follows their size.

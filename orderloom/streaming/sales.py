@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.feeds import monthly
 from orderloom.functions.numbers import rounded_ratio
-from orderloom.operators.joins import keep_referenced, orphans
+from orderloom.operators.joins import attach, keep_referenced, orphans, rows_for_batch
 from orderloom.reporting import facts, kpis
-from orderloom.schema import PERSON, Tables
+from orderloom.schema import PERSON
 from orderloom.session import run_together
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import checkpoint
@@ -53,10 +53,11 @@ def start_customer_activity(
     """Add arriving orders to each person's order count and first and last purchase."""
 
     def add(release: Release, batch: DataFrame) -> None:
-        # Narrowed to the batch's orders first, the lines of all other orders are never shuffled.
-        lines = keep_referenced(items, facts.delivered_orders(batch), "order_id")
-        fact = facts.orders_fact(Tables.of(orders=batch, order_items=lines, customers=customers))
-        _ACTIVITY.upsert(release, kpis.buyer_activity(fact))
+        sales = facts.delivered_orders(batch)
+        with_lines = rows_for_batch(items.select("order_id"), sales, "order_id").distinct()
+        accounts = rows_for_batch(customers, sales, "customer_id")
+        purchases = attach(sales.join(with_lines, "order_id"), accounts, "customer_id")
+        _ACTIVITY.upsert(release, kpis.buyer_activity(purchases))
 
     return start(orders, target, add, every=every)
 
@@ -96,8 +97,8 @@ def _match_lines(release: Release, events: DataFrame) -> None:
     delivered = release.read_or_empty("delivered_orders", new_deliveries.schema).union(new_deliveries)
     waiting = release.read_or_empty("waiting_lines", events.schema)
 
-    ready = checkpoint(keep_referenced(delivered, new_lines, "order_id"))
-    matched = keep_referenced(new_lines, ready, "order_id").union(keep_referenced(waiting, new_deliveries, "order_id"))
+    ready = checkpoint(rows_for_batch(delivered, new_lines, "order_id"))
+    matched = keep_referenced(new_lines, ready, "order_id").union(rows_for_batch(waiting, new_deliveries, "order_id"))
     if release.is_fragmented("waiting_lines"):
         keep_waiting = partial(release.replace, df=orphans(waiting.union(new_lines), delivered, "order_id"))
     else:

@@ -15,12 +15,12 @@ from orderloom.operators import cooccurrence, linear_system
 from orderloom.operators.components import connected_components
 from orderloom.operators.dedup import keep_first, keep_last
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import flag_orphans, keep_referenced, orphans
+from orderloom.operators.joins import flag_orphans, keep_referenced, orphans, rows_for_batch
 from orderloom.operators.ordered import SlicedWindow, number_rows
 from orderloom.operators.quantiles import fill_with_median, quantiles
 from orderloom.operators.sampling import sample_values
 from orderloom.operators.spans import Span, daily_counts
-from tests.support import assert_same_rows, frame, rows, settings
+from tests.support import assert_same_rows, executed_plan, frame, rows, settings
 
 
 @pytest.fixture
@@ -46,6 +46,14 @@ def test_null_keys_are_orphans_and_repeated_parents_multiply_nothing(spark):
     assert_same_rows(rows(flagged), [("a", False), ("a", False), ("b", True), (None, True)])
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
+def test_a_batch_is_broadcast_only_if_it_is_small(spark, monkeypatch, limit, broadcast):
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_ROWS", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = rows_for_batch(spark.range(1000), frame(spark, [(7,), (7,), (-1,)], "id long"), "id")
+        assert ("BroadcastHashJoin" in executed_plan(found)) == broadcast and rows(found) == [(7,)]
+
+
 def test_quantiles_are_exact(spark, many_tasks):
     dice = random.Random(1)
     groups = {
@@ -196,7 +204,7 @@ def test_giant_baskets_are_never_paired_up(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_coupled_system_matches_a_dense_solver(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(linear_system, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_ROWS", broadcast_rows)
     dice = np.random.default_rng(6)
     weights = dice.random((4, 6)) * (dice.random((4, 6)) < 0.6)
     weights[:, 5] = 0
