@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderloom.feeds.orders import CHANGE_ORDER, before_any_change
 from orderloom.functions.times import month_of
 from orderloom.operators.frames import sum_by
-from orderloom.operators.joins import attach, rows_for_batch
+from orderloom.operators.joins import attach, narrowed_for_batch, rows_for_batch
 from orderloom.reporting.facts import identified, is_delivered, order_totals
 from orderloom.schema import PERSON, PURCHASED, TIME, WHOLE, Tables
 from orderloom.session import run_together
@@ -110,7 +110,7 @@ def add_lines(release: Release, lines: DataFrame, orders: DataFrame, customers:
     """Add lines that are known to be new, for orders that do not change."""
     values = checkpoint(_values(lines))
     sales = checkpoint(rows_for_batch(orders.where(is_delivered()), values, "order_id"))
-    headers = _headers(before_any_change(sales), rows_for_batch(customers, sales, "customer_id"))
+    headers = _headers(before_any_change(sales), narrowed_for_batch(customers, sales, "customer_id"))
     _restate(release, headers.unionByName(values, allowMissingColumns=True))
 
 
@@ -131,7 +131,7 @@ def apply_increment(
     with store.release() as release:
         booked = _BOOKED_LINES.lookup(release, offered.select("id"))
         new_lines = checkpoint(offered.distinct().join(booked, "id", "left_anti"))
-        _book(release, changes, new_lines, rows_for_batch(customers, changes, "customer_id"))
+        _book(release, changes, new_lines, narrowed_for_batch(customers, changes, "customer_id"))
         release.notes[_APPLIED_UNTIL] = until.isoformat()
 
 

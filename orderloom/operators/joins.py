@@ -22,8 +22,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: s
     Adaptive execution splits a hot key over many tasks, but only if both inputs of the join come
     straight from a shuffle and no later step relies on the join's partitioning. A plain join loses
     that whenever the lookup was just grouped by the key, or the result is grouped by it next. A
-    null-safe join is partitioned by expressions of its own, so it always qualifies. A lookup that
-    turns out small is still broadcast, from its measured size.
+    null-safe join is partitioned by expressions of its own, so it qualifies unless it is chained to
+    another one on the same keys. A lookup that turns out small is still broadcast, from its measured size.
     """
     keys = [keys] if isinstance(keys, str) else keys
     aliases = {key: f"_lookup_{key}" for key in keys}
@@ -40,6 +40,13 @@ def rows_for_batch(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return attach(table, broadcast_if_small(batch.select(*keys).distinct(), batch.count()), keys, "left_semi")
 
 
+def narrowed_for_batch(lookup: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A lookup that ``batch`` is about to be joined to: cut down for a small batch, whole for a large one."""
+    if batch.count() > BROADCAST_ROWS:
+        return lookup
+    return attach(lookup, F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def _known_keys(parent: DataFrame, key: str) -> DataFrame:
     return parent.select(key).where(F.col(key).isNotNull()).distinct()
 

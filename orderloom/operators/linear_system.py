@@ -2,44 +2,80 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import sum_by, union_all
-from orderloom.operators.joins import attach, broadcast_if_small
+from orderloom.operators.joins import attach, broadcast_if_small, flag_orphans
 from orderloom.sources.scratch import measured_checkpoint
 
+# Groups up to this size stay in one task and are summed in place. Larger ones stay spread over tasks,
+# at the price of an aggregation and a join in every step.
+LARGEST_LOCAL_GROUP = 10_000
+_FEWEST_LINKS_PER_TASK = 20_000
+_MOST_LINKS_PER_TASK = 2_000_000
+
 # How far an unknown would have to move to satisfy its own equation.
 _CORRECTION = "(residual / pivot)"
+_WORST = f"max(abs({_CORRECTION}))"
+
+
+class _Matrix(NamedTuple):
+    """The number of unknowns, the links of ordinary groups, those of giant groups and a bound on their number."""
+
+    unknowns: int
+    local: DataFrame
+    spread: DataFrame
+    most_giants: int
 
 
 def solve_coupled(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps: int = 500) -> DataFrame:
     """Solve ``(D - L'L) x = target`` by conjugate gradients and return ``(node, solution)``.
 
     ``nodes`` has the columns ``node``, ``diagonal`` (D) and ``target``. ``links`` has ``group``,
-    ``node`` and ``weight`` (L). The matrix must be positive definite. It is never formed: a product
-    with it sums each group and hands the sum back to the members, so a step costs time in proportion
-    to the links, however large a group is.
+    ``node`` and ``weight`` (L), and is read twice. The matrix must be positive definite. It is never
+    formed: a product with it sums each group and hands the sum back to the members, so a step costs
+    time in proportion to the links, however large a group is.
 
     Iteration ends when the largest correction has shrunk by the factor ``tolerance``. Both inner
     products of a step are taken in the pass that checkpoints it, as Chronopoulos and Gear (1989)
     arrange the method.
     """
+    giants = links.groupBy("group").count().where(F.col("count") > LARGEST_LOCAL_GROUP).select("group")
+    links = flag_orphans(links, giants, "group", "local")
+    links, counted = measured_checkpoint(links, rows=F.count("*"), local=F.count_if("local"))
+    state, start = measured_checkpoint(_starting_state(nodes, links), rows=F.count("*"), worst=F.expr(_WORST))
+    if not start["worst"]:
+        return state.select("node", "solution")
+
+    local = _arranged_by_group(links.where("local"), counted["local"]).persist()
+    most_giants = (counted["rows"] - counted["local"]) // (LARGEST_LOCAL_GROUP + 1)
+    try:
+        matrix = _Matrix(start["rows"], local, links.where("NOT local"), most_giants)
+        return _iterate(matrix, state, tolerance * start["worst"], max_steps).select("node", "solution")
+    finally:
+        local.unpersist()
+
+
+def _arranged_by_group(links: DataFrame, rows: int) -> DataFrame:
+    """Partition by group. The count is chosen here, as adaptive execution does not resize what is cached."""
+    busy = min(links.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_LINKS_PER_TASK)
+    return links.repartition(max(busy, rows // _MOST_LINKS_PER_TASK + 1), "group").sortWithinPartitions("group")
+
+
+def _iterate(matrix: _Matrix, state: DataFrame, goal: float, max_steps: int) -> DataFrame:
     measures = {
-        "worst": F.expr(f"max(abs({_CORRECTION}))"),
+        "worst": F.expr(_WORST),
         "size": F.expr(f"sum(residual * {_CORRECTION})"),
         "curvature": F.expr(f"sum(image * {_CORRECTION})"),
     }
-    links, linked = measured_checkpoint(links, rows=F.count("*"))
-    state, start = measured_checkpoint(_starting_state(nodes, links), rows=F.count("*"), worst=measures["worst"])
-    if not start["worst"]:
-        return state.select("node", "solution")
-
     previous_size, length = float("inf"), 1.0
     for _ in range(max_steps):
-        state, now = measured_checkpoint(_with_image(state, start["rows"], links, linked["rows"]), **measures)
-        if now["worst"] <= tolerance * start["worst"]:
-            return state.select("node", "solution")
+        state, now = measured_checkpoint(_with_image(matrix, state), **measures)
+        if now["worst"] <= goal:
+            return state
         memory = now["size"] / previous_size
         length = now["size"] / (now["curvature"] - memory * now["size"] / length)
         previous_size = now["size"]
@@ -59,12 +95,19 @@ def _starting_state(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return _sum_by_node(own, links.selectExpr("node", "-weight * weight AS pivot")).withColumns(zeros)
 
 
-def _with_image(state: DataFrame, node_count: int, links: DataFrame, link_count: int) -> DataFrame:
+def _with_image(matrix: _Matrix, state: DataFrame) -> DataFrame:
     """Add ``image``, the product of the matrix with the corrections."""
-    values = broadcast_if_small(state.selectExpr("node", f"{_CORRECTION} AS value"), node_count)
-    sums = attach(links, values, "node").groupBy("group").agg(F.expr("sum(weight * value) AS value"))
-    pulls = attach(links, broadcast_if_small(sums, link_count), "group").selectExpr("node", "-weight * value AS image")
-    return _sum_by_node(state.selectExpr("*", f"diagonal * {_CORRECTION} AS image"), pulls)
+    values = broadcast_if_small(state.selectExpr("node", f"{_CORRECTION} AS value"), matrix.unknowns)
+    pull = "-weight * sum(weight * value) OVER (PARTITION BY group) AS image"
+    terms = [
+        state.selectExpr("*", f"diagonal * {_CORRECTION} AS image"),
+        attach(matrix.local, values, "node").selectExpr("node", pull),
+    ]
+    if matrix.most_giants:
+        sums = attach(matrix.spread, values, "node").groupBy("group").agg(F.expr("sum(weight * value) AS value"))
+        members = attach(matrix.spread, broadcast_if_small(sums, matrix.most_giants), "group")
+        terms.append(members.selectExpr("node", "-weight * value AS image"))
+    return _sum_by_node(*terms)
 
 
 def _advance(state: DataFrame, memory: float, length: float) -> DataFrame:

@@ -16,7 +16,7 @@ from orderloom.cleaning.tables import accept_orders, has_valid_status
 from orderloom.feeds.orders import CHANGE_ORDER, newest_changes, upsert_changes
 from orderloom.functions.times import day_of, days_between, seconds_between
 from orderloom.operators.frames import sum_by
-from orderloom.operators.joins import rows_for_batch
+from orderloom.operators.joins import narrowed_for_batch
 from orderloom.reporting.facts import is_open
 from orderloom.schema import PROMISED, TIME
 from orderloom.session import run_together
@@ -28,7 +28,7 @@ def start_cleaning(raw: DataFrame, customers: DataFrame, target: str, every: str
     """Clean raw orders as they arrive. A row that is sent again, however much later, is dropped."""
 
     def append(release: Release, rows: DataFrame) -> None:
-        release.append_batch("orders", accept_orders(rows, rows_for_batch(customers, rows, "customer_id")))
+        release.append_batch("orders", accept_orders(rows, narrowed_for_batch(customers, rows, "customer_id")))
 
     return start(first_arrivals(raw.where(has_valid_status())), target, append, stateful=True, every=every)
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.feeds import monthly
 from orderloom.functions.numbers import rounded_ratio
-from orderloom.operators.joins import attach, keep_referenced, orphans, rows_for_batch
+from orderloom.operators.joins import attach, keep_referenced, narrowed_for_batch, orphans, rows_for_batch
 from orderloom.reporting import facts, kpis
 from orderloom.schema import PERSON
 from orderloom.session import run_together
@@ -55,7 +55,7 @@ def start_customer_activity(
     def add(release: Release, batch: DataFrame) -> None:
         sales = facts.delivered_orders(batch)
         with_lines = rows_for_batch(items.select("order_id"), sales, "order_id").distinct()
-        accounts = rows_for_batch(customers, sales, "customer_id")
+        accounts = narrowed_for_batch(customers, sales, "customer_id")
         purchases = attach(sales.join(with_lines, "order_id"), accounts, "customer_id")
         _ACTIVITY.upsert(release, kpis.buyer_activity(purchases))
 

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from orderloom import build_session
 from orderloom.catalog import named_queries
+from orderloom.operators import joins
 from orderloom.sources import snapshot
 
 ROWS = 120_000
@@ -24,6 +25,7 @@ QUERIES = (
     "sales_lines", "top_categories", "late_sellers", "monthly_trend", "price_outliers", "seller_scorecard",
     "repurchase_intervals", "rolling_active_customers", "second_order_curve", "product_revenue_concentration",
     "top_products_per_category", "products_bought_together", "order_status_history", "merge_order_feed",
+    "incremental_monthly_trend", "stream_customer_churn",
 )
 CONTROL = "plain_window"
 SCALED_DOWN = {
@@ -64,6 +66,7 @@ def write_skewed_tables(spark: SparkSession, folder: str) -> None:
 
 def measure(folder: Path) -> Counter:
     """For each query, the most shuffled rows that any one task read."""
+    joins.BROADCAST_ROWS = 100
     (folder / "events").mkdir()
     logging = {"enabled": "true", "dir": str(folder / "events"), "compress": "false", "rolling.enabled": "false"}
     settings = SCALED_DOWN | {f"spark.eventLog.{name}": value for name, value in logging.items()}

@@ -202,12 +202,13 @@ def test_giant_baskets_are_never_paired_up(spark):
     assert rows(neighbours.groupBy("neighbours").count()) == [(99_999, 100_000)]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_coupled_system_matches_a_dense_solver(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize(("broadcast_rows", "largest_local"), [(0, 0), (0, 3), (1000, 3), (1000, 100)])
+def test_coupled_system_matches_a_dense_solver(spark, monkeypatch, broadcast_rows, largest_local):
+    monkeypatch.setattr(linear_system, "LARGEST_LOCAL_GROUP", largest_local)
     monkeypatch.setattr("orderloom.operators.joins.BROADCAST_ROWS", broadcast_rows)
     dice = np.random.default_rng(6)
     weights = dice.random((4, 6)) * (dice.random((4, 6)) < 0.6)
-    weights[:, 5] = 0
+    weights[0], weights[1, 2:], weights[:, 5] = 0.5, 0, 0
     diagonal, target = (weights.T @ weights).sum(axis=1) + 0.1, dice.normal(size=6)
     nodes = frame(spark, zip(range(6), diagonal, target), "node int, diagonal double, target double")
     links = [(group, node, weight) for (group, node), weight in np.ndenumerate(weights) if weight]
