@@ -34,7 +34,7 @@ _KEY_TEXTS = {
     "order_items": ("order_id", "product_id"),
 }
 _LOOKUP_COLUMNS = {"orders": ("customer_id", PURCHASED), "order_items": ("order_id", "product_id")}
-_WRITE_ATTEMPTS = 3
+_WRITE_ATTEMPTS = 10
 
 
 @dataclass(frozen=True)
@@ -153,9 +153,12 @@ def publish(tables: Tables, database: Database, indexed: bool = True) -> None:
 
 
 def _copy_exactly_once(df: DataFrame, table: str, database: Database, name: str, upper_case: bool) -> None:
-    """Write a table, and again if it was doubled by a task that was lost just after it had committed."""
+    """Write a new table and repair what a task doubled by being lost just after it had committed.
+
+    Each task writes shards of its own, so only the shards of such a task have to be written again.
+    """
     key_texts = _KEY_TEXTS[table]
-    rows, *widths = df.agg(F.count("*"), *(F.max(F.octet_length(column)) for column in key_texts)).first()
+    widths = df.agg(*(F.max(F.octet_length(column)) for column in key_texts)).first()
     types = ", ".join(f"{column} VARCHAR({width or 1})" for column, width in zip(key_texts, widths))
     doubles = [column for column, kind in df.dtypes if kind == "double"]
     finite = df.withColumns({column: F.when(F.abs(column) < float("inf"), F.col(column)) for column in doubles})
@@ -164,14 +167,20 @@ def _copy_exactly_once(df: DataFrame, table: str, database: Database, name: str,
         # Spark quotes column names, so they must be in the case that unquoted SQL will ask for.
         sharded = sharded.toDF(*map(str.upper, sharded.columns))
         types = types.upper()
-    writer = sharded.write.options(
-        createTableColumnTypes=types, numPartitions=database.connections, batchsize=10_000
-    )
+    spark, pending = df.sparkSession, sharded
+    expected = dict(sharded.groupBy(SHARD).count().collect())
     for _ in range(_WRITE_ATTEMPTS):
-        writer.jdbc(database.url, name, "overwrite", dict(database.properties))
-        if read_sql(df.sparkSession, database, f"SELECT COUNT(*) AS copied FROM {name}").first()[0] == rows:
+        writer = pending.repartition(database.connections, SHARD).write
+        writer = writer.options(createTableColumnTypes=types, batchsize=10_000)
+        writer.jdbc(database.url, name, "append", dict(database.properties))
+        copied = dict(read_sql(spark, database, f"SELECT {SHARD}, COUNT(*) n FROM {name} GROUP BY {SHARD}").collect())
+        faulty = ", ".join(str(shard) for shard, rows in expected.items() if copied.get(shard) != rows)
+        if not faulty:
             return
-    raise RuntimeError(f"the database did not receive exactly {rows} rows of {table}")
+        with _transaction(spark, database) as connection:
+            _execute(connection, [f"DELETE FROM {name} WHERE {SHARD} IN ({faulty})"])
+        pending = sharded.where(f"{SHARD} IN ({faulty})")
+    raise RuntimeError(f"{table} was not copied exactly in {_WRITE_ATTEMPTS} attempts")
 
 
 def _index_statements(table: str, name: str) -> Iterator[str]:
