@@ -56,13 +56,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, as ``create_bytes`` does."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all. It must not exist yet."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not system.rename(draft, location):
         raise FileExistsError(path)
 
