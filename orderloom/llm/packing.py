@@ -29,7 +29,7 @@ from orderloom.llm.batches import (
     ship_library,
 )
 from orderloom.llm.chunks import TOKEN_ID, ChunkCache, load_tokenizer, safe_separators
-from orderloom.llm.corpus import spare_name
+from orderloom.llm.corpus import columns_except, spare_name
 
 WINDOW = 1024
 END_ID = 0
