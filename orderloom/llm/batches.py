@@ -25,6 +25,7 @@ from orderloom.sources.scratch import scratch_folder
 
 # A block ends after this many bytes or list elements. A longer value is never cut: it ends its block.
 BLOCK_SIZE = 2 << 20
+_ROW_OVERHEAD = 16
 
 _supplied_contexts = weakref.WeakSet()
 
@@ -57,7 +58,7 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 def block_ranges(values: pa.Array, size: int = BLOCK_SIZE) -> Iterator[slice]:
     """Consecutive row ranges of a text or list array that each hold about ``size`` bytes or elements."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    block = bounds_of(lengths.fill_null(0).to_numpy())[:-1] // size
+    block = bounds_of(lengths.fill_null(0).to_numpy() + _ROW_OVERHEAD)[:-1] // size
     firsts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
     return (slice(*pair) for pair in pairwise([*firsts, len(values)]))
 

@@ -80,6 +80,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, en
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, by which a reader can verify a piece that it has loaded or tokenized again."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 class OpenWindows:
     """The windows that still have room, under a segment tree with one leaf for each amount of room.
 

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import exact_dedup, packing, sentence_pieces, simhash
+from orderloom.llm import exact_dedup, language, packing, pii, quality, sentence_pieces, simhash, toxicity
 from orderloom.llm.corpus import body, table, tokenizer_file
+from orderloom.llm.gated_attention import AttentionNetwork
+from orderloom.llm.language_profiles import fit_profiles
+from orderloom.llm.pii_patterns import BASE_KINDS
 from orderloom.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 2048
+FOLDS = 5
+
+
+def is_held_out() -> Column:
+    """One fifth of the documents, by a checksum of their id. No model learns their labels, so they can test it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+
+
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "labels").where(~is_held_out())
+
+
+def quality_network(spark: SparkSession, folder: str) -> AttentionNetwork:
+    """The quality classifier, fitted on the labelled documents that are not held out."""
+    return quality.fit_quality(table(spark, folder, "documents"), _training_labels(spark, folder))
 
 
 def piece_encoding(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -28,6 +46,13 @@ def piece_encoding(spark: SparkSession, folder: str, tokenizers: str | None = No
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected severity, from 0 for clean to 3, and whether it is toxic at all."""
+    docs = table(spark, folder, "documents")
+    scored = toxicity.score_severity(docs, toxicity.fit_severity(docs, _training_labels(spark, folder)))
+    return scored.select("doc_id", "severity", "grade", "score", "toxic")
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
     sized = table(spark, folder, "documents").withColumn("n_bytes", F.octet_length(body()).cast("long"))
@@ -35,6 +60,30 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's language, among those that the documents are labelled with."""
+    return language.identify_languages(table(spark, folder, "pages"), fit_profiles(table(spark, folder, "documents")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data as text, with counts and a digest of those that the patterns found."""
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return pii.find_personal_data(table(spark, folder, "documents")).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(base)).cast("long").alias("n_added"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among its near copies and theirs."""
     found = simhash.near_copies(table(spark, folder, "documents"))
@@ -47,9 +96,15 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, and whether the classifier accepts it."""
+    scored = quality.score_quality(table(spark, folder, "documents"), quality_network(spark, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "n_passages", "focus_passage")
+
+
 def packing_plan(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
     docs = table(spark, folder, "documents")
     pieces = packing.cut_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizers))
-    summaries = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    summaries = packing.with_checksums(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
     return packing.best_fit_decreasing(summaries, packing.shards_for(docs))
