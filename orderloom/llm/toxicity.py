@@ -23,9 +23,13 @@ from orderloom.sources.scratch import measured_checkpoint
 SAMPLE_DOCUMENTS = 20_000
 FEATURES = 2_048
 STEM_BYTES = range(4, HEAD_BYTES + 1)
-# A feature needs this log-likelihood ratio in favour of toxic documents, and each unit of weight costs this much.
-LEAST_EVIDENCE = 6.0
+# A feature needs this log-likelihood ratio in favour of toxic documents. With just that much, a unit of weight
+# costs WEIGHT_PENALTY; the cost falls with the square of the evidence, as in the adaptive lasso (Zou, 2006).
+LEAST_EVIDENCE = 5.0
 WEIGHT_PENALTY = 0.5
+WEIGHT_DECAY = 0.02
+# A feature that clean documents have too turns up by chance in long texts. It counts half among this many others.
+CHANCE_SIZE = 500
 # A feature marks toxic language if this share of the documents that have it are toxic.
 MARKER_PRECISION = 0.9
 _FEATURE_BITS = 44
@@ -51,43 +55,54 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs & ((1 << _FEATURE_BITS) - 1), np.searchsorted(pairs >> _FEATURE_BITS, np.arange(len(texts) + 1))
 
 
-def _known_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As ``text_features``, but as places in a sorted vocabulary and without those that it lacks."""
+def _known_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``text_features`` that a sorted vocabulary has, as places in it; and each text's number of all features."""
     features, bounds = text_features(texts)
     place = np.searchsorted(vocabulary, features)
     known = np.flatnonzero(np.append(vocabulary, -1)[place] == features)
-    return place[known], np.searchsorted(known, bounds)
+    return place[known], np.searchsorted(known, bounds), np.diff(bounds)
 
 
-def _feature_lists(texts: pa.Array, vocabulary: np.ndarray | None = None) -> list:
-    return [as_lists(*(text_features(texts) if vocabulary is None else _known_features(texts, vocabulary)))]
+def _all_listed(texts: pa.Array) -> list:
+    return [as_lists(*text_features(texts))]
+
+
+def _known_listed(texts: pa.Array, vocabulary: np.ndarray) -> list:
+    feature, bounds, sizes = _known_features(texts, vocabulary)
+    return [as_lists(feature, bounds), sizes]
+
+
+def _strengths(is_ambiguous: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.where(is_ambiguous, CHANCE_SIZE / (CHANCE_SIZE + sizes[owners(bounds)]), 1.0)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Sorted feature hashes, a weight for each, and one threshold between each two grades."""
+    """Sorted feature hashes, which of them clean texts had, their weights, and a threshold between each two grades."""
 
     vocabulary: np.ndarray
+    is_ambiguous: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
     def __call__(self, texts: pa.Array) -> list:
-        feature, bounds = _known_features(texts, self.vocabulary)
-        evidence = np.bincount(owners(bounds), self.weights[feature], len(texts))
+        feature, bounds, sizes = _known_features(texts, self.vocabulary)
+        strength = _strengths(self.is_ambiguous[feature], bounds, sizes)
+        evidence = np.bincount(owners(bounds), self.weights[feature] * strength, len(texts))
         above = sigmoid(evidence[:, None] - self.thresholds)
         return [above.sum(axis=1), (above > 0.5).sum(axis=1), above[:, 0], above[:, 0] > 0.5]
 
 
 def fit_ordinal(
-    feature: np.ndarray, bounds: np.ndarray, grades: np.ndarray, features: int, penalty: float = WEIGHT_PENALTY
+    feature: np.ndarray, strength: np.ndarray, bounds: np.ndarray, grades: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest likelihood, for rows given by the numbers of their features.
+    """The weights and thresholds of greatest likelihood, for sparse rows of feature numbers and strengths.
 
-    Weights are never negative, so that no amount of harmless text excuses an insult, and ``penalty`` drives
-    most of them to 0. Each threshold is fitted as a positive gap above the one before.
+    Weights are never negative, so that no amount of harmless text excuses an insult, and their ``penalties``
+    drive most of them to 0. Each threshold is fitted as a positive gap above the one before.
     """
     row, levels = owners(bounds), max(int(grades.max(initial=0)), 1)
-    weights, gaps = np.zeros(features), np.zeros(levels)
+    weights, gaps = np.zeros(len(penalties)), np.zeros(levels)
     gaps[0] = np.log((np.sum(grades == 0) + 2) / (np.sum(grades > 0) + 1))
 
     def thresholds() -> np.ndarray:
@@ -95,14 +110,15 @@ def fit_ordinal(
 
     descent = Adam([weights, gaps], 0.2, _STEPS)
     for _ in range(_STEPS):
-        evidence = np.bincount(row, weights[feature], len(grades))
+        evidence = np.bincount(row, weights[feature] * strength, len(grades))
         cuts = np.concatenate([[-np.inf], thresholds(), [np.inf]])
         reached, passed = sigmoid(evidence - cuts[grades]), sigmoid(evidence - cuts[grades + 1])
         narrowness = 1 / np.expm1(np.diff(cuts))[grades]
         by_cut = np.bincount(grades, 1 - reached + narrowness, levels + 2)
         by_cut = by_cut - np.bincount(grades + 1, passed + narrowness, levels + 2)
         by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * np.array([1, *np.exp(gaps[1:])])
-        descent.step([np.bincount(feature, (reached + passed - 1)[row], features) + penalty, by_gap])
+        by_weight = np.bincount(feature, (reached + passed - 1)[row] * strength, len(weights))
+        descent.step([by_weight + penalties + WEIGHT_DECAY * weights, by_gap])
         np.maximum(weights, 0, out=weights)
     return weights, thresholds()
 
@@ -118,15 +134,15 @@ def grade_flags(feature: np.ndarray, bounds: np.ndarray, flags: np.ndarray, leve
     return grades
 
 
-def _telling_features(sample: DataFrame, toxic_share: float, most: int) -> np.ndarray:
-    """The features that occur in toxic documents the most clearly beyond chance."""
+def _telling_features(sample: DataFrame, toxic_share: float, most: int) -> dict[int, float]:
+    """The features that occur in toxic documents the most clearly beyond chance, in order, with their evidence."""
 
     def excess(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (F.count("*") * share))).otherwise(0.0)
 
     toxic, clean = F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0)
     evidence = F.when(toxic > F.count("*") * toxic_share, excess(toxic, toxic_share) + excess(clean, 1 - toxic_share))
-    described = add_columns(sample, readable_body(), "features array<long>", _feature_lists)
+    described = add_columns(sample, readable_body(), "features array<long>", _all_listed)
     ranked = (
         described.select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
@@ -134,7 +150,7 @@ def _telling_features(sample: DataFrame, toxic_share: float, most: int) -> np.nd
         .where(F.col("evidence") >= LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
     )
-    return np.array(sorted(row.feature for row in ranked.take(most)), np.int64)
+    return dict(sorted(ranked.take(most)))
 
 
 def fit_severity(
@@ -154,17 +170,21 @@ def fit_severity(
     sample, counts = measured_checkpoint(
         labelled_sample(docs, labels, label, sample_documents), all=F.count("*"), toxic=F.count_if(F.col("label") > 0)
     )
-    vocabulary = np.zeros(0, np.int64)
-    if 0 < counts["toxic"] < counts["all"]:
-        vocabulary = _telling_features(sample, counts["toxic"] / counts["all"], features)
-    rows = add_columns(sample, readable_body(), "known array<int>", partial(_feature_lists, vocabulary=vocabulary))
-    rows = rows.select("doc_id", "label", "known").toArrow().sort_by("doc_id")
+    is_mixed = 0 < counts["toxic"] < counts["all"]
+    chosen = _telling_features(sample, counts["toxic"] / counts["all"], features) if is_mixed else {}
+    vocabulary, evidence = np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), float)
+    describe = partial(_known_listed, vocabulary=vocabulary)
+    rows = add_columns(sample, readable_body(), "known array<int>, size long", describe).drop("text").toArrow()
+    rows = rows.sort_by("doc_id")
 
     feature, bounds = values_and_bounds(rows["known"])
     grades = np.maximum(rows["label"].to_numpy(), 0).astype(np.int64)
     if grades.max(initial=0) == 1:
         grades = grade_flags(feature, bounds, grades, levels)
-    return SeverityModel(vocabulary, *fit_ordinal(feature, bounds, grades, len(vocabulary)))
+    is_ambiguous = np.bincount(feature, grades[owners(bounds)] == 0, len(vocabulary)) > 0
+    strength = _strengths(is_ambiguous[feature], bounds, rows["size"].to_numpy())
+    penalties = WEIGHT_PENALTY * (LEAST_EVIDENCE / evidence) ** 2
+    return SeverityModel(vocabulary, is_ambiguous, *fit_ordinal(feature, strength, bounds, grades, penalties))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
