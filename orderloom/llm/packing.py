@@ -6,11 +6,9 @@ unsigned 32-bit numbers, which ``numpy.frombuffer(ids, "<u4")`` reads.
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterator
 from functools import cached_property, partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +26,21 @@ from orderloom.llm.batches import (
     share,
     ship_library,
 )
-from orderloom.llm.chunks import TOKEN_ID, ChunkCache, load_tokenizer, safe_separators
+from orderloom.llm.byte_level import TokenizerFile
+from orderloom.llm.chunks import TOKEN_ID, ChunkCache
 from orderloom.llm.corpus import columns_except, spare_name
 
 WINDOW = 1024
 END_ID = 0
 # Enough documents that short pieces fill the gaps of long ones, and few enough for one task.
 DOCUMENTS_PER_SHARD = 20_000
-_CHUNKS_PER_CALL = 2_000
 
 
 class _Cutter:
     """Tokenizes a block of documents and cuts each into full windows and a rest."""
 
     def __init__(self, tokenizer_path: str, window: int, end_id: int):
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        self._file = TokenizerFile(tokenizer_path)
         self._window, self._end_id = window, end_id
 
     def __call__(self, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -57,16 +55,12 @@ class _Cutter:
 
     @cached_property
     def _cache(self) -> ChunkCache:
-        # A task has one core, so the tokenizer's own threads would only contend with other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = load_tokenizer(self._definition)
+        encode = self._file.encoder()
 
-        def encode(chunks: list[str]) -> list[bytes]:
-            calls = (chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL))
-            encoded = (one.ids for call in calls for one in tokenizer.encode_batch_fast(call, add_special_tokens=False))
-            return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+        def packed_ids(chunks: list[str]) -> list[bytes]:
+            return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(encode, chunks)]
 
-        return ChunkCache(encode, safe_separators(tokenizer))
+        return ChunkCache(packed_ids, self._file.separators())
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
