@@ -1,9 +1,10 @@
 """Recommending products that a person has not bought yet.
 
-Products that people first buy close together in their own histories give rules of the form "buyers of
-this also buy that", each with a confidence. A product's score for a person is the sum of the rules that
-lead to it from their history, plus a little for its popularity. The best under that score are exact:
-a product that no rule reaches can only compete if it is among the most popular that the person lacks.
+A rule says "buyers of this also buy that". Its confidence is the chance of reaching that product by picking a
+buyer of this one and then any other product of theirs, so all products of a history count alike and a reseller
+counts as one buyer. A product's score for a person is the sum of the rules that lead to it from their history,
+plus a little for its popularity. The best under that score are exact: a product that no rule reaches can only
+compete if it is among the most popular that the person lacks.
 """
 
 from __future__ import annotations
@@ -14,22 +15,21 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import total
 from orderloom.functions.times import days_before
 from orderloom.models.holdout import HOLDOUT_DAYS, with_latest
-from orderloom.operators.frames import overall, rows_of, union_all
+from orderloom.operators.frames import overall, sum_by, union_all
 from orderloom.operators.joins import attach
 from orderloom.operators.ordered import SlicedWindow
 from orderloom.reporting import facts
 from orderloom.schema import PERSON, PURCHASED, Tables
 from orderloom.sources.scratch import checkpoint, staged
 
-# How many steps apart in a history two products may be and still count as bought close together.
-CONTEXT = 4
-# Weaker rules are mostly chance. A product's confidences add up to less than 1, so few pass this.
 MIN_CONFIDENCE = 0.02
 POPULARITY_WEIGHT = 0.5
 
-# Added to each product's observations, so that rules from a rarely sold product count for less.
-_PRIOR_OBSERVATIONS = 5
-# A longer history, such as a reseller's, is dealt out into several of about this length.
+# Added to each product's buyers, so that rules from a rarely sold product count for less.
+_PRIOR_BUYERS = 2
+# A buyer's one vote is divided in whole parts, so equal sums stay equal in whatever order they are added.
+_VOTE_PARTS = 10**9
+# The candidates for a longer history, such as a reseller's, are scored by several tasks. No result depends on it.
 _HISTORY_PER_TASK = 10_000
 
 
@@ -42,27 +42,40 @@ def _catalog(history: DataFrame) -> DataFrame:
 
 
 def _strand() -> Column:
-    """Which part of a person's products a row belongs to. Nearly everyone has just one part."""
+    """Which part of a person's candidates a row belongs to. Nearly everyone has just one part."""
     return F.pmod(F.xxhash64("rank"), F.ceil(F.col("products") / _HISTORY_PER_TASK))
 
 
-def _rules(owned: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each product, the list of those it suggests, with the confidence and their popularity."""
-    rank, other = F.col("rank"), F.col("other")
-    in_sequence = Window.partitionBy(PERSON, _strand()).orderBy("first_bought", F.xxhash64(PERSON, rank))
-    meetings = checkpoint(
-        owned.select(rank, F.collect_list(rank).over(in_sequence.rowsBetween(-CONTEXT, -1)).alias("before"))
-        .select(rank, F.explode("before").alias("other"))
-        .select(rows_of(["bought", "rank"], [(rank, other), (other, rank)]))
-        .groupBy("bought", rank)
-        .count()
+def _rules(owned: DataFrame, catalog: DataFrame, min_confidence: float) -> DataFrame:
+    """For each product, the list of all that it suggests with ``min_confidence`` or more, and their popularity.
+
+    Long histories are never paired up. They divide their votes so finely that together they give a rule less than
+    half of what it needs, so the short ones name every candidate. The long ones are then looked up for those.
+    """
+    shared = owned.where(F.col("products") > 1).withColumn("votes", F.floor(_VOTE_PARTS / (F.col("products") - 1)))
+    is_short = F.col("votes") >= _VOTE_PARTS * min_confidence / 2
+    rank, voters = F.col("rank"), (F.count("*") + _PRIOR_BUYERS) * _VOTE_PARTS
+    confidence = F.col("votes") / F.col("all_votes")
+    pairs = (
+        shared.where(is_short)
+        .groupBy(PERSON, "votes")
+        .agg(F.collect_list(rank).alias("ranks"))
+        .withColumn("bought", F.explode("ranks"))
+        .select("bought", F.explode("ranks").alias("rank"), "votes")
+        .where(F.col("bought") != rank)
     )
-    observations = meetings.groupBy("bought").agg((F.sum("count") + _PRIOR_OBSERVATIONS).alias("observations"))
-    # Summed as decimals, equal scores stay equal in whatever order their parts arrive.
-    confidence = (F.col("count") / F.col("observations")).cast("decimal(8,7)")
-    strong = attach(meetings, observations, "bought").where(F.col("count") >= MIN_CONFIDENCE * F.col("observations"))
-    # No list is longer than 1 / MIN_CONFIDENCE.
-    rules = F.collect_list(F.struct(rank, confidence.alias("confidence"), "popularity"))
+    electorates = shared.groupBy(rank.alias("bought")).agg(voters.alias("all_votes"))
+    candidates = attach(sum_by(pairs, ["bought", "rank"]), electorates, "bought")
+    candidates = checkpoint(candidates.where(confidence >= min_confidence / 2))
+
+    # A product's confidences add up to less than 1, so no list has over 2 / min_confidence entries.
+    wanted = candidates.groupBy("bought").agg(F.collect_list(rank).alias("ranks"))
+    long = shared.where(~is_short).select(PERSON, "rank", "votes")
+    asked = attach(long.withColumnRenamed("rank", "bought"), wanted, "bought").withColumn("rank", F.explode("ranks"))
+    confirmed = attach(asked.drop("ranks"), long.drop("votes"), [PERSON, "rank"], "left_semi").drop(PERSON)
+    strong = sum_by(union_all([candidates, confirmed]), ["bought", "rank"]).where(confidence >= min_confidence)
+
+    rules = F.collect_list(F.struct(rank, confidence.cast("decimal(8,7)").alias("confidence"), "popularity"))
     return attach(strong, catalog, "rank").groupBy("bought").agg(rules).toDF("rank", "rules")
 
 
@@ -72,7 +85,7 @@ def _popular_gaps(owned: DataFrame, people: DataFrame, count: int) -> DataFrame:
     Each of those lies within ``count`` places of the top, or of an owned product that is itself near
     the top. Looking behind owned products avoids walking the ranking for one person in one task.
     """
-    near_top = owned.where(F.col("rank") < F.col("products") + count).drop("first_bought")
+    near_top = owned.where(F.col("rank") < F.col("products") + count)
     starts = people.withColumn("rank", F.lit(0)).unionByName(near_top)
     return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
 
@@ -82,20 +95,22 @@ def _best(scored: DataFrame, keys: list[str], count: int) -> DataFrame:
     return scored.withColumn("position", position).where(F.col("position") <= count)
 
 
-def recommend(history: DataFrame, count: int = 10) -> DataFrame:
+def recommend(history: DataFrame, count: int = 10, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The ``count`` best new products for each person, from one row per person and product.
 
-    ``history`` has the person, ``product_id`` and ``first_bought``, and is read several times.
+    ``history`` has the person and ``product_id``, and is read several times. Rules below ``min_confidence`` are
+    mostly chance and are not used; the work per row of history grows with its reciprocal.
     """
     catalog = staged(_catalog(history))
     people = history.groupBy(PERSON).agg(F.count("*").alias("products"))
     owned = attach(attach(history, catalog, "product_id"), people, PERSON)
-    owned = checkpoint(owned.select(PERSON, "products", "rank", "first_bought"))
+    owned = checkpoint(owned.select(PERSON, "products", "rank"))
 
-    suggested = attach(owned, _rules(owned, catalog), "rank").select(PERSON, "products", F.inline("rules"))
+    suggested = attach(owned, _rules(owned, catalog, min_confidence), "rank")
+    suggested = suggested.select(PERSON, "products", F.inline("rules"))
     popular = attach(_popular_gaps(owned, people, count), catalog.drop("product_id"), "rank")
     # An owned product comes without a popularity, which rules it out in the same aggregation.
-    votes = union_all([suggested, popular, owned.drop("first_bought")])
+    votes = union_all([suggested, popular, owned])
     scored = (
         votes.select(PERSON, _strand().alias("strand"), "rank", "confidence", "popularity")
         .repartition(PERSON, "strand")

@@ -196,6 +196,25 @@ def test_a_buyer_of_nearly_everything_is_offered_exactly_the_rest(spark):
     assert {row.product_id for row in offers.where(F.col(PERSON) == "reseller").collect()} == unowned
 
 
+def test_recommendations_are_those_of_pairing_everything_at_any_task_size(spark, monkeypatch):
+    dice = np.random.default_rng(8)
+    owns = dice.random((90, 60)) < np.outer([0.15] * 80 + [3] * 10, 1 / np.arange(1, 61) ** 0.4)
+    sizes = owns.sum(axis=1)
+    voters = owns[sizes > 1]
+    confidence = (voters / (sizes[sizes > 1, None] - 1)).T @ voters / (voters.sum(axis=0)[:, None] + 2)
+    least = 0.06123
+    assert (sizes > 2 / least + 1).sum() > 5
+    scores = np.where(owns, -1, owns @ (confidence * (confidence >= least)) + 0.5 * owns.sum(axis=0) / owns.sum())
+
+    history = frame(spark, np.argwhere(owns).tolist(), f"{PERSON} int, product_id int")
+    offers = sorted(rows(recommend(history, 3, least)))
+    best = -np.sort(-scores)[:, :3]
+    assert [score for *_, score in offers] == pytest.approx(best[(best > 0) & (sizes[:, None] > 0)], abs=1e-5)
+    assert all(scores[person, product] == pytest.approx(score, abs=1e-5) for person, _, product, score in offers)
+    monkeypatch.setattr("orderloom.models.recommendations._HISTORY_PER_TASK", 2)
+    assert sorted(rows(recommend(history, 3, least))) == offers
+
+
 def test_two_kinds_of_people_make_two_segments(spark):
     bought = datetime(2025, 1, 1)
     orders = [("a", bought, 5), ("b", bought, 5), ("c", bought, 900)]
