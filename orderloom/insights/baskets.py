@@ -59,9 +59,7 @@ def product_families(tables: Tables, min_orders: int = 3, one_in: int = 10) -> D
     family is everything connected by links.
     """
     members = checkpoint(_members(tables))
-    pairs = cooccurrence.frequent_pairs(members, min_orders)
-    links = pairs.where(F.col("both") * one_in >= F.greatest("baskets_a", "baskets_b")).select("a", "b")
-    stars = connected_components(links)
+    stars = connected_components(cooccurrence.spanning_links(members, min_orders, one_in))
     relatives = stars.groupBy(F.col("root").alias("family_id")).agg(F.count("*").alias("relatives"))
     products = (
         members.select(F.col("item").alias("node"))

@@ -2,8 +2,8 @@
 
 ``members`` is always a frame of distinct ``(basket, item)`` rows. A basket of k items holds k(k-1)/2
 pairs, so listing them would let one bulk order outweigh all other data. No basket is capped or left
-out here. Instead an item's largest baskets are consulted by lookup, and what must be paired is cut
-into tiles of bounded size that spread over the cluster.
+out here. Instead an item's largest baskets are consulted by lookup, items that lie in just the same large
+baskets are treated as one, and what must be paired is cut into tiles that spread over the cluster.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import sum_by, union_all
 from orderloom.operators.joins import attach
 from orderloom.sources.scratch import checkpoint, measured_checkpoint, staged
 
 TILE_SIZE = 64
 
-# How many of an item's large baskets are searched once for all the items that have the same ones.
+# How many of a class's largest baskets are searched once for all the classes that have the same ones.
 _SHARED_SEARCHES = 4
 
 
@@ -132,35 +132,114 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, tile_size: int = TIL
         )
 
 
-def neighbour_counts(sized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For each item of ``with_basket_size``, the number of other items it shares any basket with.
+def _basket_set(included: Column) -> Column:
+    """An aggregate that names the set of a group's ``included`` baskets by 128 bits, however large it is."""
+    halves = {f"half_{n}": F.bit_xor(F.when(included, F.xxhash64(F.lit(n), "basket"))) for n in range(2)}
+    return F.struct(*(half.alias(name) for name, half in halves.items()))
+
 
-    The company in an item's largest basket is known from that basket's size. Its other baskets are
-    searched for items that the largest lacks, and the large ones among them only once for all items that
-    have the same ``homes``. ``sized`` is read several times.
+def spanning_links(members: DataFrame, min_baskets: int, one_in: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Enough links ``(a, b)`` to connect the items as all links would.
+
+    Two items are linked if they share ``min_baskets`` baskets and one in ``one_in`` of each one's. Items with the
+    same large baskets, and enough of them, are all linked to each other. They become a star around the one that
+    needs the fewest, which has every link through large baskets that any of them has. So only those
+    leaders are paired there, and pairs that meet in a small basket look up the large ones that they lack.
+    """
+    sized, is_large = checkpoint(with_basket_size(members)), F.col("size") > tile_size
+    large = sized.where(is_large).select("basket", "item")
+    items = checkpoint(
+        sized.groupBy("item").agg(
+            F.greatest(F.lit(min_baskets), F.ceil(F.count("*") / one_in)).alias("needs"),
+            F.count_if(is_large).alias("large"),
+            _basket_set(is_large).alias("class"),
+        )
+    )
+
+    def with_needs(pairs: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = attach(pairs, items.drop("class").toDF(end, f"needs_{end}", f"large_{end}"), end)
+        return pairs.withColumn("lacking", F.greatest("needs_a", "needs_b") - F.col("both"))
+
+    core = items.where("large >= needs")
+    leaders = checkpoint(core.groupBy("class").agg(F.min(F.struct("needs", "item"))["item"].alias("b")))
+    stars = attach(core.withColumnRenamed("item", "a"), leaders, "class")
+    led = attach(large, leaders.select(F.col("b").alias("item")), "item", "left_semi")
+    among_leaders = with_needs(frequent_pairs(led, min_baskets, tile_size)).where("lacking <= 0")
+
+    met = _pairs_within(_tiles(sized.where(~is_large), tile_size)).groupBy("a", "b").agg(F.count("*").alias("both"))
+    met = checkpoint(with_needs(met).where(F.col("lacking") <= F.least("large_a", "large_b")))
+    rarer_first = F.when(F.col("large_a") <= F.col("large_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    open_pairs = met.where("lacking > 0").select(rarer_first[0].alias("a"), rarer_first[1].alias("b"), "lacking")
+    visits = attach(open_pairs, large.toDF("basket", "a"), "a")
+    shared = attach(visits, large.toDF("basket", "b"), ["basket", "b"], "left_semi")
+    completed = shared.groupBy("a", "b", "lacking").count().where("count >= lacking")
+    return union_all(links.select("a", "b") for links in (stars, among_leaders, met.where("lacking <= 0"), completed))
+
+
+def _twin_classes(large: DataFrame) -> DataFrame:
+    """Each item's ``class``: the ``name`` of its set of large baskets, and how many ``items`` have just that set."""
+    named = large.groupBy("item").agg(_basket_set(F.lit(True)).alias("name"))
+    sizes = named.groupBy("name").agg(F.count("*").alias("items"))
+    return attach(named, sizes, "name").select("item", F.struct("name", "items").alias("class"))
+
+
+def _large_company(cells: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Whom each class meets in large baskets. ``cells`` has the classes in the role of sized items.
+
+    Gives each class's ``homes``, its most crowded baskets; the classes that the further homes add to the first,
+    searched once for all that have the same homes; and those that a class's remaining baskets add to these.
     """
     homes = checkpoint(
-        _largest_baskets(sized, _SHARED_SEARCHES)
-        .where((F.col("rank") == 1) | (F.col("size") > tile_size))
+        _largest_baskets(cells, _SHARED_SEARCHES)
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "basket")), asc=False).alias("homes"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "basket", "items")), asc=False).alias("homes"))
     )
-    largest, tiles = F.col("homes")[0], _tiles(sized, tile_size)
-    residents = sized.select("basket", "item").toDF("largest", "other")
+    tiles, residents = _tiles(cells, tile_size), cells.select("basket", "item").toDF("first_home", "other")
 
     def search(visits: DataFrame, *searcher: str) -> DataFrame:
         every_tile = F.explode(F.sequence(F.lit(0), _tile_count(tile_size) - 1))
-        met = attach(visits.withColumn("tile", every_tile), tiles, ["basket", "tile"])
+        met = attach(visits.drop("items").withColumn("tile", every_tile), tiles, ["basket", "tile"])
         met = met.select(*searcher, F.explode("items").alias("other")).distinct()
-        return attach(met.withColumn("largest", largest["basket"]), residents, ["largest", "other"], "left_anti")
+        met = met.withColumn("first_home", F.col("homes")[0]["basket"])
+        return attach(met, residents, ["first_home", "other"], "left_anti").drop("first_home")
 
     further_homes = homes.select("homes").distinct().select("homes", F.inline(F.slice("homes", 2, _SHARED_SEARCHES)))
     shared = checkpoint(search(further_homes, "homes"))
-    other_baskets = attach(sized, homes, "item").where(~F.array_contains("homes.basket", F.col("basket")))
-    own = attach(search(other_baskets, "item", "homes"), shared, ["homes", "other"], "left_anti")
-    counts = [
-        homes.select("item", (largest["size"] - 1).alias("count")),
-        attach(homes, shared.groupBy("homes").count(), "homes").select("item", "count"),
-        own.select("item", F.lit(1).alias("count")),
+    remaining = attach(cells, homes, "item").where(~F.array_contains("homes.basket", F.col("basket")))
+    own = attach(search(remaining, "item", "homes"), shared, ["homes", "other"], "left_anti")
+    return homes, shared, checkpoint(own.drop("homes"))
+
+
+def neighbour_counts(sized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """For each item of ``with_basket_size``, the number of other items it shares any basket with.
+
+    Items with the same set of large baskets have the same company in them, which is counted once for their
+    class and in whole classes. So a long list that is ordered again and again costs no more than its lines.
+    A pair from a small basket then counts unless its classes have met. ``sized`` is read several times.
+    """
+    large, small = sized.where(F.col("size") > tile_size), sized.where(F.col("size") <= tile_size)
+    classes = checkpoint(_twin_classes(large))
+    cells = attach(large, classes, "item").select("basket", "class", "size").distinct().toDF("basket", "item", "items")
+    cells = checkpoint(with_basket_size(cells))
+    homes, shared, own = _large_company(cells, tile_size)
+
+    added = F.sum("other.items").alias("count")
+    per_class = [
+        homes.select("item", (F.col("homes")[0]["items"] - 1).alias("count")),
+        attach(homes, shared.groupBy("homes").agg(added), "homes").drop("homes"),
+        own.groupBy("item").agg(added),
     ]
+    through_large = attach(classes, sum_by(union_all(per_class), ["item"]).toDF("class", "count"), "class")
+
+    pairs = _pairs_within(_tiles(small, tile_size)).select("a", "b").distinct()
+    pairs = attach(attach(pairs, classes.toDF("a", "item"), "a", "left"), classes.toDF("b", "other"), "b", "left")
+    pairs, may_have_met = checkpoint(pairs), F.col("item").isNotNull() & F.col("other").isNotNull()
+    strangers = attach(pairs.where(may_have_met), homes, "item").withColumn("basket", F.col("homes")[0]["basket"])
+    for company in (cells.select("basket", F.col("item").alias("other")), shared, own):
+        strangers = attach(strangers, company, company.columns, "left_anti")
+    ends = F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("count")
+
+    alone = small.where(F.col("size") == 1).select("item", F.lit(0).alias("count"))
+    counts = [through_large.drop("class"), pairs.where(~may_have_met).select(*ends), strangers.select(*ends), alone]
     return union_all(counts).groupBy("item").agg(F.sum("count").alias("neighbours"))

@@ -11,10 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom import cli
 from orderloom.sources.snapshot import SCHEMAS
 
 SPARK_TYPES = {
@@ -29,9 +31,16 @@ SPARK_TYPES = {
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def run(*arguments) -> int:
+    """Run a command line in the active session and give its exit status."""
+    return cli.main([str(argument) for argument in arguments])
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
@@ -96,6 +105,16 @@ def assert_matches_sql(df: DataFrame, folder: str, sql: str, ordered: bool = Fal
         assert_same_rows(rows(df), expected.fetchall(), ordered)
 
 
+def components(nodes: Iterable, links: Iterable[Sequence]) -> set[frozenset]:
+    """The connected sets of nodes, by plain merging."""
+    group = {node: frozenset([node]) for node in nodes}
+    for first, second in links:
+        if second not in group[first]:
+            merged = group[first] | group[second]
+            group.update(dict.fromkeys(merged, merged))
+    return set(group.values())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

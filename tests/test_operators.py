@@ -20,7 +20,7 @@ from orderloom.operators.ordered import SlicedWindow, number_rows
 from orderloom.operators.quantiles import fill_with_median, quantiles
 from orderloom.operators.sampling import sample_values
 from orderloom.operators.spans import Span, daily_counts
-from tests.support import assert_same_rows, executed_plan, frame, rows, settings
+from tests.support import assert_same_rows, components, executed_plan, frame, rows, settings
 
 
 @pytest.fixture
@@ -192,6 +192,22 @@ def test_neighbour_counts_are_exact(spark, baskets, tile_size):
     assert_same_rows(rows(cooccurrence.neighbour_counts(sized, tile_size)), expected)
 
 
+@pytest.mark.parametrize(("min_baskets", "one_in"), [(3, 3), (2, 2), (1, 4)])
+def test_repeated_large_baskets_lose_no_link_and_no_neighbour(spark, min_baskets, one_in):
+    dice = random.Random(min_baskets)
+    lists = [dice.sample(range(200), 16) for _ in range(7)]
+    baskets = [dice.sample(items, dice.choice([16, 16, 13])) for items in dice.choices(lists, k=24)]
+    baskets += dice.choices([dice.sample(dice.choice([*lists, range(200)]), 3) for _ in range(70)], k=170)
+    support = Counter(item for basket in baskets for item in basket)
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    links = [pair for pair, n in pairs.items() if n >= min_baskets and n * one_in >= max(map(support.get, pair))]
+
+    found = rows(cooccurrence.spanning_links(members_of(spark, baskets), min_baskets, one_in, tile_size=4))
+    assert components(support, found) == components(support, links)
+    neighbours = cooccurrence.neighbour_counts(cooccurrence.with_basket_size(members_of(spark, baskets)), 4)
+    assert dict(rows(neighbours)) == Counter(item for pair in pairs for item in pair)
+
+
 def test_giant_baskets_are_never_paired_up(spark):
     """Two baskets of the whole catalog hold ten billion pairs; listing them would not end."""
     giants = spark.range(200_000).select((F.col("id") % 2).alias("basket"), F.floor(F.col("id") / 2).alias("item"))
