@@ -17,16 +17,16 @@ from orderloom.functions.times import days_before, days_between
 from orderloom.models.holdout import HOLDOUT_DAYS, with_latest
 from orderloom.models.linear import LinearModel, fit_least_squares, fit_logistic
 from orderloom.operators.frames import overall
-from orderloom.operators.joins import attach
+from orderloom.operators.joins import attach, broadcast_if_small
 from orderloom.reporting import facts
 from orderloom.schema import ARRIVED, HANDED_OVER, NUMBER, PROMISED, PURCHASED, Tables
 from orderloom.sources.scratch import checkpoint
 from orderloom.sources.store import Contents, Release, Store
 
-PEAK_MONTHS = (11, 12)
-
 # Every effect starts with this many orders' worth of evidence that it is average.
 _PRIOR_ORDERS = 2.0
+# A calendar month needs more, as all its orders share one year's weather and strikes.
+_PRIOR_ORDERS_PER_MONTH = 100
 # Shorter or negative durations come from faulty clocks, and are read as this.
 _SHORTEST_DAYS = 0.25
 # Heavier or negative weights are entry errors, and are ignored.
@@ -35,7 +35,7 @@ _HEAVIEST_GRAMS = 1e9
 _ROUTE = ["seller_state", "customer_state"]
 # Each learned effect, with the leg of the journey that it explains.
 _EFFECTS = {"seller": "dispatch", "origin": "transit", "destination": "transit", "route": "transit"}
-_FEATURES = (*_EFFECTS, "sellers", "weight", "crosses_states", "peak_season")
+_FEATURES = (*_EFFECTS, "sellers", "weight", "crosses_states", "season")
 
 
 def _log_days(start: str, end: str) -> Column:
@@ -64,7 +64,8 @@ def _features(model: Contents, orders: DataFrame, parcels: DataFrame, leave_own_
             delay, evidence = delay - F.col(f"{_EFFECTS[name]}_delay"), evidence - F.col(f"{_EFFECTS[name]}_evidence")
         return F.coalesce(delay / (evidence + _PRIOR_ORDERS), F.lit(0.0))
 
-    parcels = attach(attach(parcels, model.read("sellers"), "seller_id", "left"), model.read("routes"), _ROUTE, "left")
+    routes = broadcast_if_small(model.read("routes"), model.notes["routes"])
+    parcels = attach(attach(parcels, model.read("sellers"), "seller_id", "left"), routes, _ROUTE, "left")
     described = parcels.groupBy("order_id").agg(
         *(F.max(effect(name)).alias(name) for name in _EFFECTS),
         F.ln(F.count("*")).alias("sellers"),
@@ -73,11 +74,20 @@ def _features(model: Contents, orders: DataFrame, parcels: DataFrame, leave_own_
     )
     return (
         orders.join(described, "order_id", "left")
-        .withColumn("peak_season", F.month(PURCHASED).isin(*PEAK_MONTHS).cast(NUMBER))
+        .withColumn("season", F.element_at(F.lit(model.notes["seasons"]), F.month(PURCHASED)))
         .fillna(dict.fromkeys(_FEATURES, 0.0) | {"crosses_states": 1.0})
     )
 
 
+def _seasons(history: DataFrame) -> list[float]:
+    """For each calendar month, by how much the logarithm of its orders' delivery time exceeds the usual."""
+    log_days = _log_days(PURCHASED, ARRIVED)
+    months = history.groupBy(F.month(PURCHASED)).agg(F.sum(log_days), F.count(log_days)).collect()
+    usual = sum(row[1] for row in months) / max(sum(row[2] for row in months), 1)
+    excess = {month: (days - usual * orders) / (orders + _PRIOR_ORDERS_PER_MONTH) for month, days, orders in months}
+    return [round(excess.get(month, 0.0), 9) for month in range(1, 13)]
+
+
 def _learn_effects(release: Release, tables: Tables, history: DataFrame) -> DataFrame:
     """Store the effects, and return the features of ``history``.
 
@@ -104,7 +114,7 @@ def _learn_effects(release: Release, tables: Tables, history: DataFrame) -> Data
     routes = parcels.groupBy(_ROUTE).agg(*sums("transit", "route"))
     origin, destination = map(Window.partitionBy, _ROUTE)
     routes = routes.select("*", *sums("route", "origin", origin), *sums("route", "destination", destination))
-    release.replace("routes", routes)
+    release.notes |= {"routes": release.replace("routes", routes).count(), "seasons": _seasons(history)}
     return _features(release, history, parcels, leave_own_out=True)
 
 
