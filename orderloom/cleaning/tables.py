@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import currency, finite_number, whole_number
 from orderloom.functions.text import slug, title_case, upper_code, vocabulary_match
 from orderloom.functions.times import parse_timestamp
-from orderloom.operators.dedup import keep_first
+from orderloom.operators.dedup import count_copies, keep_first
 from orderloom.operators.joins import keep_referenced
 from orderloom.operators.quantiles import fill_with_median
 from orderloom.schema import CATEGORY, EXPORT_COLUMNS, FILE_ORDER, ORDER_TIMES, Tables
@@ -52,18 +52,21 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     return with_numbers(raw).distinct()
 
 
-def _tidy_place(df: DataFrame, city: str, state: str) -> DataFrame:
-    return df.withColumns({city: title_case(F.col(city)), state: upper_code(F.col(state))})
+def tidy_places(df: DataFrame) -> DataFrame:
+    """Title-case the city and upper-case the state of customers or sellers."""
+    rules = {"city": title_case, "state": upper_code}
+    kinds = {name: name.rpartition("_")[2] for name in df.columns}
+    return df.withColumns({name: rules[kind](F.col(name)) for name, kind in kinds.items() if kind in rules})
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Drop repeated rows, read the zip prefix, title-case the city and upper-case the state."""
-    return _tidy_place(distinct_rows(raw), "customer_city", "customer_state")
+    return tidy_places(distinct_rows(raw))
 
 
 def clean_sellers(raw: DataFrame) -> DataFrame:
     """Drop repeated rows, title-case the city and upper-case the state."""
-    return _tidy_place(distinct_rows(raw), "seller_city", "seller_state")
+    return tidy_places(distinct_rows(raw))
 
 
 def category_slug(spelling: Column) -> Column:
@@ -71,13 +74,18 @@ def category_slug(spelling: Column) -> Column:
     return F.coalesce(slug(spelling), F.lit(UNKNOWN_CATEGORY))
 
 
-def distinct_products(raw: DataFrame, vocabulary: Sequence[str] = STANDARD_CATEGORIES) -> DataFrame:
-    """Each product's first row, with a standard category name where its slug matches one."""
+def counted_products(raw: DataFrame, vocabulary: Sequence[str] = STANDARD_CATEGORIES) -> DataFrame:
+    """``distinct_products``, each with the number of rows that it had in ``copies``."""
     name = category_slug(F.col(CATEGORY))
-    first_rows = keep_first(raw, ["product_id"], [FILE_ORDER]).drop(FILE_ORDER)
+    first_rows = keep_first(raw, ["product_id"], [FILE_ORDER], copies=F.count("*")).drop(FILE_ORDER)
     return with_numbers(first_rows).withColumn(CATEGORY, F.coalesce(vocabulary_match(name, vocabulary), name))
 
 
+def distinct_products(raw: DataFrame, vocabulary: Sequence[str] = STANDARD_CATEGORIES) -> DataFrame:
+    """Each product's first row, with a standard category name where its slug matches one."""
+    return counted_products(raw, vocabulary).drop("copies")
+
+
 def clean_products(raw: DataFrame, vocabulary: Sequence[str] = STANDARD_CATEGORIES) -> DataFrame:
     """``distinct_products``, with the median weight in place of missing and unreadable ones."""
     return fill_with_median(checkpoint(distinct_products(raw, vocabulary)), "product_weight_g")
@@ -88,6 +96,11 @@ def has_valid_status(statuses: Sequence[str] = ORDER_STATUSES) -> Column:
     return F.col("order_status").isin(*statuses)
 
 
+def with_times(orders: DataFrame) -> DataFrame:
+    """Parse the five times of raw orders; an unreadable one becomes null."""
+    return orders.withColumns({name: parse_timestamp(F.col(name)) for name in ORDER_TIMES})
+
+
 def accept_orders(
     rows: DataFrame, customers: DataFrame, statuses: Sequence[str] = ORDER_STATUSES
 ) -> DataFrame:
@@ -95,8 +108,7 @@ def accept_orders(
 
     An unreadable time becomes null and its order stays.
     """
-    kept = keep_referenced(rows.where(has_valid_status(statuses)), customers, "customer_id")
-    return kept.withColumns({name: parse_timestamp(F.col(name)) for name in ORDER_TIMES})
+    return with_times(keep_referenced(rows.where(has_valid_status(statuses)), customers, "customer_id"))
 
 
 def clean_orders(raw: DataFrame, customers: DataFrame, statuses: Sequence[str] = ORDER_STATUSES) -> DataFrame:
@@ -104,20 +116,14 @@ def clean_orders(raw: DataFrame, customers: DataFrame, statuses: Sequence[str] =
     return accept_orders(distinct_rows(raw), customers, statuses)
 
 
-def distinct_items(raw: DataFrame) -> DataFrame:
+def distinct_items(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The items with their numbers and prices read, each repeated row once with its number of ``copies``.
 
     Rows are compared by the text of their price. The amount comes out of the aggregation, where a later
     filter cannot be pushed beneath it and so parse every text a second time.
     """
-    items = with_numbers(raw)
-    return (
-        items.withColumn("amount", currency(F.col("price")))
-        .groupBy(items.columns)
-        .agg(F.max("amount").alias("amount"), F.count("*").alias("copies"))
-        .withColumn("price", F.col("amount"))
-        .drop("amount")
-    )
+    items = count_copies(with_numbers(raw).withColumn("amount", currency(F.col("price"))), ["amount", *carried])
+    return items.withColumn("price", F.col("amount")).drop("amount")
 
 
 def filled_items(raw: DataFrame) -> DataFrame:
@@ -125,7 +131,7 @@ def filled_items(raw: DataFrame) -> DataFrame:
 
     The median includes rows that are rejected afterwards: their freight is still a real charge.
     """
-    return fill_with_median(checkpoint(distinct_items(raw).drop("copies")), "freight_value")
+    return fill_with_median(checkpoint(distinct_items(raw)), "freight_value")
 
 
 def has_valid_price() -> Column:
@@ -166,3 +172,19 @@ def clean_tables(raw: Tables, fill_medians: bool = True) -> Tables:
         return accept_items(distinct_items(raw[table]), *parents)
 
     return Tables(clean)
+
+
+def identifying_tables(raw: Tables, order_columns: Sequence[str] = (), item_columns: Sequence[str] = ()) -> Tables:
+    """The rows of ``clean_tables`` with only their ids and the columns named, for jobs that check or join them all.
+
+    The orders are cleaned once and saved, since they serve both as a table and as the items' parents.
+    """
+    orders = checkpoint(clean_orders(raw.orders, raw.customers).select("order_id", "customer_id", *order_columns))
+    items = accept_items(distinct_items(raw.order_items), raw.products, orders)
+    return Tables.of(
+        customers=distinct_rows(raw.customers).select("customer_id"),
+        sellers=distinct_rows(raw.sellers).select("seller_id"),
+        products=raw.products.select("product_id").distinct(),
+        orders=orders,
+        order_items=items.select("order_id", "product_id", "seller_id", *item_columns),
+    )

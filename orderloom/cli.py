@@ -10,11 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import named_queries
-from orderloom.plans.analysis import analyse_export
-from orderloom.plans.layout import write_layout
-from orderloom.plans.load import LoadRefused, load_warehouse
-from orderloom.plans.refresh import load_and_refresh, refresh_kpis
+from orderloom.plans import analysis
+from orderloom.plans.layout import open_layout, write_layout
+from orderloom.plans.load import LoadRefused, ledger, load_warehouse
+from orderloom.plans.refresh import load_and_refresh, refresh_from_database, refresh_kpis
 from orderloom.quality.rejects import quarantine_rejects
+from orderloom.quality.reloads import CHANGE_COUNTS, compare_exports, revenue_restatement
+from orderloom.reporting.business import QUESTIONS
 from orderloom.schema import Tables
 from orderloom.session import build_session
 from orderloom.sources import database, snapshot
@@ -26,7 +28,9 @@ log = logging.getLogger(__name__)
 
 FAILED = 1
 REFUSED = 3
-SHOWN_ROWS = 50
+# How much of an ad hoc query is printed without --save. Reports are always printed in full.
+PREVIEW_ROWS = 50
+_ALL_ROWS = 2**31 - 1
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -34,20 +38,26 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+_PAIRS = {"action": "append", "default": [], "type": _setting}
 _ARGUMENTS = {
     "export": {"help": "folder with the five <table>_raw.csv exports"},
+    "previous": {"help": "folder with the earlier export"},
     "warehouse": {"help": "folder of the warehouse"},
     "dashboard": {"help": "folder for the KPI files"},
     "target": {"help": "folder to write the tables to"},
+    "layout": {"help": "folder that the layout command wrote"},
     "store": {"help": "a warehouse, or any other target folder"},
     "statement": {"help": "Spark SQL over customers, sellers, products, orders and order_items"},
     "name": {"help": "one of the names that 'list' prints"},
     "folder": {"help": "a snapshot folder, or a warehouse if the query reads nothing else"},
     "--database": {"help": "also publish the tables as lasting views in this catalog database"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break, so files can be split"},
-    "--save": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
+    "--single-line": {"action": "store_true", "help": "fail on a field with a line break, which prevents splitting"},
+    "--layout": {"help": "take orders and items from this layout of the warehouse"},
+    "--period": {"help": "'all' or a quarter such as 2025-Q1; by default all history and every quarter"},
+    "--table": {**_PAIRS, "metavar": "TABLE=NAME", "help": "what a table is called in the database"},
+    "--save": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--target": {"help": "where a feed or stream job keeps its tables from one run to the next"},
-    "--conf": {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE", "help": "a Spark setting"},
+    "--conf": {**_PAIRS, "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
 
 
@@ -55,6 +65,15 @@ def _export(spark: SparkSession, args: Namespace) -> Tables:
     return read_export(spark, args.export, multiline=not args.single_line)
 
 
+def _print(report: DataFrame) -> None:
+    report.show(_ALL_ROWS, truncate=60)
+
+
+def _previewed(result: DataFrame, args: Namespace) -> DataFrame | None:
+    """Print the start of a result of any size, saying so if there is more, unless it is to be saved."""
+    return result if args.save else result.show(PREVIEW_ROWS, truncate=60)
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean an export, check its keys and replace the warehouse."""
     return load_warehouse(_export(spark, args), args.warehouse, args.database)
@@ -62,7 +81,14 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Recompute the KPIs and replace the dashboard's CSV and JSON files."""
-    refresh_kpis(snapshot.warehouse(spark, args.warehouse), args.dashboard)
+    tables = snapshot.warehouse(spark, args.warehouse)
+    refresh_kpis(open_layout(Store(spark, args.layout), tables) if args.layout else tables, args.dashboard)
+
+
+def _refresh_from_database(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the dashboard from the database that spark.orderloom.database.url names."""
+    names = database.LIVE_NAMES | dict(args.table)
+    refresh_from_database(spark, database.configured_database(spark), args.dashboard, names)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
@@ -70,9 +96,38 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     load_and_refresh(_export(spark, args), args.warehouse, args.dashboard, args.database)
 
 
-def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
+def _analyse(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Profile and load an export, then answer the eight business questions."""
-    return analyse_export(_export(spark, args), args.warehouse, args.database)
+    tables = analysis.prepare_analysis(_export(spark, args), args.warehouse, args.database)
+    if args.save:
+        return analysis.answers(tables)
+    for name, question in QUESTIONS.items():
+        print(name)
+        _print(question.answer(tables))
+    return None
+
+
+def _review(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the eight business questions from a layout, for all history and every quarter."""
+    tables = open_layout(Store(spark, args.layout), snapshot.warehouse(spark, args.warehouse))
+    return analysis.period_answers(tables, args.period).orderBy("period", "question", "row_key", "measure")
+
+
+def _ledger(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what each load of a warehouse read, dropped and left stored."""
+    return ledger(spark, args.warehouse).orderBy("load_number", "table_name", "measure")
+
+
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the rows that an export adds, removes or alters against the previous one, and count them."""
+    compare_exports(read_export(spark, args.previous), read_export(spark, args.export), args.target)
+    return Store(spark, args.target).read(CHANGE_COUNTS)
+
+
+def _restatement(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Explain how an export changes the monthly revenue of the previous one."""
+    exports = read_export(spark, args.previous), read_export(spark, args.export)
+    return revenue_restatement(*exports).orderBy("month", "cause")
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,14 +145,15 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     database.publish(snapshot.warehouse(spark, args.warehouse), database.configured_database(spark))
 
 
-def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a SQL query on the warehouse."""
-    return run_sql(snapshot.warehouse(spark, args.warehouse), args.statement)
+    return _previewed(run_sql(snapshot.warehouse(spark, args.warehouse), args.statement), args)
 
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query."""
-    return named_queries()[args.name](spark, args.folder, **({"target": args.target} if args.target else {}))
+    options = {"target": args.target} if args.target else {}
+    return _previewed(named_queries()[args.name](spark, args.folder, **options), args)
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
@@ -108,11 +164,16 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
     "load": (_load, "export warehouse --database --single-line"),
-    "refresh": (_refresh, "warehouse dashboard"),
+    "ledger": (_ledger, "warehouse --save"),
+    "refresh": (_refresh, "warehouse dashboard --layout"),
+    "refresh-from-database": (_refresh_from_database, "dashboard --table"),
     "daily": (_daily, "export warehouse dashboard --database --single-line"),
     "analyse": (_analyse, "export warehouse --database --single-line --save"),
     "audit": (_audit, "export target --single-line"),
+    "changes": (_changes, "previous export target"),
+    "restatement": (_restatement, "previous export --save"),
     "layout": (_layout, "warehouse target"),
+    "review": (_review, "layout warehouse --period --save"),
     "publish": (_publish, "warehouse"),
     "sql": (_sql, "warehouse statement --save"),
     "query": (_query, "name folder --target --save"),
@@ -156,7 +217,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.save:
             result.write.parquet(args.save)
         elif result is not None:
-            result.show(SHOWN_ROWS, truncate=60)
+            _print(result)
     except LoadRefused:
         return REFUSED
     except Exception:

@@ -34,7 +34,7 @@ def _order_standing(rows: DataFrame) -> DataFrame:
 
 
 _ORDERS = KeyedTable("order_standing", ["order_id"], _order_standing)
-_BUYERS = KeyedTable("buyer_months", ["month", PERSON], partial(sum_by, keys=["month", PERSON]))
+_BUYERS = KeyedTable("buyer_months", [PERSON, "month"], partial(sum_by, keys=["month", PERSON]))
 _BOOKED_LINES = KeyedTable("booked_lines", ["id"], lambda ids: ids.distinct())
 
 

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import rows_of
 from orderloom.operators.ordered import SlicedWindow
-from orderloom.schema import TIME, WAREHOUSE_SCHEMAS, WHOLE
+from orderloom.schema import ORDER_FEED_SCHEMA, TIME, WAREHOUSE_SCHEMAS, WHOLE
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import checkpoint
 from orderloom.sources.store import Release, Store
+from orderloom.sources.warehouse import follow_with_views
 
 CHANGE_ORDER = ("changed_at", "change_id")
 _VERSIONED_COLUMNS = (*WAREHOUSE_SCHEMAS["orders"].names, "change_id", "changed_at")
@@ -39,23 +41,32 @@ def seed_orders(store: Store, orders: DataFrame) -> None:
     """Start the stored table from a full load, unless the store has it already."""
     if CURRENT_ORDERS.name not in store.tables:
         with store.release() as release:
-            release.replace(CURRENT_ORDERS.name, before_any_change(orders))
+            release.replace(CURRENT_ORDERS.name, before_any_change(orders), lookup_key="order_id")
 
 
 def upsert_changes(release: Release, changes: DataFrame) -> None:
-    """Write a batch of changes into a release that is being prepared."""
+    """Write a batch of changes into a release that is being prepared.
+
+    The orders may be those of a load, which then count as older than any change. Every reader of the
+    store sees each order once.
+    """
+    table = CURRENT_ORDERS.name
+    if table in release.tables:
+        release.add_columns(table, StructType([ORDER_FEED_SCHEMA[name] for name in ("change_id", "changed_at")]))
     CURRENT_ORDERS.upsert(release, newest_changes(changes.select(*_VERSIONED_COLUMNS)))
+    release.keep_newest(table, CURRENT_ORDERS.keys, CHANGE_ORDER)
 
 
 def merge_changes(store: Store, changes: DataFrame) -> None:
     """Upsert a batch of changes. Batches may be merged in any order, and more than once."""
     with store.release() as release:
         upsert_changes(release, changes)
+    follow_with_views(store)
 
 
 def current_orders(store: Store) -> DataFrame:
     """Every stored order as it stands, with the id and time of the change that left it so."""
-    return CURRENT_ORDERS.read(store)
+    return store.read(CURRENT_ORDERS.name)
 
 
 def status_history(changes: DataFrame) -> DataFrame:

@@ -12,24 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of times it occurs in ``copies``."""
-    return df.groupBy(df.columns).agg(F.count("*").alias("copies"))
+def count_copies(df: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once, with the number of times it occurs in ``copies``.
 
+    The ``carried`` columns do not tell rows apart; each keeps the lowest value among the copies.
+    """
+    compared = [name for name in df.columns if name not in carried]
+    return df.groupBy(compared).agg(*(F.min(name).alias(name) for name in carried), F.count("*").alias("copies"))
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts lowest. ``dropDuplicates`` would keep an arbitrary one."""
-    return _keep(F.min_by, df, keys, order_by)
+
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The row of each key that sorts lowest, with any ``aggregates`` over all the key's rows.
+
+    ``dropDuplicates`` would keep an arbitrary row.
+    """
+    return _keep(F.min_by, df, keys, order_by, aggregates)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row of each key that sorts highest. Null sorts below every value."""
-    return _keep(F.max_by, df, keys, order_by)
+    return _keep(F.max_by, df, keys, order_by, {})
 
 
 def _keep(
-    pick: Callable[[Column, Column], Column], df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+    pick: Callable[[Column, Column], Column],
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    aggregates: dict[str, Column],
 ) -> DataFrame:
     rest = F.struct(*(name for name in df.columns if name not in keys))
-    picked = df.groupBy(*keys).agg(pick(rest, F.struct(*order_by)).alias("_kept"))
-    return picked.select(*keys, "_kept.*").select(df.columns)
+    extras = [value.alias(name) for name, value in aggregates.items()]
+    picked = df.groupBy(*keys).agg(pick(rest, F.struct(*order_by)).alias("_kept"), *extras)
+    return picked.select(*keys, "_kept.*", *aggregates).select(*df.columns, *aggregates)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most rows of a few ids and numbers that are broadcast on the strength of a count.
 BROADCAST_ROWS = 500_000
+# The most bytes of keys that are broadcast from a batch, whose keys may be any text.
+BROADCAST_KEY_BYTES = 32 << 20
+# The keys of a batch of up to this many rows are pushed into the scan of the table that it is looked up in.
+PUSHED_KEYS = 500
+# Parquet tests a longer list of values against a page only by the list's range.
+_VALUES_PER_LIST = 10
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
@@ -31,20 +37,55 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: s
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def rows_for_batch(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """The rows of a large table whose keys occur in ``batch``, which must be cheap to count.
+def _is_one_of(key: str, values: list) -> Column:
+    if len(values) > _VALUES_PER_LIST:
+        return _is_one_of(key, values[::2]) | _is_one_of(key, values[1::2])
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return listed | F.col(key).isNull() if None in values else listed
+
+
+def _look_up_small_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The table's rows for the batch's keys, without a shuffle; nothing if those are too large to broadcast.
 
-    Adaptive execution would notice a small batch only after it had begun to shuffle the table.
-    Counting first means that the table is merely scanned.
+    Adaptive execution would notice a small batch only after it had begun to shuffle the table, so the batch
+    is measured first. If it is tiny and the table is sorted by the first key, most pages are never read.
     """
-    return attach(table, broadcast_if_small(batch.select(*keys).distinct(), batch.count()), keys, "left_semi")
+    key_bytes = F.octet_length(F.concat_ws("", *(F.col(key).cast("string") for key in keys)))
+    rows, size = batch.agg(F.count("*"), F.sum(key_bytes)).first()
+    if rows > BROADCAST_ROWS or (size or 0) > BROADCAST_KEY_BYTES:
+        return None
+    if rows <= PUSHED_KEYS:
+        table = table.where(_is_one_of(keys[0], list({value for (value,) in batch.select(keys[0]).collect()})))
+        if len(keys) == 1:
+            return table
+    return attach(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
+
+
+def rows_for_batch(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large table whose keys occur in ``batch``, which must be cheap to read several times."""
+    found = _look_up_small_batch(table, batch, keys)
+    return attach(table, batch.select(*keys).distinct(), keys, "left_semi") if found is None else found
 
 
 def narrowed_for_batch(lookup: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A lookup that ``batch`` is about to be joined to: cut down for a small batch, whole for a large one."""
-    if batch.count() > BROADCAST_ROWS:
-        return lookup
-    return attach(lookup, F.broadcast(batch.select(key)), key, "left_semi")
+    found = _look_up_small_batch(lookup, batch, [key])
+    return lookup if found is None else found
+
+
+def with_updates(
+    base: DataFrame, updates: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``combine``, which leaves one row per key, applied to a base that has one row per key and its updates.
+
+    While the updates are few, the other rows of the base pass through without a shuffle. Otherwise all are
+    regrouped in a single pass.
+    """
+    affected = _look_up_small_batch(base, updates, keys)
+    if affected is None:
+        return combine(base.unionByName(updates))
+    untouched = attach(base, F.broadcast(updates.select(*keys)), keys, "left_anti")
+    return untouched.unionByName(combine(affected.unionByName(updates)))
 
 
 def _known_keys(parent: DataFrame, key: str) -> DataFrame:

@@ -1,36 +1,76 @@
-"""The analyst's run: profile an export, load it, and answer the eight business questions."""
+"""The analyst's runs: the eight business questions, from an export or for every quarter."""
 
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import constant_rows, stack
+from orderloom.plans.layout import LaidOutTables, open_layout, write_layout
 from orderloom.plans.load import load_warehouse
 from orderloom.quality import profile
 from orderloom.reporting.business import QUESTIONS, Question
-from orderloom.schema import NUMBER, Tables
+from orderloom.schema import NUMBER, TABLE_NAMES, Tables
 from orderloom.session import run_together
+from orderloom.sources.scratch import scratch_folder, staged
+from orderloom.sources.store import Store
 from orderloom.sources.warehouse import list_tables, open_warehouse
 
 log = logging.getLogger(__name__)
 
 ANSWERS_SCHEMA = "question string, row_key string, measure string, value double"
+ALL_HISTORY = "all"
+
+
+def _cells(answer: DataFrame, question: Question, by: Sequence[str] = ()) -> DataFrame:
+    key = F.col(question.key) if question.key else F.lit(None)
+    measures = [F.col(name).cast(NUMBER) for name in question.measures]
+    numbers = answer.select(*by, key.cast("string").alias("row_key"), *measures)
+    return numbers.unpivot([*by, "row_key"], list(question.measures), "measure", "value")
 
 
 def answers(tables: Tables) -> DataFrame:
     """All eight answers in one table, with a row for each of their numeric cells."""
+    return stack("question", {name: _cells(question.answer(tables), question) for name, question in QUESTIONS.items()})
+
+
+def _with_periods(orders: DataFrame, period: str | None) -> DataFrame:
+    """Each laid-out order once for every period that it counts in. One quarter reads only its three months."""
+    if period is None:
+        quarter = F.concat(F.year("month"), F.lit("-Q"), F.quarter("month"))
+        return orders.withColumn("period", F.explode(F.array_compact(F.array(F.lit(ALL_HISTORY), quarter))))
+    if period != ALL_HISTORY:
+        named = re.fullmatch(r"(\d{4})-Q([1-4])", period)
+        if not named:
+            raise ValueError(f"a period is {ALL_HISTORY!r} or a quarter such as '2025-Q1', not {period!r}")
+        year, last_month = int(named[1]), 3 * int(named[2])
+        orders = orders.where(F.col("month").between(date(year, last_month - 2, 1), date(year, last_month, 1)))
+    return orders.withColumn("period", F.lit(period))
 
-    def cells(question: Question) -> DataFrame:
-        key = F.col(question.key) if question.key else F.lit(None)
-        measures = [F.col(name).cast(NUMBER) for name in question.measures]
-        numbers = question.answer(tables).select(key.cast("string").alias("row_key"), *measures)
-        return numbers.unpivot("row_key", list(question.measures), "measure", "value")
 
-    return stack("question", {name: cells(question) for name, question in QUESTIONS.items()})
+def period_answers(tables: LaidOutTables, period: str | None = None) -> DataFrame:
+    """The ``answers`` for all history and for every quarter with an order, or for one ``period``.
+
+    Growth, repeat purchases, thresholds and rankings start afresh in each period. All periods are answered
+    together, so the tables are read no more often for forty quarters than for one.
+    """
+    orders = _with_periods(tables.orders, period)
+    found = {name: question.answer(tables.with_orders(orders), by=["period"]) for name, question in QUESTIONS.items()}
+
+    # A period without a sale still has customers to count: none.
+    always = constant_rows(orders.sparkSession, [(period or ALL_HISTORY,)], "period string")
+    periods = orders.select("period").union(always).distinct()
+    nobody = {"repeat_customers": 0, "total_customers": 0}
+    found["customer_retention"] = periods.join(found["customer_retention"], "period", "left").fillna(nobody)
+
+    cells = {name: _cells(answer, QUESTIONS[name], ["period"]) for name, answer in found.items()}
+    return stack("question", cells).select("period", "question", "row_key", "measure", "value")
 
 
 def _log_profile(raw: Tables) -> None:
@@ -39,9 +79,16 @@ def _log_profile(raw: Tables) -> None:
     log.info("%d accounts belong to %d people", *profile.distinct_counts(raw).select("accounts", "people").first())
 
 
-def analyse_export(raw: Tables, target: str, database: str | None = None) -> DataFrame:
-    """Log an export's profile, load it into ``target`` and return the ``answers`` from the loaded tables."""
+def prepare_analysis(raw: Tables, target: str, database: str | None = None) -> Tables:
+    """Log an export's profile, load it into ``target``, and return the loaded tables ready for many questions.
+
+    The export is parsed once, into scratch tables. Orders and lines are then laid out once, so that
+    no question shuffles them to join them.
+    """
     spark = raw.orders.sparkSession
-    run_together(spark, partial(_log_profile, raw), partial(load_warehouse, raw, target, database))
+    parsed = Tables.of(**dict(zip(TABLE_NAMES, run_together(spark, *(partial(staged, df) for df in raw.values())))))
+    run_together(spark, partial(_log_profile, parsed), partial(load_warehouse, parsed, target, database))
     log.info("loaded tables: %s", ", ".join(row.table_name for row in list_tables(spark, database).collect()))
-    return answers(open_warehouse(spark, target))
+    loaded, folder = open_warehouse(spark, target), scratch_folder(spark, "layout")
+    write_layout(loaded, folder)
+    return open_layout(Store(spark, folder), loaded)

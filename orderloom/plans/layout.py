@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ from orderloom.functions.times import month_of
 from orderloom.reporting.facts import order_totals
 from orderloom.schema import PURCHASED, Tables
 from orderloom.session import run_together
+from orderloom.sources import files
 from orderloom.sources.store import Store
 from orderloom.sources.warehouse import quoted
 
@@ -84,11 +86,44 @@ def write_layout(tables: Tables, target: str, buckets: int | None = None) -> Non
         run_together(spark, *writes)
 
 
-def open_layout(store: Store) -> Tables:
-    """The laid-out orders and items, entered in the catalog first if this session's lacks them."""
+class LaidOutTables(Tables):
+    """Tables whose orders and lines come from a layout, so that every report joins them bucket by bucket."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame], oversized_lines: DataFrame):
+        super().__init__(open_table)
+        self._oversized_lines = oversized_lines
+
+    def with_orders(self, orders: DataFrame) -> LaidOutTables:
+        """The same tables with a filtered or extended form of their orders."""
+        return LaidOutTables(lambda table: orders if table == "orders" else self[table], self._oversized_lines)
+
+    def join_lines(
+        self, orders: DataFrame, reduce: Callable[[DataFrame], DataFrame] | None = None, one_per_order: bool = False
+    ) -> DataFrame:
+        parts = self.order_items.where(~F.col("oversized")), self._oversized_lines
+        regular, oversized = (reduce(lines) if reduce else lines for lines in parts)
+        # There are fewer than two oversized orders per bucket.
+        their_ids = F.broadcast(oversized.select("order_id").distinct())
+        their_orders = F.broadcast(orders.join(their_ids, "order_id", "left_semi"))
+        return regular.join(orders, "order_id").unionByName(oversized.join(their_orders, "order_id"))
+
+
+def _oversized_lines(store: Store) -> DataFrame:
+    """Read as plain files, an oversized order is shared among tasks instead of bound to its bucket."""
+    lines = store.read("order_items").where("oversized")
+    return lines if files.matching(store.spark, *store.parts("order_items"), "oversized=true") else lines.limit(0)
+
+
+def open_layout(store: Store, others: Mapping[str, DataFrame] | None = None) -> LaidOutTables:
+    """The laid-out orders and items, entered in the catalog first if this session's lacks them.
+
+    The customers, sellers and products that a report needs as well are taken from ``others``.
+    """
     spark = store.spark
 
     def open_table(table: str) -> DataFrame:
+        if table not in _LAYOUTS:
+            return (others or {})[table]
         (path,) = store.parts(table)
         name = _catalog_name(path)
         if not spark.catalog.tableExists(name):
@@ -101,15 +136,14 @@ def open_layout(store: Store) -> Tables:
             spark.catalog.recoverPartitions(name)
         return spark.table(name)
 
-    return Tables(open_table)
+    return LaidOutTables(open_table, _oversized_lines(store))
 
 
 def monthly_volumes(store: Store) -> DataFrame:
     """Orders, lines and line value per purchase month, joining the laid-out tables bucket by bucket."""
     tables = open_layout(store)
     regular = order_totals(tables.order_items.where(~F.col("oversized")))
-    # Read as plain files, an oversized order is shared among tasks instead of bound to its bucket.
-    oversized = order_totals(store.read("order_items").where("oversized")).withColumnsRenamed(
+    oversized = order_totals(_oversized_lines(store)).withColumnsRenamed(
         {"order_value": "oversized_value", "lines": "oversized_lines"}
     )
     return (

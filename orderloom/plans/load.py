@@ -5,21 +5,31 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from orderloom.cleaning import tables as cleaning
+from orderloom.cleaning.verdicts import REASONS, is_accepted, judge_items, judge_orders, tallies
+from orderloom.operators.dedup import count_copies
+from orderloom.operators.frames import constant_rows
 from orderloom.operators.ordered import number_rows
+from orderloom.operators.quantiles import fill_with_median
 from orderloom.quality.keys import key_violations
-from orderloom.quality.profile import row_counts
-from orderloom.schema import Tables
+from orderloom.schema import EXPORT_COLUMNS, LEDGER_SCHEMA, TABLE_NAMES, Tables
 from orderloom.session import run_together
+from orderloom.sources import files
 from orderloom.sources.scratch import checkpoint
 from orderloom.sources.store import Release, Store
-from orderloom.sources.warehouse import register_views
+from orderloom.sources.warehouse import VIEWS_NOTE, register_views
 
 log = logging.getLogger(__name__)
 
+_LEDGER_FOLDER = "_ledger"
+_LEDGER_TABLE = "loads"
+_REPORT_SCHEMA = "table_name string, raw_rows long, clean_rows long, key_violations long, loaded_rows long"
+
+# Each table's counts by measure.
+Figures = dict[str, dict[str, int]]
+
 
 class LoadRefused(RuntimeError):
     """The cleaned tables break a key, so the warehouse was left as it was. ``report`` says where."""
@@ -30,55 +40,91 @@ class LoadRefused(RuntimeError):
 
 
 def load_warehouse(raw: Tables, target: str, database: str | None = None) -> DataFrame:
-    """Clean an export and make it the content of the warehouse in ``target``.
+    """Clean an export, reading each table once, and make it the content of the warehouse in ``target``.
 
     The five tables are replaced together, and only if every primary and foreign key holds. Otherwise
     ``LoadRefused`` is raised. Afterwards SQL finds them by name, in the session or in ``database``.
+    Either way the load logs why it dropped rows, and adds its figures to the ``ledger``.
     Returns each table's raw, clean and loaded row counts and its key violations.
     """
     spark = raw.orders.sparkSession
     store = Store(spark, target)
-    with store.release() as release:
-        clean, read = run_together(
-            spark, partial(_write_clean_tables, raw, release), partial(checkpoint, _counts(raw, "raw_rows"))
-        )
-        report = read.join(_counts(clean, "clean_rows"), "table_name").join(key_violations(clean), "table_name")
-        report = checkpoint(report)
-        per_table = report.collect()
-        for row in per_table:
-            log.info("%s: read %d rows, dropped %d", row.table_name, row.raw_rows, row.raw_rows - row.clean_rows)
-        violations = {row.table_name: row.key_violations for row in per_table if row.key_violations}
-        if violations:
-            refusal = LoadRefused(violations, report.withColumn("loaded_rows", F.lit(None).cast("long")))
-            log.error("load refused and the previous tables kept; %s", refusal)
-            raise refusal
-    register_views(store, database)
-    for row in per_table:
-        log.info("%s: loaded %d rows", row.table_name, row.clean_rows)
-    return report.join(_counts(Tables(store.read), "loaded_rows"), "table_name")
-
-
-def _counts(tables: Tables, name: str) -> DataFrame:
-    return row_counts(tables).select("table_name", F.col("row_count").alias(name))
-
-
-def _write_clean_tables(raw: Tables, release: Release) -> Tables:
-    """Clean straight into the unpublished release.
+    try:
+        with store.release() as release:
+            figures = _write_clean_tables(raw, release)
+            violations = dict(key_violations(Tables(release.read)).collect())
+            for table, counts in figures.items():
+                counts["key_violations"] = violations[table]
+                reasons = ", ".join(f"{counts[f'dropped_{reason}']} for {reason}" for reason in REASONS[table])
+                log.info("%s: read %d rows, dropped %s", table, counts["raw_rows"], reasons)
+            if any(violations.values()):
+                raise LoadRefused({table: n for table, n in violations.items() if n}, _report(spark, figures))
+            release.notes[VIEWS_NOTE] = database
+    except LoadRefused as refusal:
+        log.error("load refused and the previous tables kept; %s", refusal)
+        _record(store, figures)
+        raise
+    run_together(spark, partial(register_views, store, database), partial(_record, store, figures))
+    for table, counts in figures.items():
+        log.info("%s: loaded %d rows", table, counts["stored_rows"])
+    return _report(spark, figures)
+
+
+def ledger(spark: SparkSession, target: str) -> DataFrame:
+    """What every load into ``target`` read, dropped, found wrong and left stored, refused loads included."""
+    return Store(spark, files.join(target, _LEDGER_FOLDER)).read_or_empty(_LEDGER_TABLE, LEDGER_SCHEMA)
+
+
+def _record(store: Store, figures: Figures) -> None:
+    """Complete the figures with the rows that are now stored, and append them to the ledger."""
+    counters = [store.read(table).count if table in store.tables else int for table in figures]
+    for counts, stored in zip(figures.values(), run_together(store.spark, *counters)):
+        counts["stored_rows"] = stored
+    book = Store(store.spark, files.join(store.root, _LEDGER_FOLDER))
+    entries = [(book.version + 1, table, *figure) for table, counts in figures.items() for figure in counts.items()]
+    with book.release() as release:
+        release.append_batch(_LEDGER_TABLE, constant_rows(store.spark, entries, LEDGER_SCHEMA))
+
+
+def _report(spark: SparkSession, figures: Figures) -> DataFrame:
+    measures = ("raw_rows", "clean_rows", "key_violations", "stored_rows")
+    rows = [(table, *map(counts.get, measures)) for table, counts in figures.items()]
+    return constant_rows(spark, rows, _REPORT_SCHEMA)
+
+
+def _write_clean_tables(raw: Tables, release: Release) -> Figures:
+    """Clean straight into the unpublished release, counting the verdicts on the way.
 
     Children then find their parents, and the checks their keys, in single Parquet columns instead of
     parsing the CSV files again.
     """
+    observations = {table: Observation() for table in TABLE_NAMES}
+
+    def tallied(table: str, verdicts: DataFrame) -> DataFrame:
+        return verdicts.observe(observations[table], *(count.alias(name) for name, count in tallies(table).items()))
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        return release.replace(table, rows.select(EXPORT_COLUMNS[table]), lookup_key=EXPORT_COLUMNS[table][0])
+
+    def write_places(table: str) -> DataFrame:
+        return write(table, cleaning.tidy_places(tallied(table, count_copies(cleaning.with_numbers(raw[table])))))
 
     def write_customers_and_orders() -> DataFrame:
-        customers = release.replace("customers", cleaning.clean_customers(raw.customers))
-        return release.replace("orders", cleaning.clean_orders(raw.orders, customers))
+        orders = tallied("orders", judge_orders(count_copies(raw.orders), write_places("customers")))
+        return write("orders", cleaning.with_times(orders.where(is_accepted())))
+
+    def write_products() -> DataFrame:
+        products = checkpoint(tallied("products", cleaning.counted_products(raw.products)))
+        return write("products", fill_with_median(products, "product_weight_g"))
 
     items, orders, products, _ = run_together(
         release.spark,
         lambda: cleaning.filled_items(raw.order_items),
         write_customers_and_orders,
-        lambda: release.replace("products", cleaning.clean_products(raw.products)),
-        lambda: release.replace("sellers", cleaning.clean_sellers(raw.sellers)),
+        write_products,
+        partial(write_places, "sellers"),
     )
-    release.replace("order_items", number_rows(checkpoint(cleaning.accept_items(items, products, orders))))
-    return Tables(release.read)
+    accepted = tallied("order_items", judge_items(items, products, orders)).where(is_accepted())
+    numbered = number_rows(checkpoint(accepted.select(EXPORT_COLUMNS["order_items"])))
+    release.replace("order_items", numbered, lookup_key="order_id")
+    return {table: observation.get for table, observation in observations.items()}

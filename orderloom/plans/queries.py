@@ -6,30 +6,42 @@ tried on real data without touching a live warehouse or dashboard.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.frames import no_rows, with_doubles
-from orderloom.plans import layout
-from orderloom.plans.analysis import ANSWERS_SCHEMA, analyse_export
-from orderloom.plans.load import LoadRefused, load_warehouse
-from orderloom.plans.refresh import load_and_refresh, refresh_kpis
+from orderloom.plans import analysis, layout
+from orderloom.plans.load import LoadRefused, ledger, load_warehouse
+from orderloom.plans.refresh import KPI_COLUMNS, load_and_refresh, refresh_from_database, refresh_kpis
 from orderloom.quality.profile import column_profile
 from orderloom.reporting.facts import orders_fact
 from orderloom.reporting.report_files import CSV_SCHEMAS, read_bundle, read_report
-from orderloom.schema import Tables
+from orderloom.schema import TABLE_NAMES, Tables
 from orderloom.sources import database, snapshot
 from orderloom.sources.csv_exports import read_export, write_export
 from orderloom.sources.scratch import checkpoint, scratch_folder
 from orderloom.sources.store import Store
 
 
-def _csv_export(spark: SparkSession, folder: str) -> Tables:
-    """The snapshot's raw tables, restored to the CSV files they came from and read from those."""
+def _through_csv(raw: Tables) -> Tables:
+    """Raw tables, restored to the CSV files they came from and read from those."""
+    spark = raw.orders.sparkSession
     exports = scratch_folder(spark, "export")
-    write_export(Tables(lambda table: snapshot.table(spark, folder, f"{table}_raw")), exports)
+    write_export(raw, exports)
     return read_export(spark, exports)
 
 
+def _csv_export(spark: SparkSession, folder: str) -> Tables:
+    return _through_csv(Tables(lambda table: snapshot.table(spark, folder, f"{table}_raw")))
+
+
+def _laid_out(spark: SparkSession, folder: str) -> Store:
+    target = scratch_folder(spark, "layout")
+    layout.write_layout(snapshot.warehouse(spark, folder), target)
+    return Store(spark, target)
+
+
 def _refreshed(spark: SparkSession, folder: str) -> str:
     output = scratch_folder(spark, "dashboard")
     refresh_kpis(snapshot.warehouse(spark, folder), output)
@@ -49,6 +61,15 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
         return refusal.report
 
 
+def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """What the loads of two successive exports into one warehouse read, dropped and left stored."""
+    target = scratch_folder(spark, "warehouse")
+    for export in (snapshot.export, snapshot.next_export):
+        with suppress(LoadRefused):
+            load_warehouse(_through_csv(export(spark, folder)), target)
+    return ledger(spark, target)
+
+
 def kpi_export(spark: SparkSession, folder: str) -> DataFrame:
     """The ten headline figures, read back from the exported CSV summary."""
     return read_report(spark, _refreshed(spark, folder), "kpi_summary")
@@ -62,9 +83,10 @@ def kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def export_to_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The eight business answers, straight from the dirty exports; none if their load is refused."""
     try:
-        return analyse_export(_csv_export(spark, folder), scratch_folder(spark, "warehouse"))
+        tables = analysis.prepare_analysis(_csv_export(spark, folder), scratch_folder(spark, "warehouse"))
     except LoadRefused:
-        return no_rows(spark, ANSWERS_SCHEMA)
+        return no_rows(spark, analysis.ANSWERS_SCHEMA)
+    return analysis.answers(tables)
 
 
 def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,16 +101,26 @@ def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines and their value per month, from a partitioned and bucketed copy of the tables."""
-    target = scratch_folder(spark, "layout")
-    layout.write_layout(snapshot.warehouse(spark, folder), target)
-    return with_doubles(layout.monthly_volumes(Store(spark, target)))
+    return with_doubles(layout.monthly_volumes(_laid_out(spark, folder)))
+
+
+def period_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight business answers for all history and for every quarter, from a laid-out copy of the tables."""
+    return analysis.period_answers(layout.open_layout(_laid_out(spark, folder), snapshot.warehouse(spark, folder)))
 
 
 def database_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact, read back with SQL from a relational copy of the warehouse.
 
-    If the session names a database, its five tables are replaced. Otherwise a temporary one is used.
+    The copy has table names of its own, in the database that the session names or else in a temporary one.
     """
-    with database.trial_database(spark) as target:
-        database.publish(snapshot.warehouse(spark, folder), target, indexed=False)
-        return with_doubles(checkpoint(orders_fact(database.read_tables(spark, target)).drop("month")))
+    with database.trial_copy(snapshot.warehouse(spark, folder), TABLE_NAMES) as (target, names):
+        return with_doubles(checkpoint(orders_fact(database.read_tables(spark, target, names)).drop("month")))
+
+
+def database_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of the JSON bundle that a refresh publishes from a relational copy of the warehouse."""
+    output = scratch_folder(spark, "dashboard")
+    with database.trial_copy(snapshot.warehouse(spark, folder), KPI_COLUMNS) as (source, names):
+        refresh_from_database(spark, source, output, names)
+    return read_bundle(spark, output)

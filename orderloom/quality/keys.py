@@ -79,10 +79,10 @@ def check_foreign_keys(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS
     return totals.select(rows_of(["foreign_key", *figures], rows)).withColumn("passed", F.col("orphan_rows") == 0)
 
 
-def key_violations(tables: Tables) -> DataFrame:
+def key_violations(tables: Tables, primary: Mapping[str, str] = PRIMARY_KEYS) -> DataFrame:
     """Per warehouse table, the rows that break its primary key plus those that break a foreign key."""
     broken = {table: _figure(table, "null_keys") + _figure(table, "surplus_rows") for table in PRIMARY_KEYS}
     for index, key in enumerate(FOREIGN_KEYS):
         broken[key.child] += _figure(key.parent, f"foreign_{index}.orphan_rows")
-    totals = _key_totals(tables, PRIMARY_KEYS, FOREIGN_KEYS)
+    totals = _key_totals(tables, primary, FOREIGN_KEYS)
     return totals.select(rows_of(["table_name", "key_violations"], broken.items()))

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.tables import distinct_products, with_numbers
+from orderloom.cleaning.tables import accept_orders, distinct_items, distinct_products, with_numbers
+from orderloom.cleaning.verdicts import is_accepted, judge_items
 from orderloom.functions.numbers import total
 from orderloom.operators.dedup import count_copies
 from orderloom.operators.frames import overall, rows_of, stack
 from orderloom.operators.quantiles import quantiles
 from orderloom.operators.sampling import sample_values
 from orderloom.schema import CATEGORY, EXPORT_COLUMNS, NUMBER, PERSON, PURCHASED, Tables
+from orderloom.sources.scratch import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -76,6 +78,14 @@ def value_counts(df: DataFrame, column: str, top: int = 8) -> DataFrame:
     return counts.orderBy(F.desc("count"), column).limit(top)
 
 
+def clean_amounts(raw: Tables) -> DataFrame:
+    """The price and freight of the cleaned items, from one narrow checkpoint that is cheap to read again."""
+    items = judge_items(distinct_items(raw.order_items), raw.products, accept_orders(raw.orders, raw.customers))
+    amounts = checkpoint(items.select("price", "freight_value", is_accepted().alias("accepted")))
+    median = quantiles(amounts, "freight_value", {"median": 0.5}).first()["median"]
+    return amounts.where("accepted").select("price", F.coalesce("freight_value", F.lit(median)).alias("freight_value"))
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column. Reads ``df`` twice."""
     numbers = df.select(*(F.col(name).cast(NUMBER) for name in columns))

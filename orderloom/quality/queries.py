@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.cleaning.tables import clean_tables, distinct_products
+from orderloom.cleaning.tables import clean_tables, distinct_products, identifying_tables
 from orderloom.operators.frames import stack, with_doubles
-from orderloom.quality import keys, profile, rejects, revenue
+from orderloom.quality import keys, profile, rejects, reloads, revenue
 from orderloom.schema import CATEGORY, EXPORT_KEYS, Tables
 from orderloom.sources import snapshot
-from orderloom.sources.scratch import checkpoint, scratch_folder
+from orderloom.sources.scratch import scratch_folder
 
 
 def _stages(spark: SparkSession, folder: str) -> dict[str, Tables]:
@@ -41,9 +41,7 @@ def category_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Exact summary statistics of the cleaned prices and freight charges."""
-    columns = ["price", "freight_value"]
-    items = clean_tables(snapshot.export(spark, folder)).order_items
-    return profile.numeric_summary(checkpoint(items.select(columns)), columns)
+    return profile.numeric_summary(profile.clean_amounts(snapshot.export(spark, folder)), ["price", "freight_value"])
 
 
 def sample_raw_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +57,11 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that name a missing customer, order, product or seller, before and after cleaning."""
-    stages = _stages(spark, folder).items()
-    return stack("stage", {stage: keys.check_foreign_keys(tables) for stage, tables in stages})
+    raw = snapshot.export(spark, folder)
+    clean = identifying_tables(raw)
+    # Cleaning removes no customer, product or seller id, so those parents are the same at both stages.
+    stages = {"raw": raw, "clean": Tables.of(**{**raw, "orders": clean.orders, "order_items": clean.order_items})}
+    return stack("stage", {stage: keys.check_foreign_keys(tables) for stage, tables in stages.items()})
 
 
 def orphan_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +79,18 @@ def reject_audit(spark: SparkSession, folder: str) -> DataFrame:
     return rejects.quarantine_rejects(snapshot.export(spark, folder), scratch_folder(spark, "quarantine"))
 
 
+def load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys whose cleaned rows the later export adds, removes or alters, and the columns that differ."""
+    exports = snapshot.export(spark, folder), snapshot.next_export(spark, folder)
+    return reloads.compare_exports(*exports, scratch_folder(spark, "changes"))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each month's revenue changes when the later export replaces the earlier one."""
+    exports = snapshot.export(spark, folder), snapshot.next_export(spark, folder)
+    return with_doubles(reloads.revenue_restatement(*exports))
+
+
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered revenue that each of the dashboard's breakdowns covers and misses."""
     return with_doubles(revenue.revenue_reconciliation(snapshot.warehouse(spark, folder)))

@@ -13,6 +13,7 @@ from orderloom.cleaning.tables import (
     has_valid_status,
     with_numbers,
 )
+from orderloom.cleaning.verdicts import REASONS, judge_items, judge_orders
 from orderloom.functions.numbers import total
 from orderloom.operators.dedup import count_copies
 from orderloom.operators.frames import rows_of, stack
@@ -20,26 +21,15 @@ from orderloom.operators.joins import attach, flag_orphans, orphans
 from orderloom.schema import EXPORT_COLUMNS, FILE_ORDER, Tables
 from orderloom.sources.store import Store
 
-# Why a row can be dropped from each table, in the order in which the rules apply.
-REASONS = {
-    "customers": ("duplicate",),
-    "sellers": ("duplicate",),
-    "products": ("duplicate",),
-    "orders": ("duplicate", "status", "customer"),
-    "order_items": ("duplicate", "price", "product", "order"),
-}
 QUARANTINE_TABLE = "rejected_rows"
 
 
-def _flag_missing_parents(items: DataFrame, raw: Tables) -> DataFrame:
-    flagged = flag_orphans(items, raw.products, "product_id", "missing_product")
-    return flag_orphans(flagged, accept_orders(raw.orders, raw.customers), "order_id", "missing_order")
-
-
 def orphan_items(raw: Tables) -> DataFrame:
     """The validly priced items that are dropped for want of their product, their order or both."""
     items = distinct_items(raw.order_items).where(has_valid_price()).drop("freight_value", "copies")
-    return _flag_missing_parents(items, raw).where(F.col("missing_product") | F.col("missing_order"))
+    flagged = flag_orphans(items, raw.products, "product_id", "missing_product")
+    flagged = flag_orphans(flagged, accept_orders(raw.orders, raw.customers), "order_id", "missing_order")
+    return flagged.where(F.col("missing_product") | F.col("missing_order"))
 
 
 def orphan_orders(raw: Tables) -> DataFrame:
@@ -48,30 +38,26 @@ def orphan_orders(raw: Tables) -> DataFrame:
 
 
 def rejected_rows(raw: Tables) -> DataFrame:
-    """Every dropped row as ``(table_name, reasons, copies, record)``, the record being JSON.
+    """Every dropped row as ``(table_name, reasons, copies, record)``; the record has its exported texts, as JSON.
 
-    Equal rows that are dropped for the same reason share an entry, and ``copies`` counts them. An
-    item can lack both its product and its order; any other row has one reason.
+    Equal rows that are dropped for the same reason share an entry, and ``copies`` counts them. If they spell
+    a number in several ways, the entry has the first in alphabetical order. An item can lack both its
+    product and its order; any other row has one reason.
     """
+    exported = Tables(lambda table: raw[table].withColumn("texts", F.struct(*EXPORT_COLUMNS[table])))
 
     def counted(table: str) -> DataFrame:
-        return count_copies(with_numbers(raw[table]))
-
-    def when_flagged(*parents: str) -> Column:
-        return F.array_compact(F.array(*(F.when(F.col(f"missing_{name}"), name) for name in parents)))
-
-    orders = flag_orphans(counted("orders"), raw.customers, "customer_id", "missing_customer")
-    order_reasons = F.when(has_valid_status(), when_flagged("customer")).otherwise(F.lit(["status"]))
-    items = _flag_missing_parents(distinct_items(raw.order_items), raw)
-    item_reasons = F.when(has_valid_price(), when_flagged("product", "order")).otherwise(F.lit(["price"]))
-    judged = {
-        "customers": (counted("customers"), F.array()),
-        "sellers": (counted("sellers"), F.array()),
-        "products": (_later_product_rows(raw.products), F.lit(["duplicate"])),
-        "orders": (orders, order_reasons),
-        "order_items": (items, item_reasons),
+        return count_copies(with_numbers(exported[table]), ["texts"])
+
+    items, accepted_orders = distinct_items(exported.order_items, ["texts"]), accept_orders(raw.orders, raw.customers)
+    verdicts = {
+        "customers": counted("customers").withColumn("reasons", F.array()),
+        "sellers": counted("sellers").withColumn("reasons", F.array()),
+        "products": _later_product_rows(exported.products).withColumn("reasons", F.lit(["duplicate"])),
+        "orders": judge_orders(counted("orders"), raw.customers),
+        "order_items": judge_items(items, raw.products, accepted_orders),
     }
-    return stack("table_name", {table: _entries(table, *verdicts) for table, verdicts in judged.items()})
+    return stack("table_name", {table: _entries(rows) for table, rows in verdicts.items()})
 
 
 def _later_product_rows(products: DataFrame) -> DataFrame:
@@ -84,12 +70,12 @@ def _later_product_rows(products: DataFrame) -> DataFrame:
     return later.withColumn("copies", F.lit(1).cast("long"))
 
 
-def _entries(table: str, distinct: DataFrame, reasons: Column) -> DataFrame:
+def _entries(verdicts: DataFrame) -> DataFrame:
     """One entry for a distinct row's surplus copies, and one for the row itself if it has reasons."""
-    record = F.to_json(F.struct(*EXPORT_COLUMNS[table]), {"ignoreNullFields": "false"})
-    verdicts = rows_of(["reasons", "dropped"], [(["duplicate"], F.col("copies") - 1), (reasons, 1)])
+    record = F.to_json("texts", {"ignoreNullFields": "false"})
+    entries = rows_of(["reasons", "dropped"], [(["duplicate"], F.col("copies") - 1), (F.col("reasons"), 1)])
     return (
-        distinct.select(*EXPORT_COLUMNS[table], verdicts)
+        verdicts.select("texts", entries)
         .where((F.col("dropped") > 0) & (F.size("reasons") > 0))
         .select("reasons", F.col("dropped").alias("copies"), record.alias("record"))
     )

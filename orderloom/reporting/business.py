@@ -1,12 +1,13 @@
 """The eight standing business questions, all about delivered orders.
 
 A missing month, state, seller or person forms a group of its own here, so every sale shows up
-somewhere. The KPIs in ``kpis`` leave such groups out.
+somewhere. The KPIs in ``kpis`` leave such groups out. With ``by``, columns of the orders, a question is
+answered for each of their values as if only its orders existed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,13 +20,13 @@ from orderloom.reporting import facts
 from orderloom.schema import ARRIVED, CATEGORY, PERSON, PROMISED, PURCHASED, Tables
 
 
-def with_monthly_growth(months: DataFrame) -> DataFrame:
+def with_monthly_growth(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``mom_growth_pct`` against the previous month that has a row, and sort by month.
 
     The input has one row per month, so the calendar bounds this window, not the number of orders.
     """
     in_order = F.asc_nulls_last("month")
-    previous = F.lag("revenue").over(Window.orderBy(in_order))
+    previous = F.lag("revenue").over(Window.partitionBy(*by).orderBy(in_order))
     return (
         months.withColumn("previous", previous)
         .withColumn("mom_growth_pct", growth_percent(F.col("revenue"), F.col("previous")))
@@ -34,97 +35,101 @@ def with_monthly_growth(months: DataFrame) -> DataFrame:
     )
 
 
-def repeat_share(buyers: DataFrame) -> DataFrame:
+def repeat_share(buyers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From one row per buyer with their ``orders``: how many there are, and how many came back."""
     repeat, everyone = F.count_if(F.col("orders") > 1), F.count("*")
-    return buyers.agg(
+    return buyers.groupBy(*by).agg(
         repeat.alias("repeat_customers"),
         everyone.alias("total_customers"),
         percent(repeat, everyone).alias("repeat_rate_pct"),
     )
 
 
-def _sales_by_month(tables: Tables) -> DataFrame:
-    return facts.valued_orders(tables).groupBy("month").agg(
+def _best(rows: DataFrame, order: list[Column], top: int, by: Sequence[str]) -> DataFrame:
+    """The first ``top`` rows of each group. Either way, every task cuts its rows down before the shuffle."""
+    if not by:
+        return rows.orderBy(order).limit(top)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(order))
+    return rows.withColumn("place", place).where(F.col("place") <= top).drop("place")
+
+
+def _sales_by_month(tables: Tables, by: Sequence[str]) -> DataFrame:
+    return facts.valued_orders(tables).groupBy(*by, "month").agg(
         F.sum("order_value").alias("revenue"), F.count("*").alias("orders")
     )
 
 
-def monthly_revenue(tables: Tables) -> DataFrame:
+def monthly_revenue(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Revenue and orders per purchase month, undated orders last."""
-    return _sales_by_month(tables).orderBy(F.asc_nulls_last("month"))
+    return _sales_by_month(tables, by).orderBy(F.asc_nulls_last("month"))
 
 
-def revenue_growth(tables: Tables) -> DataFrame:
+def revenue_growth(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Revenue per purchase month, with its change on the month before in percent."""
-    return with_monthly_growth(_sales_by_month(tables).drop("orders"))
+    return with_monthly_growth(_sales_by_month(tables, by).drop("orders"), by)
 
 
-def top_products(tables: Tables, top: int = 10) -> DataFrame:
+def top_products(tables: Tables, top: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The catalog's products with the most revenue; ties go to the lower id."""
-    return (
-        facts.product_sales(tables)
-        .join(tables.products, "product_id")
-        .select("product_id", CATEGORY, "revenue", "units_sold")
-        .orderBy(F.desc("revenue"), "product_id")
-        .limit(top)
-    )
+    sales = facts.product_sales(tables, by).join(tables.products, "product_id")
+    sales = sales.select(*by, "product_id", CATEGORY, "revenue", "units_sold")
+    return _best(sales, [F.desc("revenue"), F.asc("product_id")], top, by)
 
 
-def category_sales(tables: Tables) -> DataFrame:
+def category_sales(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Revenue, orders and average line price per category. An order counts in each of its categories."""
     lines = attach(facts.delivered_lines(tables), tables.products, "product_id")
-    return lines.groupBy(CATEGORY).agg(
+    return lines.groupBy(*by, CATEGORY).agg(
         F.sum("price").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
         rounded_ratio(F.sum("price"), F.count("*"), 2).alias("avg_item_price"),
     )
 
 
-def top_categories(tables: Tables) -> DataFrame:
+def top_categories(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """All ``category_sales``, highest revenue first."""
-    return category_sales(tables).orderBy(F.desc("revenue"), CATEGORY)
+    return category_sales(tables, by).orderBy(F.desc("revenue"), CATEGORY)
 
 
-def customer_retention(tables: Tables) -> DataFrame:
+def customer_retention(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """The share of people with more than one delivered order, whether or not it has lines."""
-    accounts = facts.delivered_orders(tables.orders).groupBy("customer_id").count()
-    people = accounts.join(tables.customers, "customer_id").groupBy(PERSON)
-    return repeat_share(people.agg(F.sum("count").alias("orders")))
+    accounts = facts.delivered_orders(tables.orders).groupBy(*by, "customer_id").count()
+    people = accounts.join(tables.customers, "customer_id").groupBy(*by, PERSON)
+    return repeat_share(people.agg(F.sum("count").alias("orders")), by)
 
 
-def aov_by_state(tables: Tables) -> DataFrame:
+def aov_by_state(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Orders and average order value per customer state, highest value first."""
     orders = F.count("*")
     return (
-        facts.orders_fact(tables)
-        .groupBy("customer_state")
+        attach(facts.valued_orders(tables), tables.customers, "customer_id")
+        .groupBy(*by, "customer_state")
         .agg(orders.alias("orders"), rounded_ratio(F.sum("order_value"), orders, 2).alias("avg_order_value"))
         .orderBy(F.desc("avg_order_value"), F.asc_nulls_last("customer_state"))
     )
 
 
-def late_sellers(tables: Tables, min_orders: int = 20, top: int = 15) -> DataFrame:
+def late_sellers(tables: Tables, min_orders: int = 20, top: int = 15, by: Sequence[str] = ()) -> DataFrame:
     """The sellers with the highest share of late orders, among those with ``min_orders`` or more.
 
     Lateness belongs to the order, so it counts against every seller on it.
     """
     orders, late = F.count("*"), F.count_if("is_late")
-    return (
-        attach(facts.shipments(tables.order_items), facts.delivery_facts(tables.orders), "order_id")
-        .groupBy("seller_id")
+    arrived = facts.arrived_orders(tables.orders).select(*by, "order_id", facts.is_late().alias("is_late"))
+    sellers = (
+        tables.join_lines(arrived, facts.shipments)
+        .groupBy(*by, "seller_id")
         .agg(
             orders.alias("delivered_orders"),
             late.alias("late_orders"),
             percent(late, orders).alias("late_rate_pct"),
         )
         .where(F.col("delivered_orders") >= min_orders)
-        .orderBy(F.desc("late_rate_pct"), F.asc_nulls_last("seller_id"))
-        .limit(top)
     )
+    return _best(sellers, [F.desc("late_rate_pct"), F.asc_nulls_last("seller_id")], top, by)
 
 
-def delivery_by_state(tables: Tables) -> DataFrame:
+def delivery_by_state(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Mean actual and promised days from purchase per customer state, slowest first."""
 
     def mean_days_until(time: str) -> Column:
@@ -133,7 +138,7 @@ def delivery_by_state(tables: Tables) -> DataFrame:
 
     return (
         attach(facts.arrived_orders(tables.orders), tables.customers, "customer_id")
-        .groupBy("customer_state")
+        .groupBy(*by, "customer_state")
         .agg(
             mean_days_until(ARRIVED).alias("avg_actual_delivery_days"),
             mean_days_until(PROMISED).alias("avg_promised_delivery_days"),
@@ -145,7 +150,7 @@ def delivery_by_state(tables: Tables) -> DataFrame:
 class Question(NamedTuple):
     """How to answer a question, the column that names the answer's rows, and its numeric columns."""
 
-    answer: Callable[[Tables], DataFrame]
+    answer: Callable[..., DataFrame]
     key: str | None
     measures: tuple[str, ...]
 

@@ -6,6 +6,8 @@ freight. A customer is a person, across all their accounts. An order belongs to
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def shipments(items: DataFrame) -> DataFrame:
 
 def valued_orders(tables: Tables) -> DataFrame:
     """The delivered orders that have lines, with their ``order_value``."""
-    return delivered_orders(tables.orders).join(order_totals(tables.order_items), "order_id")
+    return tables.join_lines(delivered_orders(tables.orders), order_totals, one_per_order=True)
 
 
 def orders_fact(tables: Tables) -> DataFrame:
@@ -89,12 +91,12 @@ def identified(fact: DataFrame) -> DataFrame:
 
 def delivered_lines(tables: Tables) -> DataFrame:
     """The lines of delivered orders, with their order's columns."""
-    return attach(tables.order_items, delivered_orders(tables.orders), "order_id")
+    return tables.join_lines(delivered_orders(tables.orders))
 
 
-def product_sales(tables: Tables) -> DataFrame:
+def product_sales(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Delivered revenue and units of each product that has any. One line is one unit."""
-    return delivered_lines(tables).groupBy("product_id").agg(
+    return delivered_lines(tables).groupBy(*by, "product_id").agg(
         F.sum("price").alias("revenue"), F.count("*").alias("units_sold")
     )
 

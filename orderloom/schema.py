@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from orderloom.operators.joins import attach
+
 TEXT = T.StringType()
 WHOLE = T.LongType()
 NUMBER = T.DoubleType()
@@ -68,6 +70,7 @@ ORDER_FEED_SCHEMA = _schema(
     T.StructField("change_id", WHOLE), *WAREHOUSE_SCHEMAS["orders"], changed_at=TIME, received_at=TIME
 )
 ITEM_FEED_SCHEMA = _schema(*WAREHOUSE_SCHEMAS["order_items"], created_at=TIME, received_at=TIME)
+LEDGER_SCHEMA = _schema(load_number=T.IntegerType(), table_name=TEXT, measure=TEXT, row_count=WHOLE)
 
 
 class ForeignKey(NamedTuple):
@@ -109,6 +112,17 @@ class Tables(Mapping[str, DataFrame]):
         """Bundle DataFrames that exist already; tables that a job does not read may be left out."""
         return cls(frames.__getitem__)
 
+    def join_lines(
+        self, orders: DataFrame, reduce: Callable[[DataFrame], DataFrame] | None = None, one_per_order: bool = False
+    ) -> DataFrame:
+        """Join the lines to rows derived from ``self.orders``, in the way that suits how both are stored.
+
+        ``reduce`` first groups the lines within each order. If it leaves ``one_per_order``, no order can be
+        hot any more, and the join reuses the grouping's shuffle.
+        """
+        lines = reduce(self.order_items) if reduce else self.order_items
+        return orders.join(lines, "order_id") if one_per_order else attach(lines, orders, "order_id")
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 

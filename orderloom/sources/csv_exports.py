@@ -23,6 +23,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line that ends inside a quoted field: any finished fields, then an opening quote that is never closed.
+_UNFINISHED_LINE = r'^\uFEFF?(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]++|"")*+$'
+
+
+class LineBreaksInFields(ValueError):
+    """An export that was promised to have one record per line has a field that spans lines."""
+
 
 class MissingColumns(ValueError):
     """An export's header lacks columns that its table declares."""
@@ -48,17 +55,29 @@ def read_export(
     Columns are found by name, and undeclared ones are ignored. Raises ``MissingColumns`` for an
     incomplete header. The products keep their file order in ``line_no``.
 
-    Fields may hold line breaks, so each file is read by one task and a large export should come in
-    many files. If no field does, pass ``multiline=False`` to let Spark split the files themselves.
+    A splittable scan of the lines first shows whether a table has a field with a line break. If not, its
+    files are shared among many tasks. Otherwise each is read by one task, so such a table should come in
+    many files; with ``multiline=False`` it raises ``LineBreaksInFields`` instead.
     """
     readers = [partial(_read_table, spark, folder, table, multiline) for table in TABLE_NAMES]
     frames = dict(zip(TABLE_NAMES, run_together(spark, *readers)))
     return Tables(lambda table: without_markers(frames[table], markers))
 
 
-def _read_table(spark: SparkSession, folder: str, table: str, multiline: bool) -> DataFrame:
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & line.rlike(_UNFINISHED_LINE)).isEmpty()
+
+
+def _read_table(spark: SparkSession, folder: str, table: str, may_span_lines: bool) -> DataFrame:
     path = export_path(folder, table)
-    header = spark.read.csv(path, multiLine=multiline, **CSV_DIALECT).columns
+    multiline, header = run_together(
+        spark,
+        partial(_has_line_breaks_in_fields, spark, path),
+        lambda: spark.read.csv(path, multiLine=True, **CSV_DIALECT).columns,
+    )
+    if multiline and not may_span_lines:
+        raise LineBreaksInFields(f"{path} has a quoted field that does not end on its line")
     missing = [name for name in EXPORT_COLUMNS[table] if name not in header]
     if missing:
         raise MissingColumns(f"{path} has no column {', '.join(missing)}")

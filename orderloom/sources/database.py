@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
@@ -18,24 +19,29 @@ from orderloom.session import run_together, runs_in_one_process
 from orderloom.sources import files
 from orderloom.sources.scratch import temporary_folder
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.orderloom.database.url"
 
 # Every published table has this extra column, a hash of its key, by which reads are split evenly.
 SHARD = "shard"
 SHARDS = 1024
 
-# Text columns that are never null and are joined or filtered on. They get a bounded type, which every
-# database can compare and index. Other text gets the database's unbounded one.
+# Text columns that are joined or filtered on. They get a bounded type, which every database can compare
+# and index. Other text gets the database's unbounded one.
 _KEY_TEXTS = {
     "customers": ("customer_id",),
     "sellers": ("seller_id",),
     "products": ("product_id",),
     "orders": ("order_id", "customer_id", "order_status"),
-    "order_items": ("order_id", "product_id"),
+    "order_items": ("order_id", "product_id", "seller_id"),
 }
-_LOOKUP_COLUMNS = {"orders": ("customer_id", PURCHASED), "order_items": ("order_id", "product_id")}
+_LOOKUP_COLUMNS = {"orders": ("customer_id", PURCHASED), "order_items": ("order_id", "product_id", "seller_id")}
 _WRITE_ATTEMPTS = 10
 
+# What each warehouse table is called in the database, unless a caller says otherwise.
+LIVE_NAMES = {table: table for table in TABLE_NAMES}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,6 +51,14 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby")
+
+    def indexable(self, table: str, columns: Iterable[str]) -> list[str]:
+        """Spark can write a null text to Derby only as a CLOB, which has no index; and a line's seller may be null."""
+        return [column for column in columns if not (self.is_derby and (table, column) == ("order_items", "seller_id"))]
+
 
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session's ``spark.orderloom.database.url`` names."""
@@ -121,16 +135,20 @@ def _existing(connection, tables: Iterable[str]) -> Iterator[str]:
                 yield table
 
 
-def publish(tables: Tables, database: Database, indexed: bool = True) -> None:
-    """Replace the five tables in the database, with indexes on their keys unless told otherwise.
+def _drop_existing(connection, tables: Iterable[str]) -> None:
+    _execute(connection, [f"DROP TABLE {table}" for table in _existing(connection, tables)])
+
+
+def publish(tables: Tables, database: Database, indexed: bool = True, names: Mapping[str, str] = LIVE_NAMES) -> None:
+    """Replace the database's tables of these ``names``, with indexes on their keys unless told otherwise.
 
     The rows go to staging tables first, which then take the place of the old ones in one transaction.
     A failure before that leaves the old tables as they were. NaN and infinite numbers, which standard
-    SQL lacks, become null.
+    SQL lacks, become null, and a warning counts them.
     """
     spark = tables.orders.sparkSession
     _require_utc(spark)
-    staging = {table: f"{table}_{uuid.uuid4().hex[:8]}" for table in TABLE_NAMES}
+    staging = _unique_names(names)
     with _transaction(spark, database) as connection:
         upper_case = connection.getMetaData().storesUpperCaseIdentifiers()
 
@@ -138,30 +156,52 @@ def publish(tables: Tables, database: Database, indexed: bool = True) -> None:
         _copy_exactly_once(tables[table], table, database, staging[table], upper_case)
         if indexed:
             with _transaction(spark, database) as connection:
-                _execute(connection, _index_statements(table, staging[table]))
+                _execute(connection, _index_statements(database, table, staging[table]))
 
-    rename = "RENAME TABLE {} TO {}" if database.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
+    rename = "RENAME TABLE {} TO {}" if database.is_derby else "ALTER TABLE {} RENAME TO {}"
     try:
-        run_together(spark, *(partial(stage, table) for table in TABLE_NAMES))
+        run_together(spark, *(partial(stage, table) for table in names))
         with _transaction(spark, database) as connection:
-            _execute(connection, [f"DROP TABLE {table}" for table in _existing(connection, TABLE_NAMES)])
-            _execute(connection, [rename.format(name, table) for table, name in staging.items()])
+            _drop_existing(connection, names.values())
+            _execute(connection, [rename.format(name, names[table]) for table, name in staging.items()])
     except Exception:
         with _transaction(spark, database) as connection:
-            _execute(connection, [f"DROP TABLE {name}" for name in _existing(connection, staging.values())])
+            _drop_existing(connection, staging.values())
         raise
 
 
+def _unique_names(tables: Iterable[str]) -> dict[str, str]:
+    return {table: f"{table}_{uuid.uuid4().hex[:8]}" for table in tables}
+
+
+@contextmanager
+def trial_copy(tables: Tables, wanted: Iterable[str]) -> Iterator[tuple[Database, dict[str, str]]]:
+    """Publish some tables to the ``trial_database`` for one ``with`` block, under names that replace nothing."""
+    spark, names = tables.orders.sparkSession, _unique_names(wanted)
+    with trial_database(spark) as database:
+        publish(tables, database, indexed=False, names=names)
+        try:
+            yield database, names
+        finally:
+            with _transaction(spark, database) as connection:
+                _drop_existing(connection, names.values())
+
+
 def _copy_exactly_once(df: DataFrame, table: str, database: Database, name: str, upper_case: bool) -> None:
     """Write a new table and repair what a task doubled by being lost just after it had committed.
 
     Each task writes shards of its own, so only the shards of such a task have to be written again.
     """
-    key_texts = _KEY_TEXTS[table]
-    widths = df.agg(*(F.max(F.octet_length(column)) for column in key_texts)).first()
-    types = ", ".join(f"{column} VARCHAR({width or 1})" for column, width in zip(key_texts, widths))
-    doubles = [column for column, kind in df.dtypes if kind == "double"]
-    finite = df.withColumns({column: F.when(F.abs(column) < float("inf"), F.col(column)) for column in doubles})
+    key_texts = database.indexable(table, _KEY_TEXTS[table])
+    is_finite = {column: F.abs(column) < float("inf") for column, kind in df.dtypes if kind == "double"}
+    found = df.agg(
+        *(F.max(F.octet_length(column)).alias(column) for column in key_texts),
+        *(F.count_if(~test).alias(column) for column, test in is_finite.items()),
+    ).first()
+    for column in filter(found.asDict().get, is_finite):
+        log.warning("%s.%s: %d values are not finite and are published as null", table, column, found[column])
+    types = ", ".join(f"{column} VARCHAR({found[column] or 1})" for column in key_texts)
+    finite = df.withColumns({column: F.when(test, F.col(column)) for column, test in is_finite.items()})
     sharded = finite.withColumn(SHARD, F.pmod(F.hash(PRIMARY_KEYS[table]), F.lit(SHARDS)))
     if upper_case:
         # Spark quotes column names, so they must be in the case that unquoted SQL will ask for.
@@ -183,9 +223,9 @@ def _copy_exactly_once(df: DataFrame, table: str, database: Database, name: str,
     raise RuntimeError(f"{table} was not copied exactly in {_WRITE_ATTEMPTS} attempts")
 
 
-def _index_statements(table: str, name: str) -> Iterator[str]:
+def _index_statements(database: Database, table: str, name: str) -> Iterator[str]:
     yield f"CREATE UNIQUE INDEX {name}_key ON {name} ({PRIMARY_KEYS[table]})"
-    for column in _LOOKUP_COLUMNS.get(table, ()):
+    for column in database.indexable(table, _LOOKUP_COLUMNS.get(table, ())):
         yield f"CREATE INDEX {name}_{column} ON {name} ({column})"
 
 
@@ -207,6 +247,16 @@ def read_sql(spark: SparkSession, database: Database, sql: str, sharded: bool =
     return rows.drop(SHARD) if sharded else rows
 
 
-def read_tables(spark: SparkSession, database: Database) -> Tables:
-    """The published tables, read shard by shard and with only the columns that a job uses."""
-    return Tables(lambda table: read_sql(spark, database, f"SELECT * FROM {table}", sharded=True))
+def read_tables(spark: SparkSession, database: Database, names: Mapping[str, str] = LIVE_NAMES) -> Tables:
+    """The database's tables, with all their rows and only the columns that a job uses.
+
+    A published table is read shard by shard. One that was made some other way, without a ``shard``
+    column, is read over a single connection.
+    """
+
+    def read(table: str) -> DataFrame:
+        whole = partial(read_sql, spark, database, f"SELECT * FROM {names[table]}")
+        rows = whole()
+        return whole(sharded=True) if SHARD in rows.columns else rows
+
+    return Tables(read)

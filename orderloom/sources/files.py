@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -72,13 +72,30 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Write the bytes of a small file to ``target``."""
-    source_system, source_location = _locate(spark, source)
-    target_system, target_location = _locate(spark, target)
-    with closing(source_system.open(source_location)) as reader:
-        with closing(target_system.create(target_location)) as writer:
+def replace_files(spark: SparkSession, sources: Mapping[str, str]) -> None:
+    """Give each target path the bytes of its small source file, so that a reader never meets half a file.
+
+    All are first copied to hidden drafts beside their targets, and only then renamed.
+    """
+    renames = []
+    for target, source in sources.items():
+        source_system, source_location = _locate(spark, source)
+        system, draft = _locate(spark, join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft"))
+        with closing(source_system.open(source_location)) as reader, closing(system.create(draft, False)) as writer:
             reader.transferTo(writer)
+        renames.append((system, draft, _locate(spark, target)[1]))
+    for system, draft, location in renames:
+        if not system.rename(draft, location):
+            _rename_over(spark, system, draft, location)
+
+
+def _rename_over(spark: SparkSession, system, draft, location) -> None:
+    """File systems such as HDFS rename onto an existing file only if asked to."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(draft, location, options)
 
 
 class OwnFolder:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from orderloom.operators.joins import attach, rows_for_batch
+from orderloom.operators.joins import rows_for_batch, with_updates
 from orderloom.sources.store import Contents, Release
 
 
@@ -16,7 +16,8 @@ class KeyedTable:
     """A table kept as a base and a few parts of updates, which readers combine.
 
     ``combine`` reduces any rows to one per key. It must give the same result however the rows are
-    ordered or grouped into steps, as "keep the newest" and "add up" do.
+    ordered or grouped into steps, as "keep the newest" and "add up" do. The files are sorted by the
+    first key, so a lookup of a few keys reads only the pages that hold them.
     """
 
     name: str
@@ -25,17 +26,17 @@ class KeyedTable:
     rewrite_share: float = 0.25
 
     def read(self, store: Contents) -> DataFrame:
-        """The current rows. Base rows without an update pass through without being regrouped."""
-        base = store.read(self.name, slice(1))
+        """The current rows."""
+        base = store.read_parts(self.name, slice(1))
         if len(store.parts(self.name)) == 1:
             return base
-        return self._apply(base, store.read(self.name, slice(1, None)))
+        return with_updates(base, store.read_parts(self.name, slice(1, None)), self.keys, self.combine)
 
     def lookup(self, store: Contents, rows: DataFrame) -> DataFrame:
         """The current rows for the keys of ``rows``, which has this table's columns and is cheap to count."""
         if self.name not in store.tables:
             return rows.limit(0)
-        return self.combine(rows_for_batch(store.read(self.name), rows, *self.keys))
+        return self.combine(rows_for_batch(store.read_parts(self.name), rows, *self.keys))
 
     def upsert(self, release: Release, rows: DataFrame) -> None:
         """Add updates, at most one per key, at a cost that follows their size.
@@ -43,17 +44,13 @@ class KeyedTable:
         Once they lie in many parts, the updates are compacted into one. The base is rewritten only
         when they have grown to ``rewrite_share`` of its rows.
         """
+        key = self.keys[0]
         if not release.is_fragmented(self.name):
-            release.append(self.name, rows)
+            release.append(self.name, rows, lookup_key=key)
             return
-        base = release.read(self.name, slice(1))
-        updates = release.read(self.name, slice(1, None)).unionByName(rows)
+        base = release.read_parts(self.name, slice(1))
+        updates = release.read_parts(self.name, slice(1, None)).unionByName(rows)
         if updates.count() < self.rewrite_share * base.count():
-            release.append(self.name, self.combine(updates), keep=1)
+            release.append(self.name, self.combine(updates), keep=1, lookup_key=key)
         else:
-            release.replace(self.name, self._apply(base, updates))
-
-    def _apply(self, base: DataFrame, updates: DataFrame) -> DataFrame:
-        updated = updates.select(*self.keys).distinct()
-        affected = attach(base, updated, self.keys, "left_semi").unionByName(updates)
-        return attach(base, updated, self.keys, "left_anti").unionByName(self.combine(affected))
+            release.replace(self.name, with_updates(base, updates, self.keys, self.combine), lookup_key=key)

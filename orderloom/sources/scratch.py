@@ -23,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="orderloom-")
+        own = files.OwnFolder(spark, tempfile.gettempdir(), "orderloom")
+        own.remove_at_exit()
+        folder = own.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

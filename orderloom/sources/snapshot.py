@@ -1,7 +1,7 @@
 """Reading a snapshot: one folder with a Parquet table for each export, warehouse table and feed.
 
 The tables are named ``<table>_raw.parquet``, ``wh_<table>.parquet``, ``order_feed.parquet`` and
-``order_item_feed.parquet``. Each may be one file or a folder of files.
+``order_item_feed.parquet``; a later export is ``<table>_raw_next.parquet``. Each may be one file or a folder of files.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from orderloom.sources import files
 from orderloom.sources.arrivals import arriving_files
 from orderloom.sources.csv_exports import without_markers
 from orderloom.sources.store import Store
+from orderloom.sources.warehouse import stored_tables
 
 SCHEMAS = {
     **{f"{table}_raw": schema for table, schema in EXPORT_SCHEMAS.items()},
+    **{f"{table}_raw_next": schema for table, schema in EXPORT_SCHEMAS.items() if table != "sellers"},
     **{f"wh_{table}": schema for table, schema in WAREHOUSE_SCHEMAS.items()},
     "order_feed": ORDER_FEED_SCHEMA,
     "order_item_feed": ITEM_FEED_SCHEMA,
@@ -37,7 +39,13 @@ def export(spark: SparkSession, folder: str) -> Tables:
     return Tables(lambda name: without_markers(table(spark, folder, f"{name}_raw")))
 
 
+def next_export(spark: SparkSession, folder: str) -> Tables:
+    """The later export, read as ``export`` is. It shares the first one's sellers."""
+    names = {name: f"{name}_raw_next" for name in EXPORT_SCHEMAS} | {"sellers": "sellers_raw"}
+    return Tables(lambda name: without_markers(table(spark, folder, names[name])))
+
+
 def warehouse(spark: SparkSession, folder: str) -> Tables:
     """The five typed tables of a snapshot, or of the latest load if ``folder`` is a load's target."""
     store = Store(spark, folder)
-    return Tables(store.read if store.version else lambda name: table(spark, folder, f"wh_{name}"))
+    return stored_tables(store) if store.version else Tables(lambda name: table(spark, folder, f"wh_{name}"))

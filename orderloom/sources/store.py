@@ -9,19 +9,24 @@ and readers of an older release can finish undisturbed. One job may write to a s
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import no_rows
+from orderloom.operators.joins import with_updates
 from orderloom.sources import files
 
 # How many small parts a table that grows batch by batch may gather before they are merged.
 MAX_PARTS = 32
+# A lookup reads whole pages, so a table that is sorted for lookups gets short ones.
+LOOKUP_PAGE_ROWS = 1_000
 
 _RELEASES = "_releases"
 _DATA = "data"
@@ -46,8 +51,20 @@ class Contents:
             raise FileNotFoundError(f"{self.root} holds no table {table}")
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def read(self, table: str, parts: slice = slice(None)) -> DataFrame:
-        """The rows of a table, or of some of its parts."""
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table. Of a table that is updated by versions, only each key's newest."""
+        versions = self.versions(table)
+        if not versions:
+            return self.read_parts(table)
+        base, updates = self.read_parts(table, slice(1)), self.read_parts(table, slice(1, None))
+        return with_updates(base, updates, versions["keys"], partial(keep_last, **versions))
+
+    def versions(self, table: str) -> dict[str, list[str]] | None:
+        """The ``keys`` and ``order_by`` that decide between a table's rows, if its later parts update the first."""
+        return self.tables[table].get("versions") if len(self.parts(table)) > 1 else None
+
+    def read_parts(self, table: str, parts: slice = slice(None)) -> DataFrame:
+        """The rows of some parts of a table just as they were written, superseded or not."""
         return self.spark.read.schema(self.schema(table)).parquet(*self.parts(table)[parts])
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
@@ -63,30 +80,58 @@ class Release(Contents):
         self._folder = folder
 
     def replace(
-        self, table: str, df: DataFrame, save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet
+        self,
+        table: str,
+        df: DataFrame,
+        save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet,
+        lookup_key: str | None = None,
     ) -> DataFrame:
-        """Make ``df`` the table's content, and return it as read back. ``save`` can choose a layout."""
+        """Make ``df`` the table's content, and return it as read back.
+
+        ``save`` can choose a layout. With a ``lookup_key`` each file is sorted by it, so that a filter on
+        that column skips most pages.
+        """
         part = files.join(self._folder, table)
         path = files.join(self.root, part)
-        save(df.write, path)
+        if lookup_key:
+            writer = df.sortWithinPartitions(lookup_key).write.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
+        else:
+            writer = df.write
+        save(writer, path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.tables[table] = {"schema": stored.schema.jsonValue(), "parts": [part]}
         return stored
 
-    def append(self, table: str, df: DataFrame, keep: int | None = None) -> None:
-        """Add ``df`` as a new part after all the table's parts, or after only the first ``keep``."""
+    def append(self, table: str, df: DataFrame, keep: int | None = None, lookup_key: str | None = None) -> None:
+        """Add ``df``, which must have the table's columns, after all its parts or after only the first ``keep``."""
         earlier = self.tables.get(table, {}).get("parts", [])[:keep]
-        self.replace(table, df.to(self.schema(table)) if earlier else df)
-        self.tables[table]["parts"][:0] = earlier
-
-    def append_batch(self, table: str, df: DataFrame) -> None:
+        if not earlier:
+            self.replace(table, df, lookup_key=lookup_key)
+            return
+        entry, schema = self.tables[table], self.schema(table)
+        if sorted(df.columns) != sorted(schema.names):
+            raise ValueError(f"{table} has the columns {schema.names}, so rows with {df.columns} cannot be added")
+        self.replace(table, df.to(schema), lookup_key=lookup_key)
+        self.tables[table] = entry | {"parts": earlier + self.tables[table]["parts"]}
+
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Give a table those of ``columns`` that it lacks. They are null in the rows that it has."""
+        schema = self.schema(table)
+        added = [field for field in columns if field.name not in schema.names]
+        self.tables[table]["schema"] = StructType([*schema, *added]).jsonValue()
+
+    def keep_newest(self, table: str, keys: Sequence[str], order_by: Sequence[str]) -> None:
+        """Declare that of each key's rows only the last by ``order_by`` counts, until the table is replaced."""
+        self.tables[table]["versions"] = {"keys": list(keys), "order_by": list(order_by)}
+
+    def append_batch(self, table: str, df: DataFrame, lookup_key: str | None = None) -> None:
         """Append to a table that only grows. Each run of small parts is merged once, to limit their number."""
         merged = self.notes.get(f"{table}_merged_parts", 0)
         if self.is_fragmented(table, merged):
-            self.append(table, self.read(table, slice(merged, None)).unionByName(df), keep=merged)
+            self.append(table, self.read_parts(table, slice(merged, None)).unionByName(df), merged, lookup_key)
             self.notes[f"{table}_merged_parts"] = merged + 1
         else:
-            self.append(table, df)
+            self.append(table, df, lookup_key=lookup_key)
 
     def is_fragmented(self, table: str, settled_parts: int = 0) -> bool:
         """Whether enough parts have gathered, beyond the settled ones, to be worth merging."""

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.schema import TABLE_NAMES, Tables
+from orderloom.schema import TABLE_NAMES, WAREHOUSE_SCHEMAS, Tables
 from orderloom.sources.store import Store
 
+# Under this name a load notes the catalog database that has its views, or null for the session.
+VIEWS_NOTE = "views"
+
 
 def quoted(identifier: str) -> str:
     """A name or path as one Spark SQL identifier."""
@@ -16,7 +19,12 @@ def quoted(identifier: str) -> str:
 
 def open_warehouse(spark: SparkSession, target: str) -> Tables:
     """The five tables of the latest load. They stay consistent even if another load follows."""
-    return Tables(Store(spark, target).read)
+    return stored_tables(Store(spark, target))
+
+
+def stored_tables(store: Store) -> Tables:
+    """A store's warehouse tables with their declared columns, and with any merged changes applied."""
+    return Tables(lambda table: store.read(table).select(WAREHOUSE_SCHEMAS[table].names))
 
 
 def _register_in_session(tables: Tables) -> None:
@@ -36,13 +44,35 @@ def register_views(store: Store, database: str | None = None) -> None:
     They become views of this session, or lasting views in ``database`` if one is named.
     """
     if database is None:
-        _register_in_session(Tables(store.read))
+        _register_in_session(stored_tables(store))
         return
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for table in TABLE_NAMES:
-        (path,) = store.parts(table)
-        view = f"{quoted(database)}.{table}"
-        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(path)}")
+        store.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{table} AS {_view_query(store, table)}")
+
+
+def follow_with_views(store: Store) -> None:
+    """Point the views that the store's load registered, if it had one, at the current release."""
+    if VIEWS_NOTE in store.notes:
+        register_views(store, store.notes[VIEWS_NOTE])
+
+
+def _view_query(store: Store, table: str) -> str:
+    """``stored_tables`` as SQL that needs nothing but the files."""
+    columns, versions = ", ".join(WAREHOUSE_SCHEMAS[table].names), store.versions(table)
+    if not versions:
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(path)}" for path in store.parts(table))
+
+    def select(path: str, version: list[str]) -> str:
+        return f"SELECT {columns}, {', '.join(version)} FROM parquet.{quoted(path)}"
+
+    (base, *updates), order = store.parts(table), versions["order_by"]
+    in_base = store.spark.read.parquet(base).columns
+    parts = [select(base, [name if name in in_base else f"NULL AS {name}" for name in order])]
+    parts += [select(path, order) for path in updates]
+    newest = f"max_by(struct({columns}), struct({', '.join(order)}))"
+    grouped = f"SELECT {newest} AS newest FROM ({' UNION ALL '.join(parts)}) GROUP BY {', '.join(versions['keys'])}"
+    return f"SELECT newest.* FROM ({grouped})"
 
 
 def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:

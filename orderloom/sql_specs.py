@@ -1,7 +1,8 @@
 """Independent statements of the queries in DuckDB SQL, which the tests compare the Spark results with.
 
 Each lies in the ``sql`` folder of the package that holds the query, and reads the tables of a snapshot
-by name. A line ``-- uses: a, b`` makes the statements ``a`` and ``b`` available in it as tables.
+by name. A line ``-- uses: a, b`` makes the statements ``a`` and ``b`` available in it as tables. The name
+``next_a`` stands for the statement ``a`` over the later export.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_CHANGING_EXPORTS = re.compile(r"\b(customers|products|orders|order_items)_raw\b")
 
 
 def _text(name: str) -> str:
+    if name.startswith("next_"):
+        return _CHANGING_EXPORTS.sub(r"\g<0>_next", sql_spec(name.removeprefix("next_")))
     found = list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
     if len(found) != 1:
         raise KeyError(f"expected one statement called {name}, found {len(found)}")
@@ -38,3 +42,11 @@ def sql_spec_after_load(name: str) -> str:
     steps = ",\n".join(f"{table} AS (\n{sql})" for table, sql in loaded.items())
     accepted = f"SELECT sum(key_violations) = 0 FROM (\n{sql_spec('load_report')})"
     return f"WITH {steps}\nSELECT * FROM (\n{sql_spec(name)})\nWHERE ({accepted})"
+
+
+def sql_spec_by_period(name: str) -> str:
+    """The named statement for all history and for each quarter, as if only that period's orders existed."""
+    quarter = "year(order_purchase_timestamp) || '-Q' || quarter(order_purchase_timestamp)"
+    own_orders = f"WITH wh_orders AS (FROM all_orders WHERE period IN ('all', {quarter}))"
+    periods = f"WITH all_orders AS (FROM wh_orders)\nSELECT * FROM (\n{sql_spec('order_periods')})"
+    return f"{periods},\nLATERAL ({own_orders} SELECT * FROM (\n{sql_spec(name)}))"

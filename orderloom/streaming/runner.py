@@ -17,6 +17,7 @@ from orderloom.session import runs_in_one_process
 from orderloom.sources import files
 from orderloom.sources.scratch import staged, temporary_folder
 from orderloom.sources.store import Release, Store
+from orderloom.sources.warehouse import follow_with_views
 
 ApplyBatch = Callable[[Release, DataFrame], object]
 
@@ -68,6 +69,7 @@ def start(
             with store.release() as release:
                 apply_batch(release, batch)
                 release.notes[_LAST_BATCH] = number
+        follow_with_views(store)
 
     def settle_and_apply(batch: DataFrame, number: int) -> None:
         # State advances only if the batch is computed in full, replayed or not. Reading it back as a

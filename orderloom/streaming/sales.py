@@ -51,15 +51,16 @@ def start_customer_activity(
     orders: DataFrame, items: DataFrame, customers: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Add arriving orders to each person's order count and first and last purchase."""
+    return start(orders, target, partial(add_activity, items=items, customers=customers), every=every)
 
-    def add(release: Release, batch: DataFrame) -> None:
-        sales = facts.delivered_orders(batch)
-        with_lines = rows_for_batch(items.select("order_id"), sales, "order_id").distinct()
-        accounts = narrowed_for_batch(customers, sales, "customer_id")
-        purchases = attach(sales.join(with_lines, "order_id"), accounts, "customer_id")
-        _ACTIVITY.upsert(release, kpis.buyer_activity(purchases))
 
-    return start(orders, target, add, every=every)
+def add_activity(release: Release, orders: DataFrame, items: DataFrame, customers: DataFrame) -> None:
+    """Add one batch of new orders. Only their own lines and accounts are looked up."""
+    sales = facts.delivered_orders(orders)
+    with_lines = rows_for_batch(items.select("order_id"), sales, "order_id").distinct()
+    accounts = narrowed_for_batch(customers, sales, "customer_id")
+    purchases = attach(sales.join(with_lines, "order_id"), accounts, "customer_id")
+    _ACTIVITY.upsert(release, kpis.buyer_activity(purchases))
 
 
 def customer_churn(store: Store, days: int = kpis.CHURN_DAYS) -> DataFrame:
@@ -84,10 +85,10 @@ def start_delivered_lines(
     """
     deliveries = changes.where(facts.is_delivered()).select("order_id")
     events = lines.select(*_LINE_COLUMNS).unionByName(deliveries, allowMissingColumns=True)
-    return start(first_arrivals(events), target, _match_lines, stateful=True, every=every)
+    return start(first_arrivals(events), target, match_lines, stateful=True, every=every)
 
 
-def _match_lines(release: Release, events: DataFrame) -> None:
+def match_lines(release: Release, events: DataFrame) -> None:
     """Match new lines with all deliveries, and waiting lines with new deliveries.
 
     An order is newly delivered only once, so a matched line does no harm among the waiting ones, and
@@ -105,9 +106,9 @@ def _match_lines(release: Release, events: DataFrame) -> None:
         keep_waiting = partial(release.append, df=orphans(new_lines, ready, "order_id"))
     run_together(
         release.spark,
-        partial(keep_waiting, "waiting_lines"),
+        partial(keep_waiting, "waiting_lines", lookup_key="order_id"),
         partial(release.append_batch, "delivered_lines", matched),
-        partial(release.append_batch, "delivered_orders", new_deliveries),
+        partial(release.append_batch, "delivered_orders", new_deliveries, lookup_key="order_id"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderloom import build_session
-from tests.odd_data import odd_export, odd_warehouse
+from tests.odd_data import odd_export, odd_next_export, odd_warehouse
 from tests.support import sample_folder, write_snapshot
 
 
@@ -39,12 +39,16 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("odd"), odd_export(sound_keys=True) | odd_warehouse())
+    export = odd_export(sound_keys=True)
+    later = odd_next_export(export, odd_export(sound_keys=True, seed=2))
+    return write_snapshot(tmp_path_factory.mktemp("odd"), export | later | odd_warehouse())
 
 
 @pytest.fixture(scope="session")
 def broken_keys(tmp_path_factory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("broken"), odd_export(sound_keys=False, seed=5))
+    export = odd_export(sound_keys=False, seed=5)
+    later = odd_next_export(export, odd_export(sound_keys=False, seed=6))
+    return write_snapshot(tmp_path_factory.mktemp("broken"), export | later)
 
 
 @pytest.fixture(scope="session")

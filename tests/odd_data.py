@@ -100,6 +100,20 @@ def odd_export(sound_keys: bool, seed: int = 1) -> dict[str, list]:
     }
 
 
+def odd_next_export(export: dict[str, list], other: dict[str, list]) -> dict[str, list]:
+    """The export taken again: the ids that end in 1 or 2 have the rows of another, and those ending in 7 are gone."""
+
+    def ending_in(rows: list, key: int, endings: str, wanted: bool) -> list:
+        return [row for row in rows if (row[key] or "").endswith(tuple(endings)) == wanted]
+
+    keys = {"customers_raw": 0, "products_raw": 1, "orders_raw": 0, "order_items_raw": 0}
+    later = {
+        f"{table}_next": ending_in(export[table], key, "127", False) + ending_in(other[table], key, "12", True)
+        for table, key in keys.items()
+    }
+    return later | {"products_raw_next": [(n, *row[1:]) for n, row in enumerate(later["products_raw_next"])]}
+
+
 def odd_warehouse(seed: int = 2) -> dict[str, list]:
     """The five typed tables and the two feeds."""
     dice = _Dice(seed)

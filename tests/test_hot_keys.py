@@ -6,26 +6,25 @@ hundred thousand rows are planned as a hundred billion would be.
 
 from __future__ import annotations
 
-import json
-import multiprocessing
 from collections import Counter
-from concurrent.futures import ProcessPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom import build_session
 from orderloom.catalog import named_queries
 from orderloom.operators import joins
 from orderloom.sources import snapshot
+from tests.task_sizes import labelled, measure
 
 ROWS = 120_000
 QUERIES = (
     "sales_lines", "top_categories", "late_sellers", "monthly_trend", "price_outliers", "seller_scorecard",
     "repurchase_intervals", "rolling_active_customers", "second_order_curve", "product_revenue_concentration",
     "top_products_per_category", "products_bought_together", "order_status_history", "merge_order_feed",
-    "incremental_monthly_trend", "stream_customer_churn",
+    "incremental_monthly_trend", "stream_customer_churn", "product_recommendations", "late_delivery_model",
+    "churn_model", "clean_order_items", "reject_audit", "warehouse_load",
 )
 CONTROL = "plain_window"
 SCALED_DOWN = {
@@ -45,9 +44,9 @@ SCALED_DOWN = {
 def write_skewed_tables(spark: SparkSession, folder: str) -> None:
     """Tables in which the value 0 fills a third of every column that refers to another table."""
     for table, schema in snapshot.SCHEMAS.items():
-        if table.endswith("_raw"):
+        if table.endswith("_next"):
             continue
-        columns = ["id"]
+        columns = ["if(id % 3 = 0, 0, id)" if table == "order_items_raw" else "id"]
         for field in schema.fields[1:]:
             noise = f"abs(xxhash64(id, '{field.name}') % {3 * ROWS})"
             if field.name == "order_status":
@@ -64,35 +63,25 @@ def write_skewed_tables(spark: SparkSession, folder: str) -> None:
         rows.toDF(*schema.names).write.parquet(f"{folder}/{table}.parquet")
 
 
-def measure(folder: Path) -> Counter:
-    """For each query, the most shuffled rows that any one task read."""
+def run_queries(spark: SparkSession, folder: Path) -> None:
     joins.BROADCAST_ROWS = 100
-    (folder / "events").mkdir()
-    logging = {"enabled": "true", "dir": str(folder / "events"), "compress": "false", "rolling.enabled": "false"}
-    settings = SCALED_DOWN | {f"spark.eventLog.{name}": value for name, value in logging.items()}
-    with build_session("hot-keys", "local[*]", settings | {"spark.driver.memory": "3g"}) as spark:
-        write_skewed_tables(spark, str(folder))
-        for name in QUERIES:
-            spark.sparkContext.setLocalProperty("query", name)
+    write_skewed_tables(spark, str(folder))
+
+    def run(name: str) -> None:
+        with labelled(spark, name):
             named_queries()[name](spark, str(folder)).write.save(format="noop", mode="append")
-        spark.sparkContext.setLocalProperty("query", CONTROL)
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(run, QUERIES))
+    with labelled(spark, CONTROL):
         orders = snapshot.warehouse(spark, str(folder)).orders
         orders.selectExpr("count(*) OVER (PARTITION BY customer_id)").write.save(format="noop", mode="append")
 
-    owners, largest = {}, Counter()
-    for event in map(json.loads, next((folder / "events").glob("local-*")).read_text().splitlines()):
-        if event["Event"] == "SparkListenerStageSubmitted":
-            owners[event["Stage Info"]["Stage ID"]] = event["Properties"].get("query")
-        elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            largest |= {owners[event["Stage ID"]]: read}
-    return largest
-
 
 @pytest.fixture(scope="module")
 def largest_task(tmp_path_factory) -> Counter:
-    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        return process.submit(measure, tmp_path_factory.mktemp("skewed")).result()
+    """For each query, the most shuffled rows that any one task read."""
+    return measure(run_queries, tmp_path_factory.mktemp("skewed"), SCALED_DOWN).largest_task
 
 
 def test_a_plain_window_does_receive_the_hot_key_whole(largest_task):

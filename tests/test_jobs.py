@@ -17,17 +17,14 @@ from orderloom.cleaning.queries import number_order_items
 from orderloom.plans import load
 from orderloom.quality.queries import sample_raw_values
 from orderloom.quality.rejects import QUARANTINE_TABLE
+from orderloom.reporting.business import QUESTIONS
 from orderloom.schema import TABLE_NAMES, WAREHOUSE_SCHEMAS
 from orderloom.sources import snapshot
 from orderloom.sources.csv_exports import write_export
 from orderloom.sources.store import Store
 from orderloom.sources.warehouse import list_tables, open_warehouse
 from orderloom.sql_specs import sql_spec, sql_spec_after_load
-from tests.support import assert_matches_sql, rows, sql_rows
-
-
-def run(*arguments) -> int:
-    return cli.main([str(argument) for argument in arguments])
+from tests.support import assert_matches_sql, rows, run, sql_rows
 
 
 def published(folder: Path) -> dict[str, bytes]:
@@ -115,6 +112,40 @@ def test_named_queries_and_sql_run_on_a_loaded_warehouse(spark, odd, site, tmp_p
     assert "sellers=8" in capsys.readouterr().out
 
 
+def test_analyse_prints_every_row_of_all_eight_answers(spark, small_sample, tmp_path, capsys):
+    write_export(snapshot.export(spark, small_sample), str(tmp_path / "export"))
+    assert run("analyse", tmp_path / "export", tmp_path / "warehouse") == 0
+    _, *parts = re.split(rf"^({'|'.join(QUESTIONS)})$", capsys.readouterr().out, flags=re.MULTILINE)
+    assert parts[::2] == list(QUESTIONS)
+    for name, table in zip(parts[::2], parts[1::2]):
+        _, *printed = (line.split("|")[1].strip() for line in table.splitlines() if line.startswith("|"))
+        answer = sql_rows(small_sample, sql_spec_after_load(name))
+        expected = ["NULL" if key is None else str(key) for key, *_ in answer]
+        assert [key[:50] for key in printed] == [key[:50] for key in expected] != []
+
+
+def test_reports_from_a_layout_equal_those_from_the_warehouse(spark, site, tmp_path):
+    assert run("layout", site / "warehouse", tmp_path / "layout") == 0
+    assert run("refresh", site / "warehouse", tmp_path / "dashboard", "--layout", tmp_path / "layout") == 0
+    assert published(tmp_path / "dashboard") == published(site / "dashboard")
+
+    def review(name: str, *options: str) -> list[tuple]:
+        assert run("review", tmp_path / "layout", site / "warehouse", "--save", tmp_path / name, *options) == 0
+        return rows(spark.read.parquet(str(tmp_path / name)))
+
+    quarter = review("one", "--period", "2025-Q1")
+    assert quarter and Counter(quarter) == Counter(row for row in review("all") if row[0] == "2025-Q1")
+    assert run("review", tmp_path / "layout", site / "warehouse", "--period", "spring") == cli.FAILED
+
+
+def test_a_reader_keeps_its_whole_file_while_a_refresh_replaces_it(site, tmp_path):
+    (tmp_path / "kpi_summary.csv").write_text("yesterday")
+    with open(tmp_path / "kpi_summary.csv") as reader:
+        assert run("refresh", site / "warehouse", tmp_path) == 0
+        assert reader.read() == "yesterday"
+    assert published(tmp_path) == published(site / "dashboard") and not list(tmp_path.glob(".*draft*"))
+
+
 def test_an_unknown_query_is_a_usage_error(capsys):
     assert run("list") == 0 and "monthly_trend" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="2"):

@@ -1,17 +1,23 @@
-"""The standing reports on six orders, with figures worked out by hand."""
+"""The standing reports and analyses on six orders, with figures worked out by hand."""
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
+from orderloom.feeds.queries import order_status_history
+from orderloom.insights import queries as insights
 from orderloom.operators.frames import with_doubles
+from orderloom.quality.queries import unusual_order_days
 from orderloom.reporting import business, queries
 from orderloom.sources.snapshot import warehouse
 from tests.support import assert_same_rows, rows, write_snapshot
 
+JANUARY, FEBRUARY, APRIL, MAY, JUNE = (date(2024, month, 1) for month in (1, 2, 4, 5, 6))
+
 
 @pytest.fixture(scope="module")
 def six_orders(tmp_path_factory) -> str:
@@ -84,3 +90,96 @@ def test_cards(spark, six_orders):
     assert rows(queries.kpi_cards(spark, six_orders).select("value", "direction")) == [
         ("$315", None), ("33.3%", "up"), ("33.3%", "down"), ("$78.75", None), ("$45", "down"),
     ]
+
+
+def test_the_month_strip_and_the_category_ranking(spark, six_orders):
+    strip = [
+        (JANUARY, "Jan 24", 180.0, 1.0, None, "—", JANUARY, JUNE),
+        (APRIL, "Apr 24", 90.0, 0.5, "down", "-50%", JANUARY, JUNE),
+        (JUNE, "Jun 24", 45.0, 0.25, "down", "-50%", JANUARY, JUNE),
+    ]
+    assert_same_rows(rows(queries.revenue_momentum(spark, six_orders)), strip)
+    ranking = [(1, "toys", "toys", 175.0, 3, 58.33, 100), (2, "books", "books", 140.0, 2, 70.0, 80)]
+    assert_same_rows(rows(queries.category_ranking(spark, six_orders)), ranking)
+
+
+def test_a_second_account_reactivates_its_person_in_bridge_cohort_and_curve(spark, six_orders):
+    bridge = [
+        (JANUARY, "new", 2, 180.0),
+        (FEBRUARY, "lapsed", 2, -180.0),
+        (APRIL, "new", 1, 90.0),
+        (MAY, "lapsed", 1, -90.0),
+        (JUNE, "reactivated", 1, 45.0),
+    ]
+    assert_same_rows(rows(insights.revenue_bridge(spark, six_orders)), bridge)
+    cohorts = [(JANUARY, 0, 2, 2, 180.0, 100.0), (JANUARY, 5, 2, 1, 45.0, 50.0), (APRIL, 0, 1, 1, 90.0, 100.0)]
+    assert_same_rows(rows(insights.cohort_retention(spark, six_orders)), cohorts)
+    curve = [(90, 3, 0, 0.0), (162, 2, 0, 0.0), (172, 1, 1, 1.0)]
+    assert_same_rows(rows(insights.second_order_curve(spark, six_orders)), curve)
+
+
+def test_a_later_return_does_not_undo_earlier_churn(spark, six_orders):
+    history = [
+        (JANUARY, datetime(2023, 10, 22), 0, 0, None),
+        (APRIL, datetime(2024, 1, 2), 0, 0, None),
+        (JUNE, datetime(2024, 4, 1), 3, 1, 33.3),
+    ]
+    assert_same_rows(rows(insights.churn_history(spark, six_orders)), history)
+
+
+def test_equal_frequencies_get_equal_scores(spark, six_orders):
+    scores = [
+        ("u1", datetime(2024, 6, 30), 2, 195.0, 4, 4, 4),
+        ("u2", datetime(2024, 1, 20), 1, 30.0, 1, 1, 1),
+        ("u3", datetime(2024, 4, 1), 1, 90.0, 2, 1, 2),
+    ]
+    assert_same_rows(rows(insights.rfm_scores(spark, six_orders)), scores)
+
+
+def test_drilldown_subtotals_count_orders_and_people_once(spark, six_orders):
+    cells = {row[3:6]: row[6:] for row in rows(insights.revenue_drilldown(spark, six_orders))}
+    assert len(cells) == 1 + 3 + 2 + 2 + 3 + 4 + 4 + 4
+    assert cells[None, None, None] == (315.0, 4, 3)
+    assert cells[None, "RJ", None] == (135.0, 2, 2)
+    assert cells[None, None, "toys"] == (175.0, 3, 2)
+    assert cells[JANUARY, "SP", "books"] == (50.0, 1, 1)
+
+
+def test_an_order_is_open_until_the_day_it_arrives_and_overdue_after_its_estimate(spark, six_orders):
+    def days(first: date, count: int, state: str, waiting: int, overdue: int = 0) -> list[tuple]:
+        return [(first + timedelta(n), state, waiting, overdue) for n in range(count)]
+
+    expected = [
+        *days(date(2024, 1, 10), 10, "SP", 1),
+        *days(date(2024, 1, 20), 1, "SP", 2),
+        *days(date(2024, 1, 21), 1, "SP", 2, overdue=1),
+        *days(date(2024, 1, 22), 8, "SP", 1),
+        *days(FEBRUARY, 8, "SP", 1),
+        *days(date(2024, 6, 30), 1, "RJ", 1),
+    ]
+    assert_same_rows(rows(insights.daily_delivery_backlog(spark, six_orders)), expected)
+
+
+def test_a_status_that_comes_back_starts_a_new_period(spark, tmp_path):
+    one, two, three = (datetime(2025, 1, day) for day in (1, 2, 3))
+    changes = [(5, "shipped", three), (1, "shipped", one), (1, "shipped", one), (4, "shipped", two), (3, None, two)]
+    feed = [(number, "o", None, status, *[None] * 5, time, three) for number, status, time in changes]
+    periods = [("o", 1, "shipped", one, two, 1), ("o", 2, None, two, two, 1), ("o", 3, "shipped", two, None, 2)]
+    assert_same_rows(rows(order_status_history(spark, write_snapshot(tmp_path, {"order_feed": feed}))), periods)
+
+
+def test_a_lost_and_a_swollen_day_are_unusual(spark, tmp_path):
+    volumes = dict.fromkeys(range(60), 16) | {3: 0, 52: 0, 54: 36, 55: 49}
+    times = [datetime(2024, 1, 1) + timedelta(day) for day, orders in volumes.items() for _ in range(orders)]
+    orders = [(str(n), "c", "shipped", time, *[None] * 4) for n, time in enumerate(times)]
+    found = unusual_order_days(spark, write_snapshot(tmp_path, {"wh_orders": orders}))
+    assert_same_rows(rows(found), [(date(2024, 2, 22), 0, 16, -8.0), (date(2024, 2, 25), 49, 16, 6.0)])
+
+
+def test_analyses_agree_with_the_kpis_on_awkward_data(spark, odd):
+    latest, overall = max(insights.churn_history(spark, odd).collect()), queries.churn_rate(spark, odd).first()
+    assert all(latest[name] == overall[name] for name in ("eligible_customers", "churned_customers", "churn_rate_pct"))
+
+    revenue = Counter(dict(rows(queries.monthly_trend(spark, odd).select("month", "revenue"))))
+    for month, change in rows(insights.revenue_bridge(spark, odd).groupBy("month").sum("revenue_change")):
+        assert change == pytest.approx(revenue[month] - revenue[(month - timedelta(1)).replace(day=1)], abs=1e-6)

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.tables import distinct_products
 from orderloom.plans import layout
 from orderloom.plans.queries import database_round_trip
+from orderloom.plans.refresh import refresh_from_database
+from orderloom.reporting import facts
+from orderloom.reporting.report_files import read_report
 from orderloom.schema import EXPORT_COLUMNS, TABLE_NAMES, Tables
 from orderloom.sources import database, scratch, snapshot
-from orderloom.sources.csv_exports import MissingColumns, read_export, write_export
+from orderloom.sources.csv_exports import LineBreaksInFields, MissingColumns, read_export, write_export
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.store import Store
 from tests.support import assert_same_rows, executed_plan, frame, rows, settings, write_snapshot
@@ -61,6 +64,32 @@ def test_products_without_line_numbers_keep_their_file_order(spark, tmp_path, mu
         assert rows(products.groupBy("product_category_name").count()) == [("toys", 300)]
 
 
+def test_each_table_is_split_unless_its_own_fields_span_lines(spark, tmp_path):
+    items = [(f"o{n}", "1", 'a "b"', '5" nail', "1,50", None) for n in range(2_000)]
+    lines = [f'{order},1,"a ""b""",5" nail,"1,50",\r\n' for order, *_ in items]
+    folder = export_with(
+        tmp_path,
+        order_items=",".join(EXPORT_COLUMNS["order_items"]) + "\r\n" + "".join(lines),
+        sellers='seller_id,seller_state,seller_city\ns"1,SP,"Rio\ns2,RJ,Natal"\n',
+    )
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
+        export = read_export(spark, folder)
+        assert export.order_items.select(F.spark_partition_id()).distinct().count() > 15
+        assert_same_rows(rows(export.order_items), items)
+        assert rows(export.sellers) == [('s"1', "Rio\ns2,RJ,Natal", "SP")]
+    with pytest.raises(LineBreaksInFields, match="sellers_raw"):
+        read_export(spark, folder, multiline=False)
+
+
+def test_rows_with_other_columns_are_not_appended(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.release() as release:
+        release.replace("numbers", spark.range(2))
+    with pytest.raises(ValueError, match="extra"), store.release() as release:
+        release.append("numbers", spark.range(2).withColumn("extra", F.lit(1)))
+    assert Store(spark, str(tmp_path)).version == 1
+
+
 def test_a_release_is_invisible_until_it_is_complete(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.release() as release:
@@ -144,10 +173,12 @@ def test_the_layout_holds_every_row_once_even_for_a_new_catalog(spark, odd, laid
 
 def test_the_layout_prunes_and_joins_without_a_shuffle(spark, laid_out):
     tables = layout.open_layout(laid_out)
-    joined = tables.orders.where("month = DATE'2024-03-01'").join(tables.order_items, "order_id")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = executed_plan(joined)
-    assert "Exchange" not in plan and "PartitionFilters: [isnotnull(month" in plan
+    march = tables.with_orders(tables.orders.where("month = DATE'2024-03-01'"))
+    for report in (facts.delivered_lines, facts.valued_orders):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+            regular, oversized = executed_plan(report(march)).split("BroadcastHashJoin", 1)
+        assert "SortMergeJoin" in regular and "Exchange" not in regular and "SortMergeJoin" not in oversized
+        assert "PartitionFilters: [isnotnull(month" in regular
 
 
 def test_the_layout_spreads_an_oversized_order_over_several_files(laid_out):
@@ -172,11 +203,35 @@ def test_database_round_trip_keeps_every_value_and_replaces_the_tables(spark, od
     assert rows(database.read_sql(spark, target, extremes)) == [(Decimal("1234567.89"), datetime(2024, 1, 31))]
 
 
-def test_numbers_that_sql_lacks_are_published_as_null(spark, tmp_path, target):
+def test_a_change_in_the_database_shows_in_the_next_refresh(spark, small_sample, tmp_path, target):
+    def revenue() -> Decimal:
+        refresh_from_database(spark, target, str(tmp_path))
+        return Decimal(dict(rows(read_report(spark, str(tmp_path), "kpi_summary")))["total_revenue"])
+
+    tables = snapshot.warehouse(spark, small_sample)
+    database.publish(tables, target)
+    before, order = revenue(), facts.dated(facts.orders_fact(tables)).first().order_id
+    insert = f"INSERT INTO order_items (id, order_id, product_id, price) VALUES (-1, '{order}', 'p', 7.25)"
+    with database._transaction(spark, target) as connection:
+        database._execute(connection, [insert])
+    with settings(spark, {database.URL_SETTING: target.url}):
+        database_round_trip(spark, small_sample)
+    assert revenue() == before + Decimal("7.25")
+    assert database.read_sql(spark, target, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 5
+
+
+def test_a_missing_database_fails_the_refresh_aloud(spark, tmp_path, target, caplog):
+    with pytest.raises(Exception, match="absent"):
+        refresh_from_database(spark, database.Database("jdbc:derby:memory:absent"), str(tmp_path))
+    assert "KPI refresh failed" in caplog.text and not list(tmp_path.iterdir())
+
+
+def test_numbers_that_sql_lacks_are_published_as_null(spark, tmp_path, target, caplog):
     products = [(weight, "toys", float(weight)) for weight in ("nan", "-inf", "1.5")]
     database.publish(snapshot.warehouse(spark, write_snapshot(tmp_path, {"wh_products": products})), target)
     restored = database.read_tables(spark, target).products.select("product_id", "product_weight_g")
     assert dict(rows(restored)) == {"nan": None, "-inf": None, "1.5": 1.5}
+    assert "products.product_weight_g: 2 values are not finite" in caplog.text
 
 
 def test_a_failed_publication_keeps_the_previous_tables(spark, small_sample, target):
