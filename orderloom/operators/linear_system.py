@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators import joins
 from orderloom.operators.frames import sum_by, union_all
 from orderloom.operators.joins import attach, broadcast_if_small, flag_orphans
-from orderloom.sources.scratch import measured_checkpoint
+from orderloom.sources.scratch import checkpoint, measured_checkpoint
 
 # Groups up to this size stay in one task and are summed in place. Larger ones stay spread over tasks,
 # at the price of an aggregation and a join in every step.
@@ -23,10 +24,15 @@ _WORST = f"max(abs({_CORRECTION}))"
 
 
 class _Matrix(NamedTuple):
-    """The number of unknowns, the links of ordinary groups, those of giant groups and a bound on their number."""
+    """The number of unknowns, the links of ordinary groups, those of giant groups and a bound on their number.
+
+    While the unknowns can be broadcast, all ordinary links are ``cached`` by group. Beyond that they are cached by
+    node, apart from those of ``busy`` nodes. Either way a step moves them by one shuffle less.
+    """
 
     unknowns: int
-    local: DataFrame
+    cached: DataFrame
+    busy: DataFrame | None
     spread: DataFrame
     most_giants: int
 
@@ -43,26 +49,36 @@ def solve_coupled(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, m
     products of a step are taken in the pass that checkpoints it, as Chronopoulos and Gear (1989)
     arrange the method.
     """
-    giants = links.groupBy("group").count().where(F.col("count") > LARGEST_LOCAL_GROUP).select("group")
-    links = flag_orphans(links, giants, "group", "local")
+    links = _flag_ordinary(links, "group", "local")
     links, counted = measured_checkpoint(links, rows=F.count("*"), local=F.count_if("local"))
     state, start = measured_checkpoint(_starting_state(nodes, links), rows=F.count("*"), worst=F.expr(_WORST))
     if not start["worst"]:
         return state.select("node", "solution")
 
-    local = _arranged_by_group(links.where("local"), counted["local"]).persist()
+    if start["rows"] <= joins.BROADCAST_ROWS:
+        cached, busy = _arranged(links.where("local"), "group", counted["local"]), None
+    else:
+        flagged = checkpoint(_flag_ordinary(links.where("local"), "node", "quiet"))
+        is_quiet = F.col("quiet") & F.col("node").isNotNull()
+        cached, busy = _arranged(flagged.where(is_quiet), "node", counted["local"]), flagged.where(~is_quiet)
     most_giants = (counted["rows"] - counted["local"]) // (LARGEST_LOCAL_GROUP + 1)
     try:
-        matrix = _Matrix(start["rows"], local, links.where("NOT local"), most_giants)
+        matrix = _Matrix(start["rows"], cached.persist(), busy, links.where("NOT local"), most_giants)
         return _iterate(matrix, state, tolerance * start["worst"], max_steps).select("node", "solution")
     finally:
-        local.unpersist()
+        cached.unpersist()
+
+
+def _flag_ordinary(links: DataFrame, key: str, flag: str) -> DataFrame:
+    """Flag the links whose ``key`` has few enough of them for one task."""
+    crowded = links.groupBy(key).count().where(F.col("count") > LARGEST_LOCAL_GROUP)
+    return flag_orphans(links, crowded, key, flag)
 
 
-def _arranged_by_group(links: DataFrame, rows: int) -> DataFrame:
-    """Partition by group. The count is chosen here, as adaptive execution does not resize what is cached."""
+def _arranged(links: DataFrame, key: str, rows: int) -> DataFrame:
+    """Partition by a key. The count is chosen here, as adaptive execution does not resize what is cached."""
     busy = min(links.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_LINKS_PER_TASK)
-    return links.repartition(max(busy, rows // _MOST_LINKS_PER_TASK + 1), "group").sortWithinPartitions("group")
+    return links.repartition(max(busy, rows // _MOST_LINKS_PER_TASK + 1), key).sortWithinPartitions(key)
 
 
 def _iterate(matrix: _Matrix, state: DataFrame, goal: float, max_steps: int) -> DataFrame:
@@ -99,10 +115,11 @@ def _with_image(matrix: _Matrix, state: DataFrame) -> DataFrame:
     """Add ``image``, the product of the matrix with the corrections."""
     values = broadcast_if_small(state.selectExpr("node", f"{_CORRECTION} AS value"), matrix.unknowns)
     pull = "-weight * sum(weight * value) OVER (PARTITION BY group) AS image"
-    terms = [
-        state.selectExpr("*", f"diagonal * {_CORRECTION} AS image"),
-        attach(matrix.local, values, "node").selectExpr("node", pull),
-    ]
+    if matrix.busy is None:
+        local = attach(matrix.cached, values, "node")
+    else:
+        local = matrix.cached.join(values, "node").unionByName(attach(matrix.busy, values, "node"))
+    terms = [state.selectExpr("*", f"diagonal * {_CORRECTION} AS image"), local.selectExpr("node", pull)]
     if matrix.most_giants:
         sums = attach(matrix.spread, values, "node").groupBy("group").agg(F.expr("sum(weight * value) AS value"))
         members = attach(matrix.spread, broadcast_if_small(sums, matrix.most_giants), "group")
