@@ -31,6 +31,8 @@ _PRIOR_BUYERS = 2
 _VOTE_PARTS = 10**9
 # The candidates for a longer history, such as a reseller's, are scored by several tasks. No result depends on it.
 _HISTORY_PER_TASK = 10_000
+# Nearly everybody's popular candidates are among this many best sellers, which are therefore broadcast.
+_TOP_RANKS = 1_000
 
 
 def _catalog(history: DataFrame) -> DataFrame:
@@ -90,6 +92,12 @@ def _popular_gaps(owned: DataFrame, people: DataFrame, count: int) -> DataFrame:
     return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
 
 
+def _with_popularity(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
+    is_top, popularity = F.col("rank") <= _TOP_RANKS, catalog.drop("product_id")
+    top = candidates.join(F.broadcast(popularity.where(is_top)), "rank")
+    return top.unionByName(attach(candidates.where(~is_top), popularity, "rank"))
+
+
 def _best(scored: DataFrame, keys: list[str], count: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("score"), "rank"))
     return scored.withColumn("position", position).where(F.col("position") <= count)
@@ -108,7 +116,7 @@ def recommend(history: DataFrame, count: int = 10, min_confidence: float = MIN_C
 
     suggested = attach(owned, _rules(owned, catalog, min_confidence), "rank")
     suggested = suggested.select(PERSON, "products", F.inline("rules"))
-    popular = attach(_popular_gaps(owned, people, count), catalog.drop("product_id"), "rank")
+    popular = _with_popularity(_popular_gaps(owned, people, count), catalog)
     # An owned product comes without a popularity, which rules it out in the same aggregation.
     votes = union_all([suggested, popular, owned])
     scored = (

@@ -39,7 +39,7 @@ def _run(work: Callable[[SparkSession, Path], Any], folder: Path, settings: Mapp
     logging = {f"spark.eventLog.{name}": value for name, value in logging.items()}
     with build_session("measured", "local[*]", {**settings, **logging, "spark.driver.memory": "4g"}) as spark:
         measured, labels = Measurements(Counter(), Counter(), Counter(), work(spark, folder)), {}
-    for event in map(json.loads, next((folder / "events").glob("local-*")).read_text().splitlines()):
+    for event in map(json.loads, next((folder / "events").glob("local-*")).read_bytes().splitlines()):
         if event["Event"] == "SparkListenerStageSubmitted":
             labels[event["Stage Info"]["Stage ID"]] = event["Properties"].get("label")
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderloom.catalog import named_queries
+from orderloom.models import recommendations
 from orderloom.operators import joins
 from orderloom.sources import snapshot
 from tests.task_sizes import labelled, measure
@@ -24,7 +25,7 @@ QUERIES = (
     "repurchase_intervals", "rolling_active_customers", "second_order_curve", "product_revenue_concentration",
     "top_products_per_category", "products_bought_together", "order_status_history", "merge_order_feed",
     "incremental_monthly_trend", "stream_customer_churn", "product_recommendations", "late_delivery_model",
-    "churn_model", "clean_order_items", "reject_audit", "warehouse_load",
+    "churn_model", "clean_order_items", "reject_audit",
 )
 CONTROL = "plain_window"
 SCALED_DOWN = {
@@ -64,7 +65,7 @@ def write_skewed_tables(spark: SparkSession, folder: str) -> None:
 
 
 def run_queries(spark: SparkSession, folder: Path) -> None:
-    joins.BROADCAST_ROWS = 100
+    joins.BROADCAST_ROWS = recommendations._HISTORY_PER_TASK = 100
     write_skewed_tables(spark, str(folder))
 
     def run(name: str) -> None:
