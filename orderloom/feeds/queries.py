@@ -16,9 +16,13 @@ from orderloom.sources.store import Store
 
 
 def merge_order_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The warehouse's orders after the change feed has been merged into a stored copy of them."""
+    """The warehouse's orders after the change feed has been merged into a stored copy of them.
+
+    If ``target`` is a loaded warehouse, the changes are merged into its own orders instead.
+    """
     store = Store(spark, target or scratch_folder(spark, "orders"))
-    orders.seed_orders(store, snapshot.warehouse(spark, folder).orders)
+    if orders.CURRENT_ORDERS.name not in store.tables:
+        orders.seed_orders(store, snapshot.warehouse(spark, folder).orders)
     orders.merge_changes(store, snapshot.table(spark, folder, "order_feed"))
     return orders.current_orders(store).drop("changed_at")
 

@@ -69,7 +69,7 @@ def _change_counts(keys: DataFrame) -> DataFrame:
 def compare_exports(old_raw: Tables, new_raw: Tables, target: str) -> DataFrame:
     """Clean two exports, each with its own medians, store their differences in ``target`` and return the changed keys.
 
-    The store gets the ``changed_rows`` under each table's name, the ``changed_keys`` of all tables, and
+    The store gets each table's ``changed_rows`` as ``changed_<table>``, the ``changed_keys`` of all tables, and
     ``change_counts`` with each table's added, removed and altered keys. Broken keys stop nothing.
     """
     spark = new_raw.orders.sparkSession
@@ -79,7 +79,7 @@ def compare_exports(old_raw: Tables, new_raw: Tables, target: str) -> DataFrame:
         def compare(table: str) -> DataFrame:
             sides = run_together(spark, lambda: old[table], lambda: new[table])
             rows = changed_rows(*(side.select(EXPORT_COLUMNS[table]) for side in sides), _ROW_KEYS[table])
-            return changed_keys(release.replace(table, rows), _ROW_KEYS[table])
+            return changed_keys(release.replace(f"changed_{table}", rows), _ROW_KEYS[table])
 
         per_table = run_together(spark, *(partial(compare, table) for table in TABLE_NAMES))
         keys = release.replace(CHANGED_KEYS, stack("table_name", dict(zip(TABLE_NAMES, per_table))))

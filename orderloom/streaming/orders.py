@@ -21,11 +21,14 @@ from orderloom.reporting.facts import is_open
 from orderloom.schema import PROMISED, TIME
 from orderloom.session import run_together
 from orderloom.sources.store import Release, Store
+from orderloom.sources.warehouse import VIEWS_NOTE
 from orderloom.streaming.runner import first_arrivals, start
 
 
 def start_cleaning(raw: DataFrame, customers: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Clean raw orders as they arrive. A row that is sent again, however much later, is dropped."""
+    if VIEWS_NOTE in Store(raw.sparkSession, target).notes:
+        raise ValueError(f"{target} is a loaded warehouse, whose orders would be repeated by appending to them")
 
     def append(release: Release, rows: DataFrame) -> None:
         release.append_batch("orders", accept_orders(rows, narrowed_for_batch(customers, rows, "customer_id")))

@@ -73,7 +73,7 @@ def test_changes_ignore_spelling_and_keep_both_sides_of_a_key(spark, exports, tm
     assert_same_rows(rows(store.read(reloads.CHANGED_KEYS)), expected)
     counts = {table: tuple(figures) for table, *figures in rows(store.read(reloads.CHANGE_COUNTS))}
     assert (counts["orders"], counts["sellers"]) == ((1, 1, 2), (0, 0, 0))
-    cities = store.read("customers").select("customer_city", "old_rows", "new_rows")
+    cities = store.read("changed_customers").select("customer_city", "old_rows", "new_rows")
     assert_same_rows(rows(cities), [("Natal", 1, 0), ("Recife", 0, 1)])
 
 
@@ -125,5 +125,6 @@ def test_changes_merged_into_a_warehouse_leave_each_order_once_for_every_reader(
         assert_same_rows(rows(spark.table("merged.orders")), rows(orders))
         assert rows(monthly_revenue(spark, warehouse)) == [(JANUARY, 1 + 2 + 8 + 16, 4)]
 
+    assert run("query", "stream_clean_orders", feed, "--target", warehouse) == cli.FAILED
     assert run("load", exports / "old", warehouse) == 0
     assert rows(monthly_revenue(spark, warehouse)) == [(JANUARY, 31, 5)]
