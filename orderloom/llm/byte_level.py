@@ -1,4 +1,4 @@
-"""Reading a byte-level BPE tokenizer file, with shortcuts for the short Latin chunks that fill most corpora.
+"""Reading a byte-level BPE tokenizer file, with shortcuts for the ordinary text that fills most corpora.
 
 The ``tokenizers`` package spends most of its time tracking character offsets, which nothing here needs. A shortcut
 is used only if it reproduces that package on a trial, and only for characters on which Unicode versions agree.
@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from orderloom.llm.chunks import CACHED_CHUNK_BYTES, cut_chunks
+from orderloom.llm.chunks import TOKEN_ID, cut_chunks
 
 # How a byte-level tokenizer splits words unless its file has a pattern of its own.
 USUAL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -25,7 +26,10 @@ USUAL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
-_is_short_latin = re.compile(rf"[\x00-\xff]{{1,{CACHED_CHUNK_BYTES}}}").fullmatch
+# What the shortcuts take: text of a bounded size in Latin-1, which normalisation never composes; or, where
+# nothing is normalised, also in the long-settled European and East Asian blocks and common punctuation.
+_LATIN = re.compile(r"[\x00-\xff]{1,20000}")
+_SETTLED = re.compile(r"[\x00-\u0377\u0384-\u0523\u2000-\u20b5\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]{1,20000}")
 _SPACING_TRIAL = "One two,  three's\nfour \n\n 56 six.\n Seven\t eight \n"
 _TRIALS = [_SPACING_TRIAL, *(f"{letter}a{letter}{letter}1 {letter}!" for letter in map(chr, range(256)))]
 
@@ -51,8 +55,8 @@ class TokenizerFile:
         normal = normalizer.normalize_str(text) if normalizer else text
         return [word for word, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
 
     def separators(self) -> bytes:
         """Space and line feed if the tokenizer splits there anyway; otherwise none, so that texts stay whole."""
@@ -78,12 +82,12 @@ class TokenizerFile:
         def quick(text: str) -> list[str]:
             return [word.encode().decode("latin-1").translate(BYTE_LETTERS) for word in find_words(fold(text))]
 
-        return self._with_shortcut(self._words, quick)
+        return self._with_shortcut(self._words, quick, _LATIN)
 
-    def encoder(self) -> Callable[[str], list[int]]:
+    def encoder(self) -> Callable[[str], np.ndarray]:
         """From a text to its ids, with nothing added at either end."""
         model, byte_of = self.settings()["model"], {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
-        if model["type"] != "BPE":
+        if model["type"] != "BPE" or self._tokenizer.normalizer:
             return self._ids
         merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
         ids = [model["vocab"].get(token) for token in (*BYTE_LETTERS, *merged)]
@@ -91,10 +95,10 @@ class TokenizerFile:
             return self._ids
         ranks = dict(zip((token.translate(byte_of).encode("latin-1") for token in (*BYTE_LETTERS, *merged)), ids))
         by_rank = tiktoken.Encoding("ranks", pat_str=USUAL_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return self._with_shortcut(self._ids, by_rank.encode_ordinary)
+        return self._with_shortcut(self._ids, partial(by_rank.encode_to_numpy, disallowed_special=()), _SETTLED)
 
-    def _with_shortcut(self, exact: Callable[[str], list], quick: Callable[[str], list]) -> Callable[[str], list]:
-        if any(quick(trial) != exact(trial) for trial in _TRIALS):
+    def _with_shortcut(self, exact: Callable, quick: Callable, suitable: re.Pattern) -> Callable[[str], Sequence]:
+        if any(list(quick(trial)) != list(exact(trial)) for trial in _TRIALS):
             return exact
-        has_added_token = self.added_tokens().search
-        return lambda text: quick(text) if _is_short_latin(text) and not has_added_token(text) else exact(text)
+        is_suitable, has_added_token = suitable.fullmatch, self.added_tokens().search
+        return lambda text: quick(text) if is_suitable(text) and not has_added_token(text) else exact(text)

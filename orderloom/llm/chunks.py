@@ -25,8 +25,11 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _SPACING_TRIAL = "One two,  three's\nfour \n\n 5 six.\n Seven\t eight \n"
 
 
-def cut_chunks(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each separator that surely follows no white space. Gives the chunks and each text's bounds."""
+def cut_chunks(texts: pa.Array, separators: bytes, words: int = 1) -> tuple[pa.Array, np.ndarray]:
+    """Chunks of up to so many ``words``, and each text's bounds among them.
+
+    A word ends before a separator that surely follows no white space.
+    """
     data, bounds = bytes_and_bounds(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     for separator in separators:
@@ -36,6 +39,10 @@ def cut_chunks(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray
     after_wide = cuts[previous >= 0x80]
     is_cut[cuts[previous <= 0x20]] = False
     is_cut[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+    if words > 1:
+        chosen = np.flatnonzero(is_cut)[::words]
+        is_cut[:] = False
+        is_cut[chosen] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts), np.searchsorted(cuts, bounds)

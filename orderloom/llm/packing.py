@@ -7,7 +7,7 @@ unsigned 32-bit numbers, which ``numpy.frombuffer(ids, "<u4")`` reads.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
 import numpy as np
@@ -27,13 +27,15 @@ from orderloom.llm.batches import (
     ship_library,
 )
 from orderloom.llm.byte_level import TokenizerFile
-from orderloom.llm.chunks import TOKEN_ID, ChunkCache
+from orderloom.llm.chunks import TOKEN_ID, cut_chunks
 from orderloom.llm.corpus import columns_except, spare_name
 
 WINDOW = 1024
 END_ID = 0
 # Enough documents that short pieces fill the gaps of long ones, and few enough for one task.
 DOCUMENTS_PER_SHARD = 20_000
+# The tokenizer's working memory then stays small, however long a text is.
+_WORDS_PER_CALL = 500
 
 
 class _Cutter:
@@ -44,7 +46,7 @@ class _Cutter:
         self._window, self._end_id = window, end_id
 
     def __call__(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        ids, text_bounds = self._cache.token_ids(docs["text"])
+        ids, text_bounds = self._token_ids(docs["text"])
         ids, doc_tokens = np.insert(ids, text_bounds[1:], self._end_id), np.diff(text_bounds) + 1
         piece_bounds = bounds_of(-(-doc_tokens // self._window))
         doc, start = owners(piece_bounds), places(piece_bounds) * self._window
@@ -53,14 +55,15 @@ class _Cutter:
         columns = [docs["doc_id"].take(doc), start, length, doc_tokens[doc], content]
         return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    @cached_property
-    def _cache(self) -> ChunkCache:
-        encode = self._file.encoder()
-
-        def packed_ids(chunks: list[str]) -> list[bytes]:
-            return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(encode, chunks)]
+    def _token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode, separators = self._tokenizer
+        passages, bounds = cut_chunks(texts, separators, _WORDS_PER_CALL)
+        ids = [encode(passage.decode()) for passage in passages.to_pylist()]
+        return np.concatenate([np.zeros(0, TOKEN_ID), *ids], dtype=TOKEN_ID), bounds_of(list(map(len, ids)))[bounds]
 
-        return ChunkCache(packed_ids, self._file.separators())
+    @cached_property
+    def _tokenizer(self) -> tuple[Callable[[str], np.ndarray], bytes]:
+        return self._file.encoder(), self._file.separators()
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
