@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import build_session
 from orderloom.llm import exact_dedup, packing, pii, quality, queries, simhash
 from orderloom.llm.corpus import table, tokenizer_file
-from orderloom.sources.scratch import staged
+from orderloom.sources import files
+from orderloom.sources.scratch import staged, temporary_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back, so a lost executor never costs an earlier stage.
+    Only the last is kept, until the application ends.
+    """
+    docs, (*earlier, (_, last)) = table(spark, sf_dir, "documents"), STAGES
+    with temporary_folder(spark, "stages") as folder:
+        for name, stage in earlier:
+            docs = staged(stage(spark, docs, sf_dir), files.join(folder, name))
+        return staged(last(spark, docs, sf_dir))
 
 
 def main() -> None:

@@ -60,7 +60,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    present, counted = measured_checkpoint(present.withColumn("draw", F.xxhash64("doc_id") / 2.0**64), n=F.count("*"))
+    # Draws lie evenly from -0.5 to 0.5, so only about twice as many rows as are wanted need to be ranked.
+    likely = present.where(F.col("draw") + 0.5 <= (2 * most_rows + 100) / max(counted["n"], 1))
+    chosen = likely.orderBy("draw", "doc_id").limit(most_rows).drop("draw")
     texts = docs.select("doc_id", body().alias("text")).join(broadcast_if_small(chosen, most_rows), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 

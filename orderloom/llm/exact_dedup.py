@@ -16,7 +16,9 @@ from orderloom.sources.scratch import checkpoint
 
 RUNS = 64
 FAN_IN = 4
-_IDENTITY = ["digest", "n_bytes", "checksum"]
+_IDENTITY = ["digest", "n_bytes", "witness"]
+
+TextFunction = Callable[[Column], Column]
 
 
 def without_white_space(text: Column) -> Column:
@@ -29,8 +31,8 @@ def merge_runs(entries: DataFrame, runs: int = RUNS, fan_in: int = FAN_IN) -> Da
 
     The runs form a binomial tree: at each level a run is handed to the one whose number is its own with more of
     the low bits cleared, so that ``fan_in`` runs meet. Spark aggregates a struct by sorting, so each level is
-    a merge in digest order. Entries with one digest are united only if their length and an independent
-    checksum verify it.
+    a merge in digest order. Entries with one digest are united only if their lengths and their
+    independent witnesses verify that the texts are the same.
 
     A run is striped over all tasks by digest, so not even the root passes through one task, and a text with
     a third of all rows leaves each task as one entry.
@@ -47,7 +49,7 @@ def merge_runs(entries: DataFrame, runs: int = RUNS, fan_in: int = FAN_IN) -> Da
             return entries.drop("run")
 
 
-def _verdicts(docs: DataFrame, normalise: Callable[[Column], Column], runs: int, fan_in: int) -> DataFrame:
+def _verdicts(docs: DataFrame, normalise: TextFunction, witness: TextFunction, runs: int, fan_in: int) -> DataFrame:
     described = docs.select(
         "doc_id", text_key().alias("text_key"), F.length(body()).alias("n_chars"), normalise(body()).alias("normal")
     )
@@ -56,7 +58,7 @@ def _verdicts(docs: DataFrame, normalise: Callable[[Column], Column], runs: int,
             {
                 "digest": F.unhex(F.sha2("normal", 256)),
                 "n_bytes": F.octet_length("normal"),
-                "checksum": F.xxhash64("normal"),
+                "witness": witness(F.col("normal")),
                 "run": F.spark_partition_id() % runs,
             }
         ).drop("normal")
@@ -75,7 +77,11 @@ def _verdicts(docs: DataFrame, normalise: Callable[[Column], Column], runs: int,
 
 
 def exact_copies(
-    docs: DataFrame, normalise: Callable[[Column], Column] = without_white_space, runs: int = RUNS, fan_in: int = FAN_IN
+    docs: DataFrame,
+    normalise: TextFunction = without_white_space,
+    witness: TextFunction = F.xxhash64,
+    runs: int = RUNS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, digest)`` for every row; ``digest`` is the normalised text's SHA-256.
 
@@ -83,10 +89,12 @@ def exact_copies(
     null last. Null, empty and blank texts form one group, and long texts are compared in full. A repeated row
     counts each time in ``group_size``, and its repeats share one verdict. No rows give no rows. Columns
     other than ``doc_id`` and ``text`` are ignored.
+
+    With ``witness=lambda text: text`` every merge compares the texts themselves, and so shuffles them.
     """
-    return _verdicts(docs, normalise, runs, fan_in).drop("text_key")
+    return _verdicts(docs, normalise, witness, runs, fan_in).drop("text_key")
 
 
-def drop_exact_copies(docs: DataFrame, normalise: Callable[[Column], Column] = without_white_space) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, normalise: TextFunction = without_white_space) -> DataFrame:
     """The one row of each group of ``exact_copies`` that stays, with all its columns, even if it was repeated."""
-    return keep_documents(docs, _verdicts(docs, normalise, RUNS, FAN_IN))
+    return keep_documents(docs, _verdicts(docs, normalise, F.xxhash64, RUNS, FAN_IN))

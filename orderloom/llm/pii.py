@@ -72,6 +72,6 @@ def mask_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
     """
     masked = spare_name(docs, "masked")
     compute = partial(_for_suspects, examine=partial(_masked, model=model or default_span_model()), otherwise=None)
-    updates = {"text": F.col(masked), "n_chars": F.length(masked)}
-    updates = {name: F.coalesce(value, F.col(name)) for name, value in updates.items() if name in docs.columns}
+    kinds, changed = dict(docs.dtypes), {"text": F.col(masked), "n_chars": F.length(masked)}
+    updates = {name: F.coalesce(value.cast(kinds[name]), name) for name, value in changed.items() if name in kinds}
     return add_columns(docs, readable_body(), f"{masked} string", compute).withColumns(updates).drop(masked)

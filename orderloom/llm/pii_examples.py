@@ -46,7 +46,8 @@ LOOKALIKES = [
     *["#", "##", "19##", "20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:3#:0#", "19##-20##", "(19##)", "##%", "+##.#"],
     *["version #.#", "#.##.#", "v#.#.##", "$#,###.##", "#,###,###", "### ###", "##.######", "###-###", "## ## ###"],
     *["#" * 6, "#" * 8, "#" * 10, "#" * 13, "#" * 20, "978-#-###-#####-#", "3##.##.9##.#", "##.4##.#.##", "#.#.#.#.#"],
-    *["~#", "~##~", "~####", "~-####", "@~", "~@~", "commit " + "&" * 40, "&" * 32, "id=" + "&" * 18, '~ = "' + "&" * 40],
+    *["~#", "~##~", "~####", "~-####", "@~", "~@~"],
+    *["commit " + "&" * 40, "&" * 32, "id=" + "&" * 18, '~ = "' + "&" * 40],
     *["https://~.com/~/#####", "~_#.~", "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "*" * 12, "^" * 20, "~ at ~ dot ~"],
     *_CARD_LAYOUTS,
 ]

@@ -8,7 +8,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.llm.batches import add_columns, as_lists, bounds_of, bytes_and_bounds, owners, places, values_and_bounds
 from orderloom.llm.corpus import body, labelled_sample, spare_name

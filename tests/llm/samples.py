@@ -73,13 +73,3 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
-
-
-def components(nodes: Iterable, links: Iterable[Sequence]) -> set[frozenset]:
-    """The connected sets of nodes, by plain merging."""
-    group = {node: frozenset([node]) for node in nodes}
-    for first, second in links:
-        if second not in group[first]:
-            merged = group[first] | group[second]
-            group.update(dict.fromkeys(merged, merged))
-    return set(group.values())

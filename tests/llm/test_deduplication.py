@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import bk_trees, exact_dedup, queries, simhash
 from orderloom.sql_specs import sql_spec
-from tests.llm.samples import awkward_documents, components, documents, edited, prose, read_table
-from tests.support import assert_same_rows, executed_plan, frame, rows
+from tests.llm.samples import awkward_documents, documents, edited, prose, read_table
+from tests.support import assert_same_rows, components, executed_plan, frame, rows
 
 
 def true_fingerprint(text: str | None) -> int:
@@ -57,16 +57,16 @@ def test_exact_copies_among_awkward_documents(spark):
 
     docs = documents(spark, data, ["kept", "Text_Key", "digest"])
     assert_same_rows(rows(exact_dedup.exact_copies(docs)), expected)
-    assert_same_rows(rows(exact_dedup.exact_copies(docs, runs=3, fan_in=2)), expected)
+    assert_same_rows(rows(exact_dedup.exact_copies(docs, witness=lambda text: text, runs=3, fan_in=2)), expected)
     assert_same_rows(rows(exact_dedup.drop_exact_copies(docs)), survivors)
     assert rows(exact_dedup.drop_exact_copies(documents(spark, []))) == []
 
 
 def test_colliding_digests_are_not_merged_at_any_level(spark):
     entries = [(run, b"same", 5, run % 2, (run,), 1) for run in range(8)]
-    schema = "run int, digest binary, n_bytes int, checksum long, rank struct<doc_id: long>, size long"
+    schema = "run int, digest binary, n_bytes int, witness long, rank struct<doc_id: long>, size long"
     merged = exact_dedup.merge_runs(frame(spark, entries, schema).repartition(4), runs=8, fan_in=2)
-    assert_same_rows(rows(merged.select("checksum", "rank.doc_id", "size")), [(0, 0, 4), (1, 1, 4)])
+    assert_same_rows(rows(merged.select("witness", "rank.doc_id", "size")), [(0, 0, 4), (1, 1, 4)])
     plan = executed_plan(merged)
     assert plan.count("Exchange hashpartitioning") == 3 and "HashAggregate" not in plan and "Python" not in plan
 

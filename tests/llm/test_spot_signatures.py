@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.spot_matching import signature_classes
 from orderloom.llm.spot_signatures import SpotRule, add_signatures, as_text, compare_texts
-from tests.llm.samples import awkward_documents, components, documents, edited, prose
-from tests.support import assert_same_rows, executed_plan, frame, rows
+from tests.llm.samples import awkward_documents, documents, edited, prose
+from tests.support import assert_same_rows, components, executed_plan, frame, rows
 
 
 def true_signatures(text: str | None, rule: SpotRule = SpotRule()) -> set:
