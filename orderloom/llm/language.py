@@ -1,4 +1,4 @@
-"""The language of web pages, by Bayesian fusion of their text, their markup and their address.
+"""The language of web pages and documents, by Bayesian fusion of their text, their markup and their address.
 
 ``P(language | page)`` is proportional to ``P(text | language) P(declared | language) P(language | address)``.
 The last two factors are learned from the pages themselves, by grouping what their texts suggest.
@@ -7,11 +7,13 @@ Probabilities are array columns with one element per language.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import add_columns
+from orderloom.llm.batches import add_columns, readable_body
 from orderloom.llm.corpus import body
 from orderloom.llm.language_profiles import LanguageProfiles
 from orderloom.operators.joins import attach
@@ -62,6 +64,12 @@ def declared_language(html: Column) -> Column:
     return F.lower(F.coalesce(*(F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS)))
 
 
+def read_pages(pages: DataFrame) -> DataFrame:
+    """From ``(page_id, url, html)`` to the ``(page_id, url, text, declared)`` that ``identify_languages`` takes."""
+    html = body("html")
+    return pages.select("page_id", "url", visible_text(html).alias("text"), declared_language(html).alias("declared"))
+
+
 def _normalised(weights: Column) -> Column:
     """The weights as shares of their sum; all 0 if that is 0."""
 
@@ -124,15 +132,15 @@ def _declaration_likelihood(evidence: DataFrame, languages: list[str]) -> Column
     return F.coalesce(F.try_element_at(table, F.col("declared")), F.lit([1.0] * size))
 
 
-def _page_evidence(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """One narrow row per page, so that the markup is read once and never shuffled."""
-    text = F.make_valid_utf8(visible_text(body("html")))
-    read = add_columns(pages.select("page_id", "url", "html"), text, "logs array<double>", profiles)
+def _evidence(pages: DataFrame, profiles: LanguageProfiles, keys: Sequence[str]) -> DataFrame:
+    """One narrow row per page, so that its text is read once and never shuffled."""
+    pages = pages.select(F.struct(*keys).alias("key"), "url", "text", "declared")
+    read = add_columns(pages, readable_body(), "logs array<double>", profiles)
     host = F.nullif(F.rtrim(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(".")), F.lit(""))
     likelihood = F.transform("logs", lambda value: F.exp(value - F.col("top")))
     vote = _normalised(_product("likelihood", F.lit(profiles.shares)))
     return (
-        read.select("page_id", host.alias("host"), declared_language(body("html")).alias("declared"), "logs")
+        read.select("key", host.alias("host"), "declared", "logs")
         .withColumn("top", F.array_max("logs"))
         .withColumn("likelihood", likelihood)
         .withColumn("vote", F.when(F.col("top") < 0, vote).otherwise(F.lit([0.0] * len(profiles.languages))))
@@ -142,13 +150,14 @@ def _page_evidence(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     )
 
 
-def identify_languages(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``(page_id, host, lang, confidence, text_lang, declared_lang, address_lang)`` for ``(page_id, url, html)``.
+def identify_languages(pages: DataFrame, profiles: LanguageProfiles, keys: Sequence[str] = ("page_id",)) -> DataFrame:
+    """From ``(*keys, url, text, declared)`` to ``(*keys, host, lang, confidence)`` and three more columns.
 
-    The last three say what each kind of evidence favours alone, and are null where it is missing: a null or
-    empty page is judged by its address, one without an address by the languages' overall shares. Long pages
-    are read in full. Ties go to the first code in alphabetical order, and without profiles every page is ``und``.
-    A repeated row votes and is returned each time, no rows give no rows, and other columns are ignored.
+    ``text_lang``, ``declared_lang`` and ``address_lang`` say what each kind of evidence favours alone, and are null
+    where it is missing: a null or empty page is judged by its address, one without an address by the languages'
+    overall shares. Long pages are read in full. Ties go to the first code in alphabetical order, and without
+    profiles every page is ``und``. A repeated row votes and is returned each time, no rows give no rows, and
+    other columns are ignored.
     """
     if not profiles.languages:
         profiles = LanguageProfiles([UNDETERMINED], [1.0], np.zeros((1, profiles.log_probabilities.shape[1])))
@@ -156,11 +165,11 @@ def identify_languages(pages: DataFrame, profiles: LanguageProfiles) -> DataFram
     def favourite(weights: str) -> Column:
         return F.get(F.lit(profiles.languages), F.array_position(weights, F.array_max(weights)).cast("int") - 1)
 
-    evidence = checkpoint(_page_evidence(pages, profiles))
+    evidence = checkpoint(_evidence(pages, profiles, keys))
     fused = _product(_product("likelihood", _declaration_likelihood(evidence, profiles.languages)), "prior")
     judged = _with_address_priors(evidence, profiles).withColumn("posterior", _normalised(fused))
     return judged.select(
-        "page_id",
+        "key.*",
         "host",
         favourite("posterior").alias("lang"),
         F.array_max("posterior").alias("confidence"),

@@ -60,9 +60,15 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each web page's language, among those that the documents are labelled with."""
-    return language.identify_languages(table(spark, folder, "pages"), fit_profiles(table(spark, folder, "documents")))
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page and each document, among those that the documents are labelled with.
+
+    A row has either a ``doc_id`` or a ``page_id``. A document declares nothing, and its source serves as its host.
+    """
+    docs = table(spark, folder, "documents")
+    texts = docs.select("doc_id", F.col("source").alias("url"), "text")
+    everything = texts.unionByName(language.read_pages(table(spark, folder, "pages")), allowMissingColumns=True)
+    return language.identify_languages(everything, fit_profiles(docs), ["doc_id", "page_id"])
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

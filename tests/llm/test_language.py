@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import language, queries
 from orderloom.llm.corpus import table
-from orderloom.llm.language_profiles import fit_profiles
+from orderloom.llm.language_profiles import LanguageProfiles, fit_profiles
 from tests.llm.samples import read_table
 from tests.support import frame, rows
 
@@ -22,6 +23,11 @@ def profiles(spark):
     return fit_profiles(frame(spark, texts, "text string, lang string"))
 
 
+def identify(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    clashing = dict.fromkeys(["key", "host", "vote", "lang", "logs"], F.lit("clash"))
+    return language.identify_languages(language.read_pages(pages).withColumns(clashing), profiles)
+
+
 def test_markup_is_no_text_and_declarations_are_found(spark):
     pages = {
         '<HTML class=x LANG="de-AT"><p>a&amp;b</p>': ("a b", "de"),
@@ -48,8 +54,8 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
         ("", '<html lang="xx">', "de"),
     ]
     data = [(-1, *page) for page in known] + [(n, url, html) for n, (url, html, _) in enumerate(cases)]
-    pages = frame(spark, data, PAGES).withColumns(dict.fromkeys(["host", "vote", "lang", "logs"], F.lit("clash")))
-    found = language.identify_languages(pages, profiles).orderBy("page_id").collect()
+    pages = frame(spark, data, PAGES).withColumns(dict.fromkeys(["text", "declared"], F.lit("clash")))
+    found = identify(pages, profiles).orderBy("page_id").collect()
     assert [row.lang for row in found[len(known) :]] == [expected for *_, expected in cases]
 
     overruled, by_host, *_, declared, tied = found[len(known) :]
@@ -60,7 +66,7 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
 
 def test_priors_are_smoothed_down_the_hierarchy_without_a_pages_own_vote(spark, profiles):
     data = [(1, "http://a.x.org", None), *[(2, "http://a.x.org", GERMAN * 9)] * 2, (None, "http://b.x.org", GERMAN * 9)]
-    found = language.identify_languages(frame(spark, data, PAGES), profiles).collect()
+    found = identify(frame(spark, data, PAGES), profiles).collect()
     of_host = (1 + language.SMOOTHING * 0.5) / (1 + language.SMOOTHING)
     of_page = (2 + language.SMOOTHING * of_host) / (2 + language.SMOOTHING)
     assert [row.lang for row in found] == ["de"] * 4
@@ -68,15 +74,25 @@ def test_priors_are_smoothed_down_the_hierarchy_without_a_pages_own_vote(spark,
 
 
 def test_no_pages_and_no_profiles(spark, profiles):
-    assert rows(language.identify_languages(frame(spark, [], PAGES), profiles)) == []
+    assert rows(identify(frame(spark, [], PAGES), profiles)) == []
     nothing = fit_profiles(frame(spark, [], "text string, lang string"))
-    found = language.identify_languages(frame(spark, [(1, "http://a.de", GERMAN)], PAGES), nothing)
+    found = identify(frame(spark, [(1, "http://a.de", GERMAN)], PAGES), nothing)
     assert rows(found.select("page_id", "lang")) == [(1, "und")]
 
 
 def test_the_sample_pages_are_identified_even_without_their_declarations(spark, sample):
     truth = {page["page_id"]: page["url"].split("/")[3] for page in read_table(sample, "pages")}
     undeclared = table(spark, sample, "pages").withColumn("html", F.regexp_replace("html", ' lang="..?"', ""))
-    from_text = language.identify_languages(undeclared, fit_profiles(table(spark, sample, "documents")))
-    for found, accuracy in ((from_text, 0.97), (queries.page_languages(spark, sample), 0.98)):
-        assert sum(truth[row.page_id] == row.lang for row in found.collect()) >= accuracy * len(truth)
+    from_text = identify(undeclared, fit_profiles(table(spark, sample, "documents")))
+    assert sum(truth[row.page_id] == row.lang for row in from_text.collect()) >= 0.97 * len(truth)
+
+    found = queries.languages(spark, sample).collect()
+    assert sum(truth.get(row.page_id) == row.lang for row in found) >= 0.98 * len(truth)
+    assert len(found) == len(truth) + len(read_table(sample, "documents"))
+
+
+def test_held_out_documents_are_identified_from_their_text(spark, sample):
+    docs = table(spark, sample, "documents").withColumns(dict.fromkeys(["url", "declared"], F.lit(None).cast("string")))
+    unseen = docs.where(queries.is_held_out()).withColumnRenamed("lang", "truth")
+    found = language.identify_languages(unseen, fit_profiles(docs.where(~queries.is_held_out())), ["truth"]).collect()
+    assert sum(row.truth == row.lang for row in found) >= 0.97 * len(found) > 0
