@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -25,11 +25,14 @@ USUAL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # The letter that stands for each byte in a vocabulary: itself if it is visible, or else the next from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+# Follows the ids of each text where several are encoded at once. No vocabulary is this large.
+END_MARK = 2**31
 
 # What the shortcuts take: text of a bounded size in Latin-1, which normalisation never composes; or, where
 # nothing is normalised, also in the long-settled European and East Asian blocks and common punctuation.
 _LATIN = re.compile(r"[\x00-\xff]{1,20000}")
 _SETTLED = re.compile(r"[\x00-\u0377\u0384-\u0523\u2000-\u20b5\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]{1,20000}")
+_NO_CHARACTER = "\uffff"
 _SPACING_TRIAL = "One two,  three's\nfour \n\n 56 six.\n Seven\t eight \n"
 _TRIALS = [_SPACING_TRIAL, *(f"{letter}a{letter}{letter}1 {letter}!" for letter in map(chr, range(256)))]
 
@@ -55,8 +58,9 @@ class TokenizerFile:
         normal = normalizer.normalize_str(text) if normalizer else text
         return [word for word, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+    def _ids(self, texts: Sequence[str]) -> np.ndarray:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return np.fromiter((number for encoding in encodings for number in (*encoding.ids, END_MARK)), TOKEN_ID)
 
     def separators(self) -> bytes:
         """Space and line feed if the tokenizer splits there anyway; otherwise none, so that texts stay whole."""
@@ -82,23 +86,32 @@ class TokenizerFile:
         def quick(text: str) -> list[str]:
             return [word.encode().decode("latin-1").translate(BYTE_LETTERS) for word in find_words(fold(text))]
 
-        return self._with_shortcut(self._words, quick, _LATIN)
+        if any(quick(trial) != self._words(trial) for trial in _TRIALS):
+            return self._words
+        return lambda text: quick(text) if _LATIN.fullmatch(text) else self._words(text)
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """From a text to its ids, with nothing added at either end."""
+    def encoder(self) -> Callable[[Sequence[str]], np.ndarray]:
+        """From some texts to their ids, end to end, with nothing added but ``END_MARK`` after each text's."""
+        by_rank, has_added_token = self._by_rank(), self.added_tokens().search
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            together = "".join(texts)
+            if _SETTLED.fullmatch(together) and not has_added_token(together):
+                return by_rank.encode_to_numpy(_NO_CHARACTER.join([*texts, ""]), allowed_special="all")
+            middle = len(texts) // 2
+            return np.concatenate([encode(texts[:middle]), encode(texts[middle:])]) if middle else self._ids(texts)
+
+        return encode if by_rank and np.array_equal(encode(_TRIALS), self._ids(_TRIALS)) else self._ids
+
+    def _by_rank(self) -> tiktoken.Encoding | None:
+        """The same vocabulary as a table of ranks, if it normalises nothing and its ids follow its merges."""
         model, byte_of = self.settings()["model"], {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
         if model["type"] != "BPE" or self._tokenizer.normalizer:
-            return self._ids
-        merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
-        ids = [model["vocab"].get(token) for token in (*BYTE_LETTERS, *merged)]
-        if None in ids or ids[256:] != sorted(set(ids[256:])) or not set("".join(merged)) <= set(BYTE_LETTERS):
-            return self._ids
-        ranks = dict(zip((token.translate(byte_of).encode("latin-1") for token in (*BYTE_LETTERS, *merged)), ids))
-        by_rank = tiktoken.Encoding("ranks", pat_str=USUAL_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return self._with_shortcut(self._ids, partial(by_rank.encode_to_numpy, disallowed_special=()), _SETTLED)
-
-    def _with_shortcut(self, exact: Callable, quick: Callable, suitable: re.Pattern) -> Callable[[str], Sequence]:
-        if any(list(quick(trial)) != list(exact(trial)) for trial in _TRIALS):
-            return exact
-        is_suitable, has_added_token = suitable.fullmatch, self.added_tokens().search
-        return lambda text: quick(text) if is_suitable(text) and not has_added_token(text) else exact(text)
+            return None
+        tokens = [*BYTE_LETTERS, *("".join(pair).replace(" ", "") for pair in model["merges"])]
+        ids = list(map(model["vocab"].get, tokens))
+        if None in ids or ids[256:] != sorted(set(ids[256:])) or set("".join(tokens)) != set(BYTE_LETTERS):
+            return None
+        ranks = {token.translate(byte_of).encode("latin-1"): number for token, number in zip(tokens, ids)}
+        marks = {_NO_CHARACTER: END_MARK}
+        return tiktoken.Encoding("ranks", pat_str=USUAL_SPLIT, mergeable_ranks=ranks, special_tokens=marks)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm.batches import (
+    BLOCK_SIZE,
     as_binaries,
+    as_lists,
     block_ranges,
     bounds_of,
     owners,
@@ -25,8 +27,9 @@ from orderloom.llm.batches import (
     readable_body,
     share,
     ship_library,
+    values_and_bounds,
 )
-from orderloom.llm.byte_level import TokenizerFile
+from orderloom.llm.byte_level import END_MARK, TokenizerFile
 from orderloom.llm.chunks import TOKEN_ID, cut_chunks
 from orderloom.llm.corpus import columns_except, spare_name
 
@@ -34,8 +37,6 @@ WINDOW = 1024
 END_ID = 0
 # Enough documents that short pieces fill the gaps of long ones, and few enough for one task.
 DOCUMENTS_PER_SHARD = 20_000
-# The tokenizer's working memory then stays small, however long a text is.
-_WORDS_PER_CALL = 500
 
 
 class _Cutter:
@@ -56,13 +57,17 @@ class _Cutter:
         return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     def _token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and each text's bounds, encoding each distinct chunk once."""
         encode, separators = self._tokenizer
-        passages, bounds = cut_chunks(texts, separators, _WORDS_PER_CALL)
-        ids = [encode(passage.decode()) for passage in passages.to_pylist()]
-        return np.concatenate([np.zeros(0, TOKEN_ID), *ids], dtype=TOKEN_ID), bounds_of(list(map(len, ids)))[bounds]
+        chunks, bounds = cut_chunks(texts, separators)
+        chunks = chunks.dictionary_encode()
+        marked = encode(chunks.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        lengths = np.diff(np.flatnonzero(marked == END_MARK), prepend=-1) - 1
+        ids, ends = values_and_bounds(as_lists(marked[marked != END_MARK], bounds_of(lengths)).take(chunks.indices))
+        return ids, ends[bounds]
 
     @cached_property
-    def _tokenizer(self) -> tuple[Callable[[str], np.ndarray], bytes]:
+    def _tokenizer(self) -> tuple[Callable[[list[str]], np.ndarray], bytes]:
         return self._file.encoder(), self._file.separators()
 
 
@@ -71,7 +76,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, en
     cutter = share(docs.sparkSession, _Cutter(tokenizer_path, window, end_id))
 
     def cut(batches):
-        return (cutter.value(batch[rows]) for batch in batches for rows in block_ranges(batch["text"]))
+        # The larger a block, the more of its words are repeats.
+        return (cutter.value(batch[rows]) for batch in batches for rows in block_ranges(batch["text"], 3 * BLOCK_SIZE))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable_body().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from orderloom.llm import chunks, queries
 from orderloom.llm.batches import block_ranges
+from orderloom.llm.byte_level import END_MARK, TokenizerFile
 from orderloom.llm.corpus import tokenizer_file
 from orderloom.llm.piece_lattice import UNKNOWN_PENALTY, Segmenter
 from orderloom.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
@@ -100,6 +101,19 @@ def test_counts_are_those_of_the_library(name, texts):
     assert counts.tolist() == [true_count(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER])
+def test_the_shortcuts_change_nothing(name):
+    dice, (counter, library) = random.Random(2), counters(name)
+    parts = [*map(chr, range(256)), *FRAGMENTS * 8, *prose(1, 300).split(), *(mark * 9 for mark in "=-.0a ")]
+    texts = ["".join(dice.choices(parts, k=dice.randint(1, 7))) for _ in range(10_000)]
+    texts += ["".join(f"a{chr(code)}'s {chr(code)}1" for code in range(n, n + 32)) for n in range(0, 0x3200, 32)]
+    texts += ["", "\uffff", " " * 30_000]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded = TokenizerFile(tokenizer_file(name)).encoder()(texts)
+    assert encoded.tolist() == [number for ids in expected for number in (*ids, END_MARK)]
+    assert counter(pa.array(texts))[0].tolist() == list(map(len, expected))
+
+
 def test_pairs_of_equal_rank_merge_from_the_left():
     assert count_merges(list("aaa"), {("a", "a"): 0, ("aa", "a"): 1}) == 2
     assert count_merges(list("aaa"), {("a", "a"): 0, ("a", "aa"): 1}) == 1
@@ -132,7 +146,9 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(tmp_path):
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "spaced.json").write_text(json.dumps(definition))
     tokenizer, texts = Tokenizer.from_file(str(tmp_path / "spaced.json")), ODD_TEXTS[1:]
-    assert chunks.safe_separators(tokenizer) == b""
+    spaced = TokenizerFile(str(tmp_path / "spaced.json"))
+    assert spaced.separators() == b""
+    assert spaced.encoder()(texts).tolist() == [n for text in texts for n in (*tokenizer.encode(text).ids, END_MARK)]
     (counts,) = TokenCounter(str(tmp_path / "spaced.json"))(pa.array(texts))
     assert counts.tolist() == [len(tokenizer.encode(text)) for text in texts]
 
