@@ -84,11 +84,12 @@ def _rules(owned: DataFrame, catalog: DataFrame, min_confidence: float) -> DataF
 def _popular_gaps(owned: DataFrame, people: DataFrame, count: int) -> DataFrame:
     """Ranks that include each person's ``count`` most popular unowned products.
 
-    Each of those lies within ``count`` places of the top, or of an owned product that is itself near
-    the top. Looking behind owned products avoids walking the ranking for one person in one task.
+    Cut the ranking into blocks of ``count``. Each of those products lies in the first block or in one that follows
+    a block with an owned product. Looking there avoids walking the ranking for one person in one task.
     """
     near_top = owned.where(F.col("rank") < F.col("products") + count)
-    starts = people.withColumn("rank", F.lit(0)).unionByName(near_top)
+    block_ends = near_top.withColumn("rank", F.ceil(F.col("rank") / count) * count).distinct()
+    starts = people.withColumn("rank", F.lit(0)).unionByName(block_ends)
     return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
 
 
