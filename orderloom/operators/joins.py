@@ -56,8 +56,6 @@ def _look_up_small_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str]
         return None
     if rows <= PUSHED_KEYS:
         table = table.where(_is_one_of(keys[0], list({value for (value,) in batch.select(keys[0]).collect()})))
-        if len(keys) == 1:
-            return table
     return attach(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
 
 
