@@ -27,6 +27,9 @@ from orderloom.sources.scratch import scratch_folder
 BLOCK_SIZE = 2 << 20
 _ROW_OVERHEAD = 16
 
+# Spark fills a batch with 64 MB by default, and holds several copies of it outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -35,7 +38,14 @@ def _add_modules(archive: zipfile.ZipFile, package: Path) -> None:
         archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library, and batches of two blocks unless the session has chosen a size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * BLOCK_SIZE)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in the session's Python workers, unless it was submitted as an archive."""
     context, package = spark.sparkContext, Path(orderloom.__file__).parent
     if context in _supplied_contexts or not package.is_dir():
@@ -51,7 +61,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of fixed size to the workers. Each keeps it, with its caches, from one task to the next."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import block_ranges, bytes_and_bounds, readable_body, ship_library
+from orderloom.llm.batches import block_ranges, bytes_and_bounds, prepare_workers, readable_body
 from orderloom.llm.words import LETTERS
 
 MOST_LANGUAGES = 256
@@ -76,7 +76,7 @@ def fit_profiles(docs: DataFrame) -> LanguageProfiles:
 
     counts = np.zeros((len(sizes), _BUCKETS))
     if sizes:
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         number = F.array_position(F.lit(list(sizes)), code) - 1
         texts = known.select(number.alias("language"), readable_body().alias("text"))
         partial_counts = texts.mapInArrow(partial(_count_trigrams, languages=len(sizes)), "cell long, count long")

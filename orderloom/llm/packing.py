@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm.batches import (
-    BLOCK_SIZE,
     as_binaries,
     as_lists,
     block_ranges,
     bounds_of,
     owners,
     places,
+    prepare_workers,
     readable_body,
     share,
-    ship_library,
     values_and_bounds,
 )
 from orderloom.llm.byte_level import END_MARK, TokenizerFile
@@ -35,8 +34,8 @@ from orderloom.llm.corpus import columns_except, spare_name
 
 WINDOW = 1024
 END_ID = 0
-# Enough documents that short pieces fill the gaps of long ones, and few enough for one task.
-DOCUMENTS_PER_SHARD = 20_000
+# Enough documents that short pieces fill the gaps of long ones, and few enough that shards spread evenly over tasks.
+DOCUMENTS_PER_SHARD = 2_500
 
 
 class _Cutter:
@@ -76,8 +75,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, en
     cutter = share(docs.sparkSession, _Cutter(tokenizer_path, window, end_id))
 
     def cut(batches):
-        # The larger a block, the more of its words are repeats.
-        return (cutter.value(batch[rows]) for batch in batches for rows in block_ranges(batch["text"], 3 * BLOCK_SIZE))
+        return (cutter.value(batch[rows]) for batch in batches for rows in block_ranges(batch["text"]))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable_body().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -159,7 +157,7 @@ def best_fit_decreasing(pieces: DataFrame, shards: int, window: int = WINDOW) ->
     stream past its open windows, so a task holds only window numbers. The result does not depend on how
     the input is partitioned. Sequence ids are unique but may have gaps.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     shard = spare_name(pieces, "shard")
     dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
