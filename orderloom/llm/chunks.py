@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 from orderloom.llm.batches import as_binaries, bounds_of, bytes_and_bounds
 
@@ -22,7 +21,6 @@ TOKEN_ID = np.dtype("<u4")
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_SPACING_TRIAL = "One two,  three's\nfour \n\n 5 six.\n Seven\t eight \n"
 
 
 def cut_chunks(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
@@ -41,29 +39,6 @@ def cut_chunks(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray
     return as_binaries(data, cuts), np.searchsorted(cuts, bounds)
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer that a JSON text defines, without truncation or padding."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def safe_separators(tokenizer: Tokenizer) -> bytes:
-    """Space and line feed if the tokenizer splits there anyway; otherwise none, so that texts stay whole."""
-
-    def words(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(t.rstrip or t.content.split() != [t.content] for t in added):
-        return b""
-    chunks, _ = cut_chunks(pa.array([_SPACING_TRIAL]), b" \n")
-    apart = [word for chunk in chunks.to_pylist() for word in words(chunk.decode())]
-    return b" \n" if apart == words(_SPACING_TRIAL) else b""
-
-
 class ChunkCache:
     """Applies ``compute``, which maps a list of chunks to their results, to whole texts."""
 

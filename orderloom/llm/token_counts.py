@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property
 from heapq import heapify, heappop, heappush
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers.pre_tokenizers import ByteLevel
 
 from orderloom.llm.batches import add_columns, readable_body
-from orderloom.llm.chunks import CACHED_CHUNK_BYTES, ChunkCache, load_tokenizer, safe_separators
+from orderloom.llm.byte_level import BYTE_LETTERS, TokenizerFile
+from orderloom.llm.chunks import CACHED_CHUNK_BYTES, ChunkCache
 
-_CACHED_WORDS = 100_000
+# Chunks that differ only in case or punctuation have the same words. A worker remembers this many.
+_CACHED_WORDS = 400_000
 
 
 def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
@@ -54,42 +52,40 @@ class TokenCounter:
     """Counts for a byte-level BPE tokenizer file. Its own rules normalise and split; the merging is done here."""
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self._definition)
+        self._file = TokenizerFile(path)
+        settings = self._file.settings()
         model, added = settings["model"], settings["added_tokens"]
         self._word_end = model.get("end_of_word_suffix") or ""
-        alphabet = {letter + end for letter in ByteLevel.alphabet() for end in ("", self._word_end)}
+        alphabet = {letter + end for letter in BYTE_LETTERS for end in ("", self._word_end)}
         options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
         options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip", "normalized")]
         if model["type"] != "BPE" or any(options) or not alphabet <= model["vocab"].keys():
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def __call__(self, texts: pa.Array) -> list:
         return [self._cache.sums(texts)]
 
-    def _count_word(self, word: str) -> int:
-        return len(word) - count_merges([*word[:-1], word[-1] + self._word_end], self._ranks)
-
     @cached_property
     def _cache(self) -> ChunkCache:
-        tokenizer = load_tokenizer(self._definition)
-        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
-        count_short_word = lru_cache(_CACHED_WORDS)(self._count_word)
+        split_words, split_at_specials, known = self._file.splitter(), self._file.added_tokens().split, {}
+
+        def count_word(word: str) -> int:
+            tokens = len(word) - count_merges([*word[:-1], word[-1] + self._word_end], self._ranks)
+            if len(known) < _CACHED_WORDS and len(word) <= CACHED_CHUNK_BYTES:
+                known[word] = tokens
+            return tokens
 
         def count(chunk: str) -> int:
-            between_specials = self._special.split(chunk)
-            tokens = len(between_specials) - 1
-            for part in between_specials:
-                for word, _ in split(normalise(part)):
-                    tokens += count_short_word(word) if len(word) <= CACHED_CHUNK_BYTES else self._count_word(word)
+            parts = split_at_specials(chunk)
+            tokens = len(parts) - 1
+            for part in parts:
+                for word in split_words(part):
+                    tokens += known.get(word) or count_word(word)
             return tokens
 
-        return ChunkCache(lambda chunks: list(map(count, chunks)), safe_separators(tokenizer))
+        return ChunkCache(lambda chunks: list(map(count, chunks)), self._file.separators())
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
