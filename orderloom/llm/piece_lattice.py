@@ -60,6 +60,8 @@ class Segmenter:
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._automaton = PieceAutomaton(scores)
         self._step = lru_cache(_CACHED_PAIRS)(self._merge_step) if by_merges else self._unigram_step
+        # For each position of the latest text: the automaton's state, the best score and that path's last piece.
+        self._searched, self._states, self._best, self._last = "", [0], [0.0], [""]
 
     def _unigram_step(self, previous: str, piece: str) -> float:
         return self._scores.get(piece, self._unknown_score)
@@ -75,12 +77,31 @@ class Segmenter:
         return 0.0 if symbols == ([previous, piece] if previous else [piece]) else -inf
 
     def cut(self, text: str) -> list[str]:
-        """The best pieces, ties going to the longer last piece. A character that no piece covers stands alone."""
-        automaton, step = self._automaton, self._step
+        """The best pieces, ties going to the longer last piece. A character that no piece covers stands alone.
+
+        The search goes on from the start that the text shares with the one before, so sorted texts are the fastest.
+        """
+        shared = 0
+        for character, earlier in zip(text, self._searched):
+            if character != earlier:
+                break
+            shared += 1
+        del self._states[shared + 1 :], self._best[shared + 1 :], self._last[shared + 1 :]
+        self._advance(text[shared:])
+        self._searched = text
+
+        path, end, last = [], len(text), self._last
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
+
+    def _advance(self, characters: str) -> None:
+        """Extend the search: at each position, relax the best score over the pieces on the output links."""
+        automaton, step, states, best, last = self._automaton, self._step, self._states, self._best, self._last
         moves, fallback, output, pieces = automaton.moves, automaton.fallback, automaton.output, automaton.piece
-        best, last = [0.0], [""]
-        state = 0
-        for character in text:
+        state = states[-1]
+        for character in characters:
             while state and character not in moves[state]:
                 state = fallback[state]
             state = moves[state].get(character, 0)
@@ -96,11 +117,6 @@ class Segmenter:
                 match = output[match]
             if top < 0 and character not in self._scores and (score := best[-1] + step(last[-1], character)) > top:
                 top, choice = score, character
+            states.append(state)
             best.append(top)
             last.append(choice)
-
-        path, end = [], len(text)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]

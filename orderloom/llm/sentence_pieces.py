@@ -112,13 +112,20 @@ class PieceCodec:
                 return _packed(self._model.unk_id())
             return _packed(*(self._byte_ids[value] for value in characters.encode()))
 
-        def encode(chunk: str) -> bytes:
-            runs = groupby(segmenter.cut(chunk), packed.__contains__)
-            return b"".join([b"".join(map(packed.get, run)) if known else unknown("".join(run)) for known, run in runs])
+        def pack(pieces: list[str]) -> bytes:
+            ids = list(map(packed.get, pieces))
+            if not all(ids):
+                runs = groupby(pieces, packed.__contains__)
+                ids = [b"".join(map(packed.get, run)) if known else unknown("".join(run)) for known, run in runs]
+            return b"".join(ids)
+
+        def encode(chunks: list[str]) -> list[bytes]:
+            encoded = {chunk: pack(segmenter.cut(chunk)) for chunk in sorted(chunks)}
+            return list(map(encoded.get, chunks))
 
         separators = [space for space in " \n" if not any(map(re.compile(rf"\S{space}").search, scores))]
         covered = [space for space in separators if space in scores or self._byte_ids]
-        return ChunkCache(lambda chunks: list(map(encode, chunks)), "".join(covered).encode())
+        return ChunkCache(encode, "".join(covered).encode())
 
 
 def encode_pieces(docs: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
