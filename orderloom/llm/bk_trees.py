@@ -1,6 +1,7 @@
 """BK-trees over 64-bit fingerprints under Hamming distance (Burkhard and Keller, 1973).
 
 Many trees lie end to end in flat arrays, each with its root first, and are grown and searched together.
+No tree holds a fingerprint twice.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from orderloom.llm.batches import bounds_of, owners, places
 
 # An edge is filed under parent * _EDGES + distance.
 _EDGES = 65
-_VISITS_PER_STEP = 1 << 16
+_VISITS_PER_STEP = 1 << 14
+# The bits that stand for the distances from 1 up to each bound, where a node notes which children it has.
+_UP_TO = np.array([(1 << bound) - 1 for bound in range(_EDGES)], np.uint64)
 
 
 def _distance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -48,9 +51,13 @@ def search(
     """
     children = np.flatnonzero(parents >= 0)
     above = (bounds[owners(bounds)] + parents)[children]
-    edges = above * _EDGES + _distance(prints[children], prints[above])
-    order = np.argsort(edges)
-    edges, children = edges[order], children[order]
+    lengths = _distance(prints[children], prints[above])
+    edges = np.zeros(len(prints), np.uint64)
+    np.bitwise_or.at(edges, above, _UP_TO[lengths] ^ _UP_TO[lengths - 1])
+    children = children[np.argsort(above * _EDGES + lengths)]
+    first_child = bounds_of(np.bincount(above, minlength=len(prints)))
+    too_short = _UP_TO[np.maximum(np.arange(_EDGES) - radius - 1, 0)]
+    in_reach = _UP_TO[np.minimum(np.arange(_EDGES) + radius, _EDGES - 1)] ^ too_short
 
     waiting = [(np.arange(len(probes)), bounds[trees])]
     while waiting:
@@ -58,11 +65,11 @@ def search(
         if len(probe) > _VISITS_PER_STEP:
             waiting.append((probe[_VISITS_PER_STEP:], node[_VISITS_PER_STEP:]))
             probe, node = probe[:_VISITS_PER_STEP], node[:_VISITS_PER_STEP]
-        distance = _distance(probes[probe], prints[node])
-        yield probe[distance <= radius], node[distance <= radius]
-        first = np.searchsorted(edges, node * _EDGES + np.maximum(distance - radius, 0))
-        end = np.searchsorted(edges, node * _EDGES + np.minimum(distance + radius + 1, _EDGES))
-        followed = bounds_of(end - first)
+        distance, present = _distance(probes[probe], prints[node]), edges[node]
+        matches = np.flatnonzero(distance <= radius)
+        yield probe[matches], node[matches]
+        followed = bounds_of(np.bitwise_count(present & in_reach[distance]))
         if followed[-1]:
+            shift = first_child[node] + np.bitwise_count(present & too_short[distance]) - followed[:-1]
             visit = owners(followed)
-            waiting.append((probe[visit], children[first[visit] + places(followed)]))
+            waiting.append((probe[visit], children[shift[visit] + np.arange(followed[-1])]))

@@ -24,7 +24,9 @@ RADIUS = 4
 HASH_SEED = 42
 # The mean size of a bucket of unrelated fingerprints, and the most in one tree, give or take the luck of a hash.
 BUCKET_SIZE = 256
-SHARD_SIZE = 2_048
+SHARD_SIZE = 512
+# The most nodes, of 12 bytes each, in trees that are broadcast.
+BROADCAST_NODES = 2_000_000
 _HASHES_PER_STEP = 1 << 16
 
 
@@ -72,21 +74,23 @@ def _grow_trees(shards: pa.Array) -> list:
     return [as_lists(bk_trees.grow(prints, bounds).astype(np.int32), bounds)]
 
 
-def _shard_trees(prints: DataFrame, masks: list[int], shard_size: int) -> DataFrame:
-    """One BK-tree for each bucket of several fingerprints, or for each shard of a crowded bucket."""
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards")).where("shards > 1")
-    shards = (
-        attach(entries, crowded, "bucket", "left")
-        .fillna({"shards": 1})
-        .groupBy("bucket", "shards", F.pmod(F.xxhash64("fingerprint"), "shards").alias("shard"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("prints"))
-        .where((F.size("prints") > 1) | (F.col("shards") > 1))
-    )
+def _with_trees(shards: DataFrame) -> DataFrame:
     return add_columns(shards, F.col("prints"), "parents array<int>", _grow_trees)
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shards are few bytes and much work, so their number of tasks is fixed where adaptive execution would cut it."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _shards(entries: DataFrame, keys: list[str], shard_size: int) -> DataFrame:
+    """``(*keys, shards, shard, prints)``: each group's fingerprints, dealt by hash to as many shards as they need."""
+    crowded = entries.groupBy(*keys).agg(F.ceil(F.count("*") / shard_size).alias("shards")).where("shards > 1")
+    counted = attach(entries, crowded, keys, "left").fillna({"shards": 1})
+    dealt = _spread(counted.withColumn("shard", F.pmod(F.xxhash64("fingerprint", *keys), "shards")), *keys, "shard")
+    return dealt.groupBy(*keys, "shards", "shard").agg(F.sort_array(F.collect_list("fingerprint")).alias("prints"))
+
+
 def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
     """Join the sets of each pair, in a forest whose nodes all point straight at their roots."""
     while (apart := roots[first] != roots[second]).any():
@@ -109,19 +113,60 @@ def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
         yield pa.record_batch([distinct[linked], distinct[roots[linked]]], ["fingerprint", "reached"])
 
 
+def _links(searches: DataFrame, radius: int) -> DataFrame:
+    needed = searches.select("prints", "parents", "probes")
+    return needed.mapInArrow(partial(_search_trees, radius=radius), "fingerprint long, reached long").distinct()
+
+
+def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
+    rooted = rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _mark_strays(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """``(bucket, fingerprint, stray)``. A stray is not yet linked to the largest component in its bucket."""
+    members = _with_roots(crowded.select("bucket", F.explode("prints").alias("fingerprint")), components)
+    sizes = members.groupBy("bucket", "root").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    is_stray = F.col("root") != F.col("largest")
+    return attach(members, largest, "bucket").select("bucket", "fingerprint", is_stray.alias("stray"))
+
+
+def _searches_across_shards(members: DataFrame, shard_size: int) -> DataFrame:
+    """Grow shard trees over the strays alone, and pair each with the shards of its bucket that must probe it.
+
+    The trees are broadcast while their measured size allows; beyond that they meet their probes in a shuffle.
+    """
+    shards = checkpoint(_shards(members, ["bucket", "stray"], shard_size))
+    trees, measured = measured_checkpoint(_with_trees(shards.where("stray")), nodes=F.sum(F.size("prints")))
+    tree_counts = trees.where("shard = 0").select("bucket", F.col("shards").alias("trees"))
+    probing = _spread(attach(shards, tree_counts, "bucket"), "bucket", "stray", "shard")
+    last_tree = F.when(F.col("stray"), F.col("shard")).otherwise(F.col("trees") - 1)
+    visits = probing.select(
+        "bucket", F.explode(F.sequence(F.lit(0), last_tree)).alias("shard"), F.col("prints").alias("probes")
+    )
+    strategy = "broadcast" if (measured["nodes"] or 0) <= BROADCAST_NODES else "merge"
+    return visits.join(trees.hint(strategy), ["bucket", "shard"])
+
+
 def spanning_links(prints: DataFrame, masks: list[int], radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Edges that connect distinct fingerprints exactly as all their pairs within ``radius`` would.
 
-    A shard's tree is broadcast to the shards of its bucket, from executor to executor by a join, so no
-    machine ever holds all trees. A search returns one edge per fingerprint it connected, never the pairs.
+    Each bucket, or each shard of a crowded one, first searches its own BK-tree. That already links most of
+    a crowd of near copies, whose members then need not meet again: only the others are searched for across
+    shards. A search returns one edge per fingerprint it connected, never the pairs.
     """
-    trees = checkpoint(_shard_trees(prints, masks, shard_size))
-    later_shards = F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1))
-    sent = trees.where("shard < shards - 1").select("bucket", later_shards.alias("shard"), "prints", "parents")
-    receivers = trees.where("shard > 0").select("bucket", "shard", F.col("prints").alias("probes"))
-    abroad = sent.join(receivers.hint("merge"), ["bucket", "shard"]).select("prints", "parents", "probes")
-    at_home = trees.select("prints", "parents", F.col("prints").alias("probes"))
-    return at_home.union(abroad).mapInArrow(partial(_search_trees, radius=radius), "fingerprint long, reached long")
+    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    entries = prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    is_crowded = F.col("shards") > 1
+    shards = _shards(entries, ["bucket"], shard_size).where((F.size("prints") > 1) | is_crowded)
+    trees, measured = measured_checkpoint(_with_trees(shards), crowded=F.count_if(is_crowded))
+    within = _links(trees.withColumn("probes", F.col("prints")), radius)
+    if not measured["crowded"]:
+        return within
+    components = connected_components(within)
+    members = checkpoint(_mark_strays(trees.where(is_crowded), components))
+    return _links(_searches_across_shards(members, shard_size), radius).union(components)
 
 
 def _memberships(docs: DataFrame, shingle_words: int, radius: int, shard_size: int) -> DataFrame:
@@ -133,8 +178,7 @@ def _memberships(docs: DataFrame, shingle_words: int, radius: int, shard_size: i
     prints = checkpoint(rows.groupBy("fingerprint").agg(F.min(member).alias("first")))
 
     links = spanning_links(prints, bucket_masks(radius, measured["rows"]), radius, shard_size)
-    roots = connected_components(links.distinct()).withColumnRenamed("node", "fingerprint")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _with_roots(prints, connected_components(links))
     firsts = attach(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
     return attach(rows, firsts, "fingerprint").select(
         "doc_id",

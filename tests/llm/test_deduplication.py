@@ -112,6 +112,22 @@ def test_few_edges_connect_what_all_pairs_would(spark, corpus_size, shard_size):
     assert components(prints, edges) == components(prints, pairs)
 
 
+@pytest.mark.parametrize(("most_nodes", "join"), [(10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_trees_are_broadcast_only_while_they_are_small(spark, monkeypatch, most_nodes, join):
+    monkeypatch.setattr(simhash, "BROADCAST_NODES", most_nodes)
+    prints = clustered_prints(random.Random(5), 30, 4)
+    links = simhash.spanning_links(frame(spark, zip(prints), "fingerprint long"), [0], 4, 20)
+    assert re.search(rf"{join} \[bucket#\d+L, shard#", executed_plan(links))
+    pairs = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 4]
+    assert components(prints, rows(links)) == components(prints, pairs)
+
+
+def test_a_crowd_that_its_shards_have_linked_is_not_searched_again(spark):
+    prints = [(1 << first) | (1 << second) for first, second in combinations(range(2, 42), 2)]
+    links = simhash.spanning_links(frame(spark, zip(prints), "fingerprint long"), [1, 2], 4, 100)
+    assert_same_rows(rows(links), [(other, min(prints)) for other in sorted(prints)[1:]])
+
+
 def test_near_copies_among_awkward_documents(spark):
     chain = [prose(7, 900)]
     for step in range(25):
