@@ -1,6 +1,7 @@
 """Toxicity as a severity grade, by cumulative-link ordinal regression (McCullagh, 1980).
 
 ``P(grade > k) = sigmoid(weights . features - thresholds[k])``: one set of weights, and rising thresholds.
+Overlapping passages of a fixed size cover each text, and the features are those of its worst passage.
 """
 
 from __future__ import annotations
@@ -14,10 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import add_columns, as_lists, bytes_and_bounds, owners, readable_body, values_and_bounds
+from orderloom.llm.batches import (
+    add_columns,
+    as_lists,
+    bounds_of,
+    bytes_and_bounds,
+    owners,
+    places,
+    readable_body,
+    values_and_bounds,
+)
 from orderloom.llm.corpus import labelled_sample
 from orderloom.llm.descent import Adam, sigmoid
-from orderloom.llm.words import FIRST_BYTES, HEAD_BYTES, LETTERS, mix, split_words
+from orderloom.llm.words import FIRST_BYTES, HEAD_BYTES, LETTERS, Words, mix, split_words
 from orderloom.sources.scratch import measured_checkpoint
 
 SAMPLE_DOCUMENTS = 20_000
@@ -28,39 +38,70 @@ STEM_BYTES = range(4, HEAD_BYTES + 1)
 LEAST_EVIDENCE = 5.0
 WEIGHT_PENALTY = 0.5
 WEIGHT_DECAY = 0.02
-# A feature that clean documents have too turns up by chance in long texts. It counts half among this many others.
+PASSAGE_WORDS = 256
+# A feature is ambiguous if more than this share of the documents that have it are clean.
+AMBIGUOUS_SHARE = 0.1
+# An ambiguous feature also turns up by chance. It counts half among this many others of its passage.
 CHANCE_SIZE = 500
 # A feature marks toxic language if this share of the documents that have it are toxic.
 MARKER_PRECISION = 0.9
 _FEATURE_BITS = 44
+_PASSAGES_AT_ONCE = 2_048
 _STEPS = 500
 
 
+def _words(texts: pa.Array) -> Words:
+    return split_words(*bytes_and_bounds(pc.utf8_lower(texts)), LETTERS)
+
+
+def _run_features(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed features of each run of words, and each run's bounds among them. Runs may overlap."""
+    runs = bounds_of(lengths)
+    word, run = np.repeat(firsts, lengths) + places(runs), owners(runs).astype(np.uint64) << _FEATURE_BITS
+    whole, distinct = np.unique(run | words.key[word] >> (64 - _FEATURE_BITS), return_index=True)
+    found = [whole]
+    for size in STEM_BYTES:
+        distinct = distinct[words.size[word[distinct]] >= size]
+        stem = mix(words.head[word[distinct]] & FIRST_BYTES[size]) >> (64 - _FEATURE_BITS)
+        stems, endings = np.unique(run[distinct] | stem, return_counts=True)
+        found += [stems, stems[endings > 1] ^ 1]
+    pairs = np.sort(np.concatenate(found)).view(np.int64)
+    return pairs & ((1 << _FEATURE_BITS) - 1), np.searchsorted(pairs >> _FEATURE_BITS, np.arange(len(runs)))
+
+
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features that each text has, and each text's bounds among them.
 
     They are its words, their stems, and the stems that it has with several endings, so that an insult
     is recognised in inflections that were never labelled.
     """
-    words = split_words(*bytes_and_bounds(pc.utf8_lower(texts)), LETTERS)
-    text = owners(words.bounds).astype(np.uint64) << _FEATURE_BITS
-    whole, distinct = np.unique(text | words.key >> (64 - _FEATURE_BITS), return_index=True)
-    found = [whole]
-    for size in STEM_BYTES:
-        distinct = distinct[words.size[distinct] >= size]
-        stem = mix(words.head[distinct] & FIRST_BYTES[size]) >> (64 - _FEATURE_BITS)
-        stems, endings = np.unique(text[distinct] | stem, return_counts=True)
-        found += [stems, stems[endings > 1] ^ 1]
-    pairs = np.sort(np.concatenate(found)).view(np.int64)
-    return pairs & ((1 << _FEATURE_BITS) - 1), np.searchsorted(pairs >> _FEATURE_BITS, np.arange(len(texts) + 1))
+    words = _words(texts)
+    return _run_features(words, words.bounds[:-1], np.diff(words.bounds))
+
 
+def _known_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each passage's features that a sorted vocabulary has, as places in it, and the passages' bounds among them.
 
-def _known_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``text_features`` that a sorted vocabulary has, as places in it; and each text's number of all features."""
-    features, bounds = text_features(texts)
-    place = np.searchsorted(vocabulary, features)
-    known = np.flatnonzero(np.append(vocabulary, -1)[place] == features)
-    return place[known], np.searchsorted(known, bounds), np.diff(bounds)
+    Then each passage's number of all features, and each text's bounds among the passages. Passages overlap by
+    half, and the last one ends with the text. A text of up to ``PASSAGE_WORDS`` words is one passage.
+    """
+    words, step = _words(texts), PASSAGE_WORDS // 2
+    counts = np.diff(words.bounds)
+    last_start = np.maximum(counts - PASSAGE_WORDS, 0)
+    bags = bounds_of(-(-last_start // step) + 1)
+    text = owners(bags)
+    firsts = words.bounds[text] + np.minimum(places(bags) * step, last_start[text])
+    lengths = (counts - last_start)[text]
+
+    def describe(passages: np.ndarray) -> tuple[np.ndarray, ...]:
+        features, bounds = _run_features(words, firsts[passages], lengths[passages])
+        place = np.searchsorted(vocabulary, features)
+        known = np.flatnonzero(np.append(vocabulary, -1)[place] == features)
+        return place[known], np.diff(np.searchsorted(known, bounds)), np.diff(bounds)
+
+    groups = np.array_split(np.arange(len(text)), len(text) // _PASSAGES_AT_ONCE + 1)
+    feature, known_counts, sizes = map(np.concatenate, zip(*map(describe, groups)))
+    return feature, bounds_of(known_counts), sizes, bags
 
 
 def _all_listed(texts: pa.Array) -> list:
@@ -68,8 +109,8 @@ def _all_listed(texts: pa.Array) -> list:
 
 
 def _known_listed(texts: pa.Array, vocabulary: np.ndarray) -> list:
-    feature, bounds, sizes = _known_features(texts, vocabulary)
-    return [as_lists(feature, bounds), sizes]
+    feature, bounds, sizes, bags = _known_features(texts, vocabulary)
+    return [as_lists(feature, bounds[bags]), as_lists(np.diff(bounds), bags), as_lists(sizes, bags)]
 
 
 def _strengths(is_ambiguous: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -78,7 +119,7 @@ def _strengths(is_ambiguous: np.ndarray, bounds: np.ndarray, sizes: np.ndarray)
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Sorted feature hashes, which of them clean texts had, their weights, and a threshold between each two grades."""
+    """Sorted feature hashes, which of them are ambiguous, their weights, and a threshold between each two grades."""
 
     vocabulary: np.ndarray
     is_ambiguous: np.ndarray
@@ -86,22 +127,29 @@ class SeverityModel:
     thresholds: np.ndarray
 
     def __call__(self, texts: pa.Array) -> list:
-        feature, bounds, sizes = _known_features(texts, self.vocabulary)
+        feature, bounds, sizes, bags = _known_features(texts, self.vocabulary)
         strength = _strengths(self.is_ambiguous[feature], bounds, sizes)
-        evidence = np.bincount(owners(bounds), self.weights[feature] * strength, len(texts))
-        above = sigmoid(evidence[:, None] - self.thresholds)
+        evidence = np.bincount(owners(bounds), self.weights[feature] * strength, len(sizes))
+        above = sigmoid(np.maximum.reduceat(evidence, bags[:-1])[:, None] - self.thresholds)
         return [above.sum(axis=1), (above > 0.5).sum(axis=1), above[:, 0], above[:, 0] > 0.5]
 
 
 def fit_ordinal(
-    feature: np.ndarray, strength: np.ndarray, bounds: np.ndarray, grades: np.ndarray, penalties: np.ndarray
+    feature: np.ndarray,
+    strength: np.ndarray,
+    bounds: np.ndarray,
+    grades: np.ndarray,
+    penalties: np.ndarray,
+    bags: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, for sparse rows of feature numbers and strengths.
 
+    Each grade belongs to one row or, given the bounds of ``bags`` of rows, to the worst row of a bag.
     Weights are never negative, so that no amount of harmless text excuses an insult, and their ``penalties``
     drive most of them to 0. Each threshold is fitted as a positive gap above the one before.
     """
-    row, levels = owners(bounds), max(int(grades.max(initial=0)), 1)
+    bags = np.arange(len(bounds)) if bags is None else bags
+    row, bag, levels = owners(bounds), owners(bags), max(int(grades.max(initial=0)), 1)
     weights, gaps = np.zeros(len(penalties)), np.zeros(levels)
     gaps[0] = np.log((np.sum(grades == 0) + 2) / (np.sum(grades > 0) + 1))
 
@@ -110,14 +158,17 @@ def fit_ordinal(
 
     descent = Adam([weights, gaps], 0.2, _STEPS)
     for _ in range(_STEPS):
-        evidence = np.bincount(row, weights[feature] * strength, len(grades))
+        totals = np.bincount(row, weights[feature] * strength, len(bag))
+        evidence = np.maximum.reduceat(totals, bags[:-1])
+        is_worst = totals == evidence[bag]
         cuts = np.concatenate([[-np.inf], thresholds(), [np.inf]])
         reached, passed = sigmoid(evidence - cuts[grades]), sigmoid(evidence - cuts[grades + 1])
         narrowness = 1 / np.expm1(np.diff(cuts))[grades]
         by_cut = np.bincount(grades, 1 - reached + narrowness, levels + 2)
         by_cut = by_cut - np.bincount(grades + 1, passed + narrowness, levels + 2)
         by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * np.array([1, *np.exp(gaps[1:])])
-        by_weight = np.bincount(feature, (reached + passed - 1)[row] * strength, len(weights))
+        by_row = is_worst * ((reached + passed - 1) / np.bincount(bag, is_worst, len(grades)))[bag]
+        by_weight = np.bincount(feature, by_row[row] * strength, len(weights))
         descent.step([by_weight + penalties + WEIGHT_DECAY * weights, by_gap])
         np.maximum(weights, 0, out=weights)
     return weights, thresholds()
@@ -153,6 +204,24 @@ def _telling_features(sample: DataFrame, toxic_share: float, most: int) -> dict[
     return dict(sorted(ranked.take(most)))
 
 
+def _fit_described(rows: pa.Table, vocabulary: np.ndarray, evidence: np.ndarray, levels: int) -> SeverityModel:
+    """Fit on each text's ``label``, its passages' ``known`` features, their ``counts`` and the passages' ``sizes``."""
+    feature, by_text = values_and_bounds(rows["known"])
+    sizes, bags = values_and_bounds(rows["sizes"])
+    bounds = bounds_of(values_and_bounds(rows["counts"])[0])
+    width = len(vocabulary)
+    text, present = np.divmod(np.unique(owners(by_text) * width + feature), width)
+
+    grades = np.maximum(rows["label"].to_numpy(), 0).astype(np.int64)
+    if grades.max(initial=0) == 1:
+        grades = grade_flags(present, np.searchsorted(text, np.arange(len(bags))), grades, levels)
+    clean = np.bincount(present, grades[text] == 0, width)
+    is_ambiguous = clean > AMBIGUOUS_SHARE * np.bincount(present, minlength=width)
+    strength = _strengths(is_ambiguous[feature], bounds, sizes)
+    penalties = WEIGHT_PENALTY * (LEAST_EVIDENCE / evidence) ** 2
+    return SeverityModel(vocabulary, is_ambiguous, *fit_ordinal(feature, strength, bounds, grades, penalties, bags))
+
+
 def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
@@ -174,25 +243,16 @@ def fit_severity(
     chosen = _telling_features(sample, counts["toxic"] / counts["all"], features) if is_mixed else {}
     vocabulary, evidence = np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), float)
     describe = partial(_known_listed, vocabulary=vocabulary)
-    rows = add_columns(sample, readable_body(), "known array<int>, size long", describe).drop("text").toArrow()
-    rows = rows.sort_by("doc_id")
-
-    feature, bounds = values_and_bounds(rows["known"])
-    grades = np.maximum(rows["label"].to_numpy(), 0).astype(np.int64)
-    if grades.max(initial=0) == 1:
-        grades = grade_flags(feature, bounds, grades, levels)
-    is_ambiguous = np.bincount(feature, grades[owners(bounds)] == 0, len(vocabulary)) > 0
-    strength = _strengths(is_ambiguous[feature], bounds, rows["size"].to_numpy())
-    penalties = WEIGHT_PENALTY * (LEAST_EVIDENCE / evidence) ** 2
-    return SeverityModel(vocabulary, is_ambiguous, *fit_ordinal(feature, strength, bounds, grades, penalties))
+    rows = add_columns(sample, readable_body(), "known array<int>, counts array<int>, sizes array<int>", describe)
+    return _fit_described(rows.drop("text").toArrow().sort_by("doc_id"), vocabulary, evidence, levels)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add the expected grade ``severity``, the median ``grade``, the chance ``score`` of any toxicity, and ``toxic``.
 
-    Shuffles nothing. Every word of a text counts, however long it is. Null and empty texts have no features
-    and get the lowest score, and a chance of exactly one half is not toxic. Every row is scored on its own,
-    repeated or not; no rows give no rows. Other columns pass through, nulls included, unless an added
-    column replaces them.
+    Shuffles nothing. Every passage of a text is scored and the worst one decides, so no length of harmless text
+    dilutes an insult. Null and empty texts have no features and get the lowest score, and a chance of exactly
+    one half is not toxic. Every row is scored on its own, repeated or not; no rows give no rows. Other columns
+    pass through, nulls included, unless an added column replaces them.
     """
     return add_columns(docs, readable_body(), "severity double, grade int, score double, toxic boolean", model)

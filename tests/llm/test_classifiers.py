@@ -73,6 +73,25 @@ def test_severity_follows_the_labelled_grades_and_unseen_endings(spark):
     assert rows(toxicity.score_severity(documents(spark, []), model)) == []
 
 
+@pytest.mark.parametrize("clean_uses", [1, 8])
+def test_insults_that_clean_texts_have_too_are_not_diluted_by_a_long_text(spark, clean_uses):
+    insults = ["dunderpate", "blockhead", "scoundrel", "mumpsimus", "fopdoodle"]
+    rude = [" ".join([prose(n, 200), *(insults * 2)[n % 5 : n % 5 + 3]]) for n in range(60)]
+    quoting = [f"{prose(100 + n, 200)} {insults[n % 5]}" for n in range(5 * clean_uses)]
+    texts = [*rude, *quoting, *(prose(200 + n, 200) for n in range(200))]
+    labels = frame(spark, [(n, int(n < len(rude))) for n in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.fit_severity(documents(spark, enumerate(texts)), labels)
+
+    words = prose(900, 20_000).split()
+    buried = [" ".join([*words[:place], *insults, *words[place:]]) for place in (0, 254, 10_000, len(words))]
+    throughout = " ".join(word if n % 60 else insults[n // 60 % 5] for n, word in enumerate(words))
+    fresh = documents(spark, enumerate([" ".join(words), *buried, throughout]))
+    scored = toxicity.score_severity(fresh, model).orderBy("doc_id").collect()
+    assert [row.toxic for row in scored] == [False] + [True] * 5
+    is_insult = np.isin(model.vocabulary, toxicity.text_features(pa.array(insults))[0])
+    assert set(model.is_ambiguous[is_insult]) == {clean_uses > 1}
+
+
 def test_a_chance_of_exactly_one_half_is_not_toxic():
     model = toxicity.SeverityModel(np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0), np.zeros(1))
     assert [column.tolist() for column in model(pa.array(["any"]))] == [[0.5], [0], [0.5], [False]]
