@@ -14,6 +14,9 @@ _CLASSES = {
     "^": string.ascii_uppercase + "234567",
     "&": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
+    "?": string.ascii_lowercase,
+    "!": string.ascii_uppercase,
+    ";": string.ascii_letters,
 }
 _CARD_LAYOUTS = ["4" + "#" * 15, "#" * 16, "5### #### #### ####", "####-####-####-####", "37## ###### #####"]
 TEMPLATES = {
@@ -28,10 +31,20 @@ TEMPLATES = {
         *["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####"],
     ],
     "ssn": ["###-##-####"],
-    "iban": ["DE00 #### #### #### #### ##", "DE00" + "#" * 18, "ES00 #### #### #### #### ####", "FR00" + "#" * 23],
-    "secret": ["&" * 18, "&" * 32, "&" * 40, "#" + "*" * 13, "*" * 23 + "#", "~####"],
+    "iban": [
+        *["DE00 #### #### #### #### ##", "DE00" + "#" * 18, "ES00 #### #### #### #### ####", "FR00" + "#" * 23],
+        *["GB00 !!!! #### #### #### ##", "NL00 !!!! #### #### ##", "MT00 !!!! #### #### #### !!!! !!!# ##!"],
+        "SC00 !!!! #### #### #### #### #### !!!",
+    ],
+    "secret": ["&" * 18, "&" * 32, "&" * 40, "#" + "*" * 13, "*" * 23 + "#", "~####", ";" * 20, ";" * 32],
 }
-SELF_EVIDENT_SECRETS = ["AKIA" + "^" * 16, "ghp_" + "*" * 36]
+SELF_EVIDENT_SECRETS = ["AKIA" + "^" * 16, "AKIA" + "!" * 16, "ghp_" + "*" * 36, "ghp_" + ";" * 36]
+# These look like plain words, so they are secrets only where they are assigned to a name.
+WORD_SECRETS = ["????~", "!???~", "???~~~", "~-~-~", "$???~"]
+_ASSIGNMENTS = [
+    *['token = "', "token: ", "password=", "password: ", 'api_key="', "secret = '"],
+    *['"password": "', "passwd: ", "passphrase: ", "pwd=", "apikey: "],
+]
 CUES = {
     "email": ["email: ", "mail ", "<"],
     "ip": ["host ", "ip="],
@@ -39,7 +52,7 @@ CUES = {
     "phone": ["tel. ", "phone: ", "call "],
     "ssn": ["ssn ", "SSN: "],
     "iban": ["IBAN ", "account: "],
-    "secret": ['token = "', "token: ", "password=", "password: ", 'api_key="', "secret = '", "Bearer "],
+    "secret": [*_ASSIGNMENTS, "Bearer ", "bearer "],
 }
 # Figures that are nobody's personal data.
 LOOKALIKES = [
@@ -49,6 +62,7 @@ LOOKALIKES = [
     *["~#", "~##~", "~####", "~-####", "@~", "~@~"],
     *["commit " + "&" * 40, "&" * 32, "id=" + "&" * 18, '~ = "' + "&" * 40],
     *["https://~.com/~/#####", "~_#.~", "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "*" * 12, "^" * 20, "~ at ~ dot ~"],
+    *["#### !!!", "## !!!! ####", "!!## !!!! ####", "bearer ????~", "Bearer ????~"],
     *_CARD_LAYOUTS,
 ]
 
@@ -71,13 +85,15 @@ def _with_checksum(kind: str, value: str) -> str:
 
 def _item(random: Random) -> tuple[str | None, str, str]:
     """A kind, or none for a lookalike; the words that introduce the value; and the value."""
-    kind = random.choice([*KINDS, "email", "phone", "secret", *[None] * 9])
+    kind = random.choice([*KINDS, "email", "phone", "secret", "secret", *[None] * 9])
     if kind is None:
         template = random.choice(LOOKALIKES)
         value = _fill(template, random)
         return "card" if template in _CARD_LAYOUTS and passes_luhn(digits_of(value)) else None, "", value
     if kind == "secret" and random.random() < 0.3:
         return kind, "", _fill(random.choice(SELF_EVIDENT_SECRETS), random)
+    if kind == "secret" and random.random() < 0.3:
+        return kind, random.choice(_ASSIGNMENTS), _fill(random.choice(WORD_SECRETS), random)
     cue = random.choice(CUES[kind]) if kind == "secret" or random.random() < 0.2 else ""
     return kind, cue, _with_checksum(kind, _fill(random.choice(TEMPLATES[kind]), random))
 

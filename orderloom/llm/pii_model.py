@@ -1,13 +1,14 @@
 """Finding personal data with a semi-Markov CRF: its candidate segments and their whole-span features.
 
-Every entity has a digit, an at sign or a spelled-out address in it. So the field is run on each stretch of
-words that have one, and the plain words between the stretches are outside any entity.
+An entity has a digit, an at sign, a spelled-out address or a known key prefix in it, or follows a cue such as
+``password:``. So the field is run on each stretch of such words, together with the short groups of capitals
+that follow them in account numbers. The plain words between the stretches are outside any entity.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import cache
 
 from orderloom.llm.pii_examples import made_up_phrases
@@ -20,11 +21,18 @@ FEWEST_CHARACTERS, MOST_CHARACTERS = 6, 128
 TRAINING_PHRASES = 3_000
 MOST_TRAINING_TOKENS = 48
 
+_KEY_PREFIX = "AKIA|ghp_|GHP_"
+_MARK = rf"[0-9@]|{_KEY_PREFIX}| [\[(]?(?:dot|DOT)[\])]? "
+_SECRET_NAME = "pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret|private)[ _-]?key"
+_SECRET_CUE = rf"""(?i:(?:{_SECRET_NAME})["']?[ \t]*[:=]|bearer )[ \t]*["']?"""
 # A text without this has no entity. The pattern suits both Python and RE2.
-TRIGGER = r"[0-9@]| [\[(]?(?:dot|DOT)[\])]? "
-_MARKED_WORD = r"\S+ [\[(]?(?:at|AT)[\])]? \S+(?: [\[(]?(?:dot|DOT)[\])]? \S+)+|[^\s0-9@]*[0-9@]\S*"
-_STRETCH = re.compile(rf"(?<!\S)(?:{_MARKED_WORD})(?: (?:{_MARKED_WORD}))*")
-_HAS_TRIGGER = re.compile(TRIGGER).search
+TRIGGER = f"{_MARK}|{_SECRET_CUE}"
+_MARKED_WORD = rf"\S+ [\[(]?(?:at|AT)[\])]? \S+(?: [\[(]?(?:dot|DOT)[\])]? \S+)+|[^\s0-9@]*(?:[0-9@]|{_KEY_PREFIX})\S*"
+_LETTER_GROUP = r"[A-Z]{1,4}(?!\w)"
+_STRETCH = re.compile(rf"(?<!\S)(?:{_MARKED_WORD})(?: (?:{_MARKED_WORD}|{_LETTER_GROUP}))*")
+_CUE = re.compile(_SECRET_CUE)
+_REST_OF_WORD = re.compile(r"\S*")
+_HAS_MARK = re.compile(_MARK).search
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FORMS = {
@@ -34,6 +42,8 @@ _FORMS = {
 }
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}( ?[A-Z0-9]){11,30}")
 _CUE_REACH = 16
+# Generated keys have this many characters or more, and plain words seldom do.
+_KEY_LENGTH = 16
 
 
 def _token_shape(token: str) -> str:
@@ -72,6 +82,7 @@ def _features(span: str, shape: str, cue: str, before: str, after: str) -> tuple
         f"ending {span[-3:].lower() if span[-3:].isalpha() else ''}",
         f"cue {cue}",
         f"cue and marks {cue} {marks}",
+        f"cue and length {cue} {len(span) >= _KEY_LENGTH}",
         f"before {before[0]}",
         f"before {before}",
         f"after {after[0]}",
@@ -79,36 +90,51 @@ def _features(span: str, shape: str, cue: str, before: str, after: str) -> tuple
     )
 
 
-def candidates(text: str, tokens: Sequence[tuple[int, int]]) -> Iterator[Candidate]:
-    """The runs of tokens that could be an entity, in the order of their ends and longest first."""
+def candidates(text: str, tokens: Sequence[tuple[int, int]], cued: Collection[int] = ()) -> Iterator[Candidate]:
+    """The runs of tokens that have a mark or start at a ``cued`` place, by their ends and longest first."""
     shapes, openings = [], {}
     for last, (begin, end) in enumerate(tokens):
         shapes.append(" " * (last > 0 and tokens[last - 1][1] < begin) + _token_shape(text[begin:end]))
         openings.pop(last - MOST_TOKENS, None)
-        if text[begin].isalnum() or text[begin] in "+(":
+        if text[begin].isalnum() or text[begin] in "+(" or begin in cued:
             lead = text[max(begin - _CUE_REACH, 0) : begin]
             openings[last] = begin, "".join(_LETTERS.findall(lead)[-1:]).lower(), _surroundings(lead[:-3:-1])
         if not text[begin].isalnum():
             continue
         after = _surroundings(text[end : end + 2])
         for first, (start, cue, before) in openings.items():
-            if FEWEST_CHARACTERS <= end - start <= MOST_CHARACTERS and _HAS_TRIGGER(text, start, end):
+            if FEWEST_CHARACTERS <= end - start <= MOST_CHARACTERS and (start in cued or _HAS_MARK(text, start, end)):
                 shape = "".join(shapes[first:]).lstrip()
                 yield Candidate(first, last + 1, _features(text[start:end], shape, cue, before, after))
 
 
-def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    for stretch in _STRETCH.finditer(text):
-        yield [token.span() for token in _TOKEN.finditer(text, *stretch.span())]
+def _cued_places(text: str) -> set[int]:
+    return {cue.end() for cue in _CUE.finditer(text)}
+
+
+def _stretches(text: str, cued: Collection[int]) -> Iterator[list[tuple[int, int]]]:
+    """The tokens of each run of marked words and of values that start at ``cued`` places."""
+    runs = []
+    for start, end in sorted([*(found.span() for found in _STRETCH.finditer(text)), *zip(cued, cued)]):
+        if runs and end < runs[-1][1]:
+            continue
+        end = _REST_OF_WORD.match(text, end).end()
+        if runs and text[runs[-1][1] : start] in ("", " "):
+            start = runs.pop()[0]
+        if start < end:
+            runs.append((start, end))
+    for run in runs:
+        yield [token.span() for token in _TOKEN.finditer(text, *run)]
 
 
 def model_spans(text: str, model: SemiCrf) -> list[Span]:
     """The entities of the best segmentation, which never overlap, from left to right."""
+    cued = _cued_places(text)
     return [
         Span(KINDS[label - 1], tokens[first][0], tokens[end - 1][1])
-        for tokens in _stretches(text)
+        for tokens in _stretches(text, cued)
         if tokens[-1][1] - tokens[0][0] >= FEWEST_CHARACTERS
-        for first, end, label in model.decode(len(tokens), candidates(text, tokens))
+        for first, end, label in model.decode(len(tokens), candidates(text, tokens, cued))
     ]
 
 
@@ -120,8 +146,9 @@ def fit_span_model(phrases: Iterable[tuple[str, Sequence[Span]]]) -> SemiCrf:
     examples = []
     for text, spans in phrases:
         labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in spans}
-        for tokens in (tokens for tokens in _stretches(text) if len(tokens) <= MOST_TRAINING_TOKENS):
-            options = list(candidates(text, tokens))
+        cued = _cued_places(text)
+        for tokens in (tokens for tokens in _stretches(text, cued) if len(tokens) <= MOST_TRAINING_TOKENS):
+            options = list(candidates(text, tokens, cued))
             found = {(first, end): labels.get((tokens[first][0], tokens[end - 1][1])) for first, end, _ in options}
             examples.append(Example(len(tokens), options, {place: label for place, label in found.items() if label}))
     return fit_semi_crf(examples, len(KINDS) + 1)
