@@ -63,10 +63,13 @@ class AttentionNetwork(NamedTuple):
         score = sigmoid(_times(pooled, self.classifier) + self.classifier_bias)
         return Activations(encoded, content, gate, attention, pooled, score)
 
-    def gradients(self, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> AttentionNetwork:
-        """The derivative of the mean log loss by each weight."""
+    def gradients(
+        self, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, repeats: np.ndarray | None = None
+    ) -> AttentionNetwork:
+        """The derivative of the mean log loss by each weight. Each bag counts once, or ``repeats`` times."""
+        repeats = np.ones(len(labels)) if repeats is None else repeats
         encoded, content, gate, attention, pooled, score = self.forward(instances, bounds)
-        bag, error = owners(bounds), (score - labels) / len(labels)
+        bag, error = owners(bounds), (score - labels) * repeats / repeats.sum()
         by_relevance = attention * error[bag] * _times(encoded - pooled[bag], self.classifier)
         by_product = np.outer(by_relevance, self.attention)
         by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
@@ -92,9 +95,11 @@ def fit_network(instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, s
         return network
     centre, sizes = instances.mean(axis=0, dtype=np.float64), np.diff(bounds)
     descent = Adam(network, 0.03, _STEPS)
-    for bags in random.integers(len(labels), size=(_STEPS, _BAGS_PER_STEP)):
+    for drawn in random.integers(len(labels), size=(_STEPS, _BAGS_PER_STEP)):
+        # A bag that is drawn again is not copied again, so a step never holds more rows than were given.
+        bags, repeats = np.unique(drawn, return_counts=True)
         chosen = bounds_of(sizes[bags])
         rows = instances[bounds[bags][owners(chosen)] + places(chosen)] - centre
-        gradients = network.gradients(rows, chosen, labels[bags])
+        gradients = network.gradients(rows, chosen, labels[bags], repeats)
         descent.step([gradient + _WEIGHT_DECAY * weights for gradient, weights in zip(gradients, network)])
     return network._replace(encoder_bias=network.encoder_bias - centre @ network.encoder)

@@ -7,17 +7,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from orderloom.llm.batches import add_columns, as_lists, bounds_of, bytes_and_bounds, owners, places, values_and_bounds
 from orderloom.llm.corpus import body, labelled_sample, spare_name
 from orderloom.llm.gated_attention import AttentionNetwork, fit_network
 from orderloom.llm.words import NON_SPACE, Words, mix, split_words
+from orderloom.operators.joins import broadcast_if_small
+from orderloom.sources.scratch import measured_checkpoint
 
 PASSAGE_WORDS = 64
 THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 10_000
-SAMPLE_PASSAGES = 32
+PASSAGE_BUDGET = 320_000
 
 # Kinds of bytes whose shares describe a passage. One more kind holds all other bytes.
 _BYTE_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
@@ -77,14 +80,16 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(np.hstack(shares)), bags
 
 
-def _training_passages(texts: pa.Array, most: int) -> list:
+def _training_passages(texts: pa.Array) -> list:
     features, bags = passage_features(texts)
-    sizes = np.diff(bags)
-    taken = np.minimum(sizes, most)
-    bounds = bounds_of(taken)
-    text = owners(bounds)
-    rows = features[bags[text] + places(bounds) * sizes[text] // taken[text]]
-    return [as_lists(rows.astype(np.float32).ravel(), bounds * FEATURE_COUNT)]
+    return [as_lists(features.astype(np.float32).ravel(), bags * FEATURE_COUNT), np.diff(bags)]
+
+
+def _within_budget(bags: DataFrame, budget: int) -> DataFrame:
+    """The ids of the documents that are drawn, by a hash of their id, until their passages fill the budget."""
+    so_far = F.sum("passages").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    drawn = bags.select("doc_id", (so_far - F.col("passages")).alias("earlier"))
+    return drawn.where(F.col("earlier") < budget).select("doc_id")
 
 
 def fit_quality(
@@ -92,15 +97,19 @@ def fit_quality(
     labels: DataFrame,
     label: str = "quality",
     sample_documents: int = SAMPLE_DOCUMENTS,
-    sample_passages: int = SAMPLE_PASSAGES,
+    passage_budget: int = PASSAGE_BUDGET,
 ) -> AttentionNetwork:
     """Fit on texts whose ``labels[label]`` is 1 for good and 0 for bad. Null labels are ignored.
 
-    The fit sees at most ``sample_documents`` documents, and of each at most ``sample_passages`` evenly spaced
-    passages: about 100 MB at most by default. Without any labels, every text scores one half.
+    The fit sees every passage of at most ``sample_documents`` documents. No more documents are drawn once they
+    hold ``passage_budget`` passages, about 100 MB by default; the one that fills the budget is still taken whole.
+    Without any labels, every text scores one half.
     """
     sample = labelled_sample(docs, labels, label, sample_documents)
-    bags = add_columns(sample, body(), "features array<float>", partial(_training_passages, most=sample_passages))
+    bags = add_columns(sample, body(), "features array<float>, passages long", _training_passages).drop("text")
+    bags, counted = measured_checkpoint(bags, passages=F.sum("passages"))
+    if (counted["passages"] or 0) > passage_budget:
+        bags = bags.join(broadcast_if_small(_within_budget(bags, passage_budget), sample_documents), "doc_id")
     bags = bags.select("doc_id", "label", "features").toArrow().sort_by("doc_id")
     values, bounds = values_and_bounds(bags["features"])
     return fit_network(values.reshape(-1, FEATURE_COUNT), bounds // FEATURE_COUNT, bags["label"].to_numpy() > 0)

@@ -139,6 +139,19 @@ def test_a_texts_passages_do_not_depend_on_its_neighbours():
     assert together.shape[1] == quality.FEATURE_COUNT and 0 <= together.min() <= together.max() <= 1
 
 
+def test_the_quality_fit_takes_fewer_documents_but_every_passage_of_each(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit_network", lambda instances, bounds, labels: np.split(instances, bounds[1:-1]))
+    texts = [prose(n, 3_000 + 500 * n) for n in range(8)]
+    whole = [quality.passage_features(pa.array([text]))[0].astype(np.float32).tolist() for text in texts]
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, [(n, n % 2) for n in range(8)], "doc_id long, quality int")
+    assert [len(bag) for bag in quality.fit_quality(docs, labels)] == [len(bag) for bag in whole]
+    for budget in (1, 200):
+        bags = quality.fit_quality(docs, labels, passage_budget=budget)
+        assert all(bag.tolist() in whole for bag in bags)
+        assert budget <= sum(map(len, bags)) < budget + max(map(len, bags))
+
+
 def test_quality_of_held_out_documents(spark, sample):
     scored = queries.quality_scores(spark, sample).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in scored)
