@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -39,6 +40,11 @@ _KEY_TEXTS = {
 _LOOKUP_COLUMNS = {"orders": ("customer_id", PURCHASED), "order_items": ("order_id", "product_id", "seller_id")}
 _WRITE_ATTEMPTS = 10
 
+# Codes of java.sql.Types for the keys that can be divided into ranges.
+_NUMBER_TYPES = {-6, -5, 2, 3, 4, 5}
+_LONG_TEXT_TYPES = {-16, -1, 2005, 2011}
+_TEXT_TYPES = {-15, -9, 1, 12}
+
 # What each warehouse table is called in the database, unless a caller says otherwise.
 LIVE_NAMES = {table: table for table in TABLE_NAMES}
 
@@ -229,11 +235,14 @@ def _index_statements(database: Database, table: str, name: str) -> Iterator[str
         yield f"CREATE INDEX {name}_{column} ON {name} ({column})"
 
 
-def read_sql(spark: SparkSession, database: Database, sql: str, sharded: bool = False) -> DataFrame:
+def read_sql(
+    spark: SparkSession, database: Database, sql: str, sharded: bool = False, predicates: Sequence[str] = ()
+) -> DataFrame:
     """Run a query in the database and return its typed rows, with column names in lower case.
 
     One task reads the result, which suits aggregates. For a large result, select a table's ``shard``
-    column too and pass ``sharded=True``: each connection then reads a range of shards.
+    column too and pass ``sharded=True``: each connection then reads a range of shards. Or pass
+    ``predicates`` of which each row meets exactly one: each is then read by a task of its own.
     """
     _require_utc(spark)
     # Later filters stay in Spark: many databases ignore case or trailing spaces when they compare text.
@@ -242,21 +251,72 @@ def read_sql(spark: SparkSession, database: Database, sql: str, sharded: bool =
         reader = reader.options(
             partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS, numPartitions=database.connections
         )
-    rows = reader.jdbc(database.url, f"({sql}) answer", properties=dict(database.properties))
+    rows = reader.jdbc(
+        database.url, f"({sql}) answer", predicates=list(predicates) or None, properties=dict(database.properties)
+    )
     rows = rows.toDF(*map(str.lower, rows.columns))
     return rows.drop(SHARD) if sharded else rows
 
 
+def _first_value(connection, sql: str) -> str | None:
+    with closing(connection.createStatement()) as cursor, closing(cursor.executeQuery(sql)) as found:
+        return found.getString(1) if found.next() else None
+
+
+def _range_key(connection, database: Database, table: str, name: str) -> tuple[str, bool] | None:
+    """The SQL for the first key of a table that the database can compare, and whether that key is text."""
+    quote = connection.getMetaData().getIdentifierQuoteString().strip()
+    with closing(connection.createStatement()) as cursor:
+        columns = cursor.executeQuery(f"SELECT * FROM {name} WHERE 1 = 0").getMetaData()
+        numbers = {columns.getColumnLabel(n).lower(): n for n in range(1, columns.getColumnCount() + 1)}
+        for number in filter(None, map(numbers.get, (PRIMARY_KEYS[table], *_KEY_TEXTS[table]))):
+            key, kind = f"{quote}{columns.getColumnLabel(number)}{quote}", columns.getColumnType(number)
+            if kind in _NUMBER_TYPES | _TEXT_TYPES or columns.getColumnTypeName(number).lower() == "uuid":
+                return key, kind not in _NUMBER_TYPES
+            if kind in _LONG_TEXT_TYPES and database.is_derby:
+                return f"CAST({key} AS VARCHAR(255))", True
+    return None
+
+
+def _key_ranges(spark: SparkSession, database: Database, table: str, name: str) -> list[str]:
+    """Conditions that divide a table into a range of keys for each connection, with about as many rows in each.
+
+    The database finds each cut above the one before, so the ranges never overlap, however it compares text.
+    The outer ranges are open, and the first one takes the null keys.
+    """
+    is_mysql = database.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+    has_limit = is_mysql or database.url.startswith("jdbc:sqlite")
+    skip = "LIMIT 1 OFFSET {}" if has_limit else "OFFSET {} ROWS FETCH FIRST 1 ROWS ONLY"
+    with _transaction(spark, database) as connection:
+        if not (found := _range_key(connection, database, table, name)):
+            return []
+        (key, is_text), cuts = found, []
+        step = int(_first_value(connection, f"SELECT COUNT({key}) FROM {name}")) // database.connections
+        while len(cuts) < database.connections - 1:
+            rest = f"{key} > {cuts[-1]}" if cuts else f"{key} IS NOT NULL"
+            ordered = f"SELECT {key} FROM {name} WHERE {rest} ORDER BY 1"
+            cut = _first_value(connection, f"{ordered} {skip.format(max(step - 1, 0))}")
+            if cut is None:
+                break
+            escaped = (cut.replace("\\", "\\\\") if is_mysql else cut).replace("'", "''")
+            cuts.append(f"'{escaped}'" if is_text else cut)
+    if not cuts:
+        return []
+    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
+    return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
+
+
 def read_tables(spark: SparkSession, database: Database, names: Mapping[str, str] = LIVE_NAMES) -> Tables:
     """The database's tables, with all their rows and only the columns that a job uses.
 
     A published table is read shard by shard. One that was made some other way, without a ``shard``
-    column, is read over a single connection.
+    column, is read in ranges of its key, or over a single connection if it has no key that can be compared.
     """
 
     def read(table: str) -> DataFrame:
         whole = partial(read_sql, spark, database, f"SELECT * FROM {names[table]}")
-        rows = whole()
-        return whole(sharded=True) if SHARD in rows.columns else rows
+        if SHARD in whole().columns:
+            return whole(sharded=True)
+        return whole(predicates=_key_ranges(spark, database, table, names[table]))
 
     return Tables(read)

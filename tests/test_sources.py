@@ -203,6 +203,31 @@ def test_database_round_trip_keeps_every_value_and_replaces_the_tables(spark, od
     assert rows(database.read_sql(spark, target, extremes)) == [(Decimal("1234567.89"), datetime(2024, 1, 31))]
 
 
+@pytest.mark.parametrize(
+    "table, column, kind",
+    [
+        ("orders", "order_id", "VARCHAR(20)"),
+        ("orders", '"order_id"', "CLOB"),
+        ("order_items", "id", "BIGINT"),
+        ("order_items", "order_id", "VARCHAR(20)"),
+    ],
+)
+def test_a_table_without_shards_is_read_in_ranges_of_its_key(spark, target, table, column, kind):
+    def read_after(statement: str):
+        with database._transaction(spark, target) as connection:
+            database._execute(connection, [statement])
+        return database.read_tables(spark, database.Database(target.url, connections=4))[table]
+
+    assert rows(read_after(f"CREATE TABLE {table} ({column} {kind})")) == []
+    keys = [(n - 5) ** 3 if kind == "BIGINT" else f"o'{n}\\é" for n in range(20)] * 2
+    literals = [key if kind == "BIGINT" else "'" + key.replace("'", "''") + "'" for key in keys]
+    with database._transaction(spark, target) as connection:
+        database._execute(connection, [f"INSERT INTO {table} VALUES ({literal})" for literal in literals])
+    restored = read_after(f"INSERT INTO {table} VALUES (NULL)")
+    assert_same_rows(rows(restored), [(key,) for key in [*keys, None]])
+    assert dict(rows(restored.groupBy(F.spark_partition_id()).count())) == {0: 11, 1: 10, 2: 10, 3: 10}
+
+
 def test_a_change_in_the_database_shows_in_the_next_refresh(spark, small_sample, tmp_path, target):
     def revenue() -> Decimal:
         refresh_from_database(spark, target, str(tmp_path))
