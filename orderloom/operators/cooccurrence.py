@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import sum_by, union_all
-from orderloom.operators.joins import attach
+from orderloom.operators.joins import attach, broadcast_if_small
 from orderloom.sources.scratch import checkpoint, measured_checkpoint, staged
 
 TILE_SIZE = 64
@@ -219,7 +219,7 @@ def neighbour_counts(sized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     A pair from a small basket then counts unless its classes have met. ``sized`` is read several times.
     """
     large, small = sized.where(F.col("size") > tile_size), sized.where(F.col("size") <= tile_size)
-    classes = checkpoint(_twin_classes(large))
+    classes, counted = measured_checkpoint(_twin_classes(large), rows=F.count("*"))
     cells = attach(large, classes, "item").select("basket", "class", "size").distinct().toDF("basket", "item", "items")
     cells = checkpoint(with_basket_size(cells))
     homes, shared, own = _large_company(cells, tile_size)
@@ -233,7 +233,8 @@ def neighbour_counts(sized: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     through_large = attach(classes, sum_by(union_all(per_class), ["item"]).toDF("class", "count"), "class")
 
     pairs = _pairs_within(_tiles(small, tile_size)).select("a", "b").distinct()
-    pairs = attach(attach(pairs, classes.toDF("a", "item"), "a", "left"), classes.toDF("b", "other"), "b", "left")
+    for end, name in (("a", "item"), ("b", "other")):
+        pairs = attach(pairs, broadcast_if_small(classes.toDF(end, name), counted["rows"]), end, "left")
     pairs, may_have_met = checkpoint(pairs), F.col("item").isNotNull() & F.col("other").isNotNull()
     strangers = attach(pairs.where(may_have_met), homes, "item").withColumn("basket", F.col("homes")[0]["basket"])
     for company in (cells.select("basket", F.col("item").alias("other")), shared, own):

@@ -1,15 +1,23 @@
-"""Solving large sparse linear systems whose unknowns are coupled through shared groups."""
+"""Solving large sparse linear systems whose unknowns are coupled through shared groups.
+
+The unknowns are dealt by hash into blocks and the groups into shards, each a row of arrays of bounded size. Both
+are cached where they are. A step then shuffles no link and no id, only packed numbers: each unknown's value goes
+once to every shard that uses it, and one sum comes back.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators import joins
-from orderloom.operators.frames import sum_by, union_all
-from orderloom.operators.joins import attach, broadcast_if_small, flag_orphans
+from orderloom.operators.frames import no_rows, sum_by, union_all
+from orderloom.operators.joins import attach, broadcast_if_small
 from orderloom.sources.scratch import checkpoint, measured_checkpoint
 
 # Groups up to this size stay in one task and are summed in place. Larger ones stay spread over tasks,
@@ -18,30 +26,32 @@ LARGEST_LOCAL_GROUP = 10_000
 _FEWEST_LINKS_PER_TASK = 20_000
 _MOST_LINKS_PER_TASK = 2_000_000
 
-# How far an unknown would have to move to satisfy its own equation.
-_CORRECTION = "(residual / pivot)"
-_WORST = f"max(abs({_CORRECTION}))"
+# A link's ``member`` is the place of its unknown among those that the shard's ``routes`` bring from the blocks.
+_SHARD_SCHEMA = (
+    "shard int, group array<int>, member array<int>, weight array<double>, "
+    "routes array<struct<block: int, start: int, slots: array<int>>>"
+)
 
+# A correction is how far an unknown would have to move to satisfy its own equation: its residual divided by its
+# pivot, the diagonal of the whole matrix. Images under the matrix are divided by the pivot too.
+_STATE = ("correction", "solution", "direction", "direction_image")
 
-class _Matrix(NamedTuple):
-    """The number of unknowns, the links of ordinary groups, those of giant groups and a bound on their number.
 
-    While the unknowns can be broadcast, all ordinary links are ``cached`` by group. Beyond that they are cached by
-    node, apart from those of ``busy`` nodes. Either way a step moves them by one shuffle less.
-    """
+class _Matrix(NamedTuple):
+    """The ``blocks`` and ``shards`` in ``parts`` partitions each, and the ``spread`` links of so many ``giants``."""
 
-    unknowns: int
-    cached: DataFrame
-    busy: DataFrame | None
-    spread: DataFrame
-    most_giants: int
+    parts: int
+    blocks: DataFrame
+    shards: DataFrame
+    spread: DataFrame | None
+    giants: int
 
 
 def solve_coupled(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps: int = 500) -> DataFrame:
     """Solve ``(D - L'L) x = target`` by conjugate gradients and return ``(node, solution)``.
 
     ``nodes`` has the columns ``node``, ``diagonal`` (D) and ``target``. ``links`` has ``group``,
-    ``node`` and ``weight`` (L), and is read twice. The matrix must be positive definite. It is never
+    ``node`` and ``weight`` (L). Both are read several times. The matrix must be positive definite. It is never
     formed: a product with it sums each group and hands the sum back to the members, so a step costs
     time in proportion to the links, however large a group is.
 
@@ -49,47 +59,112 @@ def solve_coupled(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, m
     products of a step are taken in the pass that checkpoints it, as Chronopoulos and Gear (1989)
     arrange the method.
     """
-    links = _flag_ordinary(links, "group", "local")
-    links, counted = measured_checkpoint(links, rows=F.count("*"), local=F.count_if("local"))
-    state, start = measured_checkpoint(_starting_state(nodes, links), rows=F.count("*"), worst=F.expr(_WORST))
+    rows = max(links.count(), nodes.count())
+    busy = min(links.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_LINKS_PER_TASK)
+    parts = max(busy, rows // _MOST_LINKS_PER_TASK + 1)
+    equations, start = measured_checkpoint(_equations(nodes, links, parts), worst=F.max(F.abs("correction")))
     if not start["worst"]:
-        return state.select("node", "solution")
-
-    if start["rows"] <= joins.BROADCAST_ROWS:
-        cached, busy = _arranged(links.where("local"), "group", counted["local"]), None
-    else:
-        flagged = checkpoint(_flag_ordinary(links.where("local"), "node", "quiet"))
-        is_quiet = F.col("quiet") & F.col("node").isNotNull()
-        cached, busy = _arranged(flagged.where(is_quiet), "node", counted["local"]), flagged.where(~is_quiet)
-    most_giants = (counted["rows"] - counted["local"]) // (LARGEST_LOCAL_GROUP + 1)
+        return equations.select("node", F.lit(0.0).alias("solution"))
+
+    places, spread = equations.select("node", "block", "slot"), None
+    crowded = links.groupBy("group").count().where(F.col("count") > LARGEST_LOCAL_GROUP)
+    crowded, counted = measured_checkpoint(crowded, giants=F.count("*"))
+    if giants := counted["giants"]:
+        crowded = broadcast_if_small(crowded, giants)
+        spread = checkpoint(attach(attach(links, crowded, "group", "left_semi"), places, "node").drop("node"))
+        links = attach(links, crowded, "group", "left_anti")
+
+    zeros = F.array_repeat(F.lit(0.0), F.size("correction"))
+    state = _packed(equations, "correction").withColumns(dict.fromkeys(_STATE[1:], zeros))
+    with (
+        _cached(_shards(attach(links, places, "node"), parts)) as shards,
+        _cached(_blocks(equations, shards, parts)) as blocks,
+    ):
+        state = _iterate(_Matrix(parts, blocks, shards, spread, giants), state, tolerance * start["worst"], max_steps)
+    solved = state.select("block", F.posexplode("solution").alias("slot", "solution"))
+    return places.join(solved, ["block", "slot"]).select("node", "solution")
+
+
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows at once, so that joins know how they are partitioned and leave them in place."""
     try:
-        matrix = _Matrix(start["rows"], cached.persist(), busy, links.where("NOT local"), most_giants)
-        return _iterate(matrix, state, tolerance * start["worst"], max_steps).select("node", "solution")
+        df.persist().count()
+        yield df
     finally:
-        cached.unpersist()
+        df.unpersist()
 
 
-def _flag_ordinary(links: DataFrame, key: str, flag: str) -> DataFrame:
-    """Flag the links whose ``key`` has few enough of them for one task."""
-    crowded = links.groupBy(key).count().where(F.col("count") > LARGEST_LOCAL_GROUP)
-    return flag_orphans(links, crowded, key, flag)
+def _dealt(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
 
-def _arranged(links: DataFrame, key: str, rows: int) -> DataFrame:
-    """Partition by a key. The count is chosen here, as adaptive execution does not resize what is cached."""
-    busy = min(links.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_LINKS_PER_TASK)
-    return links.repartition(max(busy, rows // _MOST_LINKS_PER_TASK + 1), key).sortWithinPartitions(key)
+def _equations(nodes: DataFrame, links: DataFrame, parts: int) -> DataFrame:
+    """Each unknown's ``block`` and ``slot``, its ``diagonal`` and ``pivot``, and its ``correction`` from zero."""
+    own = nodes.selectExpr("node", "diagonal", "diagonal AS pivot", "target")
+    return (
+        sum_by(union_all([own, links.selectExpr("node", "-weight * weight AS pivot")]), ["node"])
+        .dropna(subset=["diagonal", "target"])
+        .withColumns({"correction": F.col("target") / F.col("pivot"), "block": _dealt("node", parts)})
+        .withColumn("slot", F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1)
+    )
+
+
+def _packed(equations: DataFrame, *columns: str) -> DataFrame:
+    """One row per block, with each column as an array in the order of the slots."""
+    rows = F.sort_array(F.collect_list(F.struct("slot", *(F.col(name).cast("double").alias(name) for name in columns))))
+    return equations.groupBy("block").agg(rows.alias("rows")).select("block", *(f"rows.{name}" for name in columns))
+
+
+def _shards(links: DataFrame, parts: int) -> DataFrame:
+    """One row per shard, with all links of its groups."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        addresses = rows["block"].to_numpy().astype(np.int64) << 32 | rows["slot"].to_numpy()
+        addresses, members = np.unique(addresses, return_inverse=True)
+        blocks, starts = (found.astype(np.int32) for found in np.unique(addresses >> 32, return_index=True))
+        slots = pa.array(np.split(addresses.astype(np.int32), starts[1:]))
+        arrays = {
+            "group": rows["group"].combine_chunks(),
+            "member": pa.array(members, pa.int32()),
+            "weight": rows["weight"].combine_chunks(),
+            "routes": pa.StructArray.from_arrays([blocks, starts, slots], ["block", "start", "slots"]),
+        }
+        cells = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+        return pa.table({"shard": rows["shard"][:1], **cells})
+
+    group = F.dense_rank().over(Window.partitionBy("shard").orderBy("group"))
+    return (
+        links.dropna(subset="weight")
+        .withColumn("shard", _dealt("group", parts))
+        .repartition(parts, "shard")
+        .select("shard", group.alias("group"), "block", "slot", F.col("weight").cast("double"))
+        .groupBy("shard")
+        .applyInArrow(pack, _SHARD_SCHEMA)
+        .repartition(parts, "shard")
+        .sortWithinPartitions("shard")
+    )
+
+
+def _blocks(equations: DataFrame, shards: DataFrame, parts: int) -> DataFrame:
+    """One row per block, with its part of the diagonal and the ``routes`` to the shards that use its unknowns."""
+    routes = shards.select("shard", F.inline("routes")).groupBy("block")
+    routes = routes.agg(F.sort_array(F.collect_list(F.struct("shard", "slots"))).alias("routes"))
+    blocks = _packed(equations, "diagonal", "pivot").join(routes.hint("merge"), "block", "left")
+    blocks = blocks.withColumn("routes", F.coalesce("routes", F.array()))
+    return blocks.repartition(parts, "block").sortWithinPartitions("block")
 
 
 def _iterate(matrix: _Matrix, state: DataFrame, goal: float, max_steps: int) -> DataFrame:
-    measures = {
-        "worst": F.expr(_WORST),
-        "size": F.expr(f"sum(residual * {_CORRECTION})"),
-        "curvature": F.expr(f"sum(image * {_CORRECTION})"),
+    per_block = {
+        "worst": F.greatest(F.array_max("correction"), -F.array_min("correction")),
+        "size": _dot("correction", "correction"),
+        "curvature": _dot("image", "correction"),
     }
+    measures = {"worst": F.max("worst"), "size": F.sum("size"), "curvature": F.sum("curvature")}
     previous_size, length = float("inf"), 1.0
     for _ in range(max_steps):
-        state, now = measured_checkpoint(_with_image(matrix, state), **measures)
+        state, now = measured_checkpoint(_with_image(matrix, state).withColumns(per_block).drop("pivot"), **measures)
         if now["worst"] <= goal:
             return state
         memory = now["size"] / previous_size
@@ -99,41 +174,90 @@ def _iterate(matrix: _Matrix, state: DataFrame, goal: float, max_steps: int) ->
     raise ArithmeticError(f"the system did not converge in {max_steps} steps")
 
 
-def _sum_by_node(*frames: DataFrame) -> DataFrame:
-    """Add up columns of the same name. A node's own row rides along, which saves joining it back."""
-    return sum_by(union_all(frames), ["node"])
+def _dot(left: str, right: str) -> Column:
+    """The inner product of two of a block's arrays, weighted by the pivots."""
+    products = f"transform(pivot, (weight, slot) -> weight * {left}[slot] * {right}[slot])"
+    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")
+
+
+def _with_numpy(function: Callable[..., np.ndarray], *arrays: Column | str) -> Column:
+    """The array of doubles that ``function`` makes of each row's arrays."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        results = [function(*(cell.values.to_numpy() for cell in row)) for row in zip(*columns)]
+        return pa.array(results, pa.list_(pa.float64()))
+
+    return F.arrow_udf(apply, "array<double>")(*arrays)
+
 
+def _local_pulls(matrix: _Matrix, state: DataFrame) -> DataFrame:
+    """Each shard's ``reply`` to a block: what its groups hand back to the unknowns on the route between the two."""
 
-def _starting_state(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """All unknowns at zero, with ``pivot``, the diagonal of the whole matrix."""
-    own = nodes.selectExpr("node", "diagonal", "diagonal AS pivot", "target AS residual")
-    zeros = dict.fromkeys(("solution", "direction", "direction_image"), F.lit(0.0))
-    return _sum_by_node(own, links.selectExpr("node", "-weight * weight AS pivot")).withColumns(zeros)
+    def pulls(values: np.ndarray, group: np.ndarray, member: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return np.bincount(member, weight * np.bincount(group, weight * values[member])[group])
+
+    message = "struct(route.shard, transform(route.slots, slot -> correction[slot]) AS values)"
+    reply = "struct(route.block, struct(shard, slice(pulls, route.start + 1, size(route.slots)) AS pulls) AS reply)"
+    return (
+        state.select("block", "correction")
+        .repartition(matrix.parts, "block")
+        .join(matrix.blocks.hint("merge"), "block")
+        .selectExpr("block", f"inline(transform(routes, route -> {message}))")
+        .repartition(matrix.parts, "shard")
+        .groupBy("shard")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(block, values))).values) AS values"))
+        .join(matrix.shards.hint("merge"), "shard")
+        .select("shard", "routes", _with_numpy(pulls, "values", "group", "member", "weight").alias("pulls"))
+        .selectExpr(f"inline(transform(routes, route -> {reply}))")
+    )
+
+
+def _giant_pulls(matrix: _Matrix, state: DataFrame) -> DataFrame:
+    """What all giant groups together hand back to each of their members."""
+    if not matrix.giants:
+        return no_rows(state.sparkSession, "block int, giant struct<slot: int, pull: double>")
+    values = state.select("block", F.posexplode("correction").alias("slot", "value"))
+    sums = attach(matrix.spread, values.hint("merge"), ["block", "slot"])
+    sums = sums.groupBy("group").agg(F.expr("sum(weight * value) AS value"))
+    members = attach(matrix.spread, broadcast_if_small(sums, matrix.giants), "group")
+    pulls = members.groupBy("block", "slot").agg(F.expr("sum(weight * value) AS pull")).dropna()
+    return pulls.selectExpr("block", "struct(slot, pull) AS giant")
 
 
 def _with_image(matrix: _Matrix, state: DataFrame) -> DataFrame:
-    """Add ``image``, the product of the matrix with the corrections."""
-    values = broadcast_if_small(state.selectExpr("node", f"{_CORRECTION} AS value"), matrix.unknowns)
-    pull = "-weight * sum(weight * value) OVER (PARTITION BY group) AS image"
-    if matrix.busy is None:
-        local = attach(matrix.cached, values, "node")
-    else:
-        local = matrix.cached.join(values, "node").unionByName(attach(matrix.busy, values, "node"))
-    terms = [state.selectExpr("*", f"diagonal * {_CORRECTION} AS image"), local.selectExpr("node", pull)]
-    if matrix.most_giants:
-        sums = attach(matrix.spread, values, "node").groupBy("group").agg(F.expr("sum(weight * value) AS value"))
-        members = attach(matrix.spread, broadcast_if_small(sums, matrix.most_giants), "group")
-        terms.append(members.selectExpr("node", "-weight * value AS image"))
-    return _sum_by_node(*terms)
+    """Add ``pivot`` and ``image``, the product of the matrix with the corrections. A block's own row rides along."""
+
+    def image(*arrays: np.ndarray) -> np.ndarray:
+        correction, diagonal, pivot, slots, pulls = arrays
+        return (diagonal * correction - np.bincount(slots, pulls, len(pivot))) / pivot
+
+    slots = F.expr("concat(flatten(routes.slots), giants.slot)")
+    pulls = F.expr("concat(flatten(replies.pulls), giants.pull)")
+    return (
+        union_all([state, _local_pulls(matrix, state), _giant_pulls(matrix, state)])
+        .repartition(matrix.parts, "block")
+        .groupBy("block")
+        .agg(
+            *(F.expr(f"any_value({name}, true) AS {name}") for name in _STATE),
+            F.expr("sort_array(collect_list(reply)) AS replies"),
+            F.expr("collect_list(giant) AS giants"),
+        )
+        .join(matrix.blocks.hint("merge"), "block")
+        .withColumn("image", _with_numpy(image, "correction", "diagonal", "pivot", slots, pulls))
+        .select("block", *_STATE, "pivot", "image")
+    )
 
 
 def _advance(state: DataFrame, memory: float, length: float) -> DataFrame:
-    direction = F.expr(_CORRECTION) + memory * F.col("direction")
-    direction_image = F.col("image") + memory * F.col("direction_image")
+    def plus(vector: str, factor: float, other: str) -> Column:
+        return F.zip_with(vector, other, lambda own, added: own + factor * added)
+
+    turned = {
+        "direction": plus("correction", memory, "direction"),
+        "direction_image": plus("image", memory, "direction_image"),
+    }
     moved = {
-        "residual": F.col("residual") - length * direction_image,
-        "solution": F.col("solution") + length * direction,
-        "direction": direction,
-        "direction_image": direction_image,
+        "correction": plus("correction", -length, "direction_image"),
+        "solution": plus("solution", length, "direction"),
     }
-    return state.withColumns(moved).drop("image")
+    return state.withColumns(turned).withColumns(moved).select("block", *_STATE)
