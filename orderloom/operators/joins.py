@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.sources.scratch import checkpoint
+
 # The most rows of a few ids and numbers that are broadcast on the strength of a count.
 BROADCAST_ROWS = 500_000
 # The most bytes of keys that are broadcast from a batch, whose keys may be any text.
@@ -15,6 +17,8 @@ BROADCAST_KEY_BYTES = 32 << 20
 PUSHED_KEYS = 500
 # Parquet tests a longer list of values against a page only by the list's range.
 _VALUES_PER_LIST = 10
+# A sieve has at most this many words of 64 bits, a power of two, whatever the number of its keys.
+_SIEVE_WORDS = 1 << 18
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
@@ -104,3 +108,41 @@ def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str) -> Da
     """All child rows, with a boolean column ``flag`` that is true for the orphans."""
     known = _known_keys(parent, key).withColumn(flag, F.lit(False))
     return attach(child, known, key, "left").fillna({flag: True})
+
+
+def flag_suspects(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """All rows, unshuffled, with a ``flag`` that is true for those with one of the ``keys``, and for a few others.
+
+    The keys' hashes are broadcast as a sieve of bits, so an exact join need only shuffle the suspects. A million
+    keys make 6% of the other rows suspect.
+    """
+    code = F.xxhash64(*keys.columns)
+    # Unlike a remainder, a mask cannot be null. So no filter is pushed into ``keys``, whose shuffles stay reusable.
+    word = F.shiftright(code, 6).bitwiseAND(_SIEVE_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return rows.join(F.broadcast(sieve), word == F.col("_word"), "left").withColumn(flag, is_set).drop(*sieve.columns)
+
+
+def _missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of the ``orphans``."""
+    known = parent.select(key, F.col(key).isNotNull().alias("_known"))
+    mentions = child.select(key, F.lit(False).alias("_known")).unionByName(known)
+    missing = mentions.groupBy(key).agg(F.max("_known").alias("_known")).where("NOT _known")
+    return missing.select(F.col(key).cast(child.schema[key].dataType))
+
+
+def flag_saved_orphans(child: DataFrame, parents: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``flag_orphans`` for each flag with its parent and key, on a child that is cheap to read several times.
+
+    The missing parents are found from the key columns alone, and only rows that may name one are shuffled whole.
+    """
+    missing = {flag: checkpoint(_missing_keys(child, parent, key)) for flag, (parent, key) in parents.items()}
+    for flag, keys in missing.items():
+        child = flag_suspects(child, keys, flag)
+    is_suspect = F.array_contains(F.array(*missing), True)
+    suspects = child.where(is_suspect).drop(*missing)
+    for flag, keys in missing.items():
+        suspects = attach(suspects, keys.withColumn(flag, F.lit(True)), keys.columns, "left").fillna({flag: False})
+    return child.where(~is_suspect).unionByName(suspects)

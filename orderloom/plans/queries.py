@@ -28,7 +28,7 @@ def _through_csv(raw: Tables) -> Tables:
     """Raw tables, restored to the CSV files they came from and read from those."""
     spark = raw.orders.sparkSession
     exports = scratch_folder(spark, "export")
-    write_export(raw, exports)
+    write_export(raw, exports, compressed=True)
     return read_export(spark, exports)
 
 

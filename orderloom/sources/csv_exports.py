@@ -23,6 +23,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzip file is read by one task, so the files are kept short.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 250_000}
+
 # A line that ends inside a quoted field: any finished fields, then an opening quote that is never closed.
 _UNFINISHED_LINE = r'^\uFEFF?(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]++|"")*+$'
 
@@ -105,9 +108,11 @@ def stream_export(spark: SparkSession, path: str, table: str, batch_bytes: int |
     return without_markers(arriving_files(spark, path, EXPORT_SCHEMAS[table], "csv", batch_bytes, **options))
 
 
-def write_export(tables: Tables, folder: str) -> None:
+def write_export(tables: Tables, folder: str, compressed: bool = False) -> None:
     """Write five raw tables as a new export that ``read_export`` reads back unchanged."""
+    options = _COMPRESSED if compressed else {}
     writers = [
-        partial(df.write.csv, export_path(folder, table), **CSV_DIALECT) for table, df in tables.items()
+        partial(df.write.options(**options).csv, export_path(folder, table), **CSV_DIALECT)
+        for table, df in tables.items()
     ]
     run_together(tables.orders.sparkSession, *writers)

@@ -17,10 +17,11 @@ from orderloom import build_session
 
 
 class Measurements(NamedTuple):
-    """By label: the most shuffled rows that one task read, all rows shuffled, and all rows read from files."""
+    """By label: the most shuffled rows that one task read, all rows and bytes shuffled, and all rows scanned."""
 
     largest_task: Counter
     shuffled: Counter
+    shuffled_bytes: Counter
     scanned: Counter
     result: Any
 
@@ -38,7 +39,7 @@ def _run(work: Callable[[SparkSession, Path], Any], folder: Path, settings: Mapp
     logging = {"enabled": "true", "dir": str(folder / "events"), "compress": "false", "rolling.enabled": "false"}
     logging = {f"spark.eventLog.{name}": value for name, value in logging.items()}
     with build_session("measured", "local[*]", {**settings, **logging, "spark.driver.memory": "4g"}) as spark:
-        measured, labels = Measurements(Counter(), Counter(), Counter(), work(spark, folder)), {}
+        measured, labels = Measurements(Counter(), Counter(), Counter(), Counter(), work(spark, folder)), {}
     for event in map(json.loads, next((folder / "events").glob("local-*")).read_bytes().splitlines()):
         if event["Event"] == "SparkListenerStageSubmitted":
             labels[event["Stage Info"]["Stage ID"]] = event["Properties"].get("label")
@@ -47,6 +48,7 @@ def _run(work: Callable[[SparkSession, Path], Any], folder: Path, settings: Mapp
             read = task["Shuffle Read Metrics"]["Total Records Read"]
             measured.largest_task[label] = max(measured.largest_task[label], read)
             measured.shuffled[label] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            measured.shuffled_bytes[label] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             measured.scanned[label] += task["Input Metrics"]["Records Read"]
     return measured
 
