@@ -16,7 +16,7 @@ from orderloom.functions.numbers import currency, finite_number, whole_number
 from orderloom.functions.text import slug, title_case, upper_code, vocabulary_match
 from orderloom.functions.times import parse_timestamp
 from orderloom.operators.dedup import count_copies, keep_first
-from orderloom.operators.joins import keep_referenced
+from orderloom.operators.joins import flag_saved_orphans, keep_referenced
 from orderloom.operators.quantiles import fill_with_median
 from orderloom.schema import CATEGORY, EXPORT_COLUMNS, FILE_ORDER, ORDER_TIMES, Tables
 from orderloom.sources.scratch import checkpoint
@@ -139,15 +139,21 @@ def has_valid_price() -> Column:
     return F.col("price") > 0
 
 
-def accept_items(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Keep the parsed items that have a valid price, a known product and one of the cleaned orders."""
+def accept_items(items: DataFrame, products: DataFrame, orders: DataFrame, saved: bool = False) -> DataFrame:
+    """Keep the parsed items that have a valid price, a known product and one of the cleaned orders.
+
+    Items that are ``saved`` are read several times instead of being shuffled.
+    """
     priced = items.where(has_valid_price()).select(EXPORT_COLUMNS["order_items"])
+    if saved:
+        parents = {"missing_product": (products, "product_id"), "missing_order": (orders, "order_id")}
+        return flag_saved_orphans(priced, parents).where("NOT (missing_product OR missing_order)").drop(*parents)
     return keep_referenced(keep_referenced(priced, products, "product_id"), orders, "order_id")
 
 
 def clean_order_items(raw: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Drop repeated rows, parse prices and fill missing freight, then apply ``accept_items``."""
-    return accept_items(filled_items(raw), products, orders)
+    return accept_items(filled_items(raw), products, orders, saved=True)
 
 
 def clean_tables(raw: Tables, fill_medians: bool = True) -> Tables:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.tables import clean_tables, identifying_tables
 from orderloom.functions.times import month_of
 from orderloom.operators.frames import no_rows, rows_of, stack, sum_by
-from orderloom.operators.joins import attach
+from orderloom.operators.joins import attach, flag_suspects
 from orderloom.quality.keys import key_violations
 from orderloom.reporting.facts import is_delivered, order_totals
 from orderloom.schema import EXPORT_COLUMNS, EXPORT_KEYS, PURCHASED, TABLE_NAMES, WHOLE, Tables
@@ -30,11 +30,14 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Every distinct row of each key whose rows differ, with how often it occurs as ``old_rows`` and ``new_rows``.
 
     Keys may be null or repeated. Equal rows of both sides meet in one aggregation, so nothing is paired up.
+    That is the only shuffle of all rows: its result is read again for those that may have a changed key.
     """
     old = old.withColumns({"old_rows": F.lit(1), "new_rows": F.lit(0)})
     both = old.unionByName(new.withColumns({"old_rows": F.lit(0), "new_rows": F.lit(1)}))
-    rows = checkpoint(sum_by(both, new.columns))
-    return attach(rows, rows.where("old_rows != new_rows").select(keys).distinct(), keys, "left_semi")
+    rows = sum_by(both, new.columns)
+    changed = rows.where("old_rows != new_rows").select(keys).distinct()
+    # A semi join would be moved ahead of the sieve.
+    return attach(flag_suspects(rows, changed, "_suspect").where("_suspect").drop("_suspect"), changed, keys)
 
 
 def changed_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
