@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import growth_percent, percent, rounded_ratio
 from orderloom.insights.customers import buyer_months
-from orderloom.operators.frames import overall, rows_of
+from orderloom.operators.frames import overall, rows_of, sum_by
 from orderloom.operators.joins import attach
 from orderloom.operators.ordered import SlicedWindow
 from orderloom.reporting import facts
@@ -20,6 +20,8 @@ def revenue_drilldown(tables: Tables) -> DataFrame:
 
     A plain cube with two distinct counts would multiply each line 24 times. But an order has just one
     month and state, so after summing its lines per category and in all, orders can simply be counted.
+    A person counts in just the first of their cells within each subtotal. So people add up too, and only the
+    finished cells are multiplied for the subtotals.
     """
     lines = attach(tables.order_items, tables.products, "product_id").withColumnRenamed(CATEGORY, "category")
     order_parts = lines.groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category").agg(
@@ -28,15 +30,34 @@ def revenue_drilldown(tables: Tables) -> DataFrame:
     orders = attach(facts.delivered_orders(tables.orders), tables.customers, "customer_id")
     category = ["by_category", "category"]
     subsets = [[*category, *rest] for rest in (["month", "customer_state"], ["month"], ["customer_state"], [])]
-    return (
+    purchases = (
         attach(order_parts, orders, "order_id")
+        .groupBy(PERSON, *subsets[0])
+        .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"))
+    )
+
+    def is_first(*same: str) -> Column:
+        own_cells = Window.partitionBy(PERSON, *category).orderBy(*same or ["month"])
+        return F.row_number().over(own_cells) == (F.rank().over(own_cells) if same else 1)
+
+    firsts = {"cell": True, "month": is_first("month"), "state": is_first("customer_state"), "all": is_first()}
+    counted = {f"in_{name}": (F.col(PERSON).isNotNull() & first).cast("int") for name, first in firsts.items()}
+    by_month, by_state = F.grouping("month") == 0, F.grouping("customer_state") == 0
+    people = (
+        F.when(by_month & by_state, F.sum("in_cell"))
+        .when(by_month, F.sum("in_month"))
+        .when(by_state, F.sum("in_state"))
+        .otherwise(F.sum("in_all"))
+    )
+    return (
+        sum_by(purchases.withColumns(counted).drop(PERSON), subsets[0])
         .groupingSets(subsets, *subsets[0])
         .agg(
-            (F.grouping("month") == 0).alias("by_month"),
-            (F.grouping("customer_state") == 0).alias("by_state"),
+            by_month.alias("by_month"),
+            by_state.alias("by_state"),
             F.sum("revenue").alias("revenue"),
-            F.count("*").alias("orders"),
-            F.count_distinct(PERSON).alias("customers"),
+            F.sum("orders").alias("orders"),
+            people.alias("customers"),
         )
         .select(
             "by_month", "by_state", "by_category", "month", "customer_state", "category",
