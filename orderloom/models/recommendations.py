@@ -9,6 +9,8 @@ compete if it is among the most popular that the person lacks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from orderloom.operators.joins import attach
 from orderloom.operators.ordered import SlicedWindow
 from orderloom.reporting import facts
 from orderloom.schema import PERSON, PURCHASED, Tables
-from orderloom.sources.scratch import checkpoint, staged
+from orderloom.sources.scratch import checkpoint, measured_checkpoint, staged
 
 MIN_CONFIDENCE = 0.02
 POPULARITY_WEIGHT = 0.5
@@ -33,6 +35,19 @@ _VOTE_PARTS = 10**9
 _HISTORY_PER_TASK = 10_000
 # Nearly everybody's popular candidates are among this many best sellers, which are therefore broadcast.
 _TOP_RANKS = 1_000
+# A task adds up no more than about this many pairs or candidates. No result depends on it.
+_VOTES_PER_TASK = 4_000_000
+
+
+def _spread(df: DataFrame, most_votes: float, *keys: str) -> DataFrame:
+    """Partition by the keys over enough tasks for so many votes.
+
+    Adaptive execution goes by shuffled bytes, which are a tiny part of the memory that adding up votes takes.
+    """
+    tasks = math.ceil(most_votes / _VOTES_PER_TASK)
+    if tasks <= 1:
+        return df.repartition(*keys)
+    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def _catalog(history: DataFrame) -> DataFrame:
@@ -48,7 +63,7 @@ def _strand() -> Column:
     return F.pmod(F.xxhash64("rank"), F.ceil(F.col("products") / _HISTORY_PER_TASK))
 
 
-def _rules(owned: DataFrame, catalog: DataFrame, min_confidence: float) -> DataFrame:
+def _rules(owned: DataFrame, catalog: DataFrame, min_confidence: float, most_pairs: float) -> DataFrame:
     """For each product, the list of all that it suggests with ``min_confidence`` or more, and their popularity.
 
     Long histories are never paired up. They divide their votes so finely that together they give a rule less than
@@ -59,7 +74,7 @@ def _rules(owned: DataFrame, catalog: DataFrame, min_confidence: float) -> DataF
     rank, voters = F.col("rank"), (F.count("*") + _PRIOR_BUYERS) * _VOTE_PARTS
     confidence = F.col("votes") / F.col("all_votes")
     pairs = (
-        shared.where(is_short)
+        _spread(shared.where(is_short), most_pairs, PERSON)
         .groupBy(PERSON, "votes")
         .agg(F.collect_list(rank).alias("ranks"))
         .withColumn("bought", F.explode("ranks"))
@@ -113,16 +128,19 @@ def recommend(history: DataFrame, count: int = 10, min_confidence: float = MIN_C
     catalog = staged(_catalog(history))
     people = history.groupBy(PERSON).agg(F.count("*").alias("products"))
     owned = attach(attach(history, catalog, "product_id"), people, PERSON)
-    owned = checkpoint(owned.select(PERSON, "products", "rank"))
+    owned, found = measured_checkpoint(owned.select(PERSON, "products", "rank"), rows=F.count("*"), ranks=F.max("rank"))
+    # A row of history has at most so many rules, twice as many partners, and two blocks of popular candidates.
+    most_rules = 1 / max(min_confidence, 1 / (found["ranks"] or 1))
+    most_pairs, most_votes = found["rows"] * 2 * most_rules, found["rows"] * (most_rules + 2 * count + 1)
 
-    suggested = attach(owned, _rules(owned, catalog, min_confidence), "rank")
+    suggested = attach(owned, _rules(owned, catalog, min_confidence, most_pairs), "rank")
     suggested = suggested.select(PERSON, "products", F.inline("rules"))
     popular = _with_popularity(_popular_gaps(owned, people, count), catalog)
     # An owned product comes without a popularity, which rules it out in the same aggregation.
     votes = union_all([suggested, popular, owned])
+    votes = votes.select(PERSON, _strand().alias("strand"), "rank", "confidence", "popularity")
     scored = (
-        votes.select(PERSON, _strand().alias("strand"), "rank", "confidence", "popularity")
-        .repartition(PERSON, "strand")
+        _spread(votes, most_votes, PERSON, "strand")
         .groupBy(PERSON, "strand", "rank")
         .agg(
             (total("confidence") + POPULARITY_WEIGHT * F.max("popularity")).alias("score"),
